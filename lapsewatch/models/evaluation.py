@@ -68,8 +68,8 @@ def silhouettes(labelled: DataFrame, scaler: Scaler, labels: Sequence[str]) -> l
     mean plus the cluster's variance, so no pair of rows is ever formed. A row alone in its cluster
     scores 0.
     """
-    points = labelled.select(*coordinates(scaler.z_scores()), F.array(*labels).alias("labels")).selectExpr(
-        *AXES, "posexplode(labels) AS (labelling, cluster)"
+    points = labelled.select(*coordinates(scaler.z_scores()), *labels).select(
+        *AXES, F.posexplode(F.array(*labels)).alias("labelling", "cluster")
     )
     shapes = points.groupBy("labelling", "cluster").agg(
         F.count("*"), sum(F.var_pop(axis) for axis in AXES), *[F.avg(axis) for axis in AXES]

@@ -125,9 +125,10 @@ def _expectation(points: DataFrame, model: MixtureModel) -> _Expectation:
     """One scan: each component's weighted moments and own rows, and the mean log-likelihood."""
     k = len(model.weights)
     coefficients = parameters([model.coefficients().ravel().tolist()], "array<array<double>>")[F.col("sample")]
+    # An inner explode would have Spark compute every membership twice, once to see that there are any.
     totals = (
         _with_memberships(points, coefficients, k, "likeliest")
-        .selectExpr("*", "posexplode(probability) AS (component, share)")
+        .selectExpr("*", "posexplode_outer(probability) AS (component, share)")
         .groupBy("component")
         .agg(moment_sums("share"), F.expr("count_if(likeliest = component)"), F.avg("log_density"))
     )
