@@ -5,9 +5,11 @@ distinct from null. Because a value may span lines, each file is read by one tas
 files small for that reason. Large or dirty files from elsewhere belong with the export readers.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegralType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, IntegralType, StringType, StructField, StructType, TimestampNTZType
 
 from lapsewatch.frames import require_columns
 from lapsewatch.functions.csv_text import text_to_vector, vector_to_text, wall_clock_time, whole_number
@@ -61,10 +63,13 @@ def read_csv(
     """
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=_UNUSED_NULL_MARKER)
     if header:
-        names = {heading: name for name, heading in (headings or {}).items()}
-        text = reader.csv(path, header=True, enforceSchema=False).withColumnsRenamed(names)
+        # The header check would see an unnamed column as the null marker, so it is declared as that.
+        names = [re.sub(r"^_c\d+$", _UNUSED_NULL_MARKER, name) for name in reader.csv(path, header=True).columns]
     else:
-        text = reader.csv(path, schema=", ".join(f"{name} string" for name in schema.names))
+        names = schema.names
+    layout = StructType([StructField(name, StringType()) for name in names])
+    text = reader.csv(path, schema=layout, header=header, enforceSchema=False)
+    text = text.withColumnsRenamed({heading: name for name, heading in (headings or {}).items()})
     return text.select(*[_from_text(column).alias(column.name) for column in schema if column.name in text.columns])
 
 
