@@ -4,6 +4,8 @@ Spark's CSV reader repairs what it can: it closes open quotes, pads short record
 Exports have to be accounted for line by line, so these expressions accept only what is well formed.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, TimestampNTZType
@@ -34,14 +36,9 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _captured(text: Column, pattern: str) -> Column:
-    """The first group of ``pattern`` if it matches the whole text, else empty text."""
-    return F.regexp_extract(text, rf"\A{pattern}\z", 1)
-
-
 def whole_number(text: Column, data_type: DataType) -> Column:
     """Digits with an optional minus. Spreadsheets write ids as ``12.0``, so that is whole too."""
-    return _captured(text, r"(-?\d+)(?:\.0+)?").try_cast(data_type)
+    return F.when(text.rlike(r"\A-?\d+(?:\.0+)?\z"), F.substring_index(text, ".", 1).try_cast(data_type))
 
 
 def plain_decimal(text: Column) -> Column:
@@ -56,11 +53,11 @@ def fixed_time(text: Column) -> Column:
 
 def wall_clock_time(text: Column) -> Column:
     """A date, alone or with a time after a space or ``T``. A zone is ignored, not converted."""
-    written = _captured(text, rf"({_DATE}(?:\z|[ T]{_CLOCK}(?:\.\d+)?)){_ZONE}?")
+    written = F.regexp_extract(text, rf"\A({_DATE}(?:\z|[ T]{_CLOCK}(?:\.\d+)?)){_ZONE}?\z", 1)
     return written.try_cast("timestamp_ntz")
 
 
-def field_value(text: Column, data_type: DataType, read_time=fixed_time) -> Column:
+def field_value(text: Column, data_type: DataType, read_time: Callable[[Column], Column] = fixed_time) -> Column:
     """An exported field as a value of ``data_type``; null if it is empty or unreadable."""
     if isinstance(data_type, IntegralType):
         return whole_number(text, data_type)

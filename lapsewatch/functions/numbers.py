@@ -30,7 +30,15 @@ def finite_or_null(value: Column) -> Column:
 
 
 def exact(amount: Column) -> Column:
-    return amount.cast(AMOUNT_TYPE)
+    """An amount as a decimal of six places.
+
+    Spark casts a double by way of its text. An amount that is a whole number of millionths, as nearly
+    all are, can skip that detour.
+    """
+    millionths = F.rint(amount * 1e6)
+    is_whole = (F.abs(amount) < 1e9) & (millionths / 1e6 == amount)
+    direct = millionths.cast("bigint").cast("decimal(15,0)") * F.lit(Decimal("0.000001"))
+    return F.when(is_whole, direct).otherwise(amount.cast(AMOUNT_TYPE))
 
 
 def line_amount() -> Column:

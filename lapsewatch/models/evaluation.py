@@ -61,6 +61,24 @@ class Silhouette:
         return math.fsum(self.scores[cluster] * size for cluster, size in self.sizes.items()) / sum(self.sizes.values())
 
 
+def _mean_scores(points: DataFrame, shapes: list[list[list[float] | None]]) -> DataFrame:
+    """The mean silhouette per labelling and cluster, given each cluster's size, variance and mean."""
+    clusters = range(len(shapes[0]))
+    to_each = ", ".join(f"shapes[{n}][1] + {squared_distance_sql(f'shapes[{n}]', 2)}" for n in clusters)
+    to_others = ", ".join(f"if(cluster = {n}, NULL, distances[{n}])" for n in clusters)
+    return (
+        points.withColumn("shapes", parameters(shapes, "array<array<array<double>>>")[F.col("labelling")])
+        .selectExpr("labelling", "cluster", "shapes[cluster][0] AS size", f"array({to_each}) AS distances")
+        .selectExpr(
+            "*",
+            "try_divide(distances[cluster] * size, size - 1) AS own",
+            f"array_min(array({to_others})) AS other",
+        )
+        .groupBy("labelling", "cluster")
+        .agg(F.expr("avg(coalesce(try_divide(other - own, greatest(own, other)), 0D))"))
+    )
+
+
 def silhouettes(labelled: DataFrame, scaler: Scaler, labels: Sequence[str]) -> list[Silhouette]:
     """The exact squared-Euclidean silhouette of each column of cluster numbers, in two scans for all.
 
@@ -71,26 +89,17 @@ def silhouettes(labelled: DataFrame, scaler: Scaler, labels: Sequence[str]) -> l
     points = labelled.select(*coordinates(scaler.z_scores()), *labels).select(
         *AXES, F.posexplode(F.array(*labels)).alias("labelling", "cluster")
     )
-    shapes = points.groupBy("labelling", "cluster").agg(
+    statistics = points.groupBy("labelling", "cluster").agg(
         F.count("*"), sum(F.var_pop(axis) for axis in AXES), *[F.avg(axis) for axis in AXES]
     )
-    found = {(labelling, cluster): shape for labelling, cluster, *shape in shapes.collect()}
+    found = {(labelling, cluster): shape for labelling, cluster, *shape in statistics.collect()}
     results = [Silhouette({}, {}) for _ in labels]
     for (labelling, cluster), (size, *_) in found.items():
         results[labelling].sizes[cluster] = size
 
-    clusters = range(max((cluster for _, cluster in found), default=0) + 1)
-    table = [[found.get((labelling, cluster)) for cluster in clusters] for labelling in range(len(labels))]
-    to_each = ", ".join(f"shapes[{cluster}][1] + {squared_distance_sql(f'shapes[{cluster}]', 2)}" for cluster in clusters)
-    to_others = ", ".join(f"if(cluster = {cluster}, NULL, distances[{cluster}])" for cluster in clusters)
-    scores = (
-        points.withColumn("shapes", parameters(table, "array<array<array<double>>>")[F.col("labelling")])
-        .selectExpr("labelling", "cluster", "shapes[cluster][0] AS size", f"array({to_each}) AS distances")
-        .selectExpr("*", "try_divide(distances[cluster] * size, size - 1) AS own", f"array_min(array({to_others})) AS other")
-        .groupBy("labelling", "cluster")
-        .agg(F.expr("avg(coalesce(try_divide(other - own, greatest(own, other)), 0D))"))
-    )
-    for labelling, cluster, score in scores.collect():
+    widest = max((cluster for _, cluster in found), default=0) + 1
+    shapes = [[found.get((labelling, cluster)) for cluster in range(widest)] for labelling in range(len(labels))]
+    for labelling, cluster, score in _mean_scores(points, shapes).collect():
         if len(results[labelling].sizes) > 1:
             results[labelling].scores[cluster] = score
     return results

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch import storage
-from lapsewatch.frames import cached, small_table
-from lapsewatch.models.points import AXES, as_points, grid_cells, parameters, squared_distance_sql
+from lapsewatch.frames import small_table
+from lapsewatch.models.points import AXES, TrainingSet, parameters, squared_distance_sql, training_set
 from lapsewatch.models.preparation import SEED
 from lapsewatch.models.seeding import starting_centres
 from lapsewatch.operators.scaling import Scaler
@@ -141,8 +141,9 @@ def measure_clusters(points: DataFrame, models: Mapping[ModelKey, np.ndarray]) -
 def _reseat_idle_centres(points: DataFrame, fits: Mapping[ModelKey, Clusters]) -> dict[ModelKey, np.ndarray]:
     """Move one idle centre of each model onto the point that the model serves worst."""
     assigned = _assign_to_all(points, {key: clusters.centres for key, clusters in fits.items()})
+    farthest = assigned.groupBy("sample", "k").agg(F.max(F.struct("squared_distance", *AXES)))
     reseated = {}
-    for sample, k, (_, *point) in assigned.groupBy("sample", "k").agg(F.max(F.struct("squared_distance", *AXES))).collect():
+    for sample, k, (_, *point) in farthest.collect():
         reseated[sample, k] = fits[sample, k].means.copy()
         reseated[sample, k][fits[sample, k].sizes.argmin()] = point
     return reseated
@@ -162,26 +163,24 @@ def refine(points: DataFrame, starts: Mapping[ModelKey, np.ndarray]) -> dict[Mod
     return fits
 
 
-def fit_samples(points: DataFrame, seeds: Sequence[int], ks: Sequence[int]) -> dict[ModelKey, Clusters]:
-    """Fit every k on each of a few samples, sample i with ``seeds[i]``, all in the same scans."""
-    with cached(points):
-        cells = sorted(grid_cells(points).collect())
-        starts = {}
-        for sample, seed in enumerate(seeds):
-            moments = np.array([moments for number, _, moments in cells if number == sample])
-            starts |= {(sample, k): starting_centres(moments, k, seed) for k in ks}
-        return refine(points, starts)
+def fit_samples(training: TrainingSet, seeds: Sequence[int], ks: Sequence[int]) -> dict[ModelKey, KMeansModel]:
+    """Fit every k on every sample, sample i with ``seeds[i]``, all in the same scans."""
+    starts = {
+        (sample, k): starting_centres(training.cells(sample), k, seed) for sample, seed in enumerate(seeds) for k in ks
+    }
+    fits = refine(training.points, starts)
+    return {key: KMeansModel.from_scaled(training.scaler, clusters.centres) for key, clusters in fits.items()}
 
 
-def fit_kmeans_range(train: DataFrame, ks: Sequence[int], seed: int = SEED) -> dict[int, KMeansModel]:
-    """One model for each k, on the measures standardised over ``train``."""
-    scaler = Scaler.fit(train, RFM_MEASURES)
-    fits = fit_samples(as_points(train, scaler.z_scores()), [seed], ks)
-    return {k: KMeansModel.from_scaled(scaler, fits[0, k].centres) for k in ks}
+def fit_kmeans_range(training: TrainingSet, ks: Sequence[int], seed: int = SEED) -> dict[int, KMeansModel]:
+    """One model for each k."""
+    return {k: model for (_, k), model in fit_samples(training, [seed], ks).items()}
 
 
 def fit_kmeans(train: DataFrame, k: int, seed: int = SEED) -> KMeansModel:
-    return fit_kmeans_range(train, [k], seed)[k]
+    """``k`` segments of the rows' three measures, standardised over those rows."""
+    with training_set(train) as training:
+        return fit_kmeans_range(training, [k], seed)[k]
 
 
 def refresh_kmeans(
@@ -192,17 +191,15 @@ def refresh_kmeans(
     It stops once no centre moves further than ``tolerance`` in standardised units. The result has one
     row per centre, with its rows, their summed squared distance and the number of iterations run.
     """
-    scaler = Scaler.fit(rows, RFM_MEASURES)
-    centres = scaler.scale(previous)
-    key = (0, len(centres))
-    with cached(as_points(rows, scaler.z_scores())) as points:
-        iterations, moved = 0, np.inf
-        clusters = measure_clusters(points, {key: centres})[key]
+    with training_set(rows) as training:
+        centres = training.scaler.scale(previous)
+        key, iterations, moved = (0, len(centres)), 0, np.inf
+        clusters = measure_clusters(training.points, {key: centres})[key]
         while iterations < max_iterations and moved > tolerance:
             moved = np.linalg.norm(clusters.means - clusters.centres, axis=1).max()
-            clusters = measure_clusters(points, {key: clusters.means})[key]
+            clusters = measure_clusters(training.points, {key: clusters.means})[key]
             iterations += 1
-    final = zip(scaler.unscale(clusters.centres), clusters.sizes, clusters.costs, strict=True)
+    final = zip(training.scaler.unscale(clusters.centres), clusters.sizes, clusters.costs, strict=True)
     return small_table(
         rows.sparkSession,
         [(number, *centre, size, cost, iterations) for number, (centre, size, cost) in enumerate(final)],

@@ -13,12 +13,11 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.frames import cached, small_table
+from lapsewatch.frames import small_table
 from lapsewatch.models import seeding
-from lapsewatch.models.points import AXES, MOMENT_TERMS, as_points, coordinates, grid_cells, moment_sums, parameters
+from lapsewatch.models.points import AXES, MOMENT_TERMS, TrainingSet, coordinates, moment_sums, parameters, training_set
 from lapsewatch.models.preparation import SEED
 from lapsewatch.operators.scaling import Scaler
-from lapsewatch.schemas import RFM_MEASURES
 
 MAX_ITERATIONS = 100
 RANDOM_STARTS = 5
@@ -154,38 +153,41 @@ def _fit_to_cells(scaler: Scaler, cells: np.ndarray, centres: np.ndarray) -> tup
     return score, model
 
 
-def fit_gaussian_mixture(train: DataFrame, k: int, seed: int = SEED, scaler: Scaler | None = None) -> MixtureModel:
-    """Fit ``k`` components: the best of several starts on a grid summary, then refined on all rows."""
-    scaler = scaler or Scaler.fit(train, RFM_MEASURES)
-    with cached(as_points(train, scaler.z_scores())) as points:
-        cells = np.array([moments for _, _, moments in sorted(grid_cells(points).collect())])
-        if not len(cells):
-            return MixtureModel.around(scaler, np.zeros((k, len(AXES))))
-        starts = [seeding.starting_centres(cells, k, seed), *seeding.spread_centres(cells, k, seed, RANDOM_STARTS)]
-        _, model = max((_fit_to_cells(scaler, cells, centres) for centres in starts), key=lambda fit: fit[0])
-        score = -np.inf
-        for _ in range(MAX_ITERATIONS):
-            expectation = _expectation(points, model)
-            model = model.refitted(expectation.moments)
-            previous, score = score, expectation.log_likelihood
-            if score - previous < TOLERANCE:
-                break
+def fit_mixture(training: TrainingSet, k: int, seed: int = SEED) -> MixtureModel:
+    """Fit ``k`` components: the best of several starts on the grid cells, then refined on all points."""
+    cells = training.cells()
+    if not len(cells):
+        return MixtureModel.around(training.scaler, np.zeros((k, len(AXES))))
+    starts = [seeding.starting_centres(cells, k, seed), *seeding.spread_centres(cells, k, seed, RANDOM_STARTS)]
+    _, model = max((_fit_to_cells(training.scaler, cells, centres) for centres in starts), key=lambda fit: fit[0])
+    score = -np.inf
+    for _ in range(MAX_ITERATIONS):
+        expectation = _expectation(training.points, model)
+        model = model.refitted(expectation.moments)
+        previous, score = score, expectation.log_likelihood
+        if score - previous < TOLERANCE:
+            break
     return model
 
 
+def fit_gaussian_mixture(train: DataFrame, k: int, seed: int = SEED) -> MixtureModel:
+    """``k`` components over the rows' three measures, standardised over those rows."""
+    with training_set(train) as training:
+        return fit_mixture(training, k, seed)
+
+
 def refresh_mixture(rows: DataFrame, previous: ArrayLike = HOUSE_COMPONENTS, iterations: int = 20) -> DataFrame:
     """Run a fixed number of steps from ``previous`` means, in original units; components keep their numbers.
 
     The result has one row per component: its weight, its mean in original units, the rows for which it
     is the likeliest, and the whole model's mean log-likelihood.
     """
-    scaler = Scaler.fit(rows, RFM_MEASURES)
-    model = MixtureModel.around(scaler, scaler.scale(previous))
-    with cached(as_points(rows, scaler.z_scores())) as points:
+    with training_set(rows) as training:
+        model = MixtureModel.around(training.scaler, training.scaler.scale(previous))
         for _ in range(iterations):
-            model = model.refitted(_expectation(points, model).moments)
-        final = _expectation(points, model)
-    components = zip(model.weights, scaler.unscale(model.means), final.sizes, strict=True)
+            model = model.refitted(_expectation(training.points, model).moments)
+        final = _expectation(training.points, model)
+    components = zip(model.weights, model.scaler.unscale(model.means), final.sizes, strict=True)
     return small_table(
         rows.sparkSession,
         [(number, weight, *mean, size, final.log_likelihood) for number, (weight, mean, size) in enumerate(components)],

@@ -13,28 +13,25 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.frames import cached, run_together
+from lapsewatch.frames import run_together
 from lapsewatch.models.kmeans import KMeansModel
 from lapsewatch.models.mixture import VARIANCE_FLOOR, MixtureModel
+from lapsewatch.models.points import AXES, TrainingSet
 from lapsewatch.models.preparation import SEED
-from lapsewatch.operators.scaling import Scaler
-from lapsewatch.schemas import RFM_MEASURES
 
 
-def _vectors(rows: DataFrame, scaler: Scaler) -> DataFrame:
-    return rows.select(array_to_vector(F.array(*scaler.z_scores())).alias("features"))
+def _vectors(training: TrainingSet) -> DataFrame:
+    return training.points.select(array_to_vector(F.array(*AXES)).alias("features"))
 
 
-def fit_kmeans_range(train: DataFrame, ks: Sequence[int], seed: int = SEED) -> dict[int, KMeansModel]:
-    scaler = Scaler.fit(train, RFM_MEASURES)
-    with cached(_vectors(train, scaler)) as vectors:
-        fits = run_together(train.sparkSession, *[partial(KMeans(k=k, seed=seed).fit, vectors) for k in ks])
-    return {k: KMeansModel.from_scaled(scaler, fit.clusterCenters()) for k, fit in zip(ks, fits, strict=True)}
+def fit_kmeans_range(training: TrainingSet, ks: Sequence[int], seed: int = SEED) -> dict[int, KMeansModel]:
+    vectors = _vectors(training)
+    fits = run_together(vectors.sparkSession, *[partial(KMeans(k=k, seed=seed).fit, vectors) for k in ks])
+    return {fit.getK(): KMeansModel.from_scaled(training.scaler, fit.clusterCenters()) for fit in fits}
 
 
-def fit_gaussian_mixture(train: DataFrame, k: int, seed: int = SEED, scaler: Scaler | None = None) -> MixtureModel:
-    scaler = scaler or Scaler.fit(train, RFM_MEASURES)
-    fit = GaussianMixture(k=k, seed=seed).fit(_vectors(train, scaler))
+def fit_mixture(training: TrainingSet, k: int, seed: int = SEED) -> MixtureModel:
+    fit = GaussianMixture(k=k, seed=seed).fit(_vectors(training))
     means = np.array([gaussian.mean.toArray() for gaussian in fit.gaussians])
     covariances = np.array([gaussian.cov.toArray() for gaussian in fit.gaussians])
-    return MixtureModel(scaler, np.array(fit.weights), means, covariances + VARIANCE_FLOOR * np.eye(means.shape[1]))
+    return MixtureModel(training.scaler, np.array(fit.weights), means, covariances + VARIANCE_FLOOR * np.eye(len(AXES)))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lapsewatch.frames import cached, small_table
 from lapsewatch.models import seeding
 from lapsewatch.models.kmeans import CENTRE_SCHEMA, ModelKey, refine
-from lapsewatch.models.points import MOMENT_TERMS, as_points, grid_cells
+from lapsewatch.models.points import MOMENT_TERMS, coordinates, grid_cells
 from lapsewatch.models.preparation import SEED
 from lapsewatch.operators.scaling import Scaler, scaling_statistics, z_score
 from lapsewatch.schemas import RFM_MEASURES
@@ -63,7 +63,7 @@ def _fit_wave(rows: DataFrame, countries: list[Row], k: int, seed: int) -> DataF
     z_scores = [
         z_score(F.col(name), F.col("means")[axis], F.col("deviations")[axis]) for axis, name in enumerate(RFM_MEASURES)
     ]
-    with cached(as_points(scaled, z_scores, F.col("sample"))) as points:
+    with cached(scaled.select("sample", *coordinates(z_scores))) as points:
         fits = refine(points, _starting_centres(points, k, seed))
 
     segments = []

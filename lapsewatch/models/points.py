@@ -5,13 +5,21 @@ training set of its own, so that many models can learn from one scan.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations_with_replacement
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from lapsewatch.frames import cached
+from lapsewatch.operators.scaling import Scaler
+from lapsewatch.schemas import RFM_MEASURES
+
 AXES = ("z0", "z1", "z2")
 
 # 1, the coordinates and their pairwise products. Summed, they give a count, a mean and a covariance.
@@ -25,10 +33,6 @@ def coordinates(z_scores: Sequence[Column]) -> list[Column]:
     return [value.alias(axis) for value, axis in zip(z_scores, AXES, strict=True)]
 
 
-def as_points(rows: DataFrame, z_scores: Sequence[Column], sample: Column | None = None) -> DataFrame:
-    return rows.select((F.lit(0) if sample is None else sample).alias("sample"), *coordinates(z_scores))
-
-
 def parameters(values: Any, data_type: str) -> Column:
     """Nested lists of model parameters as a single constant.
 
@@ -57,3 +61,34 @@ def grid_cells(points: DataFrame) -> DataFrame:
     steps = [f"rint({GRID_STEPS} * {axis} / (abs({axis}) + 2)) * {side**place}" for place, axis in enumerate(AXES)]
     cell = F.expr(" + ".join(steps)).cast("int")
     return points.groupBy("sample", cell.alias("cell")).agg(moment_sums().alias("moments"))
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """The points of a few samples, and the scaling that made them."""
+
+    scaler: Scaler
+    points: DataFrame
+
+    @cached_property
+    def _cells(self) -> list[Row]:
+        return sorted(grid_cells(self.points).collect())
+
+    def cells(self, sample: int = 0) -> np.ndarray:
+        """The moments of each occupied grid cell, one cell per row."""
+        return np.array([moments for number, _, moments in self._cells if number == sample])
+
+
+@contextmanager
+def training_set(rows: DataFrame, draws: Sequence[Column] = ()) -> Iterator[TrainingSet]:
+    """Cache the measures of ``rows`` for the scans of a fit, and standardise them over all rows.
+
+    Sample i has the rows where ``draws[i]`` holds. Without draws, sample 0 has every row.
+    """
+    drawn = {f"drawn_{sample}": draw for sample, draw in enumerate(draws)}
+    membership = drawn or {"sample": F.lit(0)}
+    with cached(rows.withColumns(membership).select(*RFM_MEASURES, *membership)) as measures:
+        scaler = Scaler.fit(measures, RFM_MEASURES)
+        if drawn:
+            measures = measures.select("*", F.posexplode(F.array(*drawn)).alias("sample", "drawn")).where("drawn")
+        yield TrainingSet(scaler, measures.select("sample", *coordinates(scaler.z_scores())))

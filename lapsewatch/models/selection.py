@@ -12,10 +12,8 @@ from lapsewatch.frames import small_table
 from lapsewatch.models.evaluation import Silhouette, adjusted_rand, silhouettes
 from lapsewatch.models.kmeans import CENTRE_SCHEMA, KMeansModel, fit_samples
 from lapsewatch.models.mixture import MixtureModel
-from lapsewatch.models.points import as_points
+from lapsewatch.models.points import training_set
 from lapsewatch.models.preparation import is_training, split_keys
-from lapsewatch.operators.scaling import Scaler
-from lapsewatch.schemas import RFM_MEASURES
 
 K_RANGE = (2, 3, 4, 5, 6)
 TIE = "tie"
@@ -95,14 +93,12 @@ def segment_stability(rows: DataFrame, k: int, seeds: Sequence[int]) -> DataFram
 
     One row per seed and centre. An ``adjusted_rand`` near 1 means the segments are no accident of the draw.
     """
-    scaler = Scaler.fit(rows, RFM_MEASURES)
-    drawn = [F.when(is_training(split_keys(rows), seed), sample) for sample, seed in enumerate(seeds)]
-    points = as_points(rows, scaler.z_scores(), F.explode(F.array(*drawn))).where(F.col("sample").isNotNull())
-    fits = fit_samples(points, seeds, [k])
-    models = {f"seed_{seed}": KMeansModel.from_scaled(scaler, fits[sample, k].centres) for sample, seed in enumerate(seeds)}
+    with training_set(rows, [is_training(split_keys(rows), seed) for seed in seeds]) as training:
+        fits = fit_samples(training, seeds, [k])
+    models = {f"labels_{sample}": fits[sample, k] for sample in range(len(seeds))}
 
     labels = assign_clusters(rows, models).select(
-        F.col(f"seed_{seeds[0]}").alias("first"), F.posexplode(F.array(*models)).alias("sample", "cluster")
+        F.col("labels_0").alias("first"), F.posexplode(F.array(*models)).alias("sample", "cluster")
     )
     overlaps, sizes = [{} for _ in seeds], Counter()
     for sample, first, cluster, count in labels.groupBy("sample", "first", "cluster").count().collect():

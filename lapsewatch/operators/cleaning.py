@@ -5,7 +5,7 @@ missing one equals "Unknown". Duplicates go before any column does, so lines tha
 product both count. The outlier fences are measured on what is then left.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -125,7 +125,7 @@ def select_rfm_columns(lines: DataFrame) -> DataFrame:
     return lines.select(*RFM_INPUT_COLUMNS)
 
 
-def cast_columns(df: DataFrame, schema: StructType, read_time=fixed_time) -> DataFrame:
+def cast_columns(df: DataFrame, schema: StructType, read_time: Callable[[Column], Column] = fixed_time) -> DataFrame:
     """Give the columns that ``df`` shares with ``schema`` their types. What does not fit becomes null."""
     casts = {}
     for column in df.schema:

@@ -169,7 +169,5 @@ def cohort_retention(purchases: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("active_customers"), to_cents(F.sum("amount")).alias("amount"))
     )
     size = F.first("active_customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
-    retention = F.col("active_customers") / size
-    return cohorts.select(
-        "cohort_month", "months_since", size.alias("cohort_size"), "active_customers", retention.alias("retention"), "amount"
-    )
+    sized = cohorts.withColumn("cohort_size", size).withColumn("retention", F.expr("active_customers / cohort_size"))
+    return sized.select("cohort_month", "months_since", "cohort_size", "active_customers", "retention", "amount")

@@ -202,7 +202,9 @@ def preprocessing_summary(raw: DataFrame) -> DataFrame:
 def stage_summary(stages: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows and columns of each named table."""
     sizes = [
-        df.agg(F.lit(name).alias("stage"), F.count("*").alias("row_count"), F.lit(len(df.columns)).alias("column_count"))
+        df.agg(
+            F.lit(name).alias("stage"), F.count("*").alias("row_count"), F.lit(len(df.columns)).alias("column_count")
+        )
         for name, df in stages.items()
     ]
     return reduce(DataFrame.unionByName, sizes)

@@ -7,11 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch import storage
-from lapsewatch.frames import require_columns
+from lapsewatch.frames import cached, require_columns
 from lapsewatch.operators import reports
 from lapsewatch.plans.outputs import write_tables
-from lapsewatch.schemas import CUSTOMER_KEY, RFM_MEASURES
+from lapsewatch.schemas import CUSTOMER_KEY, RFM_MEASURES, VECTOR_COLUMNS
 from lapsewatch.sources import inputs
 
 REQUIRED_COLUMNS = (*CUSTOMER_KEY, *RFM_MEASURES)
@@ -36,11 +35,8 @@ REPORTS = {
 def churn_reports(customers: DataFrame, output_path: str) -> dict[str, DataFrame]:
     """Write each report in full under its name. The table stays open to SQL as ``customers``."""
     require_columns(customers, REQUIRED_COLUMNS, "The churn reports")
-    needed = reports.query_customers(customers, f"SELECT {', '.join(REQUIRED_COLUMNS)} FROM customers")
-    with storage.scratch_tables(customers.sparkSession) as keep:
-        # CSV input is parsed once, not once per report.
-        table = keep(needed)
-        return write_tables({name: report.build(table) for name, report in REPORTS.items()}, output_path)
+    table = reports.query_customers(customers, f"SELECT {', '.join(REQUIRED_COLUMNS)} FROM customers")
+    return write_tables({name: report.build(table) for name, report in REPORTS.items()}, output_path)
 
 
 def digest(delivered: Mapping[str, DataFrame]) -> DataFrame:
@@ -49,12 +45,14 @@ def digest(delivered: Mapping[str, DataFrame]) -> DataFrame:
     def rows(number: int, name: str) -> DataFrame:
         table = delivered[name]
         customer = F.col("customer_id") if "customer_id" in table.columns else F.lit(None).cast("bigint")
-        figure = F.col(REPORTS[name].headline).cast("double")
-        return table.select(F.lit(number).alias("report"), "country", customer.alias("customer_id"), figure.alias("figure"))
+        figure = F.col(REPORTS[name].headline).cast("double").alias("figure")
+        return table.select(F.lit(number).alias("report"), "country", customer.alias("customer_id"), figure)
 
     return reduce(DataFrame.unionByName, [rows(number, name) for number, name in enumerate(REPORTS, start=1)])
 
 
 def run(spark: SparkSession, input_path: str, output_path: str, input_format: str = "csv") -> dict[str, DataFrame]:
     """Read a customer table by column names and write the six value and churn reports."""
-    return churn_reports(inputs.customers(spark, input_path, input_format, output_path), output_path)
+    customers = inputs.customers(spark, input_path, input_format, output_path)
+    with cached(customers.drop(*VECTOR_COLUMNS)) as parsed_once:
+        return churn_reports(parsed_once, output_path)

@@ -37,7 +37,8 @@ def merge_feed(ledger: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
     store.load_ledger()
     feed = feed.withColumn("month", month_start(F.col("received_ts")).cast("string"))
     if pending := _pending_batches(spark, store, feed):
-        due = store.clean(feed, keep=["month"]).where(F.col("month").isin([batch["month"] for batch in pending.values()]))
+        months = [batch["month"] for batch in pending.values()]
+        due = store.clean(feed.where(F.col("month").isin(months)), keep=["month"])
         with storage.scratch_tables(spark) as keep:
             # The ledger is searched once for all pending months, not once for each.
             with arrivals(due) as arrived:

@@ -13,7 +13,7 @@ from lapsewatch.models.labelling import label_customers
 from lapsewatch.plans import preprocessing, segmentation
 from lapsewatch.plans.churn_analysis import churn_analysis
 from lapsewatch.plans.churn_reports import churn_reports
-from lapsewatch.schemas import CUSTOMER_KEY, RFM_MEASURES
+from lapsewatch.schemas import CUSTOMER_KEY, RFM_MEASURES, VECTOR_COLUMNS
 from lapsewatch.sources import csv_tables
 
 LABELLED_CUSTOMERS = "labelled_customers"
@@ -55,11 +55,11 @@ def run(spark: SparkSession, input_path: str, output_path: str, input_format: st
     def once(stage: str, source: str, job: Callable[[str], object]) -> str:
         return _run_once(spark, output_path, stage, source, job)
 
-    source = f"{input_format} {storage.fingerprint(spark, input_path)}"
+    source = f"{input_format} {input_path} {storage.extent(spark, input_path)}"
     prepared = once("preprocessing", source, lambda folder: preprocessing.run(spark, input_path, folder, input_format))
 
     customers = csv_tables.read_customers(spark, storage.join(output_path, "preprocessing", preprocessing.FEATURES))
-    with cached(customers.drop("features", "scaled_features")) as customers:
+    with cached(customers.drop(*VECTOR_COLUMNS)) as customers:
         once("churn_analysis", prepared, lambda folder: churn_analysis(customers, folder))
         once("churn_reports", prepared, lambda folder: churn_reports(customers, folder))
         segmented = once("segmentation", prepared, lambda folder: segmentation.segment_customers(customers, folder))

@@ -11,14 +11,15 @@ from lapsewatch import storage
 from lapsewatch.frames import cached, run_together
 from lapsewatch.models import kmeans, mixture, mllib, preparation, selection
 from lapsewatch.models.evaluation import cluster_profiles
+from lapsewatch.models.points import training_set
 from lapsewatch.models.preparation import SEED
 from lapsewatch.reporting import figures, publish_report
 from lapsewatch.sources import inputs
 
 # Each solver is a k-means fit for a range of k and a mixture fit.
 SOLVERS = {
-    "shared-scan": (kmeans.fit_kmeans_range, mixture.fit_gaussian_mixture),
-    "mllib": (mllib.fit_kmeans_range, mllib.fit_gaussian_mixture),
+    "shared-scan": (kmeans.fit_kmeans_range, mixture.fit_mixture),
+    "mllib": (mllib.fit_kmeans_range, mllib.fit_mixture),
 }
 DEFAULT_SOLVER = "shared-scan"
 
@@ -67,8 +68,9 @@ def segment_customers(
     with cached(preparation.with_split(preparation.clustering_input(customers), seed)) as rows:
         sizes = figures(preparation.split_sizes(rows))
         train, test = preparation.split_sides(rows)
-        sweep = selection.select_k(fit_kmeans_range(train, ks, seed), test)
-        soft = fit_mixture(train, sweep.best_k, seed, sweep.best.scaler)
+        with training_set(train) as training:
+            sweep = selection.select_k(fit_kmeans_range(training, ks, seed), test)
+            soft = fit_mixture(training, sweep.best_k, seed)
         labels = selection.assign_clusters(rows, {"kmeans_cluster": sweep.best, "mixture_cluster": soft})
         comparison, stored = run_together(
             spark,
@@ -96,8 +98,9 @@ def compare_segment_models(customers: DataFrame, output_path: str, k: int = 2, s
     spark = customers.sparkSession
     with cached(preparation.with_split(preparation.clustering_input(customers), seed)) as rows:
         train, test = preparation.split_sides(rows)
-        hard = kmeans.fit_kmeans(train, k, seed)
-        models = {"kmeans": hard, "mixture": mixture.fit_gaussian_mixture(train, k, seed, hard.scaler)}
+        with training_set(train) as training:
+            hard, soft = kmeans.fit_kmeans_range(training, [k], seed)[k], mixture.fit_mixture(training, k, seed)
+        models = {"kmeans": hard, "mixture": soft}
         report = _comparison(test, models)
     own_score = [F.when(F.col("model") == name, _repeated(score)) for name, score in report["silhouettes"].items()]
     verdict = {"silhouette": F.coalesce(*own_score), "verdict": F.lit(report["best_model"])}
@@ -114,4 +117,5 @@ def run(
     solver: str = DEFAULT_SOLVER,
 ) -> Segmentation:
     """Read a customer table by column names, segment it two ways and name the better model."""
-    return segment_customers(inputs.customers(spark, input_path, input_format, output_path), output_path, ks, seed, solver)
+    customers = inputs.customers(spark, input_path, input_format, output_path)
+    return segment_customers(customers, output_path, ks, seed, solver)

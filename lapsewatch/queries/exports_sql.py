@@ -11,7 +11,8 @@ _FIELDS = f"""
 
 
 def _whole(field: str, data_type: str) -> str:
-    return rf"if(regexp_full_match({field}, '-?\d+(\.0+)?'), try_cast(split_part({field}, '.', 1) AS {data_type}), NULL)"
+    value = f"try_cast(split_part({field}, '.', 1) AS {data_type})"
+    return rf"if(regexp_full_match({field}, '-?\d+(\.0+)?'), {value}, NULL)"
 
 
 def _decimal(field: str) -> str:

@@ -6,6 +6,7 @@ from lapsewatch import storage
 from lapsewatch.frames import cached
 from lapsewatch.models import evaluation, kmeans, mixture, per_country, preparation, selection
 from lapsewatch.models.kmeans import HOUSE_SEGMENTS
+from lapsewatch.models.points import training_set
 from lapsewatch.plans import scoring, segmentation
 from lapsewatch.reporting import figures, publish_report
 from lapsewatch.schemas import RFM_MEASURES
@@ -73,8 +74,8 @@ def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means for two to six segments, scored on held-out rows. The best model is saved as fitted."""
     train, test = preparation.split_sides(_split(spark, data_dir))
-    with cached(test.select(*RFM_MEASURES)) as held_out:
-        sweep = selection.select_k(kmeans.fit_kmeans_range(train, selection.K_RANGE), held_out)
+    with training_set(train) as training, cached(test.select(*RFM_MEASURES)) as held_out:
+        sweep = selection.select_k(kmeans.fit_kmeans_range(training, selection.K_RANGE), held_out)
     sweep.best.save(spark, scratch_folder(spark, "best_kmeans"))
     return sweep.table(spark)
 

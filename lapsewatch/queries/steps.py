@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.frames import small_table
 from lapsewatch.models import evaluation, mllib, preparation
 from lapsewatch.models.kmeans import HOUSE_SEGMENTS
+from lapsewatch.models.points import training_set
 from lapsewatch.operators import churn, cleaning, features, quality, rfm
 from lapsewatch.schemas import CUSTOMER_KEY, RFM
 from lapsewatch.sources.tables import CUSTOMERS, LEDGER
@@ -53,8 +54,8 @@ def reference_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and columns of the raw, clean, typed and RFM tables."""
     raw = LEDGER.read(spark, data_dir)
-    typed = cleaning.purchases(raw)
-    return quality.stage_summary({"raw": raw, "clean": cleaning.clean_lines(raw), "typed": typed, "rfm": rfm.rfm(typed)})
+    clean, typed = cleaning.clean_lines(raw), cleaning.purchases(raw)
+    return quality.stage_summary({"raw": raw, "clean": clean, "typed": typed, "rfm": rfm.rfm(typed)})
 
 
 def project_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,11 +117,13 @@ def _train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 def fit_kmeans(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """The held-out customers labelled by MLlib's stock k-means, with their centres."""
     train, test = _train_and_test(spark, data_dir)
-    model = mllib.fit_kmeans_range(train, [k])[k]
+    with training_set(train) as training:
+        model = mllib.fit_kmeans_range(training, [k])[k]
     return model.label(test).select("*", *model.centre_of())
 
 
 def fit_gaussian_mixture(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """The weights, means and covariances that MLlib's stock Gaussian mixture finds."""
     train, _ = _train_and_test(spark, data_dir)
-    return mllib.fit_gaussian_mixture(train, k).components(spark)
+    with training_set(train) as training:
+        return mllib.fit_mixture(training, k).components(spark)

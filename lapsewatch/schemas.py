@@ -20,6 +20,7 @@ def _table(**types: DataType) -> StructType:
 # A customer who buys in several countries has one customer row in each.
 CUSTOMER_KEY = ("customer_id", "country")
 RFM_MEASURES = ("recency_days", "frequency", "monetary")
+VECTOR_COLUMNS = ("features", "scaled_features")
 
 INVOICE_LINES = _table(
     invoice=StringType(),

@@ -1,8 +1,7 @@
 """Well-formed CSV tables with one header, as the jobs hand them to each other and to analysts.
 
 What is written reads back unchanged: commas, quotes, line breaks, outer spaces, and empty text as
-distinct from null. Because a value may span lines, each file is read by one task; the writer keeps
-files small for that reason. Large or dirty files from elsewhere belong with the export readers.
+distinct from null. Files with cut-off lines or stray quotes belong with the export readers instead.
 """
 
 import re
@@ -11,11 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StringType, StructField, StructType, TimestampNTZType
 
-from lapsewatch.frames import require_columns
+from lapsewatch import storage
+from lapsewatch.frames import require_columns, sealed
 from lapsewatch.functions.csv_text import text_to_vector, vector_to_text, wall_clock_time, whole_number
 from lapsewatch.schemas import CUSTOMER_FEATURES, CUSTOMER_HEADINGS, INVOICE_HEADINGS, INVOICE_LINES, RFM
+from lapsewatch.sources.text_lines import read_csv_records
 
+# Spark's reader gives a file to one task if values may span lines. The writer therefore keeps files
+# small, and a larger file from elsewhere is first cut into records in parallel.
 ROWS_PER_FILE = 1_000_000
+MAX_UNSPLIT_BYTES = 512 * 2**20
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -49,6 +53,22 @@ def write_csv(df: DataFrame, path: str, headings: dict[str, str] | None = None,
     writer.csv(path, mode="overwrite", header=header)
 
 
+def _has_huge_file(spark: SparkSession, path: str) -> bool:
+    if storage.extent(spark, path).size <= MAX_UNSPLIT_BYTES:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > MAX_UNSPLIT_BYTES).isEmpty()
+
+
+def _read_in_splits(spark: SparkSession, path: str, layout: StructType, header: bool) -> DataFrame:
+    fields = F.from_csv("record", layout.toDDL(), {**_DIALECT, "nullValue": _UNUSED_NULL_MARKER})
+    records = sealed(read_csv_records(spark, path).select("is_first", fields.alias("fields")))
+    if header:
+        as_expected = F.array_join(F.array("fields.*"), ",", _UNUSED_NULL_MARKER) == ",".join(layout.names)
+        mismatch = F.raise_error(f"The files in {path} have different headers")
+        records = records.where(F.when(~F.col("is_first"), True).when(as_expected, False).otherwise(mismatch))
+    return records.select("fields.*")
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -68,7 +88,10 @@ def read_csv(
     else:
         names = schema.names
     layout = StructType([StructField(name, StringType()) for name in names])
-    text = reader.csv(path, schema=layout, header=header, enforceSchema=False)
+    if _has_huge_file(spark, path):
+        text = _read_in_splits(spark, path, layout, header)
+    else:
+        text = reader.csv(path, schema=layout, header=header, enforceSchema=False)
     text = text.withColumnsRenamed({heading: name for name, heading in (headings or {}).items()})
     return text.select(*[_from_text(column).alias(column.name) for column in schema if column.name in text.columns])
 

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,15 +36,22 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def fingerprint(spark: SparkSession, pattern: str) -> str:
-    """Text that changes when files under a path or pattern are added, removed or replaced."""
+class Extent(NamedTuple):
+    """How much lies under a path. It changes when files there are added, removed or replaced."""
+
+    files: int
+    size: int
+    modified: int
+
+
+def extent(spark: SparkSession, pattern: str) -> Extent:
     file_system, location = _locate(spark, pattern)
     files = size = modified = 0
     for status in file_system.globStatus(location) or []:
         contents = file_system.getContentSummary(status.getPath())
         files, size = files + contents.getFileCount(), size + contents.getLength()
         modified = max(modified, status.getModificationTime())
-    return f"{pattern}: {files} files, {size} bytes, modified {modified}"
+    return Extent(files, size, modified)
 
 
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:

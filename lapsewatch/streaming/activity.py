@@ -82,7 +82,7 @@ class ActivityJob(FeedJob):
         self.publish(HISTORY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with arrivals(self._events(batch).distinct()) as arrived:
-            remembered = _as_events(self.activity.read(batch_id, arrived.narrow))
+        with arrivals(self._events(batch)) as arrived:
+            remembered = _as_events(self.activity.look_up(arrived.of_same_customers, before=batch_id))
             self.activity.upsert(batch_id, _summarise(arrived.lines.unionByName(remembered)))
         self.publish(batch_id)

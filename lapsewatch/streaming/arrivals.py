@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.frames import cached
-from lapsewatch.schemas import INVOICE_LINES
+from lapsewatch.schemas import CUSTOMER_KEY, INVOICE_LINES
 
 # Up to this many 8-byte key hashes are broadcast. Beyond it, matching is left to the shuffle.
 MAX_BROADCAST_KEYS = 4_000_000
@@ -52,11 +52,13 @@ class Arrivals:
         """At least the rows of ``history`` that share their ``keys`` with a line of the batch."""
         return narrow_to(history, self.lines, self.size, keys)
 
+    def of_same_customers(self, history: DataFrame) -> DataFrame:
+        return self.narrow(history, CUSTOMER_KEY)
+
     def on_same_dates(self, history: DataFrame) -> DataFrame:
         """The rows of ``history`` with one of the batch's sale dates, or with none."""
-        day = F.col("sale_date")
         listed = ", ".join(f"DATE'{sale_date}'" for sale_date in self.sale_dates) or "NULL"
-        return history.where(F.expr(f"sale_date IN ({listed})") | day.isNull())
+        return history.where(f"sale_date IN ({listed}) OR sale_date IS NULL")
 
     def earlier_lines(self, history: DataFrame) -> DataFrame:
         """At least the lines of ``history`` that the batch repeats."""

@@ -5,6 +5,7 @@ replayed after a stop therefore overwrites its own half-written files and leaves
 A table has one writer at a time.
 """
 
+import math
 import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
@@ -21,7 +22,8 @@ HISTORY = -1
 
 SNAPSHOT_EVERY = 24
 
-Narrow = Callable[[DataFrame, Sequence[str]], DataFrame]
+# Cuts a table down before it is shuffled. It keeps all rows of a key or none, and may keep too many keys.
+Narrow = Callable[[DataFrame], DataFrame]
 
 
 class AppendTable:
@@ -81,42 +83,50 @@ class UpsertTable:
     def has(self, batch_id: int) -> bool:
         return batch_id in self.changes.batch_ids
 
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if any, and the batches of changes after it."""
-        snapshot = self.snapshots.batches_before(before)[-1:]
-        return snapshot, [number for number in self.changes.batches_before(before) if [number] > snapshot]
+    def _since_snapshot(self, before: int | None) -> list[int]:
+        """The batches of changes that the latest snapshot does not include."""
+        covered = max(self.snapshots.batches_before(before), default=-math.inf)
+        return [number for number in self.changes.batches_before(before) if number > covered]
+
+    def _base_and_changes(self, before: int | None) -> tuple[DataFrame, list[int]]:
+        """The latest snapshot, or else the first batch, and the numbers of the batches after it."""
+        later = self._since_snapshot(before)
+        if snapshots := self.snapshots.batches_before(before):
+            return self.snapshots.read_batches(snapshots[-1:]), later
+        return self.changes.read_batches(later[:1]), later[1:]
 
     def versions(self, before: int | None = None) -> DataFrame:
-        """The current rows among some outdated ones, without a shuffle. ``changed_in`` is their batch."""
-        snapshot, later = self._parts(before)
+        """The current rows among some outdated ones, as a plain scan. ``changed_in`` is their batch."""
+        base, later = self._base_and_changes(before)
+        return base.unionByName(self.changes.read_batches(later)) if later else base
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("changed_in")))
+        return versions.withColumn("age", age).where("age = 1").drop("age", "changed_in")
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now, or as it stood ``before`` a batch. While the changes are few, only they are shuffled."""
+        base, later = self._base_and_changes(before)
+        if not later:
+            return base.drop("changed_in")
         changes = self.changes.read_batches(later)
-        return changes.unionByName(self.snapshots.read_batches(snapshot)) if snapshot else changes
-
-    def read(self, before: int | None = None, narrow: Narrow | None = None) -> DataFrame:
-        """The table now, or as it stood ``before`` a batch. ``narrow`` may cut it down by key first."""
-        rows = self.versions(before)
-        if narrow:
-            rows = narrow(rows, self.keys)
-        if sum(map(len, self._parts(before))) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("changed_in")))
-            rows = rows.withColumn("age", age).where(F.col("age") == 1)
-        return rows.drop("age", "changed_in")
+        unchanged = base.join(changes, [base[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
+        return unchanged.drop("changed_in").unionByName(self._latest(changes))
+
+    def look_up(self, narrow: Narrow, before: int | None = None) -> DataFrame:
+        """Like ``read``, but only for the keys that ``narrow`` lets through."""
+        return self._latest(narrow(self.versions(before)))
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         self.changes.append(batch_id, rows.withColumn("changed_in", F.lit(batch_id)))
-        _, since_snapshot = self._parts(batch_id + 1)
-        if len(since_snapshot) >= self.snapshot_every:
+        if len(self._since_snapshot(batch_id + 1)) >= self.snapshot_every:
             self.snapshots.append(batch_id, self.read(batch_id + 1).withColumn("changed_in", F.lit(batch_id)))
 
     def accumulate(
-        self,
-        batch_id: int,
-        increments: DataFrame,
-        combine: Mapping[str, Callable[[str], Column]],
-        narrow: Narrow | None = None,
+        self, batch_id: int, increments: DataFrame, combine: Mapping[str, Callable[[str], Column]], narrow: Narrow
     ) -> None:
         """Fold ``increments`` into their keys' rows, with an aggregate function for each column."""
-        previous = self.read(batch_id, narrow).withColumn("touched", F.lit(False))
+        previous = self.look_up(narrow, before=batch_id).withColumn("touched", F.lit(False))
         both = increments.withColumn("touched", F.lit(True)).unionByName(previous, allowMissingColumns=True)
         merged = both.groupBy(*self.keys).agg(
             F.max("touched").alias("touched"), *[aggregate(name).alias(name) for name, aggregate in combine.items()]

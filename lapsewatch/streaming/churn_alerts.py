@@ -1,6 +1,7 @@
 """Alerts on infrequent buyers who fall silent."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,10 @@ def _due_alerts(activity: DataFrame, today: date | None) -> DataFrame:
         "*", F.posexplode("purchase_dates").alias("position", "last_purchase_date")
     )
     day, returned = F.col("last_purchase_date"), F.get("purchase_dates", F.col("position") + 1)
+    invoices_so_far = F.filter("first_invoices", lambda invoice: invoice["sale_date"] <= day)
     silences = purchases.select(
         *_ALERT_KEY,
-        F.size(F.filter("first_invoices", lambda invoice: invoice["sale_date"] <= day)).cast("bigint").alias("frequency"),
+        F.size(invoices_so_far).cast("bigint").alias("frequency"),
         F.date_add(day, CHURN.recency_above + 1).alias("alert_date"),
         returned.alias("returned_date"),
         F.datediff(F.coalesce(returned, F.lit(today)), day).alias("recency_days"),
@@ -82,13 +84,9 @@ class ChurnAlerts(ActivityJob):
         limit_day = F.date_add("last_purchase_date", CHURN.recency_above)
         aged = self.activity.versions(batch_id).where((limit_day >= earlier) & (limit_day < today))
         affected = self.activity.changes.read_batches([batch_id]).unionByName(aged)
-        affected_rows = affected.count()
-
-        def narrow(table: DataFrame, _keys: object) -> DataFrame:
-            return narrow_to(table, affected, affected_rows, CUSTOMER_KEY)
-
-        due = _due_alerts(self.activity.read(batch_id + 1, narrow), today)
-        self.alerts.upsert(batch_id, _differences(due, _standing(self.alerts.read(batch_id, narrow))))
+        narrow = partial(narrow_to, wanted=affected, wanted_rows=affected.count(), keys=CUSTOMER_KEY)
+        due = _due_alerts(self.activity.look_up(narrow, before=batch_id + 1), today)
+        self.alerts.upsert(batch_id, _differences(due, _standing(self.alerts.look_up(narrow, before=batch_id))))
 
     def result(self) -> DataFrame:
         return _standing(self.alerts.read())

@@ -68,7 +68,7 @@ class DailyCountryTotals(BatchwiseJob):
                 first_sightings("customer_id", "customers"),
             ]
             increments = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
-            self.totals.accumulate(batch_id, increments, _COMBINE)
+            self.totals.accumulate(batch_id, increments, _COMBINE, arrived.on_same_dates)
 
     def result(self) -> DataFrame:
         return self.totals.read().withColumn("amount", to_cents(F.col("amount")))

@@ -1,5 +1,7 @@
 """Ingestion of invoice CSV exports as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,17 @@ from lapsewatch.schemas import INVOICE_LINES
 from lapsewatch.sources.invoice_exports import parse_invoice_lines
 from lapsewatch.sources.quarantine import OK, QUARANTINE_SCHEMA, SKIPPED, UNTYPED, WRONG_FIELD_COUNT, quarantined_lines
 from lapsewatch.sources.text_lines import number_lines
+from lapsewatch.streaming.arrivals import narrow_to
 from lapsewatch.streaming.batch_tables import AppendTable, UpsertTable
 from lapsewatch.streaming.job import BatchwiseJob
 
-_COUNTED = {"skipped_lines": SKIPPED, "malformed_lines": WRONG_FIELD_COUNT, "untyped_lines": UNTYPED, "loaded_lines": OK}
+_COUNTED = {
+    "skipped_lines": SKIPPED,
+    "malformed_lines": WRONG_FIELD_COUNT,
+    "untyped_lines": UNTYPED,
+    "loaded_lines": OK,
+}
+_COMBINE = dict.fromkeys(_COUNTED, F.sum) | {"latest_invoice_ts": F.max}
 _AUDIT = (
     "file_name string, skipped_lines bigint, malformed_lines bigint, untyped_lines bigint, loaded_lines bigint, "
     "latest_invoice_ts timestamp_ntz"
@@ -45,12 +54,12 @@ class InvoiceFiles(BatchwiseJob):
 
     def _audit(self, parsed: DataFrame, batch_id: int) -> None:
         status = F.col("status")
-        increments = parsed.select(
-            "file_name",
-            *[(status == counted).cast("bigint").alias(name) for name, counted in _COUNTED.items()],
-            F.when(status == OK, F.col("invoice_ts")).alias("latest_invoice_ts"),
+        files = parsed.groupBy("file_name").agg(
+            *[F.count_if(status == counted).alias(name) for name, counted in _COUNTED.items()],
+            F.max(F.when(status == OK, F.col("invoice_ts"))).alias("latest_invoice_ts"),
         )
-        self.audit.accumulate(batch_id, increments, dict.fromkeys(_COUNTED, F.sum) | {"latest_invoice_ts": F.max})
+        same_files = partial(narrow_to, wanted=files, wanted_rows=files.count(), keys=["file_name"])
+        self.audit.accumulate(batch_id, files, _COMBINE, same_files)
 
     def result(self) -> DataFrame:
         return self.audit.read()

@@ -42,11 +42,14 @@ class LiveRfm(FeedJob):
             lines = keep(cleaning.select_rfm_columns(distinct))
             self.pin_fences(cleaning.iqr_fences(lines))
             purchases = lines.where(cleaning.within_fences(self.fences) & cleaning.is_typed())
-            invoices = keep(
-                purchases.groupBy(*_INVOICE_KEY).agg(F.max("invoice_ts").alias("latest"), F.sum(line_amount()).alias("amount"))
+            per_invoice = purchases.groupBy(*_INVOICE_KEY).agg(
+                F.max("invoice_ts").alias("latest"), F.sum(line_amount()).alias("amount")
             )
+            invoices = keep(per_invoice)
             totals = invoices.groupBy(*CUSTOMER_KEY).agg(
-                F.max("latest").alias("last_purchase_ts"), F.count("invoice").alias("frequency"), F.sum("amount").alias("amount")
+                F.max("latest").alias("last_purchase_ts"),
+                F.count("invoice").alias("frequency"),
+                F.sum("amount").alias("amount"),
             )
             self.invoices.append(HISTORY, invoices)
             self.totals.upsert(HISTORY, totals.withColumns({"in_ledger": F.lit(True), "in_feed": F.lit(False)}))
@@ -66,7 +69,7 @@ class LiveRfm(FeedJob):
             visits = new_invoices.select(*CUSTOMER_KEY, F.col("invoice").isNotNull().cast("bigint").alias("frequency"))
             increments = spend.unionByName(visits, allowMissingColumns=True)
             origin = {"in_ledger": F.lit(False), "in_feed": F.lit(True)}
-            self.totals.accumulate(batch_id, increments.withColumns(origin), _COMBINE, arrived.narrow)
+            self.totals.accumulate(batch_id, increments.withColumns(origin), _COMBINE, arrived.of_same_customers)
 
     def result_with_changes(self) -> DataFrame:
         """The RFM table with ``change``: what the feed has done to each of the ledger's rows."""

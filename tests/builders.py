@@ -14,7 +14,14 @@ def at(text: str | None) -> datetime | None:
 
 
 def line(
-    invoice="1001", code="A1", description="Mug", quantity=2, time="2024-01-05 10:00", price=2.5, buyer=1, country="Avalon"
+    invoice="1001",
+    code="A1",
+    description="Mug",
+    quantity=2,
+    time="2024-01-05 10:00",
+    price=2.5,
+    buyer=1,
+    country="Avalon",
 ):
     return invoice, code, description, quantity, at(time), price, buyer, country
 

@@ -4,7 +4,8 @@ import math
 
 from tests.builders import CUSTOMER_HEADER, INVOICE_HEADER, arrival, customer, line, numbered
 
-AWKWARD_TEXTS = ["", " ", "NULL", 'a "b", c', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\slash\\", "#note", " 茶 ", '"']
+LINE_BREAKS = ["two\nlines", "cr\r\nlf", "lone\rcr"]
+AWKWARD_TEXTS = ["", " ", "NULL", 'a "b", c', "back\\slash\\", "#note", " 茶 ", '"', *LINE_BREAKS]
 
 LEDGER = [
     (None,) * 8,
@@ -88,7 +89,7 @@ CUSTOMER_TEXT = [
         first=5,
     ),
     *numbered("reordered.csv", ['Monetary,"CustomerID",customerid', "5.5,3,4", "5.5,3", CUSTOMER_HEADER]),
-    *numbered("headless.csv", ["1,Avalon,0,1,1,1,2024-01-01,0,1,2,0,,"] * 2 + ["2,Avalon,0,1,1,1,2024-01-01,0,1,2,0,,"]),
+    *numbered("headless.csv", [f"{buyer},Avalon,0,1,1,1,2024-01-01,0,1,2,0,," for buyer in (1, 1, 2)]),
     *numbered("blank_first.csv", ["", CUSTOMER_HEADER, "alone"]),
 ]
 

@@ -61,7 +61,9 @@ def test_rfm_quantiles(spark, large_dir):
 
 
 def test_median_spend_of_large_countries(spark, large_dir):
-    exact = f"WITH {CUSTOMERS} SELECT country, list_sort(list(monetary)) FROM customers WHERE monetary NOTNULL GROUP BY 1"
+    exact = f"""
+        WITH {CUSTOMERS}
+        SELECT country, list(monetary ORDER BY monetary) FROM customers WHERE monetary IS NOT NULL GROUP BY country"""
     values = dict(duck(large_dir).sql(exact).fetchall())
     for row in reports.country_risk_statistics(spark, large_dir).collect():
         assert_near_rank(row.median_monetary, values[row.country], 0.5, 1 / 5000)

@@ -166,7 +166,8 @@ def test_propensity_ranks_held_out_customers_about_as_well_as_recency_or_better(
     data_dir = str(tables / "sf0.01")
     scores = scoring.churn_propensity(LEDGER.read(spark, data_dir), str(tmp_path), date(2024, 8, 31))
     outcomes = f"""
-        WITH {shared.cleaning()}, days AS (SELECT customer_id, invoice_ts::DATE - DATE '2024-08-31' AS day FROM purchases)
+        WITH {shared.cleaning()},
+        days AS (SELECT customer_id, invoice_ts::DATE - DATE '2024-08-31' AS day FROM purchases)
         SELECT customer_id, -max(day) FILTER (day <= 0) AS recency_days, NOT bool_or(day BETWEEN 1 AND 90) AS churned
         FROM days GROUP BY customer_id HAVING min(day) <= 0"""
     assert_matches_sql(scores.select("customer_id", "recency_days", "churned"), outcomes, data_dir)

@@ -242,7 +242,8 @@ def test_each_sizeable_country_gets_its_own_segments(spark, models_per_wave):
         model, own = result[result.country.isin([country])], source[source.country.isin([country])]
         points, centres = points_of(own, own), centres_of(model, own)
         assert_good_fit(points, centres)
-        assert list(model.sort_values("cluster_id").customers) == list(np.bincount(brute_force.nearest(points, centres)))
+        nearest = brute_force.nearest(points, centres)
+        assert list(model.sort_values("cluster_id").customers) == list(np.bincount(nearest))
 
 
 def test_stability_follows_from_the_returned_centres(spark, data_dir, eligible):

@@ -21,7 +21,24 @@ from tests.settings import session_settings
 GOOD_RECORD = '1001,A1,"Lamp, ""red""",3,2024-01-05 10:00:00,2.50,7.0,Avalon'
 
 
-def test_invoice_lines_survive_csv_and_a_rerun_replaces_them(spark, tmp_path):
+@pytest.fixture(params=["small files", "huge files"])
+def any_file_size(request, spark, monkeypatch):
+    """Run a test a second time with every file counted as huge and cut into splits of a few bytes."""
+    settings = {}
+    if request.param == "huge files":
+        monkeypatch.setattr(csv_tables, "MAX_UNSPLIT_BYTES", 0)
+        settings = {"spark.sql.files.maxPartitionBytes": 64, "spark.sql.files.openCostInBytes": 0}
+    with session_settings(spark, settings):
+        yield
+
+
+def test_a_record_may_span_many_lines(spark, tmp_path, any_file_size):
+    rows = [line(description='a "quote",\n\n' * 30, country="two\nlines"), line(), line(description="\n")]
+    csv_tables.write_clean_transactions(ledger(spark, rows).coalesce(1), str(tmp_path))
+    assert_same_rows(csv_tables.read_transactions(spark, str(tmp_path)), rows)
+
+
+def test_invoice_lines_survive_csv_and_a_rerun_replaces_them(spark, tmp_path, any_file_size):
     path = str(tmp_path / "lines")
     csv_tables.write_clean_transactions(ledger(spark, [line("old")]), path)
     csv_tables.write_clean_transactions(ledger(spark, odd_rows.LEDGER), path)
@@ -41,7 +58,7 @@ def test_an_empty_table_survives_csv(spark, tmp_path):
     assert (table.schema, table.count()) == (schemas.RFM, 0)
 
 
-def test_columns_are_found_by_heading_in_a_spreadsheet_export(spark, tmp_path):
+def test_columns_are_found_by_heading_in_a_spreadsheet_export(spark, tmp_path, any_file_size):
     text = "Country,Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,\r\n"
     text += "Avalon,1001,A1,Mug,2,2024-01-05 10:00:00,2.50,1.0,note\r\n"
     (tmp_path / "lines.csv").write_bytes(text.encode("utf-8-sig"))
@@ -54,12 +71,12 @@ def test_a_missing_invoice_column_is_named(spark, tmp_path):
         csv_tables.read_transactions(spark, str(tmp_path))
 
 
-def test_files_with_different_headers_are_not_misread_as_one_table(spark, tmp_path):
+def test_files_with_different_headers_are_not_misread_as_one_table(spark, tmp_path, any_file_size):
     folder = tmp_path / "customers"
     folder.mkdir()
     (folder / "a.csv").write_text("CustomerID,Frequency\n1,2\n")
     (folder / "b.csv").write_text("Frequency,CustomerID\n4,3\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="header does not conform|different headers"):
         csv_tables.read_customers(spark, str(folder)).collect()
     by_own_header = inputs.customers(spark, str(folder), "exports", str(tmp_path / "out"))
     assert_same_rows(by_own_header.select("customer_id", "frequency"), [(1, 2), (3, 4)])
@@ -104,7 +121,8 @@ def test_no_lines_give_no_records(spark, tmp_path):
 def test_every_stripe_of_a_long_file_knows_its_header(spark, tmp_path):
     record = "7,Avalon,0.0,91,2,10.5,2024-01-05,9,1,6,1,,"
     texts = [CUSTOMER_HEADER, record, CUSTOMER_HEADER, record.replace("91", "n/a"), "7,Avalon"]
-    lines = text_lines(spark, [("a.csv", 1 + n * customer_exports.LINES_PER_STRIPE, text) for n, text in enumerate(texts)])
+    step = customer_exports.LINES_PER_STRIPE
+    lines = text_lines(spark, [("a.csv", 1 + stripe * step, text) for stripe, text in enumerate(texts)])
     records = customer_exports.load_by_position(lines, str(tmp_path)).orderBy("line_no").collect()
     assert [row[2:] for row in records] == [
         ("ok", 7, "Avalon", 91, 2, 10.5, 9, 1, 1),

@@ -166,7 +166,12 @@ def test_feed_merge_resumes_and_takes_in_a_month_that_has_grown(spark, tmp_path,
     for _ in range(2):
         assert_same_rows(
             merge_feed(booked, feed(spark, rows), str(tmp_path)).drop("country", "last_purchase_ts"),
-            [(1, 27, 1, 10.0, "updated"), (2, 27, 2, 10.0, "updated"), (3, 27, 1, 5.0, "unchanged"), (4, 0, 1, 5.0, "new")],
+            [
+                (1, 27, 1, 10.0, "updated"),
+                (2, 27, 2, 10.0, "updated"),
+                (3, 27, 1, 5.0, "unchanged"),
+                (4, 0, 1, 5.0, "new"),
+            ],
         )
     assert finished
     assert finished == {file: file.stat().st_mtime_ns for file in finished}
@@ -176,7 +181,8 @@ def test_upserts_stay_right_across_snapshots_replays_and_reopening(spark, tmp_pa
     schema = "key string, total bigint"
     for batch_id, key in [(0, "a"), (1, None), (1, None), (2, "a"), (3, None), (4, "b"), (4, "b")]:
         table = UpsertTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2)
-        table.accumulate(batch_id, small_table(spark, [(key, 1), (key, 2)], schema), {"total": F.sum})
+        increments = small_table(spark, [(key, 1), (key, 2)], schema)
+        table.accumulate(batch_id, increments, {"total": F.sum}, lambda rows: rows)
     assert_same_rows(table.read(), [("a", 6), (None, 6), ("b", 3)])
     assert_same_rows(table.read(before=3), [("a", 6), (None, 3)])
     assert table.snapshots.batch_ids == {1, 3}
