@@ -58,7 +58,7 @@ def _ledger(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
-        storage.write_table(result, output)
+        result.write.parquet(output)
     else:
         result.show(truncate=False)
 
@@ -208,7 +208,7 @@ def build_parser() -> ArgumentParser:
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")
     for subparser in (sql, query):
-        subparser.add_argument("--output", help="write the whole result here as Parquet instead of showing its start")
+        subparser.add_argument("--output", help="a new folder for the whole result as Parquet; else its start is shown")
     return parser
 
 

@@ -21,6 +21,8 @@ from lapsewatch.models.preparation import SEED
 
 
 def _vectors(training: TrainingSet) -> DataFrame:
+    if training.points.isEmpty():
+        raise ValueError("MLlib cannot fit a model without training rows")
     return training.points.select(array_to_vector(F.array(*AXES)).alias("features"))
 
 

@@ -25,6 +25,7 @@ from lapsewatch.storage import materialize
 
 # The parameters of this many models are broadcast at a time. More countries are fitted in waves.
 MODELS_PER_WAVE = 10_000
+SAMPLES_PER_TASK = 50
 
 # Tasks receive the seeding code with their closure, so executors need not have this package.
 cloudpickle.register_pickle_by_value(seeding)
@@ -42,13 +43,15 @@ def _waves(countries: DataFrame, limit: int) -> Iterator[list[Row]]:
         yield countries.where(F.pmod(F.xxhash64("country"), F.lit(waves)) == wave).collect()
 
 
-def _starting_centres(points: DataFrame, k: int, seed: int) -> dict[ModelKey, np.ndarray]:
+def _starting_centres(points: DataFrame, samples: int, k: int, seed: int) -> dict[ModelKey, np.ndarray]:
     def from_cells(cells: pa.Table) -> pa.Table:
         moments = cells.sort_by("cell")["moments"].combine_chunks().flatten().to_numpy()
         centres = seeding.starting_centres(moments.reshape(-1, len(MOMENT_TERMS)), k, seed)
         return pa.table({"sample": cells["sample"][:1], "centres": [centres.tolist()]})
 
-    starts = grid_cells(points).groupBy("sample").applyInArrow(from_cells, "sample int, centres array<array<double>>")
+    # The cells are too few bytes for Spark to spread them by itself, but each sample takes some work.
+    cells = grid_cells(points).repartition(samples // SAMPLES_PER_TASK + 1, "sample")
+    starts = cells.groupBy("sample").applyInArrow(from_cells, "sample int, centres array<array<double>>")
     return {(sample, k): np.array(centres) for sample, centres in starts.collect()}
 
 
@@ -64,7 +67,7 @@ def _fit_wave(rows: DataFrame, countries: list[Row], k: int, seed: int) -> DataF
         z_score(F.col(name), F.col("means")[axis], F.col("deviations")[axis]) for axis, name in enumerate(RFM_MEASURES)
     ]
     with cached(scaled.select("sample", *coordinates(z_scores))) as points:
-        fits = refine(points, _starting_centres(points, k, seed))
+        fits = refine(points, _starting_centres(points, len(countries), k, seed))
 
     segments = []
     for (sample, _), clusters in fits.items():

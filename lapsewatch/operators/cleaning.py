@@ -137,9 +137,9 @@ def cast_columns(df: DataFrame, schema: StructType, read_time: Callable[[Column]
     return df.withColumns(casts) if casts else df
 
 
-def type_transactions(lines: DataFrame) -> DataFrame:
+def type_transactions(lines: DataFrame, read_time: Callable[[Column], Column] = fixed_time) -> DataFrame:
     """Type the lines, drop those that cannot be typed and add the unrounded ``total_amount``."""
-    typed = cast_columns(lines, INVOICE_LINES).where(is_typed())
+    typed = cast_columns(lines, INVOICE_LINES, read_time).where(is_typed())
     return typed.withColumn("total_amount", F.col("quantity") * F.col("price"))
 
 

@@ -1,30 +1,63 @@
 """Keeping the ledger's RFM table current with the feed, one month of arrivals at a time."""
 
+from collections import Counter, defaultdict
+from collections.abc import Callable
+from datetime import date
 from itertools import count, takewhile
-from typing import Any
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch import storage
 from lapsewatch.functions.calendar import month_start
-from lapsewatch.schemas import INVOICE_LINES
-from lapsewatch.streaming.arrivals import arrivals, unseen
+from lapsewatch.streaming.arrivals import Arrivals
 from lapsewatch.streaming.live_rfm import LiveRfm
 
 
-def _log_path(folder: str, batch_id: int) -> str:
-    return storage.join(folder, "batches", f"{batch_id}.json")
+class _Batch(NamedTuple):
+    """A month of arrivals, and the number of lines it had when its merge began."""
 
+    month: str
+    lines: int
 
-def _pending_batches(spark: SparkSession, store: LiveRfm, feed: DataFrame) -> dict[int, dict[str, Any]]:
+
+def _log_path(store: LiveRfm, batch_id: int) -> str:
+    return storage.join(store.path("batches"), f"{batch_id}.json")
+
+
+def _lines_per_month_and_date(purchases: DataFrame) -> dict[str, Counter[date]]:
+    counts = defaultdict(Counter)
+    for month, sale_date, lines in sorted(purchases.groupBy("month", "sale_date").count().collect()):
+        counts[month.isoformat()][sale_date] = lines
+    return counts
+
+
+def _pending_batches(store: LiveRfm, months: list[_Batch]) -> dict[int, _Batch]:
     """The batch that a stop interrupted, then every month that is new or has grown since it was merged."""
-    logged = list(takewhile(bool, (storage.read_json(spark, _log_path(store.folder, number)) for number in count())))
-    months = [{"month": month, "rows": rows} for month, rows in sorted(feed.groupBy("month").count().collect())]
+    entries = (storage.read_json(store.spark, _log_path(store, batch_id)) for batch_id in count())
+    logged = [_Batch(**entry) for entry in takewhile(bool, entries)]
     batches = logged + [month for month in months if month not in logged]
     return {batch_id: batch for batch_id, batch in enumerate(batches) if not store.totals.has(batch_id)}
 
 
+def _merge_pending(store: LiveRfm, feed: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
+    purchases = store.purchases(feed.withColumn("month", month_start(F.col("received_ts"))), keep=["month"])
+    counts = _lines_per_month_and_date(purchases)
+    pending = _pending_batches(store, [_Batch(month, per_date.total()) for month, per_date in counts.items()])
+    if not pending:
+        return
+
+    # The ledger is searched once for all pending months, not once for each.
+    months = {batch.month for batch in pending.values()}
+    due = purchases.where(F.col("month").isin(*map(date.fromisoformat, months)))
+    unbooked = Arrivals(due, sum((counts[month] for month in months), Counter())).new_lines(store.clean(store.ledger))
+    unbooked = keep(unbooked.sortWithinPartitions("month"))
+    for batch_id, batch in pending.items():
+        storage.write_json(store.spark, _log_path(store, batch_id), batch._asdict())
+        store.merge(Arrivals(unbooked.where(F.col("month") == batch.month), counts[batch.month]), batch_id)
+
+
 def merge_feed(ledger: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
     """Merge the feed into the RFM table stored in ``folder``, which starts from the ledger.
 
@@ -32,19 +65,8 @@ def merge_feed(ledger: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
     changes nothing. ``change`` tells whether the feed made a row ``new``, ``updated`` or left it
     ``unchanged``.
     """
-    spark = ledger.sparkSession
-    store = LiveRfm(spark, folder, ledger)
+    store = LiveRfm(ledger.sparkSession, folder, ledger)
     store.load_ledger()
-    feed = feed.withColumn("month", month_start(F.col("received_ts")).cast("string"))
-    if pending := _pending_batches(spark, store, feed):
-        months = [batch["month"] for batch in pending.values()]
-        due = store.clean(feed.where(F.col("month").isin(months)), keep=["month"])
-        with storage.scratch_tables(spark) as keep:
-            # The ledger is searched once for all pending months, not once for each.
-            with arrivals(due) as arrived:
-                booked = arrived.earlier_lines(store.clean(ledger))
-                due = keep(unseen(arrived.lines, booked, INVOICE_LINES.names).sortWithinPartitions("month"))
-            for batch_id, batch in pending.items():
-                storage.write_json(spark, _log_path(folder, batch_id), batch)
-                store.apply(due.where(F.col("month") == batch["month"]), batch_id)
+    with storage.scratch_tables(store.spark) as keep:
+        _merge_pending(store, feed, keep)
     return store.result_with_changes()

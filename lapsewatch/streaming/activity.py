@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from lapsewatch.frames import sealed
 from lapsewatch.functions.rules import CHURN
-from lapsewatch.operators import cleaning
 from lapsewatch.schemas import CUSTOMER_KEY
 from lapsewatch.streaming.arrivals import arrivals
 from lapsewatch.streaming.batch_tables import HISTORY, UpsertTable
@@ -73,8 +72,7 @@ class ActivityJob(FeedJob):
         """Bring the job's own table up to the activity after ``batch_id``. It must be safe to repeat."""
 
     def _events(self, lines: DataFrame) -> DataFrame:
-        timed = self.clean(lines).where(cleaning.is_typed())
-        return timed.select(*CUSTOMER_KEY, "sale_date", "invoice", F.lit(True).alias("touched"))
+        return self.purchases(lines).select(*CUSTOMER_KEY, "sale_date", "invoice", F.lit(True).alias("touched"))
 
     def prepare(self) -> None:
         super().prepare()

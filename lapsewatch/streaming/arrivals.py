@@ -5,7 +5,7 @@ history stays in tables instead. A batch scans only the sale dates it touches, a
 rows that could match.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -17,7 +17,7 @@ from lapsewatch.frames import cached
 from lapsewatch.schemas import CUSTOMER_KEY, INVOICE_LINES
 
 # Up to this many 8-byte key hashes are broadcast. Beyond it, matching is left to the shuffle.
-MAX_BROADCAST_KEYS = 4_000_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,32 +42,31 @@ def narrow_to(history: DataFrame, wanted: DataFrame, wanted_rows: int, keys: Seq
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A batch's lines, their number and their distinct sale dates."""
+    """A batch's lines, and how many of them have each sale date."""
 
     lines: DataFrame
-    size: int
-    sale_dates: list[date]
+    per_date: Mapping[date | None, int]
 
     def narrow(self, history: DataFrame, keys: Sequence[str]) -> DataFrame:
         """At least the rows of ``history`` that share their ``keys`` with a line of the batch."""
-        return narrow_to(history, self.lines, self.size, keys)
+        return narrow_to(history, self.lines, sum(self.per_date.values()), keys)
 
     def of_same_customers(self, history: DataFrame) -> DataFrame:
         return self.narrow(history, CUSTOMER_KEY)
 
     def on_same_dates(self, history: DataFrame) -> DataFrame:
         """The rows of ``history`` with one of the batch's sale dates, or with none."""
-        listed = ", ".join(f"DATE'{sale_date}'" for sale_date in self.sale_dates) or "NULL"
+        listed = ", ".join(f"DATE'{day}'" for day in self.per_date if day) or "NULL"
         return history.where(f"sale_date IN ({listed}) OR sale_date IS NULL")
 
-    def earlier_lines(self, history: DataFrame) -> DataFrame:
-        """At least the lines of ``history`` that the batch repeats."""
-        return self.narrow(self.on_same_dates(history), INVOICE_LINES.names)
+    def new_lines(self, history: DataFrame) -> DataFrame:
+        """Each line of the batch that ``history`` lacks, once, in the date order that later scans skip by."""
+        candidates = self.narrow(self.on_same_dates(history), INVOICE_LINES.names)
+        return unseen(self.lines, candidates, INVOICE_LINES.names).sortWithinPartitions("sale_date")
 
 
 @contextmanager
 def arrivals(lines: DataFrame) -> Iterator[Arrivals]:
     """Cache and measure a batch of lines that have a ``sale_date``."""
     with cached(lines):
-        per_date = dict(lines.groupBy("sale_date").count().collect())
-        yield Arrivals(lines, sum(per_date.values()), sorted(filter(None, per_date)))
+        yield Arrivals(lines, dict(lines.groupBy("sale_date").count().collect()))

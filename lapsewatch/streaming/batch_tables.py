@@ -7,7 +7,7 @@ A table has one writer at a time.
 
 import math
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -123,12 +123,21 @@ class UpsertTable:
             self.snapshots.append(batch_id, self.read(batch_id + 1).withColumn("changed_in", F.lit(batch_id)))
 
     def accumulate(
-        self, batch_id: int, increments: DataFrame, combine: Mapping[str, Callable[[str], Column]], narrow: Narrow
+        self, batch_id: int, increments: DataFrame, narrow: Narrow, sums: Sequence[str], maxima: Sequence[str] = ()
     ) -> None:
-        """Fold ``increments`` into their keys' rows, with an aggregate function for each column."""
-        previous = self.look_up(narrow, before=batch_id).withColumn("touched", F.lit(False))
-        both = increments.withColumn("touched", F.lit(True)).unionByName(previous, allowMissingColumns=True)
+        """Fold any number of ``increments`` per key into that key's row, in one aggregation."""
+        is_increment = F.col("changed_in").isNull()
+
+        def stored(name: str) -> Column:
+            return F.max_by(name, "changed_in")
+
+        def arriving(name: str) -> Column:
+            return F.when(is_increment, F.col(name))
+
+        both = increments.unionByName(narrow(self.versions(before=batch_id)), allowMissingColumns=True)
         merged = both.groupBy(*self.keys).agg(
-            F.max("touched").alias("touched"), *[aggregate(name).alias(name) for name, aggregate in combine.items()]
+            F.max(is_increment).alias("touched"),
+            *[(F.zeroifnull(stored(name)) + F.zeroifnull(F.sum(arriving(name)))).alias(name) for name in sums],
+            *[F.greatest(stored(name), F.max(arriving(name))).alias(name) for name in maxima],
         )
         self.upsert(batch_id, merged.where("touched"))

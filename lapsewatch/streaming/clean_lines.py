@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.schemas import INVOICE_LINES
-from lapsewatch.streaming.arrivals import arrivals, unseen
+from lapsewatch.streaming.arrivals import arrivals
 from lapsewatch.streaming.batch_tables import AppendTable
 from lapsewatch.streaming.job import DATED_LINES, FeedJob
 
@@ -18,8 +17,7 @@ class CleanLines(FeedJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         history = self.clean(self.ledger).unionByName(self.lines.read(before=batch_id))
         with arrivals(self.clean(batch)) as arrived:
-            new_lines = unseen(arrived.lines, arrived.earlier_lines(history), INVOICE_LINES.names)
-            self.lines.append(batch_id, new_lines.sortWithinPartitions("sale_date"))
+            self.lines.append(batch_id, arrived.new_lines(history))
 
     def result(self) -> DataFrame:
         return self.lines.read().drop("sale_date")

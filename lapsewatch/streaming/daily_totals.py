@@ -10,7 +10,7 @@ from lapsewatch.frames import run_together
 from lapsewatch.functions.calendar import arrived_after, sale_date
 from lapsewatch.functions.numbers import TOTAL_TYPE, line_amount, to_cents
 from lapsewatch.operators import cleaning
-from lapsewatch.schemas import INVOICE_FEED, INVOICE_LINES
+from lapsewatch.schemas import INVOICE_FEED
 from lapsewatch.streaming.arrivals import arrivals, unseen
 from lapsewatch.streaming.batch_tables import AppendTable, UpsertTable
 from lapsewatch.streaming.job import DATED_LINES, BatchwiseJob
@@ -18,13 +18,8 @@ from lapsewatch.streaming.job import DATED_LINES, BatchwiseJob
 ALLOWED_LATENESS = timedelta(days=7)
 
 _DAY_KEY = ("sale_date", "country")
+_MEASURES = ("valid_lines", "invoices", "customers", "amount")
 _TOTALS = f"sale_date date, country string, valid_lines bigint, invoices bigint, customers bigint, amount {TOTAL_TYPE}"
-_COMBINE = {
-    "valid_lines": F.sum,
-    "invoices": lambda name: F.coalesce(F.sum(name), F.lit(0)),
-    "customers": F.sum,
-    "amount": F.sum,
-}
 
 
 class DailyCountryTotals(BatchwiseJob):
@@ -53,8 +48,7 @@ class DailyCountryTotals(BatchwiseJob):
     def _add(self, lines: DataFrame, batch_id: int) -> None:
         with arrivals(lines) as arrived:
             history = self.lines.read(before=batch_id)
-            new_lines = unseen(arrived.lines, arrived.earlier_lines(history), INVOICE_LINES.names)
-            new_lines = self.lines.append(batch_id, new_lines.sortWithinPartitions("sale_date"))
+            new_lines = self.lines.append(batch_id, arrived.new_lines(history))
 
             def first_sightings(column: str, counter: str) -> DataFrame:
                 keys = [*_DAY_KEY, column]
@@ -68,7 +62,7 @@ class DailyCountryTotals(BatchwiseJob):
                 first_sightings("customer_id", "customers"),
             ]
             increments = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
-            self.totals.accumulate(batch_id, increments, _COMBINE, arrived.on_same_dates)
+            self.totals.accumulate(batch_id, increments, arrived.on_same_dates, sums=_MEASURES)
 
     def result(self) -> DataFrame:
         return self.totals.read().withColumn("amount", to_cents(F.col("amount")))

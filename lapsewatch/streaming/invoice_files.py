@@ -21,7 +21,6 @@ _COUNTED = {
     "untyped_lines": UNTYPED,
     "loaded_lines": OK,
 }
-_COMBINE = dict.fromkeys(_COUNTED, F.sum) | {"latest_invoice_ts": F.max}
 _AUDIT = (
     "file_name string, skipped_lines bigint, malformed_lines bigint, untyped_lines bigint, loaded_lines bigint, "
     "latest_invoice_ts timestamp_ntz"
@@ -59,7 +58,7 @@ class InvoiceFiles(BatchwiseJob):
             F.max(F.when(status == OK, F.col("invoice_ts"))).alias("latest_invoice_ts"),
         )
         same_files = partial(narrow_to, wanted=files, wanted_rows=files.count(), keys=["file_name"])
-        self.audit.accumulate(batch_id, files, _COMBINE, same_files)
+        self.audit.accumulate(batch_id, files, same_files, sums=list(_COUNTED), maxima=["latest_invoice_ts"])
 
     def result(self) -> DataFrame:
         return self.audit.read()

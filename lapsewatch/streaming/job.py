@@ -87,3 +87,7 @@ class FeedJob(BatchwiseJob):
         """
         dated = lines if "sale_date" in lines.columns else lines.withColumn("sale_date", sale_date())
         return cleaning.valid_lines(dated).where(cleaning.within_fences(self.fences)).select(*DATED_LINES.names, *keep)
+
+    def purchases(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The ``clean`` lines that have a time of sale."""
+        return self.clean(lines, keep).where("invoice_ts IS NOT NULL")

@@ -1,6 +1,6 @@
 """An RFM table that follows the feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch import storage
@@ -8,7 +8,7 @@ from lapsewatch.functions.numbers import TOTAL_TYPE, line_amount
 from lapsewatch.operators import cleaning
 from lapsewatch.operators.rfm import rfm_from_totals
 from lapsewatch.schemas import CUSTOMER_KEY, INVOICE_LINES
-from lapsewatch.streaming.arrivals import arrivals, unseen
+from lapsewatch.streaming.arrivals import Arrivals, arrivals, unseen
 from lapsewatch.streaming.batch_tables import HISTORY, AppendTable, UpsertTable
 from lapsewatch.streaming.job import DATED_LINES, FeedJob
 
@@ -17,7 +17,10 @@ _TOTALS = (
     "customer_id bigint, country string, last_purchase_ts timestamp_ntz, frequency bigint, "
     f"amount {TOTAL_TYPE}, in_ledger boolean, in_feed boolean"
 )
-_COMBINE = {"last_purchase_ts": F.max, "frequency": F.sum, "amount": F.sum, "in_ledger": F.max, "in_feed": F.max}
+
+
+def _origin(in_ledger: bool) -> dict[str, Column]:
+    return {"in_ledger": F.lit(in_ledger), "in_feed": F.lit(not in_ledger)}
 
 
 class LiveRfm(FeedJob):
@@ -52,24 +55,33 @@ class LiveRfm(FeedJob):
                 F.sum("amount").alias("amount"),
             )
             self.invoices.append(HISTORY, invoices)
-            self.totals.upsert(HISTORY, totals.withColumns({"in_ledger": F.lit(True), "in_feed": F.lit(False)}))
+            self.totals.upsert(HISTORY, totals.withColumns(_origin(in_ledger=True)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with arrivals(self.clean(batch).where(cleaning.is_typed())) as arrived:
-            earlier = arrived.earlier_lines(self.lines.read(before=batch_id))
-            new_lines = unseen(arrived.lines, earlier, INVOICE_LINES.names).sortWithinPartitions("sale_date")
-            new_lines = self.lines.append(batch_id, new_lines)
+        with arrivals(self.purchases(batch)) as arrived:
+            self.merge(arrived, batch_id)
 
-            known = arrived.narrow(self.invoices.read(before=batch_id), _INVOICE_KEY)
-            new_invoices = self.invoices.append(batch_id, unseen(new_lines.select(*_INVOICE_KEY), known, _INVOICE_KEY))
+    def merge(self, arrived: Arrivals, batch_id: int) -> None:
+        """Store the new lines, then the new invoices, then the changed totals.
 
-            spend = new_lines.select(
-                *CUSTOMER_KEY, F.col("invoice_ts").alias("last_purchase_ts"), line_amount().alias("amount")
-            )
-            visits = new_invoices.select(*CUSTOMER_KEY, F.col("invoice").isNotNull().cast("bigint").alias("frequency"))
-            increments = spend.unionByName(visits, allowMissingColumns=True)
-            origin = {"in_ledger": F.lit(False), "in_feed": F.lit(True)}
-            self.totals.accumulate(batch_id, increments.withColumns(origin), _COMBINE, arrived.of_same_customers)
+        Each step reads what the one before it stored, so a replay carries on from where it stopped.
+        """
+        new_lines = self.lines.append(batch_id, arrived.new_lines(self.lines.read(before=batch_id)))
+
+        known = arrived.narrow(self.invoices.read(before=batch_id), _INVOICE_KEY)
+        new_invoices = self.invoices.append(batch_id, unseen(new_lines.select(*_INVOICE_KEY), known, _INVOICE_KEY))
+
+        spend = new_lines.select(
+            *CUSTOMER_KEY, F.col("invoice_ts").alias("last_purchase_ts"), line_amount().alias("amount")
+        )
+        visits = new_invoices.select(*CUSTOMER_KEY, F.col("invoice").isNotNull().cast("bigint").alias("frequency"))
+        self.totals.accumulate(
+            batch_id,
+            spend.unionByName(visits, allowMissingColumns=True).withColumns(_origin(in_ledger=False)),
+            arrived.of_same_customers,
+            sums=["frequency", "amount"],
+            maxima=["last_purchase_ts", "in_ledger", "in_feed"],
+        )
 
     def result_with_changes(self) -> DataFrame:
         """The RFM table with ``change``: what the feed has done to each of the ledger's rows."""

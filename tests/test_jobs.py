@@ -93,9 +93,9 @@ def test_all_six_reports_are_delivered_in_full(spark, data_dir, customer_csv, tm
 
 
 def test_sql_can_use_the_csv_headings(spark, data_dir, customer_csv, tmp_path):
-    run("sql", customer_csv, "SELECT max(RecencyDays) AS days FROM customers", "--csv-headings", "--output", tmp_path)
-    expected = "SELECT max(recency_days) AS days FROM customer_base"
-    assert_matches_sql(spark.read.parquet(str(tmp_path)), expected, data_dir)
+    output = tmp_path / "result"
+    run("sql", customer_csv, "SELECT max(RecencyDays) AS days FROM customers", "--csv-headings", "--output", output)
+    assert_matches_sql(spark.read.parquet(str(output)), "SELECT max(recency_days) AS days FROM customer_base", data_dir)
 
 
 def test_segmentation_reports_what_its_labels_show(spark, customer_csv, tmp_path):

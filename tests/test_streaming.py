@@ -7,7 +7,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from lapsewatch.frames import small_table
 from lapsewatch.plans.feed_merge import merge_feed
@@ -182,7 +181,7 @@ def test_upserts_stay_right_across_snapshots_replays_and_reopening(spark, tmp_pa
     for batch_id, key in [(0, "a"), (1, None), (1, None), (2, "a"), (3, None), (4, "b"), (4, "b")]:
         table = UpsertTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2)
         increments = small_table(spark, [(key, 1), (key, 2)], schema)
-        table.accumulate(batch_id, increments, {"total": F.sum}, lambda rows: rows)
+        table.accumulate(batch_id, increments, lambda rows: rows, sums=["total"])
     assert_same_rows(table.read(), [("a", 6), (None, 6), ("b", 3)])
     assert_same_rows(table.read(before=3), [("a", 6), (None, 3)])
     assert table.snapshots.batch_ids == {1, 3}
