@@ -1,4 +1,6 @@
-"""The rule-based and the learned labels of a customer row, side by side."""
+"""A segmentation model applied to whole customer tables, including the rows it was not made for."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,10 +8,32 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.rules import CHURN
 from lapsewatch.models.kmeans import KMeansModel
 from lapsewatch.models.preparation import is_eligible
+from lapsewatch.operators import history
 from lapsewatch.operators.churn import engagement_tier
 
+TRADE_ACCOUNT = "Trade"
+
+
+def with_segment(customers: DataFrame, segment: str, model: KMeansModel) -> DataFrame:
+    """Add the model's segment to every row. It is null for rows unfit for clustering."""
+    return model.label(customers, segment).withColumn(segment, F.when(is_eligible(), F.col(segment)))
+
 
 def label_customers(customers: DataFrame, model: KMeansModel, segment: str = "segment") -> DataFrame:
-    """Add ``churn_candidate``, ``risk_tier`` and the segment, which is null for rows unfit for clustering."""
+    """Add ``churn_candidate``, ``risk_tier`` and the segment."""
     rated = engagement_tier(customers.withColumn("churn_candidate", CHURN.flag()))
-    return model.label(rated, segment).withColumn(segment, F.when(is_eligible(), F.col(segment)))
+    return with_segment(rated, segment, model)
+
+
+def segment_migration(purchases: DataFrame, start: date, end: date, model: KMeansModel) -> DataFrame:
+    """How customers moved between the model's segments, which are named by their numbers.
+
+    Those not known on ``start`` come from "New", and those who spend too much to be clustered are "Trade".
+    """
+
+    def classify(rows: DataFrame, column: str) -> DataFrame:
+        unsegmented = F.when(F.col("recency_days").isNull(), history.NEW_CUSTOMER).otherwise(TRADE_ACCOUNT)
+        name = F.coalesce(F.col(column).cast("string"), unsegmented)
+        return with_segment(rows, column, model).withColumn(column, name)
+
+    return history.migration(purchases, start, end, classify, "segment")

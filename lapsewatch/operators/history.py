@@ -4,7 +4,7 @@ Lines are first reduced to one row per customer and period. Every window below t
 most one row per period, however many lines a customer has.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -110,17 +110,26 @@ def _standings(purchases: DataFrame, keys: Sequence[str], dates: Mapping[str, da
     return lines.groupBy(*keys, "invoice").agg(*per_invoice).groupBy(*keys).agg(*per_key)
 
 
+def migration(
+    purchases: DataFrame, start: date, end: date, classify: Callable[[DataFrame, str], DataFrame], name: str
+) -> DataFrame:
+    """How many customer rows went from each class on ``start`` to each class on ``end``.
+
+    ``classify(rows, column)`` adds the class of RFM rows. The measures of a customer who was not yet
+    known are null. The result has ``from_<name>``, ``to_<name>``, the rows, and their share of the class
+    they came from.
+    """
+    origin, target = f"from_{name}", f"to_{name}"
+    before = _standings(purchases, CUSTOMER_KEY, {"before": start, "after": end}).select("before.*", "after")
+    after = classify(before, origin).select(origin, "after.*")
+    moves = classify(after, target).groupBy(origin, target).agg(F.count("*").alias("customers"))
+    return moves.withColumn("share", F.col("customers") / F.sum("customers").over(Window.partitionBy(origin)))
+
+
 def tier_migration(purchases: DataFrame, start: date, end: date) -> DataFrame:
-    """How many customer rows moved between engagement tiers from ``start`` to ``end``."""
-    tier = rules.ENGAGEMENT_TIERS.label()
-    moves = (
-        _standings(purchases, CUSTOMER_KEY, {"before": start, "after": end})
-        .select("before.*", "after")
-        .select(F.when(F.col("recency_days").isNull(), NEW_CUSTOMER).otherwise(tier).alias("from_tier"), "after.*")
-        .groupBy("from_tier", tier.alias("to_tier"))
-        .agg(F.count("*").alias("customers"))
-    )
-    return moves.withColumn("share", F.col("customers") / F.sum("customers").over(Window.partitionBy("from_tier")))
+    """The ``migration`` between engagement tiers. Customers not known on ``start`` come from "New"."""
+    tier = F.when(F.col("recency_days").isNull(), NEW_CUSTOMER).otherwise(rules.ENGAGEMENT_TIERS.label())
+    return migration(purchases, start, end, lambda rows, column: rows.withColumn(column, tier), "tier")
 
 
 def churn_outcomes(
@@ -158,6 +167,35 @@ def backtest_rules(outcomes: DataFrame, predictors: Mapping[str, Limits] = rules
     )
 
 
+def risk_score_lift(outcomes: DataFrame) -> DataFrame:
+    """Real churn by whole ``points`` of the risk score and, as its yardstick, by months of silence alone.
+
+    ``contacted_share`` and ``caught_share`` are the shares of all customers and of all churners with at
+    least those points: the cost and the yield of acting from there up.
+    """
+    scores = {
+        "risk_score": F.floor(rules.risk_points(rules.ENGAGEMENT_TIERS.label())),
+        "silent_months": F.floor(F.col("recency_days") / rules.SILENT_DAYS_PER_POINT),
+    }
+    bands = (
+        outcomes.withColumns(scores)
+        .unpivot("churned", list(scores), "score", "points")
+        .groupBy("score", "points")
+        .agg(F.count("*").alias("customers"), F.count_if("churned").alias("churners"))
+    )
+    all_bands = Window.partitionBy("score")
+
+    def share_from_here(column: str) -> Column:
+        return F.try_divide(F.sum(column).over(all_bands.orderBy(F.desc("points"))), F.sum(column).over(all_bands))
+
+    shares = {
+        "churn_rate": F.col("churners") / F.col("customers"),
+        "contacted_share": share_from_here("customers"),
+        "caught_share": share_from_here("churners"),
+    }
+    return bands.withColumns(shares).orderBy("score", F.desc("points"))
+
+
 def cohort_retention(purchases: DataFrame) -> DataFrame:
     """For the customers who first bought in each month: how many buy in each later one, and for how much."""
     active = purchases.groupBy("customer_id", month_start(F.col("invoice_ts")).alias("month")).agg(

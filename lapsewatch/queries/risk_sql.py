@@ -7,6 +7,7 @@ from lapsewatch.queries.shared_sql import (
     HIGH_VALUE_TIER,
     MEASURES,
     REVENUE_TIER,
+    RISK_SCORE,
     calendar,
     cents,
     risk_profiles,
@@ -18,11 +19,7 @@ SELECT customer_id, count(*) AS country_rows, count(*) FILTER ({CHURN}) AS churn
 FROM customer_base GROUP BY customer_id"""
 
 RISK_SCORES = f"""
-WITH {CUSTOMERS}
-SELECT {MEASURES}, {ENGAGEMENT_TIER} AS risk_tier,
-       CASE WHEN frequency >= 0 THEN list_position(['Low Risk', 'Medium Risk', 'High Risk'], risk_tier)
-            + recency_days / 30 + 1 / (frequency::DOUBLE + 1) + (2 + (monetary < 100)::INT) / 2 END AS risk_score
-FROM customers"""
+WITH {CUSTOMERS} SELECT {MEASURES}, {ENGAGEMENT_TIER} AS risk_tier, {RISK_SCORE} AS risk_score FROM customers"""
 
 TOTAL_RISK_SCORE = f"""
 SELECT sum(risk_score) AS total_risk_score, count(risk_score) AS scored_rows,

@@ -1,6 +1,6 @@
 """The segment queries that fit nothing iteratively, stated in DuckDB's SQL."""
 
-from lapsewatch.queries.shared_sql import ENGAGEMENT_TIER, MEASURES, z_score
+from lapsewatch.queries.shared_sql import ENGAGEMENT_TIER, HOUSE_DISTANCES, HOUSE_SEGMENT, MEASURES, z_score
 
 CLUSTERING_INPUT = f"""
 SELECT {MEASURES} FROM customer_base
@@ -19,12 +19,7 @@ SELECT *, {z_score("recency_days", _TRAINING)} AS z_recency, {z_score("frequency
 FROM ({TRAIN_TEST_SPLIT})"""
 
 _NEAREST = f"""
-SELECT {MEASURES}, cluster_id,
-       pow((recency_days - r) / 230, 2) + pow((frequency - f) / 5, 2) + pow((monetary - m) / 1560, 2)
-       AS squared_distance
-FROM ({CLUSTERING_INPUT}),
-     (VALUES (0, 30, 15, 4500), (1, 60, 4, 900), (2, 250, 2, 500), (3, 550, 1, 250)) centres(cluster_id, r, f, m)
-QUALIFY row_number() OVER (PARTITION BY customer_id, country ORDER BY squared_distance, cluster_id) = 1"""
+SELECT *, {HOUSE_SEGMENT} AS cluster_id, list_min({HOUSE_DISTANCES}) AS squared_distance FROM ({CLUSTERING_INPUT})"""
 
 ASSIGN_NEAREST_CENTRE = f"SELECT customer_id, country, cluster_id, squared_distance FROM ({_NEAREST})"
 

@@ -21,6 +21,14 @@ HIGH_VALUE_TIER = """
          WHEN recency_days > 90 AND frequency < 5 THEN 'High Risk'
          WHEN recency_days > 90 AND frequency < 8 THEN 'Moderate Risk'
          ELSE 'Lower Risk' END"""
+RISK_SCORE = f"""
+    CASE WHEN frequency >= 0 THEN list_position(['Low Risk', 'Medium Risk', 'High Risk'], {ENGAGEMENT_TIER})
+         + recency_days / 30 + 1 / (frequency::DOUBLE + 1) + (2 + (monetary < 100)::INT) / 2 END"""
+
+HOUSE_DISTANCES = """
+    [pow((recency_days - c[1]) / 230, 2) + pow((frequency - c[2]) / 5, 2) + pow((monetary - c[3]) / 1560, 2)
+     FOR c IN [[30, 15, 4500], [60, 4, 900], [250, 2, 500], [550, 1, 250]]]"""
+HOUSE_SEGMENT = f"(list_position({HOUSE_DISTANCES}, list_min({HOUSE_DISTANCES})) - 1)"
 
 MEASURES = "customer_id, country, recency_days, frequency, monetary"
 CUSTOMERS = """customers AS (

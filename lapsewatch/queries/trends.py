@@ -5,6 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.functions.calendar import month_ends
+from lapsewatch.models import labelling
+from lapsewatch.models.kmeans import HOUSE_SEGMENTS
 from lapsewatch.operators import history, reports
 from lapsewatch.operators.cleaning import purchase_events, purchases
 from lapsewatch.operators.rfm import recency_and_frequency
@@ -13,8 +15,9 @@ from lapsewatch.plans.snapshots import backfill_snapshots
 from lapsewatch.sources.tables import LEDGER
 from lapsewatch.storage import scratch_folder
 
-# The ledger's two trading years, and the last month end that it follows for a full 90 days.
+# The ledger's two trading years, its last full quarter, and the last month end that it follows for a full 90 days.
 FIRST_MONTH, LAST_MONTH = date(2023, 1, 1), date(2024, 12, 1)
+PREVIOUS_QUARTER_END, LAST_QUARTER_END = date(2024, 6, 30), date(2024, 9, 30)
 BACKTEST_CUTOFF = date(2024, 8, 31)
 
 
@@ -39,17 +42,29 @@ def monthly_churn_trend(
 
 
 def tier_migration(
-    spark: SparkSession, data_dir: str, start: date = date(2024, 6, 30), end: date = date(2024, 9, 30)
+    spark: SparkSession, data_dir: str, start: date = PREVIOUS_QUARTER_END, end: date = LAST_QUARTER_END
 ) -> DataFrame:
     """How customers moved between risk tiers from one quarter end to the next."""
     return history.tier_migration(purchases(LEDGER.read(spark, data_dir)), start, end)
 
 
+def segment_migration(
+    spark: SparkSession, data_dir: str, start: date = PREVIOUS_QUARTER_END, end: date = LAST_QUARTER_END
+) -> DataFrame:
+    """How customers moved between the house segments from one quarter end to the next."""
+    return labelling.segment_migration(purchases(LEDGER.read(spark, data_dir)), start, end, HOUSE_SEGMENTS)
+
+
 def churn_rule_backtest(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
     """The four churn rules against who really bought nothing in the following 90 days."""
     return history.backtest_rules(history.churn_outcomes(purchases(LEDGER.read(spark, data_dir)), cutoff))
 
 
+def risk_score_lift(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
+    """Whether a higher risk score really means more churn, and what acting from each score up would catch."""
+    return history.risk_score_lift(history.churn_outcomes(purchases(LEDGER.read(spark, data_dir)), cutoff))
+
+
 def churn_propensity(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
     """Each customer's learned probability of buying nothing in the next 90 days."""
     return scoring.churn_propensity(LEDGER.read(spark, data_dir), scratch_folder(spark, "propensity"), cutoff)

@@ -1,6 +1,16 @@
 """The trend queries, stated in DuckDB's SQL. Each date is worked out afresh from the lines."""
 
-from lapsewatch.queries.shared_sql import AMOUNT, CHURN, ENGAGEMENT_TIER, cents, churn_rates, cleaning, rfm
+from lapsewatch.queries.shared_sql import (
+    AMOUNT,
+    CHURN,
+    ENGAGEMENT_TIER,
+    HOUSE_SEGMENT,
+    RISK_SCORE,
+    cents,
+    churn_rates,
+    cleaning,
+    rfm,
+)
 
 _SNAPSHOTS = f"""{cleaning()},
 month_ends AS (
@@ -28,24 +38,44 @@ SELECT snapshot_date, country, count(*) AS total_customers, count(*) FILTER (fla
        count(*) FILTER (was_flagged AND NOT flagged) AS recovered
 FROM states WHERE year(snapshot_date) >= 2023 GROUP BY snapshot_date, country"""
 
-TIER_MIGRATION = f"""
+
+def _migration(label: str, name: str) -> str:
+    return f"""
 WITH {_SNAPSHOTS},
 moves AS (
-    SELECT lag({ENGAGEMENT_TIER}, 1, 'New') {_BY_CUSTOMER} AS from_tier, {ENGAGEMENT_TIER} AS to_tier
+    SELECT lag({label}, 1, 'New') {_BY_CUSTOMER} AS from_{name}, {label} AS to_{name}
     FROM snapshots WHERE snapshot_date IN ('2024-06-30', '2024-09-30') QUALIFY snapshot_date = '2024-09-30'
 )
-SELECT from_tier, to_tier, count(*) AS customers, count(*) / sum(count(*)) OVER (PARTITION BY from_tier) AS share
-FROM moves GROUP BY from_tier, to_tier"""
+SELECT *, count(*) AS customers, count(*) / sum(count(*)) OVER (PARTITION BY from_{name}) AS share
+FROM moves GROUP BY from_{name}, to_{name}"""
 
-CHURN_RULE_BACKTEST = f"""
-WITH {_SNAPSHOTS},
+
+TIER_MIGRATION = _migration(ENGAGEMENT_TIER, "tier")
+
+SEGMENT_MIGRATION = _migration(f"if(monetary < 10000, {HOUSE_SEGMENT}::VARCHAR, 'Trade')", "segment")
+
+_OUTCOMES = f"""{_SNAPSHOTS},
 outcomes AS (
     SELECT *, NOT EXISTS (
         FROM purchases p WHERE p.customer_id = s.customer_id AND p.country IS NOT DISTINCT FROM s.country
         AND invoice_ts::DATE BETWEEN '2024-09-01' AND '2024-11-29'
     ) AS churned
     FROM snapshots s WHERE snapshot_date = '2024-08-31'
-),
+)"""
+
+RISK_SCORE_LIFT = f"""
+WITH {_OUTCOMES},
+scored AS (
+    SELECT 'risk_score' AS score, floor({RISK_SCORE})::BIGINT AS own, churned FROM outcomes
+    UNION ALL SELECT 'silent_months', recency_days // 30, churned FROM outcomes
+)
+SELECT score, points, count(*) FILTER (own = points) AS customers,
+       count(*) FILTER (own = points AND churned) AS churners, churners / customers AS churn_rate,
+       avg((own >= points)::INT) AS contacted_share, avg((own >= points)::INT) FILTER (churned) AS caught_share
+FROM (SELECT DISTINCT score, own AS points FROM scored) JOIN scored USING (score) GROUP BY score, points"""
+
+CHURN_RULE_BACKTEST = f"""
+WITH {_OUTCOMES},
 predictions AS (
     SELECT rule, churned, recency_days > 90 AND CASE rule
                WHEN 'candidate' THEN frequency < 5

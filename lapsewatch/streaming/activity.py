@@ -63,7 +63,7 @@ def _as_events(activity: DataFrame) -> DataFrame:
 class ActivityJob(FeedJob):
     """A job that follows every customer's purchase dates, starting from the ledger."""
 
-    def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame | None = None):
         super().__init__(spark, folder, ledger)
         self.activity = UpsertTable(spark, self.path("activity"), _ACTIVITY, CUSTOMER_KEY)
 

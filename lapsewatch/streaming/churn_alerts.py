@@ -69,7 +69,7 @@ class ChurnAlerts(ActivityJob):
     ``alerts.changes`` is also the feed of actions for whoever follows the alerts up.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame | None = None):
         super().__init__(spark, folder, ledger)
         self.alerts = UpsertTable(spark, self.path("alerts"), _ALERTS, _ALERT_KEY)
 

@@ -10,7 +10,7 @@ from lapsewatch.streaming.job import DATED_LINES, FeedJob
 class CleanLines(FeedJob):
     """Append each clean feed line exactly once, unless the ledger already has it."""
 
-    def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame | None = None):
         super().__init__(spark, folder, ledger)
         self.lines = AppendTable(spark, self.path("lines"), DATED_LINES)
 

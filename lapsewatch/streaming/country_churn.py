@@ -14,7 +14,7 @@ _RATES = "country string, total_customers bigint, churn_customers bigint, churn_
 class CountryChurn(ActivityJob):
     """Publish all countries' churn rates after each batch. Silent customers age as newer lines arrive."""
 
-    def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame | None = None):
         super().__init__(spark, folder, ledger)
         self.rates = AppendTable(spark, self.path("rates"), _RATES)
 

@@ -65,9 +65,10 @@ class FeedJob(BatchwiseJob):
     """A job that cleans arriving invoice lines by the ledger's outlier fences.
 
     The fences are measured on the first start and stored, so a line's fate never depends on its batch.
+    The ledger can be left out when the job is opened only to read its result.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame | None = None):
         super().__init__(spark, folder)
         self.ledger = ledger
         self.fences = storage.read_json(spark, self.path("fences.json"))

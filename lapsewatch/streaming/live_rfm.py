@@ -30,7 +30,7 @@ class LiveRfm(FeedJob):
     time rewrites no row.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame | None = None):
         super().__init__(spark, folder, ledger)
         self.lines = AppendTable(spark, self.path("lines"), DATED_LINES)
         self.invoices = AppendTable(spark, self.path("invoices"), "customer_id bigint, country string, invoice string")
