@@ -27,11 +27,15 @@ def _mean_measures() -> list[Column]:
 
 
 def country_value_profile(
-    customers: DataFrame, min_customers: int = 5, high_value: Limits = rules.HIGH_VALUE
+    customers: DataFrame, min_customers: int = 5, high_value: Limits = rules.HIGH_VALUE, keyed: bool = False
 ) -> DataFrame:
-    """Countries with at least ``min_customers`` distinct ids, by mean spend."""
+    """Countries with at least ``min_customers`` distinct ids, by mean spend.
+
+    If the table is ``keyed``, so that no id repeats within a country, its rows need not be shuffled.
+    """
+    count_ids = F.count if keyed else F.count_distinct
     profile = customers.groupBy("country").agg(
-        F.count_distinct("customer_id").alias("total_customers"),
+        count_ids("customer_id").alias("total_customers"),
         *_mean_measures(),
         F.count_if(high_value.holds()).alias("high_value_customers"),
     )

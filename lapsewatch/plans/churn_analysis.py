@@ -27,29 +27,35 @@ class ChurnAnalysis:
     report: dict[str, Any]
 
 
-def export_risk_profiles(profiles: DataFrame, path: str, limit: int | None = PROFILE_SAMPLE) -> DataFrame:
-    """Write the first ``limit`` profiles, or all, as lines without a header; return what the files hold."""
-    chosen = profiles if limit is None else preview(profiles, limit, profiles.columns)
-    csv_tables.write_csv(chosen, path, header=False)
-    return csv_tables.read_csv(profiles.sparkSession, path, profiles.schema, header=False)
+def export_risk_profiles(customers: DataFrame, path: str, limit: int | None = PROFILE_SAMPLE) -> DataFrame:
+    """Write the first ``limit`` risk profiles, or all, as lines without a header; return what the files hold."""
+    if limit is None:
+        profiles = churn.risk_profiles(customers)
+    else:
+        # Every row has a profile, so the first profiles belong to the ids of the first rows.
+        last_id = preview(customers, limit, churn.by_customer()).agg(F.max("customer_id")).first()[0]
+        candidates = churn.risk_profiles(customers.where(F.col("customer_id") <= last_id))
+        profiles = preview(candidates, limit, candidates.columns)
+    csv_tables.write_csv(profiles, path, header=False)
+    return csv_tables.read_csv(customers.sparkSession, path, profiles.schema, header=False)
 
 
 def churn_analysis(customers: DataFrame, output_path: str, sample: int | None = PROFILE_SAMPLE) -> ChurnAnalysis:
     """Write the summaries, ``sample`` profiles and ``report.json``. The result has all the profiles."""
     spark = customers.sparkSession
     require_columns(customers, REQUIRED_COLUMNS, "Churn analysis")
-    profiles = churn.risk_profiles(customers)
     summaries = {
         "customer_ids": churn.distinct_customers(customers).select("customer_id"),
         "country_risk_summary": churn.country_risk_summary(customers),
         "most_inactive_churners": churn.most_inactive_churners(customers),
     }
-    tables, counts, score, _ = run_together(
+    profiles, tables, counts, score, _ = run_together(
         spark,
+        lambda: churn.risk_profiles(customers),
         lambda: write_tables(summaries, output_path),
         lambda: figures(churn.high_value_churn_count(customers)),
         lambda: figures(churn.total_risk_score(customers)),
-        lambda: export_risk_profiles(profiles, storage.join(output_path, "risk_profiles"), sample),
+        lambda: export_risk_profiles(customers, storage.join(output_path, "risk_profiles"), sample),
     )
     return ChurnAnalysis(profiles, tables, publish_report(spark, output_path, counts | score))
 

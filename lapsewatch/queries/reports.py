@@ -27,7 +27,7 @@ def query_customers(spark: SparkSession, data_dir: str, statement: str = REPEAT_
 
 def country_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 1: countries with at least five customers, by mean spend."""
-    return reports.country_value_profile(CUSTOMERS.read(spark, data_dir))
+    return reports.country_value_profile(CUSTOMERS.read(spark, data_dir), keyed=True)
 
 
 def top_inactive_high_value(spark: SparkSession, data_dir: str) -> DataFrame:

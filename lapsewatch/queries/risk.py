@@ -31,8 +31,8 @@ def revenue_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_risk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every risk tier joined with purchase timing as text, and return what the files hold."""
-    profiles = churn.risk_profiles(calendar_features(CUSTOMERS.read(spark, data_dir)))
-    return churn_analysis.export_risk_profiles(profiles, scratch_folder(spark, "risk_profiles"), limit=None)
+    customers = calendar_features(CUSTOMERS.read(spark, data_dir))
+    return churn_analysis.export_risk_profiles(customers, scratch_folder(spark, "risk_profiles"), limit=None)
 
 
 def total_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:

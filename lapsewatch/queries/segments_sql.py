@@ -28,20 +28,24 @@ SELECT cluster_id, count(*) AS customers, avg(recency_days) AS avg_recency, avg(
        avg(monetary) AS avg_monetary
 FROM ({_NEAREST}) GROUP BY cluster_id"""
 
-# By the definition, over every pair of rows: fit for small tables only.
 TIER_SILHOUETTE = f"""
 WITH points AS MATERIALIZED (
     SELECT row_number() OVER () AS id, {ENGAGEMENT_TIER} AS tier,
            {z_score("recency_days")} AS r, {z_score("frequency")} AS f, {z_score("monetary")} AS m
     FROM ({CLUSTERING_INPUT})
 ),
-to_tier AS (
-    SELECT p.id, q.tier = p.tier AS own, avg(pow(p.r - q.r, 2) + pow(p.f - q.f, 2) + pow(p.m - q.m, 2)) AS distance
-    FROM points p JOIN points q ON p.id <> q.id GROUP BY p.id, p.tier, q.tier
+tiers AS (
+    SELECT tier, count(*) AS n, sum(r) AS r, sum(f) AS f, sum(m) AS m, sum(r * r + f * f + m * m) AS squares
+    FROM points GROUP BY tier
+),
+summed_distances AS (
+    SELECT id, p.tier, p.tier = t.tier AS own, n,
+           n * (p.r * p.r + p.f * p.f + p.m * p.m) + squares - 2 * (p.r * t.r + p.f * t.f + p.m * t.m) AS total
+    FROM points p, tiers t
 ),
 nearness AS (
-    SELECT tier, min(distance) FILTER (own) AS a, min(distance) FILTER (NOT own) AS b
-    FROM points LEFT JOIN to_tier USING (id) GROUP BY id, tier
+    SELECT tier, min(total / nullif(n - 1, 0)) FILTER (own) AS a, min(total / n) FILTER (NOT own) AS b
+    FROM summed_distances GROUP BY id, tier
 )
 SELECT coalesce(tier, 'All') AS risk_tier, count(*) AS customers,
        avg(CASE WHEN b IS NULL THEN NULL WHEN a <> b THEN (b - a) / greatest(a, b) ELSE 0 END) AS silhouette

@@ -34,12 +34,15 @@ class AppendTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    @cached_property
-    def batch_ids(self) -> set[int]:
-        """The finished batches."""
+    def _list_finished(self) -> set[int]:
         markers = storage.glob(self.spark, storage.join(self._folder("*"), "_SUCCESS"))
         return {int(re.search(r"batch=(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers}
 
+    @cached_property
+    def batch_ids(self) -> set[int]:
+        """The finished batches. The writer lists them once and then keeps count itself."""
+        return self._list_finished()
+
     def _folder(self, batch_id: int | str) -> str:
         return storage.join(self.path, f"batch={batch_id}")
 
@@ -57,7 +60,10 @@ class AppendTable:
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, batch_ids))
 
     def batches_before(self, batch_id: int | None) -> list[int]:
-        return sorted(number for number in self.batch_ids if batch_id is None or number < batch_id)
+        """With None, all that are finished by now, which another process may have written."""
+        if batch_id is None:
+            return sorted(self._list_finished())
+        return sorted(number for number in self.batch_ids if number < batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches ``before`` a given one."""
@@ -68,7 +74,7 @@ class UpsertTable:
     """One row per key. A batch writes only the rows it changes, and a key's latest row wins.
 
     Every ``snapshot_every`` batches the whole table is written out, which bounds what a read has to
-    merge. Folders older than the latest snapshot are never read again and may be expired.
+    merge. Folders older than the last two snapshots are never read again and may be expired.
     """
 
     def __init__(
@@ -81,18 +87,20 @@ class UpsertTable:
         self.snapshot_every = snapshot_every
 
     def has(self, batch_id: int) -> bool:
-        return batch_id in self.changes.batch_ids
+        """Whether the batch has been applied, even if its folder has since expired."""
+        return any(number >= batch_id for number in self.changes.batch_ids)
 
-    def _since_snapshot(self, before: int | None) -> list[int]:
-        """The batches of changes that the latest snapshot does not include."""
-        covered = max(self.snapshots.batches_before(before), default=-math.inf)
-        return [number for number in self.changes.batches_before(before) if number > covered]
+    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The latest snapshot, if there is one, and the batches of changes that it does not include."""
+        snapshot = self.snapshots.batches_before(before)[-1:]
+        covered = max(snapshot, default=-math.inf)
+        return snapshot, [number for number in self.changes.batches_before(before) if number > covered]
 
     def _base_and_changes(self, before: int | None) -> tuple[DataFrame, list[int]]:
-        """The latest snapshot, or else the first batch, and the numbers of the batches after it."""
-        later = self._since_snapshot(before)
-        if snapshots := self.snapshots.batches_before(before):
-            return self.snapshots.read_batches(snapshots[-1:]), later
+        """The rows of the latest snapshot, or else of the first batch, and the batches after it."""
+        snapshot, later = self._layers(before)
+        if snapshot:
+            return self.snapshots.read_batches(snapshot), later
         return self.changes.read_batches(later[:1]), later[1:]
 
     def versions(self, before: int | None = None) -> DataFrame:
@@ -118,8 +126,12 @@ class UpsertTable:
         return self._latest(narrow(self.versions(before)))
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
+        """Store the new rows of some keys, unless the batch has been applied already."""
+        if self.has(batch_id):
+            return
         self.changes.append(batch_id, rows.withColumn("changed_in", F.lit(batch_id)))
-        if len(self._since_snapshot(batch_id + 1)) >= self.snapshot_every:
+        _, since_snapshot = self._layers(batch_id + 1)
+        if len(since_snapshot) >= self.snapshot_every:
             self.snapshots.append(batch_id, self.read(batch_id + 1).withColumn("changed_in", F.lit(batch_id)))
 
     def accumulate(

@@ -12,10 +12,10 @@ from tests import builders
 from tests.comparing import duck
 
 
-@pytest.fixture(scope="module")
-def large_dir(tables):
-    """Tables big enough that the sketches have to compress."""
-    return str(tables / "sf0.1")
+@pytest.fixture(scope="module", params=["odd rows", "large"])
+def folder(request, data_dir, tables):
+    """The small tables with their odd rows, and tables big enough that the sketches have to compress."""
+    return data_dir if request.param == "odd rows" else str(tables / "sf0.1")
 
 
 def assert_near_rank(value, ordered, fraction, rank_error):
@@ -25,10 +25,10 @@ def assert_near_rank(value, ordered, fraction, rank_error):
     assert first - slack <= target <= last + slack
 
 
-def test_customer_count(spark, large_dir):
+def test_customer_count(spark, folder):
     exact = f"WITH {cleaning()} SELECT count(*), count(DISTINCT customer_id) FROM purchases"
-    [(lines, buyers)] = duck(large_dir).sql(exact).fetchall()
-    assert ledger.approx_customer_count(spark, large_dir).first() == (lines, pytest.approx(buyers, rel=0.045))
+    [(lines, buyers)] = duck(folder).sql(exact).fetchall()
+    assert ledger.approx_customer_count(spark, folder).first() == (lines, pytest.approx(buyers, rel=0.045))
 
 
 @pytest.mark.parametrize("rsd", [0, 0.05])
@@ -36,47 +36,47 @@ def test_no_lines_have_no_customers(spark, rsd):
     assert estimates.approx_customer_count(builders.ledger(spark, []), rsd).first() == (0, 0)
 
 
-def test_active_customers_at_every_level(spark, large_dir):
+def test_active_customers_at_every_level(spark, folder):
     exact = f"""
         SELECT ['country_month', 'country', 'month', 'all'][grouping(country, month) + 1], country, month,
                count(DISTINCT customer_id), count(DISTINCT invoice)
         FROM (SELECT *, date_trunc('month', invoice_ts)::DATE AS month FROM invoice_lines)
         WHERE {VALID} AND invoice_ts IS NOT NULL GROUP BY CUBE (country, month)"""
-    expected = {row[:3]: pytest.approx(row[3:], rel=0.06, abs=1) for row in duck(large_dir).sql(exact).fetchall()}
-    assert {row[:3]: row[3:] for row in ledger.approx_active_customers(spark, large_dir).collect()} == expected
+    expected = {row[:3]: pytest.approx(row[3:], rel=0.06, abs=1) for row in duck(folder).sql(exact).fetchall()}
+    assert {row[:3]: row[3:] for row in ledger.approx_active_customers(spark, folder).collect()} == expected
 
 
-def test_rfm_quantiles(spark, large_dir):
+def test_rfm_quantiles(spark, folder):
     exact = f"""
         WITH {CUSTOMERS}
         SELECT country, measure, list(value ORDER BY value)
         FROM (UNPIVOT customers ON recency_days::DOUBLE, frequency::DOUBLE, monetary INTO NAME measure VALUE value)
         GROUP BY ALL"""
-    values = {(country, measure): ordered for country, measure, ordered in duck(large_dir).sql(exact).fetchall()}
-    rows = customers.approx_rfm_quantiles(spark, large_dir).collect()
+    values = {(country, measure): ordered for country, measure, ordered in duck(folder).sql(exact).fetchall()}
+    rows = customers.approx_rfm_quantiles(spark, folder).collect()
     assert {row[:2]: row.value_count for row in rows} == {key: len(ordered) for key, ordered in values.items()}
     for row in rows:
         for percent in (25, 50, 75, 90, 99):
             assert_near_rank(row[f"p{percent}"], values[row[:2]], percent / 100, 0.002)
 
 
-def test_median_spend_of_large_countries(spark, large_dir):
+def test_median_spend_of_large_countries(spark, folder):
     exact = f"""
         WITH {CUSTOMERS}
         SELECT country, list(monetary ORDER BY monetary) FROM customers WHERE monetary IS NOT NULL GROUP BY country"""
-    values = dict(duck(large_dir).sql(exact).fetchall())
-    for row in reports.country_risk_statistics(spark, large_dir).collect():
+    values = dict(duck(folder).sql(exact).fetchall())
+    for row in reports.country_risk_statistics(spark, folder).collect():
         assert_near_rank(row.median_monetary, values[row.country], 0.5, 1 / 5000)
 
 
-def test_repurchase_gaps(spark, large_dir):
+def test_repurchase_gaps(spark, folder):
     exact = f"""
         SELECT country, list(gap ORDER BY gap) FROM (
             SELECT country, day - lag(day) OVER (PARTITION BY customer_id, country ORDER BY day) AS gap
             FROM (SELECT DISTINCT customer_id, country, invoice_ts::DATE AS day FROM invoice_lines WHERE {VALID})
         ) WHERE gap IS NOT NULL GROUP BY country"""
-    gaps = dict(duck(large_dir).sql(exact).fetchall())
-    rows = ledger.approx_repurchase_gaps(spark, large_dir).collect()
+    gaps = dict(duck(folder).sql(exact).fetchall())
+    rows = ledger.approx_repurchase_gaps(spark, folder).collect()
     counts = {country: (len(days), sum(gap > 90 for gap in days)) for country, days in gaps.items()}
     assert {row.country: (row.gaps, row.gaps_over_90) for row in rows} == counts
     for row in rows:

@@ -40,6 +40,12 @@ def centres_of(result: pd.DataFrame, scaled_by: pd.DataFrame) -> np.ndarray:
     return brute_force.standardised(centres, measures(scaled_by))
 
 
+def tiers_of(rows: pd.DataFrame) -> np.ndarray:
+    recency, frequency, spend = measures(rows).T
+    limits = [(recency > 90) & (frequency <= 2) & (spend < 300), (recency > 60) & (frequency <= 4)]
+    return np.select(limits, ["High Risk", "Medium Risk"], "Low Risk")
+
+
 def assert_good_fit(points, centres):
     cost = brute_force.cost(points, centres)
     assert brute_force.cost(points, brute_force.lloyd_step(points, centres)) >= 0.99 * cost
@@ -90,6 +96,11 @@ def test_silhouette_equals_that_of_mllib(spark, data_dir):
     assert steps.silhouette(spark, data_dir).first()[0] == pytest.approx(ClusteringEvaluator().evaluate(vectors))
 
 
+def test_tier_silhouette_equals_its_definition_over_all_pairs(spark, data_dir, eligible):
+    expected = brute_force.silhouette(points_of(eligible, eligible), tiers_of(eligible))
+    assert segments.tier_silhouette(spark, data_dir).collect()[-1] == ("All", len(eligible), pytest.approx(expected))
+
+
 def test_kmeans_learns_from_training_rows_and_labels_all(spark, data_dir, eligible, train):
     result = frame(segments.kmeans_segments(spark, data_dir)).merge(eligible)
     centres = centres_of(result, train)
@@ -262,9 +273,8 @@ def test_risk_mix_follows_from_the_returned_centres(spark, data_dir, eligible):
     points, centres = points_of(eligible, eligible), centres_of(result, eligible)
     assert_good_fit(points, centres)
     recency, frequency, spend = measures(eligible).T
-    tiers = [(recency > 90) & (frequency <= 2) & (spend < 300), (recency > 60) & (frequency <= 4)]
     rows = pd.DataFrame({"customers": 1, "churn_candidates": (recency > 90) & (frequency < 5), "total_monetary": spend})
-    keys = [brute_force.nearest(points, centres), np.select(tiers, ["High Risk", "Medium Risk"], "Low Risk")]
+    keys = [brute_force.nearest(points, centres), tiers_of(eligible)]
     np.testing.assert_allclose(result.sort_values(["cluster_id", "risk_tier"])[rows.columns], rows.groupby(keys).sum())
 
 

@@ -178,11 +178,13 @@ def test_feed_merge_resumes_and_takes_in_a_month_that_has_grown(spark, tmp_path,
 
 def test_upserts_stay_right_across_snapshots_replays_and_reopening(spark, tmp_path):
     schema = "key string, total bigint"
+    reader = UpsertTable(spark, str(tmp_path), schema, ["key"])
+    assert reader.read().count() == 0
     for batch_id, key in [(0, "a"), (1, None), (1, None), (2, "a"), (3, None), (4, "b"), (4, "b")]:
         table = UpsertTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2)
         increments = small_table(spark, [(key, 1), (key, 2)], schema)
         table.accumulate(batch_id, increments, lambda rows: rows, sums=["total"])
-    assert_same_rows(table.read(), [("a", 6), (None, 6), ("b", 3)])
+    assert_same_rows(reader.read(), [("a", 6), (None, 6), ("b", 3)])
     assert_same_rows(table.read(before=3), [("a", 6), (None, 3)])
     assert table.snapshots.batch_ids == {1, 3}
     assert table.versions().count() == 3
