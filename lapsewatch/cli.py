@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -201,11 +201,13 @@ def build_parser() -> ArgumentParser:
     stream("label-customers", _label_customers).add_argument("--model", help="default: the house segments")
 
     sql, query = command("sql", _sql), command("query", _query)
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "queries:\n" + "\n".join(f"  {name:29}{function.__doc__}" for name, function in QUERIES.items())
     sql.add_argument("input")
     sql.add_argument("statement")
     sql.add_argument("--format", choices=inputs.FORMATS, default="csv")
     sql.add_argument("--csv-headings", action="store_true", help="name the columns CustomerID, RecencyDays and so on")
-    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of the queries below")
     query.add_argument("data_dir")
     for subparser in (sql, query):
         subparser.add_argument("--output", help="a new folder for the whole result as Parquet; else its start is shown")

@@ -8,11 +8,13 @@ from lapsewatch.functions.numbers import exact, percentage, rounded_mean, rounde
 from lapsewatch.functions.rules import Limits
 from lapsewatch.operators import churn
 
+CUSTOMER_VIEW = "customers"
+
 # The median's rank is off by at most one part in this many rows.
 MEDIAN_ACCURACY = 10_000
 
 
-def query_customers(customers: DataFrame, statement: str, view: str = "customers") -> DataFrame:
+def query_customers(customers: DataFrame, statement: str, view: str = CUSTOMER_VIEW) -> DataFrame:
     """Expose the customer table to SQL under the name ``view`` and run a statement."""
     customers.createOrReplaceTempView(view)
     return customers.sparkSession.sql(statement)

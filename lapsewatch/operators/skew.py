@@ -27,7 +27,7 @@ def repeat_rows(df: DataFrame, times: str, rows_per_shard: int = ROWS_PER_SHARD)
     count = F.col(times)
     starts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(rows_per_shard)))
     shards = df.where(count > 0).withColumn("shard_start", starts)
-    spread = shards.repartition(df.sparkSession.sparkContext.defaultParallelism, *shards.columns)
+    spread = shards.repartition(task_count(df), *shards.columns)
     size = F.least(count - F.col("shard_start"), F.lit(rows_per_shard))
     return spread.withColumn("copy", F.explode(F.sequence(F.lit(1), size))).drop(times, "shard_start", "copy")
 

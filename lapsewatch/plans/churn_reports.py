@@ -35,8 +35,8 @@ REPORTS = {
 def churn_reports(customers: DataFrame, output_path: str) -> dict[str, DataFrame]:
     """Write each report in full under its name. The table stays open to SQL as ``customers``."""
     require_columns(customers, REQUIRED_COLUMNS, "The churn reports")
-    table = reports.query_customers(customers, f"SELECT {', '.join(REQUIRED_COLUMNS)} FROM customers")
-    return write_tables({name: report.build(table) for name, report in REPORTS.items()}, output_path)
+    customers.createOrReplaceTempView(reports.CUSTOMER_VIEW)
+    return write_tables({name: report.build(customers) for name, report in REPORTS.items()}, output_path)
 
 
 def digest(delivered: Mapping[str, DataFrame]) -> DataFrame:

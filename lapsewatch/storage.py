@@ -37,7 +37,7 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 
 class Extent(NamedTuple):
-    """How much lies under a path. It changes when files there are added, removed or replaced."""
+    """The files and bytes under a path, and when the path itself last changed."""
 
     files: int
     size: int

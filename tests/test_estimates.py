@@ -6,11 +6,14 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from lapsewatch.operators import estimates
+from lapsewatch.operators.reports import country_risk_statistics
 from lapsewatch.queries import customers, ledger, reports
 from lapsewatch.queries.shared_sql import CUSTOMERS, VALID, cleaning
 from tests import builders
 from tests.comparing import duck
 
+PERCENTS = (25, 50, 75, 90, 95, 99)
+
 
 @pytest.fixture(scope="module", params=["odd rows", "large"])
 def folder(request, data_dir, tables):
@@ -60,6 +63,23 @@ def test_rfm_quantiles(spark, folder):
             assert_near_rank(row[f"p{percent}"], values[row[:2]], percent / 100, 0.002)
 
 
+def test_percentiles_of_few_values_are_exact(spark):
+    rows = [builders.customer(n, recency=n, country=str(size)) for size in range(1, 121) for n in range(1, size + 1)]
+    table = builders.customers(spark, rows).repartition(7)
+    result = estimates.approx_rfm_quantiles(table, percents=PERCENTS).where("measure = 'recency_days'").collect()
+    expected = {size: tuple(-(-percent * size // 100) for percent in PERCENTS) for size in range(1, 121)}
+    assert {row.value_count: row[3:] for row in result} == expected
+
+
+def test_the_median_keeps_its_rank_when_many_sketches_merge(spark):
+    sizes = [4_999, 5_000, 9_999, 10_001, 14_999, 150_001]
+    ranks = spark.range(1).selectExpr(f"explode(array{tuple(sizes)}) AS size")
+    table = ranks.selectExpr("size AS country", "1 AS recency_days", "1 AS frequency", "explode(sequence(1, size))")
+    table = table.selectExpr("*", "CAST(col AS double) AS monetary").repartition(40, "col")
+    medians = dict(country_risk_statistics(table).select("country", "median_monetary").collect())
+    assert medians == {size: pytest.approx(math.ceil(size / 2), abs=size / 5000) for size in sizes}
+
+
 def test_median_spend_of_large_countries(spark, folder):
     exact = f"""
         WITH {CUSTOMERS}
