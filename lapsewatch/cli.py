@@ -74,7 +74,7 @@ def _rfm(spark: SparkSession, args: Namespace) -> None:
 
 
 def _churn_analysis(spark: SparkSession, args: Namespace) -> None:
-    """Rate and summarise the churn risk of customer exports, read by position."""
+    """Rate and summarise the churn risk of customer exports, read by position, or of a customer table."""
     churn_analysis.run(spark, args.input, args.output, args.format)
 
 
@@ -153,6 +153,10 @@ def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
+def _add_format(parser: ArgumentParser, default: str) -> None:
+    parser.add_argument("--format", choices=inputs.FORMATS, default=default, help="default: %(default)s")
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="lapsewatch", description="Customer analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -162,16 +166,16 @@ def build_parser() -> ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
-    def job(name: str, action: Callable, formats: Sequence[str] = inputs.FORMATS) -> ArgumentParser:
+    def job(name: str, action: Callable, input_format: str | None = "csv") -> ArgumentParser:
         subparser = command(name, action)
         subparser.add_argument("input", help="file, folder or pattern to read")
         subparser.add_argument("output", help="folder for the job's tables")
-        if formats:
-            subparser.add_argument("--format", choices=formats, default=formats[0], help="default: %(default)s")
+        if input_format:
+            _add_format(subparser, input_format)
         return subparser
 
     def stream(name: str, action: Callable) -> ArgumentParser:
-        subparser = job(name, action, formats=())
+        subparser = job(name, action, input_format=None)
         subparser.add_argument("--interval", help='keep running with a batch this often, such as "1 hour"')
         return subparser
 
@@ -179,7 +183,7 @@ def build_parser() -> ArgumentParser:
         "--weekend-days", type=int, nargs="+", default=WEEKEND_DAYS, help="Sunday is 1; default: Friday and Saturday"
     )
     job("rfm", _rfm)
-    job("churn-analysis", _churn_analysis, inputs.EXPORT_FORMATS)
+    job("churn-analysis", _churn_analysis, input_format="exports")
     job("churn-reports", _churn_reports)
     segment = job("segment", _segment)
     segment.add_argument("--k", type=int, nargs="+", default=K_RANGE, help="numbers of segments to try")
@@ -192,7 +196,7 @@ def build_parser() -> ArgumentParser:
     job("score", _score).add_argument("--model", required=True, help="the model folder of a segment run")
     job("propensity", _propensity).add_argument("--cutoff", type=date.fromisoformat, required=True, metavar="DATE")
 
-    merge, follow = job("merge-feed", _merge_feed, formats=()), stream("follow-feed", _follow_feed)
+    merge, follow = job("merge-feed", _merge_feed, input_format=None), stream("follow-feed", _follow_feed)
     for subparser in (merge, follow):
         subparser.add_argument("--ledger", required=True, help="Parquet table of the invoice lines before the feed")
     follow.add_argument("--table", choices=LEDGER_FOLLOWERS, required=True)
@@ -205,7 +209,7 @@ def build_parser() -> ArgumentParser:
     query.epilog = "queries:\n" + "\n".join(f"  {name:29}{function.__doc__}" for name, function in QUERIES.items())
     sql.add_argument("input")
     sql.add_argument("statement")
-    sql.add_argument("--format", choices=inputs.FORMATS, default="csv")
+    _add_format(sql, "csv")
     sql.add_argument("--csv-headings", action="store_true", help="name the columns CustomerID, RecencyDays and so on")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of the queries below")
     query.add_argument("data_dir")

@@ -3,7 +3,7 @@
 MLlib's estimator fits one model per run, needs dozens of scans for it and cannot start from given
 centres. Here a Lloyd iteration is one grouped aggregation that serves any number of models, and a fit
 starts from a grid summary of all rows, so a handful of scans settle it. ``lapsewatch.models.mllib``
-gives the same models from the stock estimator.
+gives models of the same type from the stock estimator.
 """
 
 from collections.abc import Mapping, Sequence
@@ -27,7 +27,12 @@ CENTRE_COLUMNS = ("centre_recency", "centre_frequency", "centre_monetary")
 CENTRE_SCHEMA = ", ".join(f"{name} double" for name in CENTRE_COLUMNS)
 
 MAX_ITERATIONS = 20
-TOLERANCE = 1e-4
+
+# A fresh fit stops once an iteration would save less than this share of its cost.
+MIN_SAVING = 1e-4
+
+# A refresh stops once no centre moves further than this, in standardised units.
+MIN_MOVE = 1e-4
 
 # Squared distances below this are rounding noise.
 _NOISE = 1e-20
@@ -101,9 +106,9 @@ class Clusters:
 
     @property
     def can_improve(self) -> bool:
-        """Whether moving the centres to their means would cut the cost by more than the tolerance."""
+        """Whether moving the centres to their means is worth another scan."""
         saving = self.sizes @ ((self.means - self.centres) ** 2).sum(axis=1)
-        return saving > TOLERANCE * self.costs.sum() + _NOISE
+        return saving > MIN_SAVING * self.costs.sum() + _NOISE
 
     @property
     def has_idle_centre(self) -> bool:
@@ -184,7 +189,7 @@ def fit_kmeans(train: DataFrame, k: int, seed: int = SEED) -> KMeansModel:
 
 
 def refresh_kmeans(
-    rows: DataFrame, previous: ArrayLike, max_iterations: int = MAX_ITERATIONS, tolerance: float = TOLERANCE
+    rows: DataFrame, previous: ArrayLike, max_iterations: int = MAX_ITERATIONS, tolerance: float = MIN_MOVE
 ) -> DataFrame:
     """Move ``previous`` centres, in original units, to fit today's rows; segments keep their numbers.
 

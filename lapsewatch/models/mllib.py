@@ -27,12 +27,14 @@ def _vectors(training: TrainingSet) -> DataFrame:
 
 
 def fit_kmeans_range(training: TrainingSet, ks: Sequence[int], seed: int = SEED) -> dict[int, KMeansModel]:
+    """One model for each k, fitted side by side."""
     vectors = _vectors(training)
     fits = run_together(vectors.sparkSession, *[partial(KMeans(k=k, seed=seed).fit, vectors) for k in ks])
     return {fit.getK(): KMeansModel.from_scaled(training.scaler, fit.clusterCenters()) for fit in fits}
 
 
 def fit_mixture(training: TrainingSet, k: int, seed: int = SEED) -> MixtureModel:
+    """``k`` components. The variance floor is added afterwards, so that every covariance can be inverted."""
     fit = GaussianMixture(k=k, seed=seed).fit(_vectors(training))
     means = np.array([gaussian.mean.toArray() for gaussian in fit.gaussians])
     covariances = np.array([gaussian.cov.toArray() for gaussian in fit.gaussians])

@@ -122,6 +122,7 @@ def ledger_fences(raw: DataFrame) -> DataFrame:
 
 
 def select_rfm_columns(lines: DataFrame) -> DataFrame:
+    """Leave out the product columns. Duplicates must be gone by now, as these tell lines apart."""
     return lines.select(*RFM_INPUT_COLUMNS)
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch import storage
-from lapsewatch.frames import require_columns, run_together
+from lapsewatch.frames import cached, require_columns, run_together
 from lapsewatch.operators import churn
+from lapsewatch.operators.features import calendar_features
 from lapsewatch.operators.quality import preview
 from lapsewatch.plans.outputs import write_tables
 from lapsewatch.reporting import figures, publish_report
-from lapsewatch.schemas import CUSTOMER_KEY, RFM_MEASURES
+from lapsewatch.schemas import CUSTOMER_KEY, RFM_MEASURES, VECTOR_COLUMNS
 from lapsewatch.sources import csv_tables, customer_exports, inputs
 from lapsewatch.sources.quarantine import OK
 
@@ -61,7 +62,18 @@ def churn_analysis(customers: DataFrame, output_path: str, sample: int | None =
 
 
 def run(spark: SparkSession, input_path: str, output_path: str, input_format: str = "exports") -> ChurnAnalysis:
-    """Read customer exports by position, set aside the lines that do not fit, and analyse the rest."""
-    lines = inputs.export_lines(spark, input_path, input_format)
-    records = customer_exports.load_by_position(lines, storage.join(output_path, inputs.INTAKE))
-    return churn_analysis(records.where(F.col("status") == OK), output_path)
+    """Analyse customer exports, which are read by position with the lines that do not fit set aside.
+
+    A CSV or Parquet table is read by column names instead. If it is a plain RFM table, the timing is
+    taken from its last purchases.
+    """
+    if input_format in inputs.EXPORT_FORMATS:
+        lines = inputs.export_lines(spark, input_path, input_format)
+        records = customer_exports.load_by_position(lines, storage.join(output_path, inputs.INTAKE))
+        return churn_analysis(records.where(F.col("status") == OK), output_path)
+
+    customers = inputs.customers(spark, input_path, input_format, output_path).drop(*VECTOR_COLUMNS)
+    if "last_purchase_ts" in customers.columns and not set(churn.TIMING_COLUMNS) <= set(customers.columns):
+        customers = calendar_features(customers)
+    with cached(customers):
+        return churn_analysis(customers, output_path)

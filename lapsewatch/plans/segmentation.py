@@ -1,5 +1,6 @@
 """Segmentation: choose a k-means model, fit a mixture of as many components, and compare the two."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -26,6 +27,8 @@ DEFAULT_SOLVER = "shared-scan"
 # The folder under the output path for the chosen k-means model.
 MODEL = "model"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Segmentation:
@@ -67,6 +70,8 @@ def segment_customers(
     fit_kmeans_range, fit_mixture = SOLVERS[solver]
     with cached(preparation.with_split(preparation.clustering_input(customers), seed)) as rows:
         sizes = figures(preparation.split_sizes(rows))
+        if sizes["train_rows"] < max(ks):
+            logger.warning("Only %d customers are fit for training, so the segments mean little", sizes["train_rows"])
         train, test = preparation.split_sides(rows)
         with training_set(train) as training:
             sweep = selection.select_k(fit_kmeans_range(training, ks, seed), test)

@@ -107,12 +107,15 @@ def read_customers(spark: SparkSession, path: str, schema: StructType = CUSTOMER
 
 
 def write_clean_transactions(lines: DataFrame, path: str) -> None:
+    """Overwrite a CSV folder with the eight columns of invoice lines, under their export headings."""
     write_csv(lines.select(*INVOICE_LINES.names), path, INVOICE_HEADINGS)
 
 
 def write_rfm(customers: DataFrame, path: str) -> None:
+    """Overwrite a CSV folder with the six columns of the RFM table."""
     write_csv(customers.select(*RFM.names), path, CUSTOMER_HEADINGS)
 
 
 def write_features(customers: DataFrame, path: str) -> None:
+    """Overwrite a CSV folder with the 13 feature columns, in the layout of the customer exports."""
     write_csv(customers.select(*CUSTOMER_FEATURES.names), path, CUSTOMER_HEADINGS)

@@ -40,6 +40,7 @@ def test_rfm_from_a_folder_of_exports(spark, run, tmp_path):
 @pytest.mark.parametrize(
     "command, table, rows",
     [
+        ("churn-analysis {shop}/customer_base.parquet {out} --format parquet", "most_inactive_churners", 1),
         ("snapshots {shop}/exports {out} --first 2023-12 --last 2024-02", "snapshots", 2),
         ("score {shop}/exports {out} --model {shop}/model", "customers", 1),
         ("propensity {shop}/ledger {out} --format parquet --cutoff 2024-02-01", "scores", 1),

@@ -10,7 +10,7 @@ import pytest
 from lapsewatch.cli import main
 from lapsewatch.frames import MissingColumnsError
 from lapsewatch.plans import churn_reports, insights, preprocessing, scoring, segmentation, snapshots
-from lapsewatch.queries import customers_sql, ledger_sql, reports_sql
+from lapsewatch.queries import customers_sql, ledger_sql, reports_sql, trends
 from lapsewatch.queries import shared_sql as shared
 from lapsewatch.schemas import INVOICE_HEADINGS
 from lapsewatch.sources import csv_tables
@@ -117,6 +117,19 @@ def test_segmentation_reports_what_its_labels_show(spark, customer_csv, tmp_path
         assert (cluster["customers"], cluster["avg_monetary"]) == (len(members), pytest.approx(members.monetary.mean()))
 
 
+def test_an_anonymous_table_can_be_segmented_by_the_stock_estimators(spark, tmp_path):
+    draw = np.random.default_rng(5)
+    blobs = [np.rint(draw.normal(centre, (5, 1, 30), (60, 3))) for centre in [(30, 20, 5000), (500, 5, 200)]]
+    header = "RecencyDays,Frequency,Monetary"
+    np.savetxt(tmp_path / "customers.csv", np.vstack(blobs), fmt="%.1f", delimiter=",", header=header, comments="")
+    run("segment", tmp_path / "customers.csv", tmp_path / "out", "--solver", "mllib", "--k", 2, 3)
+
+    labels = spark.read.parquet(str(tmp_path / "out" / "assignments"))
+    assert report_in(tmp_path / "out")["best_k"] == 2
+    assert sorted(row[-1] for row in labels.groupBy("kmeans_cluster").count().collect()) == [60, 60]
+    assert labels.select("kmeans_cluster", labels.monetary > 1000).distinct().count() == 2
+
+
 def test_segmentation_names_a_missing_feature_column(spark, tmp_path):
     (tmp_path / "customers.csv").write_text("CustomerID,RecencyDays,Frequency\n1,2,3\n")
     with pytest.raises(MissingColumnsError, match="monetary"):
@@ -162,16 +175,19 @@ def test_rerunning_a_month_replaces_only_that_snapshot(spark, tmp_path):
     )
 
 
-def test_propensity_ranks_held_out_customers_about_as_well_as_recency_or_better(spark, tables, tmp_path):
-    data_dir = str(tables / "sf0.01")
-    scores = scoring.churn_propensity(LEDGER.read(spark, data_dir), str(tmp_path), date(2024, 8, 31))
+def test_propensity_knows_who_churned(spark, data_dir):
+    scores = trends.churn_propensity(spark, data_dir)
     outcomes = f"""
         WITH {shared.cleaning()},
         days AS (SELECT customer_id, invoice_ts::DATE - DATE '2024-08-31' AS day FROM purchases)
         SELECT customer_id, -max(day) FILTER (day <= 0) AS recency_days, NOT bool_or(day BETWEEN 1 AND 90) AS churned
         FROM days GROUP BY customer_id HAVING min(day) <= 0"""
     assert_matches_sql(scores.select("customer_id", "recency_days", "churned"), outcomes, data_dir)
+    assert all(0 <= row.churn_probability <= 1 for row in scores.collect())
+
 
+def test_propensity_ranks_held_out_customers_about_as_well_as_recency_or_better(spark, tables, tmp_path):
+    scores = scoring.churn_propensity(LEDGER.read(spark, str(tables / "sf0.01")), str(tmp_path), date(2024, 8, 31))
     test = scores.where("split = 'test'").toPandas()
 
     def area(score):
