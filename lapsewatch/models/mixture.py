@@ -26,6 +26,10 @@ VARIANCE_FLOOR = 1e-6
 # A fit stops when the mean log-likelihood of a row gains less than this.
 TOLERANCE = 1e-4
 
+# Looking coefficients up lets all steps share their compiled code. With more components than this the
+# lookups make a method too long for the JVM to optimise, so Spark is left to inline them instead.
+MAX_LOOKED_UP_COMPONENTS = 3
+
 # Occasional and regular buyers, as (recency, frequency, spend).
 HOUSE_COMPONENTS = ((250.0, 2.0, 600.0), (50.0, 12.0, 4000.0))
 
@@ -123,7 +127,8 @@ class _Expectation:
 def _expectation(points: DataFrame, model: MixtureModel) -> _Expectation:
     """One scan: each component's weighted moments and own rows, and the mean log-likelihood."""
     k = len(model.weights)
-    coefficients = parameters([model.coefficients().ravel().tolist()], "array<array<double>>")[F.col("sample")]
+    by_sample = parameters([model.coefficients().ravel().tolist()], "array<array<double>>")
+    coefficients = by_sample[F.col("sample") if k <= MAX_LOOKED_UP_COMPONENTS else 0]
     # An inner explode would have Spark compute every membership twice, once to see that there are any.
     totals = (
         _with_memberships(points, coefficients, k, "likeliest")

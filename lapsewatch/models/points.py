@@ -30,7 +30,8 @@ GRID_STEPS = 20
 
 
 def coordinates(z_scores: Sequence[Column]) -> list[Column]:
-    return [value.alias(axis) for value, axis in zip(z_scores, AXES, strict=True)]
+    """The z-scores of complete rows as axes. Declaring them never null keeps generated code short."""
+    return [F.coalesce(value, F.lit(0.0)).alias(axis) for value, axis in zip(z_scores, AXES, strict=True)]
 
 
 def parameters(values: Any, data_type: str) -> Column:
