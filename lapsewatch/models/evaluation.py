@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.frames import small_table
+from lapsewatch.frames import sealed, small_table
 from lapsewatch.functions import rules
 from lapsewatch.functions.numbers import exact
 from lapsewatch.functions.rules import Tiers
@@ -61,14 +61,20 @@ class Silhouette:
         return math.fsum(self.scores[cluster] * size for cluster, size in self.sizes.items()) / sum(self.sizes.values())
 
 
-def _mean_scores(points: DataFrame, shapes: list[list[list[float] | None]]) -> DataFrame:
-    """The mean silhouette per labelling and cluster, given each cluster's size, variance and mean."""
-    clusters = range(len(shapes[0]))
-    to_each = ", ".join(f"shapes[{n}][1] + {squared_distance_sql(f'shapes[{n}]', 2)}" for n in clusters)
+def _mean_scores(points: DataFrame, shapes: Mapping[tuple[int, int], list[float]], labellings: int) -> DataFrame:
+    """The mean silhouette per labelling and cluster, given each one's size, variance and mean."""
+    clusters, width = range(max((cluster for _, cluster in shapes), default=0) + 1), 2 + len(AXES)
+    table = [
+        [value for cluster in clusters for value in shapes.get((labelling, cluster), [None] * width)]
+        for labelling in range(labellings)
+    ]
+    to_each = ", ".join(f"shapes[{n * width + 1}] + {squared_distance_sql('shapes', n * width + 2)}" for n in clusters)
     to_others = ", ".join(f"if(cluster = {n}, NULL, distances[{n}])" for n in clusters)
+    # Sealing gives labelling and scoring a generated method each. As one, it is too long for the JVM to optimise.
     return (
-        points.withColumn("shapes", parameters(shapes, "array<array<array<double>>>")[F.col("labelling")])
-        .selectExpr("labelling", "cluster", "shapes[cluster][0] AS size", f"array({to_each}) AS distances")
+        sealed(points.select(*AXES, "labelling", "cluster"))
+        .withColumn("shapes", parameters(table, "array<array<double>>")[F.col("labelling")])
+        .selectExpr("labelling", "cluster", f"shapes[cluster * {width}] AS size", f"array({to_each}) AS distances")
         .selectExpr(
             "*",
             "try_divide(distances[cluster] * size, size - 1) AS own",
@@ -79,32 +85,35 @@ def _mean_scores(points: DataFrame, shapes: list[list[list[float] | None]]) -> D
     )
 
 
-def silhouettes(labelled: DataFrame, scaler: Scaler, labels: Sequence[str]) -> list[Silhouette]:
-    """The exact squared-Euclidean silhouette of each column of cluster numbers, in two scans for all.
+def silhouettes_of_points(points: DataFrame, labellings: int) -> list[Silhouette]:
+    """The exact squared-Euclidean silhouette of several labellings, in two scans for all of them.
 
+    ``points`` holds each point once per ``labelling``, numbered from 0, with its ``cluster`` there.
     A point's mean squared distance to the rows of a cluster is its squared distance to the cluster's
     mean plus the cluster's variance, so no pair of rows is ever formed. A row alone in its cluster
     scores 0.
     """
-    points = labelled.select(*coordinates(scaler.z_scores()), *labels).select(
-        *AXES, F.posexplode(F.array(*labels)).alias("labelling", "cluster")
-    )
     statistics = points.groupBy("labelling", "cluster").agg(
         F.count("*"), sum(F.var_pop(axis) for axis in AXES), *[F.avg(axis) for axis in AXES]
     )
     found = {(labelling, cluster): shape for labelling, cluster, *shape in statistics.collect()}
-    results = [Silhouette({}, {}) for _ in labels]
+    results = [Silhouette({}, {}) for _ in range(labellings)]
     for (labelling, cluster), (size, *_) in found.items():
         results[labelling].sizes[cluster] = size
 
-    widest = max((cluster for _, cluster in found), default=0) + 1
-    shapes = [[found.get((labelling, cluster)) for cluster in range(widest)] for labelling in range(len(labels))]
-    for labelling, cluster, score in _mean_scores(points, shapes).collect():
+    for labelling, cluster, score in _mean_scores(points, found, labellings).collect():
         if len(results[labelling].sizes) > 1:
             results[labelling].scores[cluster] = score
     return results
 
 
+def silhouettes(labelled: DataFrame, scaler: Scaler, labels: Sequence[str]) -> list[Silhouette]:
+    """The silhouette of each column of cluster numbers, on the measures as ``scaler`` standardises them."""
+    points = labelled.select(*coordinates(scaler.z_scores()), *labels)
+    stacked = points.select(*AXES, F.posexplode(F.array(*labels)).alias("labelling", "cluster"))
+    return silhouettes_of_points(stacked, len(labels))
+
+
 def silhouette(labelled: DataFrame, scaler: Scaler, label: str = "cluster_id") -> float | None:
     """The mean silhouette of all rows, or None if they form fewer than two clusters."""
     return silhouettes(labelled, scaler, [label])[0].overall

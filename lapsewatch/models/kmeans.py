@@ -116,8 +116,8 @@ class Clusters:
         return not self.sizes.all() and self.costs.sum() > _NOISE
 
 
-def _assign_to_all(points: DataFrame, models: Mapping[ModelKey, np.ndarray]) -> DataFrame:
-    """One row per point and model of its sample, with the nearest centre."""
+def assign_to_all(points: DataFrame, models: Mapping[ModelKey, np.ndarray]) -> DataFrame:
+    """One row per point and model of its sample, with the model's ``k`` and its nearest centre."""
     widest = max(k for _, k in models)
     by_sample = [[] for _ in range(max(sample for sample, _ in models) + 1)]
     for (sample, k), centres in models.items():
@@ -136,7 +136,7 @@ def measure_clusters(points: DataFrame, models: Mapping[ModelKey, np.ndarray]) -
         for (sample, k), centres in models.items()
     }
     sums = F.expr(f"struct(count(*), sum(squared_distance), {', '.join(f'avg({axis})' for axis in AXES)})")
-    totals = _assign_to_all(points, models).groupBy("sample", "k", "cluster_id").agg(sums)
+    totals = assign_to_all(points, models).groupBy("sample", "k", "cluster_id").agg(sums)
     for sample, k, cluster, (size, cost, *mean) in totals.collect():
         clusters = found[sample, k]
         clusters.sizes[cluster], clusters.costs[cluster], clusters.means[cluster] = size, cost, mean
@@ -145,7 +145,7 @@ def measure_clusters(points: DataFrame, models: Mapping[ModelKey, np.ndarray]) -
 
 def _reseat_idle_centres(points: DataFrame, fits: Mapping[ModelKey, Clusters]) -> dict[ModelKey, np.ndarray]:
     """Move one idle centre of each model onto the point that the model serves worst."""
-    assigned = _assign_to_all(points, {key: clusters.centres for key, clusters in fits.items()})
+    assigned = assign_to_all(points, {key: clusters.centres for key, clusters in fits.items()})
     farthest = assigned.groupBy("sample", "k").agg(F.max(F.struct("squared_distance", *AXES)))
     reseated = {}
     for sample, k, (_, *point) in farthest.collect():

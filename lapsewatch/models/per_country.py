@@ -20,12 +20,13 @@ from lapsewatch.models.kmeans import CENTRE_SCHEMA, ModelKey, refine
 from lapsewatch.models.points import MOMENT_TERMS, coordinates, grid_cells
 from lapsewatch.models.preparation import SEED
 from lapsewatch.operators.scaling import Scaler, scaling_statistics, z_score
+from lapsewatch.operators.skew import task_count
 from lapsewatch.schemas import RFM_MEASURES
 from lapsewatch.storage import materialize
 
 # The parameters of this many models are broadcast at a time. More countries are fitted in waves.
 MODELS_PER_WAVE = 10_000
-SAMPLES_PER_TASK = 50
+MIN_SAMPLES_PER_TASK = 8
 
 # Tasks receive the seeding code with their closure, so executors need not have this package.
 cloudpickle.register_pickle_by_value(seeding)
@@ -50,7 +51,7 @@ def _starting_centres(points: DataFrame, samples: int, k: int, seed: int) -> dic
         return pa.table({"sample": cells["sample"][:1], "centres": [centres.tolist()]})
 
     # The cells are too few bytes for Spark to spread them by itself, but each sample takes some work.
-    cells = grid_cells(points).repartition(samples // SAMPLES_PER_TASK + 1, "sample")
+    cells = grid_cells(points).repartition(min(samples // MIN_SAMPLES_PER_TASK + 1, task_count(points)), "sample")
     starts = cells.groupBy("sample").applyInArrow(from_cells, "sample int, centres array<array<double>>")
     return {(sample, k): np.array(centres) for sample, centres in starts.collect()}
 

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.frames import small_table
-from lapsewatch.models.evaluation import Silhouette, adjusted_rand, silhouettes
-from lapsewatch.models.kmeans import CENTRE_SCHEMA, KMeansModel, fit_samples
+from lapsewatch.models.evaluation import Silhouette, adjusted_rand, silhouettes, silhouettes_of_points
+from lapsewatch.models.kmeans import CENTRE_SCHEMA, KMeansModel, assign_to_all, fit_samples
 from lapsewatch.models.mixture import MixtureModel
-from lapsewatch.models.points import training_set
+from lapsewatch.models.points import coordinates, training_set
 from lapsewatch.models.preparation import is_training, split_keys
 
 K_RANGE = (2, 3, 4, 5, 6)
@@ -28,11 +28,6 @@ def assign_clusters(rows: DataFrame, models: Mapping[str, SegmentModel]) -> Data
     return rows
 
 
-def _held_out(test: DataFrame, models: Sequence[SegmentModel]) -> list[Silhouette]:
-    named = {f"labels_{index}": model for index, model in enumerate(models)}
-    return silhouettes(assign_clusters(test, named), models[0].scaler, list(named))
-
-
 def _merit(score: float | None) -> float:
     return -math.inf if score is None else score
 
@@ -69,16 +64,23 @@ class Sweep:
 
 
 def select_k(models: Mapping[int, KMeansModel], test: DataFrame) -> Sweep:
-    """Score fitted models on held-out rows.
+    """Score the models of one training set, by k, on held-out rows.
 
     The same rows choose the winner and give its score, so that is a validation score, not a test one.
     """
-    return Sweep(models, dict(zip(models, _held_out(test, list(models.values())), strict=True)))
+    (scaler,) = {model.scaler for model in models.values()}
+    points = test.select(F.lit(0).alias("sample"), *coordinates(scaler.z_scores()))
+    assigned = assign_to_all(points, {(0, k): scaler.scale(model.centres) for k, model in models.items()})
+    stacked = assigned.withColumnsRenamed({"k": "labelling", "cluster_id": "cluster"})
+    by_k = silhouettes_of_points(stacked, max(models) + 1)
+    return Sweep(models, {k: by_k[k] for k in models})
 
 
 def score_models(models: Mapping[str, SegmentModel], test: DataFrame) -> dict[str, float | None]:
-    """The silhouette of each model on the same held-out rows, under the first model's scaling."""
-    return {name: result.overall for name, result in zip(models, _held_out(test, list(models.values())), strict=True)}
+    """The silhouette of each model of one training set on the same held-out rows."""
+    (scaler,) = {model.scaler for model in models.values()}
+    results = silhouettes(assign_clusters(test, models), scaler, list(models))
+    return {name: result.overall for name, result in zip(models, results, strict=True)}
 
 
 def compare_models(scores: Mapping[str, float | None]) -> str:

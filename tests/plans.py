@@ -3,8 +3,8 @@
 from collections import Counter
 
 
-def plan_text(df) -> str:
-    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+def plan_text(df, mode: str = "formatted") -> str:
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
 
 
 def executed_steps(df) -> Counter:

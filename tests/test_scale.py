@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from lapsewatch.cli import QUERIES
 from lapsewatch.frames import small_table
+from lapsewatch.models.kmeans import fit_kmeans
+from lapsewatch.models.mixture import fit_gaussian_mixture
+from lapsewatch.models.selection import score_models
 from lapsewatch.operators import skew
 from lapsewatch.operators.ranking import with_total_before
 from tests.comparing import assert_same_rows
@@ -42,6 +45,22 @@ def test_top_lists_are_cut_before_anything_is_shuffled(spark, data_dir):
     assert re.search(r"dense_rank\(.*\), 3, Partial", plan_text(QUERIES["top_at_risk_per_country"](spark, data_dir)))
 
 
+def test_model_scans_stay_short_enough_for_the_jvm_to_optimise(spark, data_dir, monkeypatch):
+    rows = QUERIES["clustering_input"](spark, data_dir)
+    collect, sizes = type(rows).collect, []
+
+    def measured(df):
+        result = collect(df)
+        sizes.extend(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_text(df, "codegen"))))
+        return result
+
+    monkeypatch.setattr(type(rows), "collect", measured)
+    QUERIES["kmeans_k_sweep"](spark, data_dir)
+    QUERIES["segment_stability"](spark, data_dir)
+    score_models({"hard": fit_kmeans(rows, 6), "soft": fit_gaussian_mixture(rows, 6)}, rows)
+    assert 0 < max(sizes) < 8000
+
+
 @pytest.mark.parametrize("distinct_values", [1, 60])
 def test_a_hot_key_is_joined_by_many_tasks(spark, distinct_values):
     rows = [(0, n % distinct_values) for n in range(60)] + [(n, n) for n in range(1, 120)]
