@@ -21,7 +21,13 @@ from lapsewatch.sources.text_lines import read_csv_records
 ROWS_PER_FILE = 1_000_000
 MAX_UNSPLIT_BYTES = 512 * 2**20
 
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Quotes are doubled and nothing is trimmed. Left unset, the second escape would swallow NUL characters.
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # Spark reads an unquoted empty field as null whatever the null marker is. Naming a marker that no
 # text equals stops it from doing the same to a quoted empty field.

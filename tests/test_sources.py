@@ -1,8 +1,10 @@
 """CSV round trips, numbered lines, quarantines and the scratch folder. All file contents are made up."""
 
+import csv
 import gzip
 import json
 import math
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +12,7 @@ import pytest
 
 from lapsewatch import schemas, storage
 from lapsewatch.frames import MissingColumnsError
+from lapsewatch.functions.csv_text import csv_fields
 from lapsewatch.operators.features import customer_features
 from lapsewatch.sources import csv_tables, customer_exports, inputs, invoice_exports
 from lapsewatch.sources.text_lines import read_text_lines
@@ -46,6 +49,31 @@ def test_invoice_lines_survive_csv_and_a_rerun_replaces_them(spark, tmp_path, an
     assert {file.read_text().splitlines()[0] for file in Path(path).glob("*.csv")} == {INVOICE_HEADER}
 
 
+def every_text(alphabet: str, longest: int) -> list[str]:
+    return ["".join(letters) for length in range(longest + 1) for letters in product(alphabet, repeat=length)]
+
+
+@pytest.mark.parametrize("max_unsplit_bytes", [csv_tables.MAX_UNSPLIT_BYTES, 0])
+def test_every_short_mix_of_special_characters_survives_csv(spark, tmp_path, monkeypatch, max_unsplit_bytes):
+    monkeypatch.setattr(csv_tables, "MAX_UNSPLIT_BYTES", max_unsplit_bytes)
+    rows = [line(invoice=text, description=text, country=text) for text in every_text('a", \t\r\n\\#\0', 3)]
+    csv_tables.write_clean_transactions(ledger(spark, rows), str(tmp_path))
+    assert_same_rows(csv_tables.read_transactions(spark, str(tmp_path)), rows)
+
+
+def strict_fields(text: str) -> list[str]:
+    """The fields of a record, if writing them back with or without quotes can give the same text."""
+    fields = next(csv.reader([text])) or [""]
+    spellings = [{'"' + field.replace('"', '""') + '"', *([] if '"' in field else [field])} for field in fields]
+    return fields if any(",".join(choice) == text for choice in product(*spellings)) else []
+
+
+def test_every_short_record_is_split_by_the_standard(spark):
+    lines = text_lines(spark, numbered("a.csv", every_text('a", ', 6)))
+    for text, fields in lines.select("line_text", csv_fields(lines.line_text)).collect():
+        assert fields == strict_fields(text), text
+
+
 def test_feature_vectors_survive_csv(spark, tmp_path):
     table = customer_features(customers(spark, odd_rows.CUSTOMERS))
     csv_tables.write_features(table, str(tmp_path))
