@@ -4,12 +4,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from lapsewatch.functions.calendar import arrived_after
 from lapsewatch.operators.quality import has_invalid_value
 from lapsewatch.streaming.batch_tables import UpsertTable
-from lapsewatch.streaming.job import StreamJob
+from lapsewatch.streaming.job import BatchwiseJob
 
 LATE_AFTER = timedelta(hours=24)
 
@@ -31,24 +30,20 @@ def daily_quality(feed: DataFrame, late_after: timedelta = LATE_AFTER) -> DataFr
     )
 
 
-class QualityCounts(StreamJob):
-    """Keep the daily counts of incomplete, invalid and late lines current.
+class QualityCounts(BatchwiseJob):
+    """Keep the daily counts of incomplete, invalid and late lines current. No row is ever dropped.
 
-    The state is one small row per day, so it needs no watermark and no row is ever dropped.
+    The table, one small row per day, is the only state. A streaming aggregation would also commit a
+    state file for every shuffle partition in every batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.counts = UpsertTable(spark, self.path("counts"), _COUNTS, ["received_date"])
 
-    def _store(self, updated_days: DataFrame, batch_id: int) -> None:
-        if self.counts.has(batch_id):
-            # A replayed batch must still be computed, or the aggregation would not advance its state.
-            updated_days.write.format("noop").mode("append").save()
-        self.counts.upsert(batch_id, updated_days)
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return daily_quality(stream).writeStream.outputMode("update").foreachBatch(self._store)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        days = daily_quality(batch)
+        self.counts.accumulate(batch_id, days, lambda every_day: every_day, sums=days.drop("received_date").columns)
 
     def result(self) -> DataFrame:
         return self.counts.read()
