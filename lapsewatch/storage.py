@@ -6,10 +6,15 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Writes a DataFrame down and returns a scan of the written table.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def join(folder: str, *names: str) -> str:
     """Extend a path or URI."""
@@ -95,8 +100,12 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lapsewatch-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="lapsewatch-")).as_uri()
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -105,7 +114,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Yield a function that materializes DataFrames for the length of the ``with`` block."""
     folder = scratch_folder(spark, "scratch")
     try:
