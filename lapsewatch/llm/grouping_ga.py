@@ -15,6 +15,9 @@ _UNPLACED = -1
 _MAX_INJECTED_SHARE = 0.05
 _MUTATED_BINS = 4
 
+# How many displaced items are offered in exchange for placed ones, and for how many exchanges.
+_OFFERED_ITEMS, _EXCHANGES = 24, 8
+
 
 @dataclass
 class Island:
@@ -54,13 +57,39 @@ class Island:
         injected = np.isin(donor, np.argsort(fills + self.random.random(len(fills)))[-count:])
         child = np.where(np.isin(host, host[injected]), _UNPLACED, host)
         child[injected] = host.max() + 1 + donor[injected]
-        return self.best_fit(child, np.flatnonzero(child == _UNPLACED))
+        return self.refit(child)
 
     def mutate(self, packing: np.ndarray) -> np.ndarray:
         """Dissolve the emptiest bin and a few others, and refit their items."""
         fills = self.fills(packing)
         displaced = np.isin(packing, [fills.argmin(), *self.random.integers(len(fills), size=_MUTATED_BINS - 1)])
-        return self.best_fit(np.where(displaced, _UNPLACED, packing), np.flatnonzero(displaced))
+        return self.refit(np.where(displaced, _UNPLACED, packing))
+
+    def refit(self, partial: np.ndarray) -> np.ndarray:
+        """Let displaced items take the place of others where that fills a bin better, then best-fit the rest."""
+        packing = partial.copy()
+        for _ in range(_EXCHANGES):
+            if not self._exchange(packing):
+                break
+        return self.best_fit(packing, np.flatnonzero(packing == _UNPLACED))
+
+    def _exchange(self, packing: np.ndarray) -> bool:
+        """Swap one placed item for one or two displaced ones, choosing the swap that raises the fitness most."""
+        rooms = self.capacity - np.bincount(packing + 1, self.lengths)[packing + 1]
+        movable = np.flatnonzero((packing != _UNPLACED) & (rooms > 0))
+        offered = self.random.permutation(np.flatnonzero(packing == _UNPLACED))[:_OFFERED_ITEMS]
+        if not len(movable) or not len(offered):
+            return False
+        first, second = (offered[side] for side in np.triu_indices(len(offered)))
+        offers, offer_of = np.unique(self.lengths[first] + self.lengths[second] * (first != second), return_index=True)
+        largest = np.searchsorted(offers, rooms[movable] + self.lengths[movable], "right") - 1
+        growth = np.maximum(offers[largest] - self.lengths[movable], 0) * (largest >= 0)
+        best = np.argmax(growth * (growth + 2 * (self.capacity - rooms[movable])))
+        if growth[best]:
+            taken = offer_of[largest[best]]
+            packing[[first[taken], second[taken]]] = packing[movable[best]]
+            packing[movable[best]] = _UNPLACED
+        return bool(growth[best])
 
     def best_fit(self, partial: np.ndarray, items: np.ndarray) -> np.ndarray:
         """Put each of the unplaced ``items`` in turn into the bin where it leaves the least room."""

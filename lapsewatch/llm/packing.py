@@ -32,7 +32,7 @@ class Evolution:
     islands: int = 3
     population: int = 4
     epochs: int = 3
-    children: int = 12
+    children: int = 32
     seed: int = 42
 
 
