@@ -35,7 +35,8 @@ def fit_boosted_trees(
     """Newton boosting of the logistic loss. Without rows of both classes, the model is just their prior."""
     prior_logit = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
     trees = trees if 0 < labels.sum() < len(labels) else 0
-    model = BoostedTrees(prior_logit, np.zeros((trees, depth), int), np.zeros((trees, depth)), np.zeros((trees, 2**depth)))
+    questions = np.zeros((trees, depth), int), np.zeros((trees, depth))
+    model = BoostedTrees(prior_logit, *questions, leaves=np.zeros((trees, 2**depth)))
     cuts = [_cuts(column) for column in rows.T] if trees else []
     bins = [np.searchsorted(column_cuts, column) for column_cuts, column in zip(cuts, rows.T)]
 
@@ -68,7 +69,8 @@ def _cuts(column: np.ndarray) -> np.ndarray:
 def _gains(cells: np.ndarray, nodes: int, slopes: np.ndarray, curvatures: np.ndarray, ridge: float) -> np.ndarray:
     """For each threshold of one feature, how much splitting every node there lowers the loss."""
     slope, curvature = (
-        np.bincount(cells, values, nodes * _BINS).reshape(nodes, _BINS).cumsum(axis=1) for values in (slopes, curvatures)
+        np.bincount(cells, values, nodes * _BINS).reshape(nodes, _BINS).cumsum(axis=1)
+        for values in (slopes, curvatures)
     )
     left = slope**2 / (curvature + ridge)
     right = (slope[:, -1:] - slope) ** 2 / (curvature[:, -1:] - curvature + ridge)

@@ -29,7 +29,7 @@ _EVIDENT = {
     "ip": [":".join(["&&&&"] * 8), "2001:db8::&&&&:&&&", "fe80::&&&&:&&:&&&&:&&&&"],
     "card": ["#" * 16, "#### #### #### ####", "####-####-####-####", "####.####.####.####", "3### ###### #####"],
     "phone": ["(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "0### #######", "0##/#######"],
-    "iban": ["DE00 #### #### #### #### ##", "GB00^^^^" + "#" * 14, "FR00 #### #### #### #### #### ###", "ES00" + "#" * 20],
+    "iban": ["DE00" + " ####" * 4 + " ##", "GB00^^^^" + "#" * 14, "FR00" + " ####" * 5 + " ###", "ES00" + "#" * 20],
     "national_id": ["###-##-####"],
     "secret": [prefix + ("~" * 16 if prefix.isupper() else "*" * 36) for prefix in KEY_PREFIXES],
 }

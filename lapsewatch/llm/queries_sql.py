@@ -23,7 +23,7 @@ WITH RECURSIVE worded AS (
 ),
 shingles AS (
     SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM worded WHERE len(words) > 0
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
@@ -45,12 +45,13 @@ FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 BENCHMARK_OVERLAP = rf"""
 WITH worded AS (
     SELECT id, is_item, regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents UNION ALL SELECT item_id, true, text FROM benchmark)
+    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents
+          UNION ALL SELECT item_id, true, text FROM benchmark)
 ),
 widths AS (SELECT DISTINCT least(len(words), 13) AS width FROM worded WHERE is_item AND len(words) > 0),
 windows AS (
-    SELECT id, is_item, width, unnest(generate_series(1, len(words) - width + 1)) AS place,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN generate_series(1, len(words) - width + 1)]) AS phrase
+    SELECT id, is_item, width, unnest(range(1, len(words) - width + 2)) AS place,
+        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
     FROM worded JOIN widths ON NOT is_item OR width = least(len(words), 13)
 ),
 hits AS (

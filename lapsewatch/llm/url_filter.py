@@ -48,7 +48,8 @@ def url_tokens(url: Column) -> Column:
     def marked(name: str, part: Column) -> Column:
         return F.transform(words_of(part), lambda word: F.concat(F.lit(f"{name}:"), word))
 
-    return F.array_distinct(F.concat(marked("host", host_of(url)), marked("path", path_of(url)), marked("query", query)))
+    parts = marked("host", host_of(url)), marked("path", path_of(url)), marked("query", query)
+    return F.array_distinct(F.concat(*parts))
 
 
 def listed_rule(url: Column, rules: Sequence[SiteRule]) -> Column:
@@ -102,7 +103,8 @@ def mine_block_rules(
         scored = counted.withColumn("confidence", F.col("support") / (F.col("rows") + 1)).drop("rows")
         confident = store(scored.where(F.col("confidence") >= min_confidence))
         covered = _matches(confident.select(F.col("tokens").alias("basket")), confident).where("basket != tokens")
-        return materialize(confident.join(covered.select(F.col("basket").alias("tokens")), "tokens", "anti"), "url-rules")
+        shortest = confident.join(covered.select(F.col("basket").alias("tokens")), "tokens", "left_anti")
+        return materialize(shortest, "url-rules")
 
 
 def _frequent_itemsets(postings: DataFrame, frequent: DataFrame, least: float, width: int, store: Store) -> DataFrame:
@@ -139,8 +141,8 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined_rules: Da
     baskets = require_columns(pages, ["url"], "URL filtering").select(basket.alias("basket")).distinct()
     merit = F.struct((-F.col("confidence")).alias("doubt"), F.array_join("tokens", " & ").alias("mined_rule"))
     best = _matches(baskets, mined_rules).groupBy("basket").agg(F.min(merit).alias("best"))
-    key = F.array_join("basket", " ").alias("key")
-    matched = materialize(best.select(key, "best.mined_rule", (-F.col("best.doubt")).alias("confidence")), "url-matches")
+    key, confidence = F.array_join("basket", " ").alias("key"), (-F.col("best.doubt")).alias("confidence")
+    matched = materialize(best.select(key, "best.mined_rule", confidence), "url-matches")
 
     listed = listed_rule(url, site_rules)
     mined_verdict = F.when(F.col("mined_rule").isNull(), ALLOW).otherwise(BLOCK)

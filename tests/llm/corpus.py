@@ -22,8 +22,8 @@ ODD_TEXTS = [
     "again " * 3000,
 ]
 
-# Names that the operators use for their own intermediate columns.
-WORKING_NAMES = ["id", "group", "count", "version", "found", "computed", "rest", "row", "digest", "key", "earlier", "a.b"]
+# Names that the operators use for their own intermediate columns, and one that needs quoting.
+WORKING_NAMES = "id group count version found computed rest row digest key earlier a.b".split()
 
 
 def prose(seed, words: int) -> str:

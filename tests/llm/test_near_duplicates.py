@@ -46,7 +46,8 @@ def test_three_quarters_link_and_anything_less_does_not(spark):
 def test_dropping_keeps_one_row_of_each_group_whatever_its_columns(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     long = prose("long", 200_000)
-    ids, texts = [1, 1, 2, 3, 3, None, None, 4, 5], [long, long, edited(long, 50, 0), "a", prose(0, 9), long, "", None, ""]
+    ids = [1, 1, 2, 3, 3, None, None, 4, 5]
+    texts = [long, long, edited(long, 50, 0), "a", prose(0, 9), long, "", None, ""]
     rows = by_id(drop_near_duplicates(with_working_names(documents(spark, texts, ids))))
     assert [row.doc_id for row in rows] == [None, None, 1, 3, 4, 5]
     assert rows[3].text == prose(0, 9)

@@ -25,11 +25,11 @@ def model(sentences):
     return fit_span_model(planted_examples(sentences))
 
 
-_PARTS = st.sampled_from([*"@.-+ (\n)aé0", "1.2", ".255", ".256", ".007", "4111 1111 ", "1111", "x@y.z", "+49", "123456"])
+_PARTS = [*"@.-+ (\n)aé0", "1.2", ".255", ".256", ".007", "4111 1111 ", "1111", "x@y.z", "+49", "123456"]
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=1500)
-@given(st.lists(_PARTS, max_size=30).map("".join))
+@given(st.lists(st.sampled_from(_PARTS), max_size=30).map("".join))
 def test_certain_spans_are_those_of_the_plain_patterns(text):
     assert find_spans(text)[0] == brute_force.certain_personal_data(text)
 
@@ -47,7 +47,8 @@ def test_certain_spans_stay_and_the_model_adds_to_them(spark, model):
         "on 2024-03-15 order 4820193756 shipped, ISBN 978-3-16-148410-0",
         "Licensed under the Apache License, Version 2.0. Note: something",
     ]
-    rows = by_id(with_personal_data(documents(spark, [*cases, *harmless]), model).withColumn("listed", span_listing("spans")))
+    found = with_personal_data(documents(spark, [*cases, *harmless]), model)
+    rows = by_id(found.withColumn("listed", span_listing("spans")))
     assert [row.redacted for row in rows] == [*cases.values(), *harmless]
     assert rows[0].listed == "email:2:22,ip:28:38"
     assert [len(row.certain_spans) for row in rows] == [2, 2, 0, 0, 0, 0, 0, 0]

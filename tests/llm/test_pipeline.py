@@ -52,7 +52,8 @@ def test_each_stage_removes_what_it_is_there_for(spark, folder):
         "near_dedup": {103},
         "decontamination": {104},
     }
-    assert {number: row.text for number, row in rows.items() if row.text != TEXTS[number]} == {101: prose(101, 100) + "\n"}
+    changed = {number: row.text for number, row in rows.items() if row.text != TEXTS[number]}
+    assert changed == {101: prose(101, 100) + "\n"}
     assert all(row.n_chars == len(row.text) for row in rows.values())
 
 

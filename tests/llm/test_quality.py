@@ -26,7 +26,8 @@ def classifiers(spark):
     texts += [("so so", n % 2) for n in range(60)]
     docs = small_table(spark, [(n, text, "s", "en") for n, (text, _) in enumerate(texts)], SCHEMA)
     labels = [(n, good, None) for n, (_, good) in enumerate(texts)]
-    return fit_defect_classifiers(docs, small_table(spark, [*labels, labels[0], (None, 0, 1), (999, 0, 1)], LABELS.schema))
+    labels += [labels[0], (None, 0, 1), (999, 0, 1)]
+    return fit_defect_classifiers(docs, small_table(spark, labels, LABELS.schema))
 
 
 def test_held_out_accuracy(spark, tables):

@@ -67,9 +67,10 @@ def test_the_longest_site_rule_comes_first(spark, mined):
         "": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
     }
-    pages = with_working_names(small_table(spark, [(url, 1, 1) for url in cases] * 2, "url string, host int, confidence int"))
-    rows = judge_urls(pages, SITE_RULES, mined).collect()
-    assert Counter((row.url, (row.host, row.path, row.rule, row.verdict)) for row in rows) == dict.fromkeys(cases.items(), 2)
+    pages = small_table(spark, [(url, 1, 1) for url in cases] * 2, "url string, host int, confidence int")
+    rows = judge_urls(with_working_names(pages), SITE_RULES, mined).collect()
+    judged = Counter((row.url, (row.host, row.path, row.rule, row.verdict)) for row in rows)
+    assert judged == dict.fromkeys(cases.items(), 2)
     assert has_working_names(rows)
 
 
@@ -81,7 +82,8 @@ def test_blocking_wins_between_rules_of_one_length(spark, mined):
 def test_a_frequent_url_of_many_words_does_not_blow_up_the_search(spark):
     url = "http://spam.net/" + prose(0, 300).replace(" ", "/")
     pages = labelled(spark, [(url, True)] * 50 + [("http://fine.net/", False)] * 50)
-    assert all((row.verdict == BLOCK) == row.blocked for row in judge_urls(pages, [], mine_block_rules(pages)).collect())
+    judged = judge_urls(pages, [], mine_block_rules(pages))
+    assert all((row.verdict == BLOCK) == row.blocked for row in judged.collect())
 
 
 def test_an_empty_table_gives_no_rules_and_no_verdicts(spark):
