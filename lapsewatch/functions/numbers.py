@@ -29,8 +29,11 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def exact(amount: Column) -> Column:
-    """An amount as a decimal of six places.
+def exact(amount: Column, origin: Column | None = None) -> Column:
+    """An amount as a decimal of six places; null if it is not finite.
+
+    One of 10^21 or more is an error that names its ``origin``, whether or not Spark is in ANSI mode:
+    no sum may silently lose it.
 
     Spark casts a double by way of its text. An amount that is a whole number of millionths, as nearly
     all are, can skip that detour.
@@ -38,12 +41,15 @@ def exact(amount: Column) -> Column:
     millionths = F.rint(amount * 1e6)
     is_whole = (F.abs(amount) < 1e9) & (millionths / 1e6 == amount)
     direct = millionths.cast("bigint").cast("decimal(15,0)") * F.lit(Decimal("0.000001"))
-    return F.when(is_whole, direct).otherwise(amount.cast(AMOUNT_TYPE))
+    details = [amount.cast("string")] if origin is None else [amount.cast("string"), origin]
+    too_large = F.raise_error(F.concat_ws(" ", F.lit("Too large to add exactly:"), *details))
+    unusual = F.coalesce(amount.try_cast(AMOUNT_TYPE), F.when(is_finite(amount), too_large))
+    return F.when(is_whole, direct).otherwise(unusual)
 
 
 def line_amount() -> Column:
     """Quantity times price of an invoice line, as an unrounded decimal."""
-    return F.col("quantity") * exact(F.col("price"))
+    return F.col("quantity") * exact(F.col("price"), F.format_string("as a price on invoice %s", "invoice"))
 
 
 def to_cents(total: Column) -> Column:

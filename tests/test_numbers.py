@@ -5,10 +5,13 @@ import random
 import statistics
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.frames import small_table
-from lapsewatch.functions.numbers import exact, rounded_mean, rounded_ratio, rounded_variance
+from lapsewatch.functions.numbers import exact, line_amount, rounded_mean, rounded_ratio, rounded_variance
+from tests.builders import ledger, line
+from tests.settings import session_settings
 
 
 def half_up(value: Fraction, places: int = 2) -> Fraction:
@@ -25,6 +28,14 @@ def test_amounts_are_read_as_their_decimal_text_to_six_places(spark):
         assert Fraction(decimal) == half_up(Fraction(str(amount)), 6)
 
 
+@pytest.mark.parametrize("ansi", [True, False])
+def test_a_price_too_large_to_add_stops_the_job_and_names_its_invoice(spark, ansi):
+    lines = ledger(spark, [line(), line("9009", price=1e21)])
+    failure = pytest.raises(Exception, match="Too large to add exactly: 1.0E21 as a price on invoice 9009")
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}), failure:
+        lines.agg(F.sum(line_amount())).collect()
+
+
 def test_a_ratio_just_under_half_a_cent_is_not_rounded_twice(spark):
     cases = [(4_999_999_999, 10**12), (5, 1000), (-5, 1000), (201, 200), (2, 3), (-2, 3), (10**18, 7)]
     table = small_table(spark, [*cases, (1, 0), (None, 4)], "total bigint, count bigint")
