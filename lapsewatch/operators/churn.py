@@ -11,7 +11,7 @@ from lapsewatch.functions.calendar import purchase_calendar
 from lapsewatch.functions.numbers import exact, finite_or_null, to_cents
 from lapsewatch.functions.rules import Limits, Tiers
 from lapsewatch.operators.rfm import project_customers
-from lapsewatch.operators.skew import fan_out_join
+from lapsewatch.operators.skew import fan_out_join, join_null_safe
 from lapsewatch.schemas import RFM_MEASURES
 
 TIMING_COLUMNS = ("purchase_month", "purchase_hour", "is_weekend")
@@ -99,10 +99,24 @@ def risk_profiles(customers: DataFrame, on: Sequence[str] = ("customer_id",)) ->
     """Each row's measures and engagement tier beside the purchase timing of each row with its key.
 
     By id alone, a customer in n countries gets n * n profiles: every risk with every timing. Add
-    ``country`` to ``on`` for one profile per row.
+    ``country`` to ``on`` for one profile per row. A null key is a key like any other.
     """
+    return fan_out_join(*_risk_and_timing(customers, on), on)
+
+
+def first_risk_profiles(customers: DataFrame, n: int, on: Sequence[str] = ("customer_id",)) -> DataFrame:
+    """The first ``n`` of ``risk_profiles`` in the order of all their columns.
+
+    They come from the first ``n`` rows of each side, so at most n * n pairs are formed however large a key is.
+    """
+    risk, timing = (side.orderBy(*side.columns).limit(n) for side in _risk_and_timing(customers, on))
+    profiles = join_null_safe(risk, timing, on)
+    return profiles.orderBy(*profiles.columns).limit(n)
+
+
+def _risk_and_timing(customers: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     risk = engagement_tier(project_customers(customers, [*on, *RFM_MEASURES]))
-    return fan_out_join(risk, project_customers(customers, [*on, *TIMING_COLUMNS]), list(on))
+    return risk, project_customers(customers, [*on, *TIMING_COLUMNS])
 
 
 def risk_rule_overlap(customers: DataFrame) -> DataFrame:

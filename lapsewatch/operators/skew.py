@@ -1,16 +1,16 @@
 """Ways to spread work that would otherwise fall on one task. None of them changes a result."""
 
-import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.frames import small_table
+from lapsewatch.storage import materialize
 
 # How many output rows one input row, or one shard of a key, may give rise to.
 ROWS_PER_SHARD = 250_000
 
-MAX_HOT_KEYS = 10_000
+FILTER_WORDS = 2**20
 
 
 def task_count(df: DataFrame) -> int:
@@ -32,28 +32,56 @@ def repeat_rows(df: DataFrame, times: str, rows_per_shard: int = ROWS_PER_SHARD)
     return spread.withColumn("copy", F.explode(F.sequence(F.lit(1), size))).drop(times, "shard_start", "copy")
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, on: list[str], rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
-    """Inner join of two views of one table, where a key with n rows gives n * n.
+def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join on shared columns in which null equals null. The keys come first, once."""
+    others = [name for name in right.columns if name not in on]
+    packed = right.select(F.struct(*on).alias("right_key"), *others)
+    joined = left.join(packed, [F.col(key).eqNullSafe(F.col("right_key")[key]) for key in on], how)
+    return joined.select(*on, *(name for name in left.columns if name not in on), *others)
 
-    The hottest keys are split into shards: each left row goes to one of them, each right row to all.
-    Only ``MAX_HOT_KEYS`` keys are broadcast. Any other holds less than that fraction of the rows and
-    is joined whole.
+
+def fan_out_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD
+) -> DataFrame:
+    """Null-safe inner join of two views of one table, where a key with n rows gives n * n.
+
+    Every key that would give more than ``rows_per_shard`` is split into shards: each left row goes to one
+    of them, each right row to all.
     """
-    sizes = left.groupBy(*on).count().where(F.col("count") > math.isqrt(rows_per_shard))
-    hottest = sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    if not hottest:
-        return left.join(right, on)
+    rows = F.col("count").cast("double")
+    sizes = left.groupBy(*on).count().where(rows * rows > rows_per_shard)
+    if sizes.isEmpty():
+        return join_null_safe(left, right, on)
 
     tasks = task_count(left)
-    plan = [(*key, min(tasks, math.ceil(rows * rows / rows_per_shard))) for *key, rows in hottest]
-    hot = F.broadcast(small_table(left.sparkSession, plan, sizes.withColumnRenamed("count", "shards").schema))
-    shards = F.coalesce(F.col("shards"), F.lit(1))
+    plan = sizes.select(*on, F.least(F.ceil(rows * rows / rows_per_shard), F.lit(tasks)).alias("shards"))
+    hot, shards = materialize(plan, "hot-keys"), F.coalesce(F.col("shards"), F.lit(1))
     # Equal rows would hash alike, so they are dealt out from their count, which a retry reproduces.
-    counted = left.groupBy(*left.columns).agg(F.count("*").alias("copies")).join(hot, on, "left")
+    counted = join_null_safe(left.groupBy(*left.columns).agg(F.count("*").alias("copies")), hot, on, "left")
     dealt = counted.withColumn("turn", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     one_shard = dealt.select(*left.columns, F.pmod(F.hash(*left.columns) + F.col("turn"), shards).alias("shard"))
-    every_shard = right.join(hot, on, "left").select(
+    every_shard = join_null_safe(right, hot, on, "left").select(
         *right.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
     )
-    keys = [*on, "shard"]
-    return one_shard.repartition(tasks, *keys).join(every_shard.repartition(tasks, *keys), keys).drop("shard")
+    # Structs compare nulls as equal, and as a plain join key one keeps the partitioning chosen here.
+    one_shard, every_shard = (
+        side.withColumn("shard", F.struct(*on, "shard")).drop(*on).repartition(tasks, "shard")
+        for side in (one_shard, every_shard)
+    )
+    return one_shard.join(every_shard, "shard").select(*(f"shard.{key}" for key in on), "*").drop("shard")
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the ``rows`` whose key occurs in ``wanted``, without shuffling them: all rows of a key, or none.
+
+    The wanted keys set bits in a blocked Bloom filter, which is broadcast. It never has more than
+    ``FILTER_WORDS`` rows; as distinct keys fill it, it lets more other rows through, about 1% at
+    five million keys and 25% at twenty million.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(digest, 18), F.lit(FILTER_WORDS))
+    places = [F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = F.broadcast(wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits")))
+    return rows.join(words, [word == F.col("filter_word"), F.col("filter_bits").bitwiseAND(bits) == bits], "left_semi")
