@@ -1,72 +1,45 @@
 """Keeping the ledger's RFM table current with the feed, one month of arrivals at a time."""
 
-from collections import Counter, defaultdict
-from collections.abc import Callable
 from datetime import date
-from itertools import count, takewhile
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch import storage
 from lapsewatch.functions.calendar import month_start
-from lapsewatch.streaming.arrivals import Arrivals
+from lapsewatch.schemas import INVOICE_LINES
 from lapsewatch.streaming.live_rfm import LiveRfm
 
 
-class _Batch(NamedTuple):
-    """A month of arrivals, and the number of lines it had when its merge began."""
-
-    month: str
-    lines: int
-
-
-def _log_path(store: LiveRfm, batch_id: int) -> str:
-    return storage.join(store.path("batches"), f"{batch_id}.json")
-
-
-def _lines_per_month_and_date(purchases: DataFrame) -> dict[str, Counter[date]]:
-    counts = defaultdict(Counter)
-    for month, sale_date, lines in sorted(purchases.groupBy("month", "sale_date").count().collect()):
-        counts[month.isoformat()][sale_date] = lines
-    return counts
-
-
-def _pending_batches(store: LiveRfm, months: list[_Batch]) -> dict[int, _Batch]:
-    """The batch that a stop interrupted, then every month that is new or has grown since it was merged."""
-    entries = (storage.read_json(store.spark, _log_path(store, batch_id)) for batch_id in count())
-    logged = [_Batch(**entry) for entry in takewhile(bool, entries)]
-    batches = logged + [month for month in months if month not in logged]
-    return {batch_id: batch for batch_id, batch in enumerate(batches) if not store.totals.has(batch_id)}
-
-
-def _merge_pending(store: LiveRfm, feed: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
-    purchases = store.purchases(feed.withColumn("month", month_start(F.col("received_ts"))), keep=["month"])
-    counts = _lines_per_month_and_date(purchases)
-    pending = _pending_batches(store, [_Batch(month, per_date.total()) for month, per_date in counts.items()])
-    if not pending:
-        return
-
-    # The ledger is searched once for all pending months, not once for each.
-    months = {batch.month for batch in pending.values()}
-    due = purchases.where(F.col("month").isin(*map(date.fromisoformat, months)))
-    unbooked = Arrivals(due, sum((counts[month] for month in months), Counter())).new_lines(store.clean(store.ledger))
-    unbooked = keep(unbooked.sortWithinPartitions("month"))
-    for batch_id, batch in pending.items():
-        storage.write_json(store.spark, _log_path(store, batch_id), batch._asdict())
-        store.merge(Arrivals(unbooked.where(F.col("month") == batch.month), counts[batch.month]), batch_id)
+def _pending_months(store: LiveRfm, purchases: DataFrame) -> dict[date, str]:
+    """The months of arrival whose exact content has no receipt yet, in order, each with its receipt's path."""
+    values = [part for name in INVOICE_LINES.names for part in (F.col(name), F.isnull(name))]
+    # A sum of hashes does not depend on the order of the lines.
+    digest = F.sum(F.xxhash64(*values).cast("decimal(38,0)"))
+    receipts = {
+        month: storage.join(store.path("receipts"), f"{month}_{lines}_{total}.json")
+        for month, lines, total in sorted(purchases.groupBy("month").agg(F.count("*"), digest).collect())
+    }
+    return {month: path for month, path in receipts.items() if not storage.exists(store.spark, path)}
 
 
 def merge_feed(ledger: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
     """Merge the feed into the RFM table stored in ``folder``, which starts from the ledger.
 
-    A line counts once, whether it is sent again or was in the ledger all along, so running again
-    changes nothing. ``change`` tells whether the feed made a row ``new``, ``updated`` or left it
-    ``unchanged``.
+    ``feed`` may be all arrivals so far or only the latest delivery. A line counts once, whether it is
+    sent again or was in the ledger all along, so running again changes nothing. ``change`` tells whether
+    the feed made a row ``new``, ``updated`` or left it ``unchanged``.
     """
     store = LiveRfm(ledger.sparkSession, folder, ledger)
     store.load_ledger()
-    with storage.scratch_tables(store.spark) as keep:
-        _merge_pending(store, feed, keep)
+    store.finish_last_batch()
+    purchases = store.purchases(feed.withColumn("month", month_start(F.col("received_ts"))), keep=["month"])
+    if pending := _pending_months(store, purchases):
+        with storage.scratch_tables(store.spark) as keep:
+            # The ledger is searched once for all pending months, not once for each.
+            due = purchases.where(F.col("month").isin(*pending))
+            unbooked = keep(store.booked.lacking(due).sortWithinPartitions("month"))
+            for batch_id, (month, receipt) in enumerate(pending.items(), store.totals.changes.last_batch() + 1):
+                store.merge(unbooked.where(F.col("month") == month), batch_id)
+                storage.write_json(store.spark, receipt, {"batch": batch_id})
     return store.result_with_changes()

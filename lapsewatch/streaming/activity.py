@@ -11,11 +11,10 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.frames import sealed
+from lapsewatch.frames import cached, sealed
 from lapsewatch.functions.rules import CHURN
 from lapsewatch.schemas import CUSTOMER_KEY
-from lapsewatch.streaming.arrivals import arrivals
-from lapsewatch.streaming.batch_tables import HISTORY, UpsertTable
+from lapsewatch.streaming.batch_tables import HISTORY, UpsertTable, key_bucket
 from lapsewatch.streaming.job import FeedJob
 
 _ACTIVITY = (
@@ -65,7 +64,7 @@ class ActivityJob(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame | None = None):
         super().__init__(spark, folder, ledger)
-        self.activity = UpsertTable(spark, self.path("activity"), _ACTIVITY, CUSTOMER_KEY)
+        self.activity = UpsertTable(spark, self.path("activity"), _ACTIVITY, CUSTOMER_KEY, key_bucket(*CUSTOMER_KEY))
 
     @abstractmethod
     def publish(self, batch_id: int) -> None:
@@ -80,7 +79,7 @@ class ActivityJob(FeedJob):
         self.publish(HISTORY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with arrivals(self._events(batch)) as arrived:
-            remembered = _as_events(self.activity.look_up(arrived.of_same_customers, before=batch_id))
-            self.activity.upsert(batch_id, _summarise(arrived.lines.unionByName(remembered)))
+        with cached(self._events(batch)) as arrived:
+            remembered = _as_events(self.activity.look_up(arrived.select(*CUSTOMER_KEY), before=batch_id))
+            self.activity.upsert(batch_id, _summarise(arrived.unionByName(remembered)))
         self.publish(batch_id)

@@ -1,23 +1,26 @@
 """Comparing a batch of arriving lines with a history that is far larger.
 
 A line can be sent again a year later, so no watermark could bound a state store of seen lines. The
-history stays in tables instead. A batch scans only the sale dates it touches, and shuffles only the
+history stays in tables instead. A batch opens only the sale dates it touches, and shuffles only the
 rows that could match.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
-from lapsewatch.frames import cached
-from lapsewatch.schemas import CUSTOMER_KEY, INVOICE_LINES
+from lapsewatch.operators.skew import narrow_to
+from lapsewatch.schemas import INVOICE_LINES
+from lapsewatch.streaming.batch_tables import AppendTable
 
-# Up to this many 8-byte key hashes are broadcast. Beyond it, matching is left to the shuffle.
-MAX_BROADCAST_KEYS = 1_000_000
+DATED_LINES = StructType([*INVOICE_LINES, StructField("sale_date", DateType())])
+
+
+def sale_day() -> Column:
+    """A partitioning for tables that are looked up by ``sale_date``."""
+    return F.coalesce(F.col("sale_date").cast("string"), F.lit("undated"))
 
 
 def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,46 +30,21 @@ def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFram
     before the shuffle.
     """
     others = [F.min(name).alias(name) for name in rows.columns if name not in keys]
-    seen = history.select(*keys, F.lit(True).alias("seen"))
+    seen = narrow_to(history, rows, keys).select(*keys, F.lit(True).alias("seen"))
     both = rows.withColumn("seen", F.lit(False)).unionByName(seen, allowMissingColumns=True)
     return both.groupBy(*keys).agg(F.max("seen").alias("seen"), *others).where(~F.col("seen")).drop("seen")
 
 
-def narrow_to(history: DataFrame, wanted: DataFrame, wanted_rows: int, keys: Sequence[str]) -> DataFrame:
-    """At least the rows of ``history`` whose key occurs in ``wanted``: all rows of a key, or none."""
-    if wanted_rows > MAX_BROADCAST_KEYS:
-        return history
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("wanted_hash")))
-    return history.join(hashes, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
-
-
-@dataclass(frozen=True)
-class Arrivals:
-    """A batch's lines, and how many of them have each sale date."""
-
-    lines: DataFrame
-    per_date: Mapping[date | None, int]
-
-    def narrow(self, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """At least the rows of ``history`` that share their ``keys`` with a line of the batch."""
-        return narrow_to(history, self.lines, sum(self.per_date.values()), keys)
-
-    def of_same_customers(self, history: DataFrame) -> DataFrame:
-        return self.narrow(history, CUSTOMER_KEY)
-
-    def on_same_dates(self, history: DataFrame) -> DataFrame:
-        """The rows of ``history`` with one of the batch's sale dates, or with none."""
-        listed = ", ".join(f"DATE'{day}'" for day in self.per_date if day) or "NULL"
-        return history.where(f"sale_date IN ({listed}) OR sale_date IS NULL")
+class LineHistory(AppendTable):
+    """Distinct invoice lines, partitioned by sale date."""
 
-    def new_lines(self, history: DataFrame) -> DataFrame:
-        """Each line of the batch that ``history`` lacks, once, in the date order that later scans skip by."""
-        candidates = self.narrow(self.on_same_dates(history), INVOICE_LINES.names)
-        return unseen(self.lines, candidates, INVOICE_LINES.names).sortWithinPartitions("sale_date")
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, DATED_LINES, sale_day())
 
+    def lacking(self, lines: DataFrame, before: int | None = None) -> DataFrame:
+        """Each of ``lines`` that the table does not have, once."""
+        return unseen(lines, self.read(before, like=lines), INVOICE_LINES.names)
 
-@contextmanager
-def arrivals(lines: DataFrame) -> Iterator[Arrivals]:
-    """Cache and measure a batch of lines that have a ``sale_date``."""
-    with cached(lines):
-        yield Arrivals(lines, dict(lines.groupBy("sale_date").count().collect()))
+    def take_in(self, batch_id: int, lines: DataFrame) -> None:
+        """Store the lines that are new, unless the batch is stored already."""
+        self.append(batch_id, self.lacking(lines, before=batch_id))

@@ -3,12 +3,18 @@
 Each batch has its own folder, which counts once Spark has put ``_SUCCESS`` in it. A batch that is
 replayed after a stop therefore overwrites its own half-written files and leaves finished ones alone.
 A table has one writer at a time.
+
+Every so many batches are compacted into one folder, together with earlier compactions that are no
+longer, so a read opens few folders however old the table is. Those folders and the history are
+partitioned, and a lookup opens only the partitions that it needs. A folder that a compaction covers is
+not read again and may be expired.
 """
 
 import math
 import re
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,128 +22,158 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from lapsewatch import storage
 from lapsewatch.frames import small_table
+from lapsewatch.operators.skew import join_null_safe, narrow_to
 
 # The batch that holds what was known before the stream began.
 HISTORY = -1
 
-SNAPSHOT_EVERY = 24
+COMPACT_EVERY = 24
+KEY_BUCKETS = 64
+
+
+def key_bucket(*keys: str) -> Column:
+    """A partitioning for tables that are looked up by key."""
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+
+
+class Layer(NamedTuple):
+    """The batches that one folder holds."""
 
-# Cuts a table down before it is shuffled. It keeps all rows of a key or none, and may keep too many keys.
-Narrow = Callable[[DataFrame], DataFrame]
+    first: int
+    last: int
 
 
 class AppendTable:
-    """Rows that are added in batches and never change."""
+    """Rows that are added in batches and never change.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark = spark
-        self.path = path
+    ``partition`` must never be null. A compaction keeps what ``condense`` makes of its rows; None turns it off.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition: Column | None = None,
+        condense: Callable[[DataFrame], DataFrame] | None = lambda rows: rows,
+    ):
+        self.spark, self.path, self.partition, self.condense = spark, path, partition, condense
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def _list_finished(self) -> set[int]:
-        markers = storage.glob(self.spark, storage.join(self._folder("*"), "_SUCCESS"))
-        return {int(re.search(r"batch=(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers}
+    def _folder(self, layer: Layer) -> str:
+        return storage.join(self.path, "batch=" + "..".join(map(str, sorted(set(layer)))))
 
-    @cached_property
-    def batch_ids(self) -> set[int]:
-        """The finished batches. The writer lists them once and then keeps count itself."""
-        return self._list_finished()
+    def _is_partitioned(self, layer: Layer) -> bool:
+        return self.partition is not None and (layer.first < layer.last or layer.first == HISTORY)
 
-    def _folder(self, batch_id: int | str) -> str:
-        return storage.join(self.path, f"batch={batch_id}")
+    def _list_finished(self) -> set[Layer]:
+        markers = storage.glob(self.spark, storage.join(self.path, "batch=*", "_SUCCESS"))
+        names = [re.search(r"batch=(-?\d+)(?:\.\.(\d+))?/_SUCCESS$", marker) for marker in markers]
+        return {Layer(int(name[1]), int(name[2] or name[1])) for name in names}
 
-    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch unless it is stored already, and return what the table holds for it."""
-        if batch_id not in self.batch_ids:
-            writer = rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(self._folder(batch_id), mode="overwrite")
-            self.batch_ids.add(batch_id)
-        return self.read_batches([batch_id])
+    @cached_property
+    def _finished(self) -> set[Layer]:
+        """The writer lists the folders once and then keeps count itself."""
+        return self._list_finished()
 
-    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        if not batch_ids:
+    def last_batch(self) -> float:
+        """The number of the latest stored batch, or minus infinity."""
+        return max((layer.last for layer in self._finished), default=-math.inf)
+
+    def layers(self, before: int | None = None) -> list[Layer]:
+        """The fewest folders that hold the batches ``before`` a given one, or all that any process has finished."""
+        finished = self._list_finished() if before is None else [old for old in self._finished if old.last < before]
+        chosen = []
+        for layer in sorted(finished, key=lambda layer: (layer.first, -layer.last)):
+            if not chosen or layer.first > chosen[-1].last:
+                chosen.append(layer)
+        return chosen
+
+    def _write(self, layer: Layer, rows: DataFrame) -> None:
+        rows, partitions = rows.to(self.schema), []
+        if self._is_partitioned(layer):
+            rows, partitions = rows.withColumn("part", self.partition).hint("rebalance", "part"), ["part"]
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.option("partitionOverwriteMode", "static").parquet(self._folder(layer), "overwrite", partitions)
+        self._finished.add(layer)
+
+    def _compact(self, before: int) -> None:
+        layers = [layer for layer in self.layers(before) if layer.first != HISTORY]
+        merged = [layer for layer in layers if layer.first == layer.last]
+        if self.condense is None or len(merged) < COMPACT_EVERY:
+            return
+        for earlier in reversed(layers[: -len(merged)]):
+            if earlier.last - earlier.first > merged[-1].last - merged[0].first:
+                break
+            merged.insert(0, earlier)
+        self._write(Layer(merged[0].first, merged[-1].last), self.condense(self.scan(merged)))
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch unless it is stored already."""
+        if batch_id > self.last_batch():
+            self._compact(batch_id)
+            self._write(Layer(batch_id, batch_id), rows)
+
+    def scan(self, layers: Sequence[Layer], like: DataFrame | None = None) -> DataFrame:
+        """The rows of some folders, or at least those in the partitions that the rows of ``like`` would go to."""
+        pruned = [layer for layer in layers if like is not None and self._is_partitioned(layer)]
+        paths = [self._folder(layer) for layer in layers if layer not in pruned]
+        parts = [str(row[0]) for row in like.select(self.partition).distinct().collect()] if pruned else []
+        for layer in pruned if parts else []:
+            paths += storage.glob(self.spark, storage.join(self._folder(layer), f"part={{{','.join(parts)}}}"))
+        if not paths:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batch_ids))
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def batches_before(self, batch_id: int | None) -> list[int]:
-        """With None, all that are finished by now, which another process may have written."""
-        if batch_id is None:
-            return sorted(self._list_finished())
-        return sorted(number for number in self.batch_ids if number < batch_id)
+    def batch(self, batch_id: int) -> DataFrame:
+        return self.scan([Layer(batch_id, batch_id)])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches ``before`` a given one."""
-        return self.read_batches(self.batches_before(before))
+    def read(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
+        """A ``scan`` of all batches, or of those ``before`` a given one."""
+        return self.scan(self.layers(before), like)
 
 
 class UpsertTable:
-    """One row per key. A batch writes only the rows it changes, and a key's latest row wins.
-
-    Every ``snapshot_every`` batches the whole table is written out, which bounds what a read has to
-    merge. Folders older than the last two snapshots are never read again and may be expired.
-    """
+    """One row per key. A batch writes only the rows it changes, and a key's latest row wins."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition: Column | None = None
     ):
         versioned = StructType([*StructType.fromDDL(schema), StructField("changed_in", LongType())])
         self.keys = list(keys)
-        self.changes = AppendTable(spark, storage.join(path, "changes"), versioned)
-        self.snapshots = AppendTable(spark, storage.join(path, "snapshots"), versioned)
-        self.snapshot_every = snapshot_every
+        self.changes = AppendTable(spark, storage.join(path, "changes"), versioned, partition, self._latest)
 
     def has(self, batch_id: int) -> bool:
-        """Whether the batch has been applied, even if its folder has since expired."""
-        return any(number >= batch_id for number in self.changes.batch_ids)
-
-    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the batches of changes that it does not include."""
-        snapshot = self.snapshots.batches_before(before)[-1:]
-        covered = max(snapshot, default=-math.inf)
-        return snapshot, [number for number in self.changes.batches_before(before) if number > covered]
-
-    def _base_and_changes(self, before: int | None) -> tuple[DataFrame, list[int]]:
-        """The rows of the latest snapshot, or else of the first batch, and the batches after it."""
-        snapshot, later = self._layers(before)
-        if snapshot:
-            return self.snapshots.read_batches(snapshot), later
-        return self.changes.read_batches(later[:1]), later[1:]
-
-    def versions(self, before: int | None = None) -> DataFrame:
-        """The current rows among some outdated ones, as a plain scan. ``changed_in`` is their batch."""
-        base, later = self._base_and_changes(before)
-        return base.unionByName(self.changes.read_batches(later)) if later else base
+        return self.changes.last_batch() >= batch_id
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("changed_in")))
-        return versions.withColumn("age", age).where("age = 1").drop("age", "changed_in")
+        return versions.withColumn("age", age).where("age = 1").drop("age")
+
+    def _versions_of(self, wanted: DataFrame, before: int | None) -> DataFrame:
+        """All versions of the wanted keys, among some versions of others."""
+        return narrow_to(self.changes.read(before, like=wanted), wanted, wanted.columns)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it stood ``before`` a batch. While the changes are few, only they are shuffled."""
-        base, later = self._base_and_changes(before)
-        if not later:
-            return base.drop("changed_in")
-        changes = self.changes.read_batches(later)
-        unchanged = base.join(changes, [base[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
-        return unchanged.drop("changed_in").unionByName(self._latest(changes))
+        layers = self.changes.layers(before)
+        base, later = self.changes.scan(layers[:1]), self.changes.scan(layers[1:])
+        unchanged = base.join(later, [base[key].eqNullSafe(later[key]) for key in self.keys], "left_anti")
+        return unchanged.unionByName(self._latest(later)).drop("changed_in")
 
-    def look_up(self, narrow: Narrow, before: int | None = None) -> DataFrame:
-        """Like ``read``, but only for the keys that ``narrow`` lets through."""
-        return self._latest(narrow(self.versions(before)))
+    def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Like ``read``, for just the rows that agree with one of ``wanted``, which has some of the key columns."""
+        candidates = self._latest(self._versions_of(wanted, before)).drop("changed_in")
+        return join_null_safe(candidates, wanted.distinct(), wanted.columns)
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Store the new rows of some keys, unless the batch has been applied already."""
-        if self.has(batch_id):
-            return
         self.changes.append(batch_id, rows.withColumn("changed_in", F.lit(batch_id)))
-        _, since_snapshot = self._layers(batch_id + 1)
-        if len(since_snapshot) >= self.snapshot_every:
-            self.snapshots.append(batch_id, self.read(batch_id + 1).withColumn("changed_in", F.lit(batch_id)))
 
     def accumulate(
-        self, batch_id: int, increments: DataFrame, narrow: Narrow, sums: Sequence[str], maxima: Sequence[str] = ()
+        self, batch_id: int, increments: DataFrame, touched: DataFrame, sums: Sequence[str], maxima: Sequence[str] = ()
     ) -> None:
-        """Fold any number of ``increments`` per key into that key's row, in one aggregation."""
+        """Fold any number of ``increments`` per key into that key's row. ``touched`` has at least their keys."""
         is_increment = F.col("changed_in").isNull()
 
         def stored(name: str) -> Column:
@@ -146,10 +182,11 @@ class UpsertTable:
         def arriving(name: str) -> Column:
             return F.when(is_increment, F.col(name))
 
-        both = increments.unionByName(narrow(self.versions(before=batch_id)), allowMissingColumns=True)
+        earlier = self._versions_of(touched.select(*self.keys), before=batch_id)
+        both = increments.unionByName(earlier, allowMissingColumns=True)
         merged = both.groupBy(*self.keys).agg(
-            F.max(is_increment).alias("touched"),
+            F.max(is_increment).alias("is_changed"),
             *[(F.zeroifnull(stored(name)) + F.zeroifnull(F.sum(arriving(name)))).alias(name) for name in sums],
             *[F.greatest(stored(name), F.max(arriving(name))).alias(name) for name in maxima],
         )
-        self.upsert(batch_id, merged.where("touched"))
+        self.upsert(batch_id, merged.where("is_changed"))

@@ -1,18 +1,17 @@
 """Alerts on infrequent buyers who fall silent."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.frames import cached
 from lapsewatch.functions.conditions import all_of
 from lapsewatch.functions.rules import CHURN
 from lapsewatch.reporting import figures
 from lapsewatch.schemas import CUSTOMER_KEY
 from lapsewatch.streaming.activity import ActivityJob
-from lapsewatch.streaming.arrivals import narrow_to
-from lapsewatch.streaming.batch_tables import UpsertTable
+from lapsewatch.streaming.batch_tables import UpsertTable, key_bucket
 
 RAISED, CLOSED, CORRECTED, WITHDRAWN = "raised", "closed", "corrected", "withdrawn"
 
@@ -71,22 +70,22 @@ class ChurnAlerts(ActivityJob):
 
     def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame | None = None):
         super().__init__(spark, folder, ledger)
-        self.alerts = UpsertTable(spark, self.path("alerts"), _ALERTS, _ALERT_KEY)
+        self.alerts = UpsertTable(spark, self.path("alerts"), _ALERTS, _ALERT_KEY, key_bucket(*CUSTOMER_KEY))
 
     def _today(self, before: int) -> date | None:
         """Time is told by the data: it is the latest purchase date of anyone."""
-        return figures(self.activity.versions(before).agg(F.max("last_purchase_date").alias("today")))["today"]
+        return figures(self.activity.changes.read(before).agg(F.max("last_purchase_date").alias("today")))["today"]
 
     def publish(self, batch_id: int) -> None:
         if self.alerts.has(batch_id):
             return
         earlier, today = self._today(batch_id), self._today(batch_id + 1)
         limit_day = F.date_add("last_purchase_date", CHURN.recency_above)
-        aged = self.activity.versions(batch_id).where((limit_day >= earlier) & (limit_day < today))
-        affected = self.activity.changes.read_batches([batch_id]).unionByName(aged)
-        narrow = partial(narrow_to, wanted=affected, wanted_rows=affected.count(), keys=CUSTOMER_KEY)
-        due = _due_alerts(self.activity.look_up(narrow, before=batch_id + 1), today)
-        self.alerts.upsert(batch_id, _differences(due, _standing(self.alerts.look_up(narrow, before=batch_id))))
+        aged = self.activity.changes.read(batch_id).where((limit_day >= earlier) & (limit_day < today))
+        changed = self.activity.changes.batch(batch_id)
+        with cached(changed.unionByName(aged).select(*CUSTOMER_KEY).distinct()) as affected:
+            due = _due_alerts(self.activity.look_up(affected, before=batch_id + 1), today)
+            self.alerts.upsert(batch_id, _differences(due, _standing(self.alerts.look_up(affected, before=batch_id))))
 
     def result(self) -> DataFrame:
         return _standing(self.alerts.read())

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.streaming.arrivals import arrivals
-from lapsewatch.streaming.batch_tables import AppendTable
-from lapsewatch.streaming.job import DATED_LINES, FeedJob
+from lapsewatch.frames import cached
+from lapsewatch.schemas import INVOICE_LINES
+from lapsewatch.streaming.arrivals import LineHistory, unseen
+from lapsewatch.streaming.job import FeedJob
 
 
 class CleanLines(FeedJob):
@@ -12,12 +13,15 @@ class CleanLines(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame | None = None):
         super().__init__(spark, folder, ledger)
-        self.lines = AppendTable(spark, self.path("lines"), DATED_LINES)
+        self.lines = LineHistory(spark, self.path("lines"))
+
+    def prepare(self) -> None:
+        self.book_ledger()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        history = self.clean(self.ledger).unionByName(self.lines.read(before=batch_id))
-        with arrivals(self.clean(batch)) as arrived:
-            self.lines.append(batch_id, arrived.new_lines(history))
+        with cached(self.clean(batch)) as arrived:
+            history = self.booked.read(batch_id, like=arrived).union(self.lines.read(batch_id, like=arrived))
+            self.lines.append(batch_id, unseen(arrived, history, INVOICE_LINES.names))
 
     def result(self) -> DataFrame:
         return self.lines.read().drop("sale_date")

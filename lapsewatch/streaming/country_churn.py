@@ -16,7 +16,7 @@ class CountryChurn(ActivityJob):
 
     def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame | None = None):
         super().__init__(spark, folder, ledger)
-        self.rates = AppendTable(spark, self.path("rates"), _RATES)
+        self.rates = AppendTable(spark, self.path("rates"), _RATES, condense=None)
 
     def publish(self, batch_id: int) -> None:
         # The count of invoices stops at the rule's limit, which is all that the rule asks of it.
@@ -26,4 +26,4 @@ class CountryChurn(ActivityJob):
         self.rates.append(batch_id, country_churn_rate(with_recency(customers, last_purchase="last_purchase_date")))
 
     def result(self) -> DataFrame:
-        return self.rates.read_batches(self.rates.batches_before(None)[-1:])
+        return self.rates.scan(self.rates.layers()[-1:])

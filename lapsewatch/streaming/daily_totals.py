@@ -6,14 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.frames import run_together
+from lapsewatch.frames import cached, run_together
 from lapsewatch.functions.calendar import arrived_after, sale_date
 from lapsewatch.functions.numbers import TOTAL_TYPE, line_amount, to_cents
 from lapsewatch.operators import cleaning
 from lapsewatch.schemas import INVOICE_FEED
-from lapsewatch.streaming.arrivals import arrivals, unseen
+from lapsewatch.streaming.arrivals import DATED_LINES, LineHistory, sale_day, unseen
 from lapsewatch.streaming.batch_tables import AppendTable, UpsertTable
-from lapsewatch.streaming.job import DATED_LINES, BatchwiseJob
+from lapsewatch.streaming.job import BatchwiseJob
 
 ALLOWED_LATENESS = timedelta(days=7)
 
@@ -33,8 +33,8 @@ class DailyCountryTotals(BatchwiseJob):
         super().__init__(spark, folder)
         self.allowed_lateness = allowed_lateness
         self.set_aside = AppendTable(spark, self.path("set_aside"), INVOICE_FEED)
-        self.lines = AppendTable(spark, self.path("lines"), DATED_LINES)
-        self.totals = UpsertTable(spark, self.path("totals"), _TOTALS, _DAY_KEY)
+        self.lines = LineHistory(spark, self.path("lines"))
+        self.totals = UpsertTable(spark, self.path("totals"), _TOTALS, _DAY_KEY, sale_day())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         in_time = arrived_after(self.allowed_lateness).eqNullSafe(False)
@@ -46,23 +46,23 @@ class DailyCountryTotals(BatchwiseJob):
         )
 
     def _add(self, lines: DataFrame, batch_id: int) -> None:
-        with arrivals(lines) as arrived:
-            history = self.lines.read(before=batch_id)
-            new_lines = self.lines.append(batch_id, arrived.new_lines(history))
+        with cached(lines):
+            self.lines.take_in(batch_id, lines)
+        new_lines = self.lines.batch(batch_id)
+        history = self.lines.read(before=batch_id, like=new_lines)
 
-            def first_sightings(column: str, counter: str) -> DataFrame:
-                keys = [*_DAY_KEY, column]
-                named = new_lines.where(F.col(column).isNotNull()).select(*keys)
-                earlier = arrived.narrow(arrived.on_same_dates(history), keys)
-                return unseen(named, earlier, keys).select(*_DAY_KEY, F.lit(1).alias(counter))
+        def first_sightings(column: str, counter: str) -> DataFrame:
+            keys = [*_DAY_KEY, column]
+            named = new_lines.where(F.col(column).isNotNull()).select(*keys)
+            return unseen(named, history, keys).select(*_DAY_KEY, F.lit(1).alias(counter))
 
-            parts = [
-                new_lines.select(*_DAY_KEY, F.lit(1).alias("valid_lines"), line_amount().alias("amount")),
-                first_sightings("invoice", "invoices"),
-                first_sightings("customer_id", "customers"),
-            ]
-            increments = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
-            self.totals.accumulate(batch_id, increments, arrived.on_same_dates, sums=_MEASURES)
+        parts = [
+            new_lines.select(*_DAY_KEY, F.lit(1).alias("valid_lines"), line_amount().alias("amount")),
+            first_sightings("invoice", "invoices"),
+            first_sightings("customer_id", "customers"),
+        ]
+        increments = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+        self.totals.accumulate(batch_id, increments, touched=new_lines, sums=_MEASURES)
 
     def result(self) -> DataFrame:
         return self.totals.read().withColumn("amount", to_cents(F.col("amount")))

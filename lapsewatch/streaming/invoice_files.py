@@ -1,7 +1,5 @@
 """Ingestion of invoice CSV exports as they land."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from lapsewatch.schemas import INVOICE_LINES
 from lapsewatch.sources.invoice_exports import parse_invoice_lines
 from lapsewatch.sources.quarantine import OK, QUARANTINE_SCHEMA, SKIPPED, UNTYPED, WRONG_FIELD_COUNT, quarantined_lines
 from lapsewatch.sources.text_lines import number_lines
-from lapsewatch.streaming.arrivals import narrow_to
 from lapsewatch.streaming.batch_tables import AppendTable, UpsertTable
 from lapsewatch.streaming.job import BatchwiseJob
 
@@ -57,8 +54,7 @@ class InvoiceFiles(BatchwiseJob):
             *[F.count_if(status == counted).alias(name) for name, counted in _COUNTED.items()],
             F.max(F.when(status == OK, F.col("invoice_ts"))).alias("latest_invoice_ts"),
         )
-        same_files = partial(narrow_to, wanted=files, wanted_rows=files.count(), keys=["file_name"])
-        self.audit.accumulate(batch_id, files, same_files, sums=list(_COUNTED), maxima=["latest_invoice_ts"])
+        self.audit.accumulate(batch_id, files, touched=parsed, sums=list(_COUNTED), maxima=["latest_invoice_ts"])
 
     def result(self) -> DataFrame:
         return self.audit.read()

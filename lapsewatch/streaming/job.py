@@ -5,16 +5,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
 
 from lapsewatch import storage
 from lapsewatch.functions.calendar import sale_date
 from lapsewatch.operators import cleaning
 from lapsewatch.reporting import figures
 from lapsewatch.schemas import INVOICE_LINES
-
-# Stored lines carry their sale date, which Parquet can skip row groups by.
-DATED_LINES = StructType([*INVOICE_LINES, StructField("sale_date", DateType())])
+from lapsewatch.streaming.arrivals import DATED_LINES, LineHistory
+from lapsewatch.streaming.batch_tables import HISTORY
 
 
 class StreamJob(ABC):
@@ -72,6 +70,7 @@ class FeedJob(BatchwiseJob):
         super().__init__(spark, folder)
         self.ledger = ledger
         self.fences = storage.read_json(spark, self.path("fences.json"))
+        self.booked = LineHistory(spark, self.path("ledger_lines"))
 
     def pin_fences(self, fences: DataFrame) -> None:
         if self.fences is None:
@@ -81,12 +80,16 @@ class FeedJob(BatchwiseJob):
     def prepare(self) -> None:
         self.pin_fences(cleaning.ledger_fences(self.ledger.select(*INVOICE_LINES.names)))
 
-    def clean(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The valid lines within the fences, copies included, with their ``sale_date``.
+    def book_ledger(self) -> None:
+        """Store the ledger's distinct valid lines by sale date, once, for jobs that look lines up in it."""
+        distinct = cleaning.drop_duplicate_rows(cleaning.valid_lines(self.ledger.select(*INVOICE_LINES.names)))
+        self.booked.append(HISTORY, distinct.withColumn("sale_date", sale_date()))
+        if self.fences is None:
+            self.pin_fences(cleaning.iqr_fences(self.booked.read()))
 
-        A table that is already divided by ``sale_date`` keeps that column, so that its scans are pruned.
-        """
-        dated = lines if "sale_date" in lines.columns else lines.withColumn("sale_date", sale_date())
+    def clean(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The valid lines within the fences, copies included, with their ``sale_date``."""
+        dated = lines.withColumn("sale_date", sale_date())
         return cleaning.valid_lines(dated).where(cleaning.within_fences(self.fences)).select(*DATED_LINES.names, *keep)
 
     def purchases(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -4,15 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch import storage
+from lapsewatch.frames import cached
 from lapsewatch.functions.numbers import TOTAL_TYPE, line_amount
 from lapsewatch.operators import cleaning
 from lapsewatch.operators.rfm import rfm_from_totals
-from lapsewatch.schemas import CUSTOMER_KEY, INVOICE_LINES
-from lapsewatch.streaming.arrivals import Arrivals, arrivals, unseen
-from lapsewatch.streaming.batch_tables import HISTORY, AppendTable, UpsertTable
-from lapsewatch.streaming.job import DATED_LINES, FeedJob
+from lapsewatch.schemas import CUSTOMER_KEY
+from lapsewatch.streaming.arrivals import LineHistory, unseen
+from lapsewatch.streaming.batch_tables import HISTORY, AppendTable, UpsertTable, key_bucket
+from lapsewatch.streaming.job import FeedJob
 
 _INVOICE_KEY = (*CUSTOMER_KEY, "invoice")
+_INVOICES = "customer_id bigint, country string, invoice string"
 _TOTALS = (
     "customer_id bigint, country string, last_purchase_ts timestamp_ntz, frequency bigint, "
     f"amount {TOTAL_TYPE}, in_ledger boolean, in_feed boolean"
@@ -32,22 +34,20 @@ class LiveRfm(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame | None = None):
         super().__init__(spark, folder, ledger)
-        self.lines = AppendTable(spark, self.path("lines"), DATED_LINES)
-        self.invoices = AppendTable(spark, self.path("invoices"), "customer_id bigint, country string, invoice string")
-        self.totals = UpsertTable(spark, self.path("totals"), _TOTALS, CUSTOMER_KEY)
+        self.lines = LineHistory(spark, self.path("lines"))
+        self.invoices = AppendTable(spark, self.path("invoices"), _INVOICES, key_bucket(*_INVOICE_KEY))
+        self.totals = UpsertTable(spark, self.path("totals"), _TOTALS, CUSTOMER_KEY, key_bucket(*CUSTOMER_KEY))
 
     def load_ledger(self) -> None:
         """Start from the ledger's customers, not from none. Batches must then leave out ledger lines."""
+        self.book_ledger()
         if self.totals.has(HISTORY):
             return
-        distinct = cleaning.drop_duplicate_rows(cleaning.valid_lines(self.ledger.select(*INVOICE_LINES.names)))
+        purchases = self.booked.read().where(cleaning.within_fences(self.fences) & cleaning.is_typed())
+        per_invoice = purchases.groupBy(*_INVOICE_KEY).agg(
+            F.max("invoice_ts").alias("latest"), F.sum(line_amount()).alias("amount")
+        )
         with storage.scratch_tables(self.spark) as keep:
-            lines = keep(cleaning.select_rfm_columns(distinct))
-            self.pin_fences(cleaning.iqr_fences(lines))
-            purchases = lines.where(cleaning.within_fences(self.fences) & cleaning.is_typed())
-            per_invoice = purchases.groupBy(*_INVOICE_KEY).agg(
-                F.max("invoice_ts").alias("latest"), F.sum(line_amount()).alias("amount")
-            )
             invoices = keep(per_invoice)
             totals = invoices.groupBy(*CUSTOMER_KEY).agg(
                 F.max("latest").alias("last_purchase_ts"),
@@ -58,18 +58,23 @@ class LiveRfm(FeedJob):
             self.totals.upsert(HISTORY, totals.withColumns(_origin(in_ledger=True)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with arrivals(self.purchases(batch)) as arrived:
-            self.merge(arrived, batch_id)
-
-    def merge(self, arrived: Arrivals, batch_id: int) -> None:
-        """Store the new lines, then the new invoices, then the changed totals.
-
-        Each step reads what the one before it stored, so a replay carries on from where it stopped.
-        """
-        new_lines = self.lines.append(batch_id, arrived.new_lines(self.lines.read(before=batch_id)))
-
-        known = arrived.narrow(self.invoices.read(before=batch_id), _INVOICE_KEY)
-        new_invoices = self.invoices.append(batch_id, unseen(new_lines.select(*_INVOICE_KEY), known, _INVOICE_KEY))
+        with cached(self.purchases(batch)) as purchases:
+            self.merge(purchases, batch_id)
+
+    def merge(self, purchases: DataFrame, batch_id: int) -> None:
+        """Store the new lines, then the new invoices, then the changed totals."""
+        self.lines.take_in(batch_id, purchases)
+        self.finish_last_batch()
+
+    def finish_last_batch(self) -> None:
+        """Bring invoices and totals up to the stored lines. It needs nothing else, so it also mends a stop."""
+        batch_id = self.lines.last_batch()
+        if self.totals.has(batch_id):
+            return
+        new_lines = self.lines.batch(batch_id)
+        known = self.invoices.read(before=batch_id, like=new_lines)
+        self.invoices.append(batch_id, unseen(new_lines.select(*_INVOICE_KEY), known, _INVOICE_KEY))
+        new_invoices = self.invoices.batch(batch_id)
 
         spend = new_lines.select(
             *CUSTOMER_KEY, F.col("invoice_ts").alias("last_purchase_ts"), line_amount().alias("amount")
@@ -78,7 +83,7 @@ class LiveRfm(FeedJob):
         self.totals.accumulate(
             batch_id,
             spend.unionByName(visits, allowMissingColumns=True).withColumns(_origin(in_ledger=False)),
-            arrived.of_same_customers,
+            touched=new_lines,
             sums=["frequency", "amount"],
             maxima=["last_purchase_ts", "in_ledger", "in_feed"],
         )

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.frames import cached
 from lapsewatch.functions.calendar import arrived_after
 from lapsewatch.operators.quality import has_invalid_value
 from lapsewatch.streaming.batch_tables import UpsertTable
@@ -42,8 +43,8 @@ class QualityCounts(BatchwiseJob):
         self.counts = UpsertTable(spark, self.path("counts"), _COUNTS, ["received_date"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = daily_quality(batch)
-        self.counts.accumulate(batch_id, days, lambda every_day: every_day, sums=days.drop("received_date").columns)
+        with cached(daily_quality(batch)) as days:
+            self.counts.accumulate(batch_id, days, touched=days, sums=days.drop("received_date").columns)
 
     def result(self) -> DataFrame:
         return self.counts.read()

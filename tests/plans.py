@@ -7,14 +7,14 @@ def plan_text(df, mode: str = "formatted") -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
 
 
-def executed_steps(df) -> Counter:
-    """Run the query and count the operators that did work, subqueries included and reused results not."""
+def _executed_nodes(df):
+    """Run the query and yield the operators that did work, subqueries included and reused results not."""
     df.collect()
-    steps, pending = Counter(), [df._jdf.queryExecution().executedPlan()]
+    pending = [df._jdf.queryExecution().executedPlan()]
     while pending:
         node = pending.pop()
         name = node.nodeName().strip()
-        steps[name] += 1
+        yield name, node
         if name == "AdaptiveSparkPlan":
             pending.append(node.executedPlan())
         elif name.endswith("QueryStage"):
@@ -22,4 +22,13 @@ def executed_steps(df) -> Counter:
         else:
             for branches in (node.children(), node.subqueries()):
                 pending += [branches.apply(index) for index in range(branches.size())]
-    return steps
+
+
+def executed_steps(df) -> Counter:
+    return Counter(name for name, _ in _executed_nodes(df))
+
+
+def rows_made_by(df, step: str) -> int:
+    """How many rows came out of the operators that have ``step`` in their name."""
+    metric = "shuffleRecordsWritten" if step == "Exchange" else "numOutputRows"
+    return sum(node.longMetric(metric).value() for name, node in _executed_nodes(df) if step in name)

@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lapsewatch.frames import small_table
+from lapsewatch.operators import skew
 from lapsewatch.plans.feed_merge import merge_feed
 from lapsewatch.queries import streams_sql
 from lapsewatch.sources.tables import CUSTOMERS, FEED, INVOICE_EXPORTS, LEDGER, stream_parquet
 from lapsewatch.sources.text_lines import stream_text_lines
-from lapsewatch.streaming import arrivals
-from lapsewatch.streaming.batch_tables import AppendTable, UpsertTable
+from lapsewatch.streaming import batch_tables
+from lapsewatch.streaming.batch_tables import HISTORY, AppendTable, UpsertTable, key_bucket
 from lapsewatch.streaming.churn_alerts import ChurnAlerts
 from lapsewatch.streaming.clean_lines import CleanLines
 from lapsewatch.streaming.country_churn import CountryChurn
@@ -26,6 +27,7 @@ from lapsewatch.streaming.live_rfm import LiveRfm
 from lapsewatch.streaming.quality_counts import QualityCounts
 from tests.builders import INVOICE_HEADER, arrival, at, feed, ledger, line
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.plans import rows_made_by
 
 
 def in_two_batches(spark, table, data_dir, folder):
@@ -43,11 +45,10 @@ def stop_while_writing(patch, table_name, stopped_batch):
     append = AppendTable.append
 
     def dying(table, batch_id, rows):
-        stored = append(table, batch_id, rows)
+        append(table, batch_id, rows)
         if batch_id == stopped_batch and table_name in Path(table.path).parts[-2:]:
             Path(table.path, f"batch={batch_id}", "_SUCCESS").unlink()
             raise InterruptedError("stopped by the test")
-        return stored
 
     patch.setattr(AppendTable, "append", dying)
 
@@ -132,7 +133,7 @@ def test_an_alert_is_raised_closed_corrected_and_withdrawn(spark, tmp_path):
     ]
     for batch_id, (lines, change) in enumerate(story):
         job.apply(ledger(spark, lines), batch_id)
-        changes = job.alerts.changes.read_batches([batch_id]).drop("changed_in")
+        changes = job.alerts.changes.batch(batch_id).drop("changed_in")
         assert changes.collect() == [(1, "Avalon", silent_from, *change)]
     assert job.result().count() == 0
 
@@ -147,8 +148,8 @@ def test_a_reseller_takes_no_more_memory_than_any_regular_customer(spark, tmp_pa
 
 
 def test_feed_merge_resumes_and_takes_in_a_month_that_has_grown(spark, tmp_path, monkeypatch):
-    # With no room for a broadcast, every comparison with the history goes through the shuffle.
-    monkeypatch.setattr(arrivals, "MAX_BROADCAST_KEYS", 0)
+    # A filter this small lets rows through that do not match.
+    monkeypatch.setattr(skew, "FILTER_WORDS", 1)
     booked = ledger(spark, [line(), line(buyer=2), line(buyer=3)])
     rows = [
         arrival("2024-01-06", buyer=3),
@@ -176,15 +177,57 @@ def test_feed_merge_resumes_and_takes_in_a_month_that_has_grown(spark, tmp_path,
     assert finished == {file: file.stat().st_mtime_ns for file in finished}
 
 
-def test_upserts_stay_right_across_snapshots_replays_and_reopening(spark, tmp_path):
+def test_a_stopped_merge_is_finished_though_the_next_delivery_is_another(spark, tmp_path, monkeypatch):
+    booked = ledger(spark, [line()])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_while_writing(patch, "invoices", 0)
+        merge_feed(booked, feed(spark, [arrival("2024-02-01", code="B2")]), str(tmp_path))
+    merged = merge_feed(booked, feed(spark, [arrival("2024-02-02", buyer=8)]), str(tmp_path))
+    assert_same_rows(merged.select("customer_id", "frequency", "monetary"), [(1, 1, 10.0), (8, 1, 5.0)])
+
+
+def test_upserts_stay_right_across_compactions_replays_and_reopening(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "COMPACT_EVERY", 2)
     schema = "key string, total bigint"
     reader = UpsertTable(spark, str(tmp_path), schema, ["key"])
     assert reader.read().count() == 0
     for batch_id, key in [(0, "a"), (1, None), (1, None), (2, "a"), (3, None), (4, "b"), (4, "b")]:
-        table = UpsertTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2)
+        table = UpsertTable(spark, str(tmp_path), schema, ["key"], key_bucket("key"))
         increments = small_table(spark, [(key, 1), (key, 2)], schema)
-        table.accumulate(batch_id, increments, lambda rows: rows, sums=["total"])
+        table.accumulate(batch_id, increments, touched=increments, sums=["total"])
     assert_same_rows(reader.read(), [("a", 6), (None, 6), ("b", 3)])
     assert_same_rows(table.read(before=3), [("a", 6), (None, 3)])
-    assert table.snapshots.batch_ids == {1, 3}
-    assert table.versions().count() == 3
+    assert table.changes.layers() == [(0, 3), (4, 4)]
+    assert table.changes.read().count() == 3
+
+
+def test_compacted_lines_still_count_once_and_covered_folders_are_not_needed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "COMPACT_EVERY", 2)
+    lines = [line(code=str(batch), time=time) for batch, time in enumerate([None, "2021-01-01", *["2024-01-05"] * 5])]
+    job = CleanLines(spark, str(tmp_path), ledger(spark, [line()]))
+    job.prepare()
+    for batch_id in range(len(lines)):
+        job.apply(ledger(spark, [line(), *lines[: batch_id + 1]]), batch_id)
+    assert job.lines.layers() == [(0, 3), (4, 5), (6, 6)]
+    for marker in tmp_path.glob("lines/batch=[0-5]/_SUCCESS"):
+        marker.unlink()
+    assert_same_rows(CleanLines(spark, str(tmp_path)).result(), lines)
+
+
+def test_a_small_batch_scans_only_its_own_days_and_buckets(spark, data_dir, tmp_path, monkeypatch):
+    booked = LEDGER.read(spark, data_dir)
+    live, cleaner = LiveRfm(spark, str(tmp_path / "rfm"), booked), CleanLines(spark, str(tmp_path / "clean"), booked)
+    live.load_ledger()
+    cleaner.prepare()
+    append, scanned = AppendTable.append, {}
+
+    def measured(table, batch_id, rows):
+        scanned[table] = rows_made_by(rows, "Scan parquet")
+        append(table, batch_id, rows)
+
+    monkeypatch.setattr(AppendTable, "append", measured)
+    for job in (live, cleaner):
+        job.apply(ledger(spark, [line(code="new", time="2024-02-29 12:00", buyer=5)]), 0)
+    assert 0 < scanned[cleaner.lines] == cleaner.booked.read().where("sale_date = '2024-02-29'").count()
+    for table in (live.invoices, live.totals.changes):
+        assert scanned[table] < table.batch(HISTORY).count() / 10
