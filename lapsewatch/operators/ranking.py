@@ -1,7 +1,6 @@
 """Exact positions in a table-wide order, without sorting the table in one task."""
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,19 +9,29 @@ from lapsewatch.frames import small_table
 from lapsewatch.storage import materialize
 
 
-def with_total_before(df: DataFrame, order_by: Sequence[Column | str], weight: Column) -> DataFrame:
-    """Add ``total_before``: the sum of ``weight`` over all earlier rows. ``order_by`` must have no ties.
+def with_totals_before(df: DataFrame, order_by: Sequence[Column | str], weights: Mapping[str, Column]) -> DataFrame:
+    """Add, under each name in ``weights``, its sum over all earlier rows. ``order_by`` must have no ties.
 
-    The rows are cut into ordered slices of similar size. Each slice keeps its own running total and
-    starts from the total of the slices before it. The cuts come from a sample, so the slices are
+    The rows are cut into ordered slices of similar size. Each slice keeps its own running totals and
+    starts from the totals of the slices before it. The cuts come from a sample, so the slices are
     written down before they are used twice.
     """
     sliced = df.repartitionByRange(*order_by).withColumn("slice", F.spark_partition_id())
     sliced = materialize(sliced, "ranking")
-    totals = sorted(sliced.groupBy("slice").agg(F.sum(weight)).collect())
-    starts = zip([number for number, _ in totals], accumulate([total for _, total in totals], initial=0))
+    starts, running = [], [0] * len(weights)
+    for number, *totals in sorted(sliced.groupBy("slice").agg(*map(F.sum, weights.values())).collect()):
+        starts.append((number, running))
+        running = [before + total for before, total in zip(running, totals)]
     # One row per shuffle partition.
-    offsets = F.broadcast(small_table(df.sparkSession, starts, "slice int, slice_start bigint"))
+    offsets = F.broadcast(small_table(df.sparkSession, starts, "slice int, slice_starts array<bigint>"))
     so_far = Window.partitionBy("slice").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    before = F.col("slice_start") + F.sum(weight).over(so_far) - weight
-    return sliced.join(offsets, "slice").select(*df.columns, before.alias("total_before"))
+    before = [
+        (F.col("slice_starts")[place] + F.sum(weight).over(so_far) - weight).alias(name)
+        for place, (name, weight) in enumerate(weights.items())
+    ]
+    return sliced.join(offsets, "slice").select(*df.columns, *before)
+
+
+def with_total_before(df: DataFrame, order_by: Sequence[Column | str], weight: Column) -> DataFrame:
+    """``with_totals_before`` for a single weight, as ``total_before``."""
+    return with_totals_before(df, order_by, {"total_before": weight})

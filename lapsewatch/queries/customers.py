@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.operators import cleaning, estimates, features, rfm
+from lapsewatch.models.preparation import clustering_input
+from lapsewatch.operators import cleaning, drift, estimates, features, rfm
 from lapsewatch.plans import insights
 from lapsewatch.plans.feed_merge import merge_feed
 from lapsewatch.plans.preprocessing import publish_rfm
@@ -64,3 +65,15 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoices_to_customer_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all four jobs on the ledger and publish its customers with their churn flag, tier and segment."""
     return insights.run(spark, LEDGER.path(data_dir), scratch_folder(spark, "insights"), "parquet")
+
+
+def customer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the ledger's customers differ from the customer table that segments are fitted on."""
+    current = rfm.rfm(cleaning.purchases(LEDGER.read(spark, data_dir)))
+    return drift.measure_drift(clustering_input(CUSTOMERS.read(spark, data_dir)), clustering_input(current))
+
+
+def country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries that differ only in case, outer spaces or Unicode form, with their commonest spelling."""
+    tables = {"customer_rows": CUSTOMERS.read(spark, data_dir), "ledger_lines": LEDGER.read(spark, data_dir)}
+    return drift.country_spellings(tables)

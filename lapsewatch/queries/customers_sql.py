@@ -61,3 +61,46 @@ counts AS (
 SELECT country, {shared.COUNTRY_INDEX}, customer_rows, feed_lines FROM counts LEFT JOIN numbered USING (country)"""
 
 STANDARDIZE_FEATURES = f"WITH {CUSTOMERS}, {shared.feature_table('customers')}"
+
+CUSTOMER_DRIFT = f"""
+WITH {cleaning()}, {rfm()},
+sides AS (
+    FROM (
+        SELECT true AS is_base, [recency_days, frequency, monetary] AS measures FROM customer_base
+        UNION ALL SELECT false, [recency_days, frequency, monetary] FROM rfm
+    )
+    WHERE list_count(measures) = 3 AND isfinite(measures[3]) AND measures[3] < 10000
+),
+sizes AS (
+    SELECT unnest(['recency_days', 'frequency', 'monetary']) AS measure, *
+    FROM (SELECT count(*) FILTER (is_base) AS base_rows, count(*) FILTER (NOT is_base) AS new_rows FROM sides)
+),
+counts AS (
+    SELECT measure, value, count(*) FILTER (is_base) AS b, count(*) FILTER (NOT is_base) AS n
+    FROM (SELECT is_base, unnest(['recency_days', 'frequency', 'monetary']) AS measure,
+                 unnest(measures) AS value FROM sides)
+    GROUP BY measure, value
+),
+running AS (
+    SELECT *, abs(sum(b) OVER so_far / base_rows - sum(n) OVER so_far / new_rows) AS gap,
+           least(9, 10 * (sum(b) OVER so_far - b) // base_rows) AS bin
+    FROM counts JOIN sizes USING (measure) WHERE base_rows > 0 AND new_rows > 0
+    WINDOW so_far AS (PARTITION BY measure ORDER BY value)
+),
+bins AS (
+    SELECT measure, max(gap) AS gap, greatest(sum(b) / base_rows, 0.0001) AS p, greatest(sum(n) / new_rows, 0.0001) AS q
+    FROM running GROUP BY measure, bin, base_rows, new_rows
+)
+SELECT measure, base_rows, new_rows, max(gap) AS ks_distance, sum((p - q) * ln(p / q)) AS psi
+FROM sizes LEFT JOIN bins USING (measure) GROUP BY ALL"""
+
+COUNTRY_SPELLINGS = """
+WITH counts AS (
+    SELECT country, nfc_normalize(lower(trim(country, ' '))) AS country_key, count(*) AS n,
+           count(*) FILTER (is_customer) AS customer_rows, count(*) FILTER (NOT is_customer) AS ledger_lines
+    FROM (SELECT country, true AS is_customer FROM customer_base UNION ALL SELECT country, false FROM invoice_lines)
+    WHERE country IS NOT NULL GROUP BY country
+)
+SELECT country, country_key, first(country) OVER (alike ORDER BY n DESC, country) AS commonest_spelling,
+       count(*) OVER alike AS spellings, customer_rows, ledger_lines, n / sum(n) OVER alike AS row_share
+FROM counts WINDOW alike AS (PARTITION BY country_key) QUALIFY spellings > 1"""
