@@ -17,6 +17,7 @@ from lapsewatch.operators.reports import query_customers
 from lapsewatch.plans import (
     churn_analysis,
     churn_reports,
+    export_cleaning,
     feed_merge,
     insights,
     preprocessing,
@@ -24,8 +25,9 @@ from lapsewatch.plans import (
     segmentation,
     snapshots,
 )
-from lapsewatch.queries import customers, exports, ledger, reports, risk, segments, steps, streams, trends
-from lapsewatch.sources import inputs
+from lapsewatch.plans.retention import lifetime_value, winback_offers
+from lapsewatch.queries import customers, exports, ledger, reports, retention, risk, segments, steps, streams, trends
+from lapsewatch.sources import csv_tables, inputs
 from lapsewatch.sources.tables import stream_parquet
 from lapsewatch.sources.text_lines import stream_text_lines
 from lapsewatch.streaming.churn_alerts import ChurnAlerts
@@ -42,14 +44,14 @@ FEED_MONITORS = {"quality": QualityCounts, "daily-totals": DailyCountryTotals}
 
 QUERIES = {
     name: function
-    for module in (exports, ledger, customers, risk, reports, trends, segments, streams, steps)
+    for module in (exports, ledger, customers, risk, reports, trends, retention, segments, streams, steps)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
 
 def _raw_lines(spark: SparkSession, args: Namespace) -> DataFrame:
-    return inputs.invoice_lines(spark, args.input, args.format, args.output)
+    return inputs.invoice_lines(spark, args.input, args.format, args.output, args.ts_format)
 
 
 def _ledger(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -65,32 +67,37 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 def _preprocess(spark: SparkSession, args: Namespace) -> None:
     """Clean invoice lines and write them, their RFM table and the customer features."""
-    preprocessing.run(spark, args.input, args.output, args.format, args.weekend_days)
+    preprocessing.run(spark, args.input, args.output, args.format, args.weekend_days, args.ts_format)
 
 
 def _rfm(spark: SparkSession, args: Namespace) -> None:
     """Go from invoice lines straight to the RFM table."""
-    preprocessing.run_rfm(spark, args.input, args.output, args.format)
+    preprocessing.run_rfm(spark, args.input, args.output, args.format, args.ts_format)
+
+
+def _clean_exports(spark: SparkSession, args: Namespace) -> None:
+    """Clean invoice exports by their own headers, keeping all their columns and accounting for every record."""
+    export_cleaning.run(spark, args.input, args.output, args.format, args.ts_format)
 
 
 def _churn_analysis(spark: SparkSession, args: Namespace) -> None:
     """Rate and summarise the churn risk of customer exports, read by position, or of a customer table."""
-    churn_analysis.run(spark, args.input, args.output, args.format)
+    churn_analysis.run(spark, args.input, args.output, args.format, args.ts_format)
 
 
 def _churn_reports(spark: SparkSession, args: Namespace) -> None:
     """Write the six value and churn reports on a customer table."""
-    churn_reports.run(spark, args.input, args.output, args.format)
+    churn_reports.run(spark, args.input, args.output, args.format, args.ts_format)
 
 
 def _segment(spark: SparkSession, args: Namespace) -> None:
     """Segment a customer table by k-means and by a Gaussian mixture, and name the better model."""
-    segmentation.run(spark, args.input, args.output, args.format, args.k, args.seed, args.solver)
+    segmentation.run(spark, args.input, args.output, args.format, args.k, args.seed, args.solver, args.ts_format)
 
 
 def _insights(spark: SparkSession, args: Namespace) -> None:
     """Run all four jobs from raw invoice lines, skipping those that have finished."""
-    insights.run(spark, args.input, args.output, args.format)
+    insights.run(spark, args.input, args.output, args.format, args.ts_format)
 
 
 def _snapshots(spark: SparkSession, args: Namespace) -> None:
@@ -108,6 +115,16 @@ def _propensity(spark: SparkSession, args: Namespace) -> None:
     scoring.churn_propensity(_raw_lines(spark, args), args.output, args.cutoff)
 
 
+def _winback(spark: SparkSession, args: Namespace) -> None:
+    """Write three products to offer each churn candidate in the invoice lines."""
+    winback_offers(_raw_lines(spark, args), args.output)
+
+
+def _lifetime_value(spark: SparkSession, args: Namespace) -> None:
+    """Write each customer's chance of still being active and expected spend in the next year."""
+    lifetime_value(_raw_lines(spark, args), args.output)
+
+
 def _merge_feed(spark: SparkSession, args: Namespace) -> None:
     """Merge a Parquet feed into the ledger's stored RFM table, by month of arrival."""
     feed_merge.merge_feed(_ledger(spark, args), spark.read.parquet(args.input), args.output)
@@ -138,10 +155,13 @@ def _label_customers(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a statement on a customer table, which it sees as the view "customers"."""
-    table = inputs.customers(spark, args.input, args.format, storage.scratch_folder(spark, "sql"))
-    if args.csv_headings:
-        table = table.withColumnsRenamed(schemas.CUSTOMER_HEADINGS)
-    _deliver(query_customers(table, args.statement), args.output)
+    if args.infer_types and args.format in inputs.CSV_FORMATS:
+        options = {"multi_line": args.format == inputs.MULTILINE_CSV, "ts_formats": args.ts_format}
+        table = csv_tables.read_customers(spark, args.input, schema=None, **options)
+    else:
+        table = inputs.customers(spark, args.input, args.format, storage.scratch_folder(spark, "sql"), args.ts_format)
+    names = schemas.CUSTOMER_HEADINGS if args.csv_headings else None
+    _deliver(query_customers(table, args.statement, names=names), args.output)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -155,6 +175,8 @@ def _month(text: str) -> date:
 
 def _add_format(parser: ArgumentParser, default: str) -> None:
     parser.add_argument("--format", choices=inputs.FORMATS, default=default, help="default: %(default)s")
+    about_times = 'a pattern such as "M/d/yyyy H:mm" to try before the ISO forms; may be given several times'
+    parser.add_argument("--ts-format", action="append", default=[], metavar="PATTERN", help=about_times)
 
 
 def build_parser() -> ArgumentParser:
@@ -183,6 +205,7 @@ def build_parser() -> ArgumentParser:
         "--weekend-days", type=int, nargs="+", default=WEEKEND_DAYS, help="Sunday is 1; default: Friday and Saturday"
     )
     job("rfm", _rfm)
+    job("clean-exports", _clean_exports, input_format="exports")
     job("churn-analysis", _churn_analysis, input_format="exports")
     job("churn-reports", _churn_reports)
     segment = job("segment", _segment)
@@ -195,6 +218,8 @@ def build_parser() -> ArgumentParser:
     backfill.add_argument("--last", type=_month, required=True, metavar="YYYY-MM")
     job("score", _score).add_argument("--model", required=True, help="the model folder of a segment run")
     job("propensity", _propensity).add_argument("--cutoff", type=date.fromisoformat, required=True, metavar="DATE")
+    job("winback", _winback)
+    job("lifetime-value", _lifetime_value)
 
     merge, follow = job("merge-feed", _merge_feed, input_format=None), stream("follow-feed", _follow_feed)
     for subparser in (merge, follow):
@@ -210,6 +235,7 @@ def build_parser() -> ArgumentParser:
     sql.add_argument("input")
     sql.add_argument("statement")
     _add_format(sql, "csv")
+    sql.add_argument("--infer-types", action="store_true", help="type a CSV table by its values, not as declared")
     sql.add_argument("--csv-headings", action="store_true", help="name the columns CustomerID, RecencyDays and so on")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of the queries below")
     query.add_argument("data_dir")

@@ -25,6 +25,11 @@ def require_columns(df: DataFrame, columns: Iterable[str], step: str) -> DataFra
     return df
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A table of a few local rows, such as a model's centres.
 

@@ -4,7 +4,7 @@ Spark's CSV reader repairs what it can: it closes open quotes, pads short record
 Exports have to be accounted for line by line, so these expressions accept only what is well formed.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,10 +16,15 @@ from lapsewatch.functions.numbers import finite_or_null
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
-_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
+ISO_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _CLOCK = r"\d{2}:\d{2}:\d{2}"
 _ZONE = r"(?:Z|[+-]\d{2}:\d{2})"
 
+HOUSE_LAYOUT, FALLBACK = "yyyy-MM-dd HH:mm:ss", "fallback"
+
+# Turns text into a wall-clock time, or null.
+ReadTime = Callable[[Column], Column]
+
 
 def csv_fields(line: Column) -> Column:
     """The fields of one RFC 4180 record. A record with broken quoting has none."""
@@ -48,16 +53,41 @@ def plain_decimal(text: Column) -> Column:
 
 def fixed_time(text: Column) -> Column:
     """A valid ``yyyy-MM-dd HH:mm:ss``."""
-    return F.when(text.rlike(rf"\A{_DATE} {_CLOCK}\z"), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(rf"\A{ISO_DATE} {_CLOCK}\z"), text.try_cast("timestamp_ntz"))
 
 
 def wall_clock_time(text: Column) -> Column:
     """A date, alone or with a time after a space or ``T``. A zone is ignored, not converted."""
-    written = F.regexp_extract(text, rf"\A({_DATE}(?:\z|[ T]{_CLOCK}(?:\.\d+)?)){_ZONE}?\z", 1)
+    written = F.regexp_extract(text, rf"\A({ISO_DATE}(?:\z|[ T]{_CLOCK}(?:\.\d+)?)){_ZONE}?\z", 1)
     return written.try_cast("timestamp_ntz")
 
 
-def field_value(text: Column, data_type: DataType, read_time: Callable[[Column], Column] = fixed_time) -> Column:
+def iso_time(text: Column) -> Column:
+    """Like ``wall_clock_time``, but the seconds may be left out."""
+    clock = r"\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?"
+    return F.regexp_extract(text, rf"\A({ISO_DATE}(?:\z|[ T]{clock})){_ZONE}?\z", 1).try_cast("timestamp_ntz")
+
+
+def patterned_time(text: Column, layout: str) -> Column:
+    """The wall-clock time written in a Spark datetime pattern, such as ``M/d/yyyy H:mm``."""
+    if layout == HOUSE_LAYOUT:
+        return fixed_time(text)
+    # Only the zoned parser has a form that cannot fail, and it moves times that daylight saving skips.
+    is_valid = F.year(F.try_to_timestamp(text, F.lit(layout))).between(1, 9999)
+    return F.to_timestamp_ntz(F.when(is_valid, text), F.lit(layout))
+
+
+def times_by_layout(text: Column, layouts: Sequence[str]) -> dict[str, Column]:
+    """What each of ``layouts`` makes of a text, and last the ISO ``fallback``."""
+    return {layout: patterned_time(text, layout) for layout in layouts} | {FALLBACK: iso_time(text)}
+
+
+def time_by_layouts(text: Column, layouts: Sequence[str] = ()) -> Column:
+    """The first time that ``times_by_layout`` finds."""
+    return F.coalesce(*times_by_layout(text, layouts).values())
+
+
+def field_value(text: Column, data_type: DataType, read_time: ReadTime = fixed_time) -> Column:
     """An exported field as a value of ``data_type``; null if it is empty or unreadable."""
     if isinstance(data_type, IntegralType):
         return whole_number(text, data_type)

@@ -5,7 +5,7 @@ missing one equals "Unknown". Duplicates go before any column does, so lines tha
 product both count. The outlier fences are measured on what is then left.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructType
 
 from lapsewatch.frames import as_struct, sealed
 from lapsewatch.functions.conditions import all_of, all_present
-from lapsewatch.functions.csv_text import field_value, fixed_time
+from lapsewatch.functions.csv_text import ReadTime, field_value, fixed_time
 from lapsewatch.functions.numbers import is_positive
 from lapsewatch.schemas import CUSTOMER_KEY, INVOICE_LINES
 
@@ -126,7 +126,7 @@ def select_rfm_columns(lines: DataFrame) -> DataFrame:
     return lines.select(*RFM_INPUT_COLUMNS)
 
 
-def cast_columns(df: DataFrame, schema: StructType, read_time: Callable[[Column], Column] = fixed_time) -> DataFrame:
+def cast_columns(df: DataFrame, schema: StructType, read_time: ReadTime = fixed_time) -> DataFrame:
     """Give the columns that ``df`` shares with ``schema`` their types. What does not fit becomes null."""
     casts = {}
     for column in df.schema:
@@ -138,7 +138,7 @@ def cast_columns(df: DataFrame, schema: StructType, read_time: Callable[[Column]
     return df.withColumns(casts) if casts else df
 
 
-def type_transactions(lines: DataFrame, read_time: Callable[[Column], Column] = fixed_time) -> DataFrame:
+def type_transactions(lines: DataFrame, read_time: ReadTime = fixed_time) -> DataFrame:
     """Type the lines, drop those that cannot be typed and add the unrounded ``total_amount``."""
     typed = cast_columns(lines, INVOICE_LINES, read_time).where(is_typed())
     return typed.withColumn("total_amount", F.col("quantity") * F.col("price"))

@@ -1,5 +1,7 @@
 """The six standing reports on customer value and churn, and ad hoc SQL over the same table."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +16,18 @@ CUSTOMER_VIEW = "customers"
 MEDIAN_ACCURACY = 10_000
 
 
-def query_customers(customers: DataFrame, statement: str, view: str = CUSTOMER_VIEW) -> DataFrame:
+def expose_customers(customers: DataFrame, view: str = CUSTOMER_VIEW, names: Mapping[str, str] | None = None) -> None:
+    """Open a customer table to SQL with all its columns, some under other ``names``. A non-finite spend is null."""
+    if dict(customers.dtypes).get("monetary") == "double":
+        customers = customers.withColumn("monetary", churn.known_spend())
+    customers.withColumnsRenamed(dict(names or {})).createOrReplaceTempView(view)
+
+
+def query_customers(
+    customers: DataFrame, statement: str, view: str = CUSTOMER_VIEW, names: Mapping[str, str] | None = None
+) -> DataFrame:
     """Expose the customer table to SQL under the name ``view`` and run a statement."""
-    customers.createOrReplaceTempView(view)
+    expose_customers(customers, view, names)
     return customers.sparkSession.sql(statement)
 
 

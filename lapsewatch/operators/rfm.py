@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from lapsewatch.frames import sealed
 from lapsewatch.functions.calendar import sale_date
 from lapsewatch.functions.conditions import all_present
-from lapsewatch.functions.csv_text import wall_clock_time
+from lapsewatch.functions.csv_text import time_by_layouts
 from lapsewatch.functions.numbers import finite_or_null, is_finite, line_amount, to_cents
 from lapsewatch.operators import cleaning
 from lapsewatch.operators.ranking import with_total_before
@@ -83,9 +84,9 @@ def net_customer_spend(raw: DataFrame) -> DataFrame:
     )
 
 
-def normalize_rfm_types(customers: DataFrame) -> DataFrame:
-    """Give a customer table from elsewhere the RFM types. Times may be text in several layouts."""
-    return cleaning.cast_columns(customers, RFM, wall_clock_time)
+def normalize_rfm_types(customers: DataFrame, ts_formats: Sequence[str] = ()) -> DataFrame:
+    """Give a customer table from elsewhere the RFM types. Times may be text in ``ts_formats`` or an ISO form."""
+    return cleaning.cast_columns(customers, RFM, partial(time_by_layouts, layouts=ts_formats))
 
 
 def project_customers(customers: DataFrame, columns: Sequence[str] = (*CUSTOMER_KEY, *RFM_MEASURES)) -> DataFrame:

@@ -1,5 +1,6 @@
 """Churn analysis: rate every customer record, summarise the risk and export risk profiles."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -7,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch import storage
-from lapsewatch.frames import cached, require_columns, run_together
+from lapsewatch.frames import require_columns, run_together
 from lapsewatch.operators import churn
 from lapsewatch.operators.features import calendar_features
-from lapsewatch.operators.quality import preview
 from lapsewatch.plans.outputs import write_tables
 from lapsewatch.reporting import figures, publish_report
-from lapsewatch.schemas import CUSTOMER_KEY, RFM_MEASURES, VECTOR_COLUMNS
+from lapsewatch.schemas import CUSTOMER_KEY, RFM_MEASURES
 from lapsewatch.sources import csv_tables, customer_exports, inputs
 from lapsewatch.sources.quarantine import OK
 
@@ -30,15 +30,9 @@ class ChurnAnalysis:
 
 def export_risk_profiles(customers: DataFrame, path: str, limit: int | None = PROFILE_SAMPLE) -> DataFrame:
     """Write the first ``limit`` risk profiles, or all, as lines without a header; return what the files hold."""
-    if limit is None:
-        profiles = churn.risk_profiles(customers)
-    else:
-        # Every row has a profile, so the first profiles belong to the ids of the first rows.
-        last_id = preview(customers, limit, churn.by_customer()).agg(F.max("customer_id")).first()[0]
-        candidates = churn.risk_profiles(customers.where(F.col("customer_id") <= last_id))
-        profiles = preview(candidates, limit, candidates.columns)
+    profiles = churn.risk_profiles(customers) if limit is None else churn.first_risk_profiles(customers, limit)
     csv_tables.write_csv(profiles, path, header=False)
-    return csv_tables.read_csv(customers.sparkSession, path, profiles.schema, header=False)
+    return csv_tables.scan_csv(customers.sparkSession, path, profiles.schema, header=False).all_or_fail()
 
 
 def churn_analysis(customers: DataFrame, output_path: str, sample: int | None = PROFILE_SAMPLE) -> ChurnAnalysis:
@@ -61,7 +55,13 @@ def churn_analysis(customers: DataFrame, output_path: str, sample: int | None =
     return ChurnAnalysis(profiles, tables, publish_report(spark, output_path, counts | score))
 
 
-def run(spark: SparkSession, input_path: str, output_path: str, input_format: str = "exports") -> ChurnAnalysis:
+def run(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    input_format: str = "exports",
+    ts_formats: Sequence[str] = (),
+) -> ChurnAnalysis:
     """Analyse customer exports, which are read by position with the lines that do not fit set aside.
 
     A CSV or Parquet table is read by column names instead. If it is a plain RFM table, the timing is
@@ -72,8 +72,7 @@ def run(spark: SparkSession, input_path: str, output_path: str, input_format: st
         records = customer_exports.load_by_position(lines, storage.join(output_path, inputs.INTAKE))
         return churn_analysis(records.where(F.col("status") == OK), output_path)
 
-    customers = inputs.customers(spark, input_path, input_format, output_path).drop(*VECTOR_COLUMNS)
+    customers = inputs.customers(spark, input_path, input_format, output_path, ts_formats)
     if "last_purchase_ts" in customers.columns and not set(churn.TIMING_COLUMNS) <= set(customers.columns):
         customers = calendar_features(customers)
-    with cached(customers):
-        return churn_analysis(customers, output_path)
+    return churn_analysis(customers, output_path)

@@ -1,16 +1,16 @@
 """Churn reports: deliver the six standing reports on a customer table in one run."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.frames import cached, require_columns
+from lapsewatch.frames import require_columns
 from lapsewatch.operators import reports
 from lapsewatch.plans.outputs import write_tables
-from lapsewatch.schemas import CUSTOMER_KEY, RFM_MEASURES, VECTOR_COLUMNS
+from lapsewatch.schemas import CUSTOMER_KEY, RFM_MEASURES
 from lapsewatch.sources import inputs
 
 REQUIRED_COLUMNS = (*CUSTOMER_KEY, *RFM_MEASURES)
@@ -35,7 +35,7 @@ REPORTS = {
 def churn_reports(customers: DataFrame, output_path: str) -> dict[str, DataFrame]:
     """Write each report in full under its name. The table stays open to SQL as ``customers``."""
     require_columns(customers, REQUIRED_COLUMNS, "The churn reports")
-    customers.createOrReplaceTempView(reports.CUSTOMER_VIEW)
+    reports.expose_customers(customers)
     return write_tables({name: report.build(customers) for name, report in REPORTS.items()}, output_path)
 
 
@@ -51,8 +51,8 @@ def digest(delivered: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [rows(number, name) for number, name in enumerate(REPORTS, start=1)])
 
 
-def run(spark: SparkSession, input_path: str, output_path: str, input_format: str = "csv") -> dict[str, DataFrame]:
+def run(
+    spark: SparkSession, input_path: str, output_path: str, input_format: str = "csv", ts_formats: Sequence[str] = ()
+) -> dict[str, DataFrame]:
     """Read a customer table by column names and write the six value and churn reports."""
-    customers = inputs.customers(spark, input_path, input_format, output_path)
-    with cached(customers.drop(*VECTOR_COLUMNS)) as parsed_once:
-        return churn_reports(parsed_once, output_path)
+    return churn_reports(inputs.customers(spark, input_path, input_format, output_path, ts_formats), output_path)

@@ -2,7 +2,8 @@
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,7 +46,9 @@ def _publish(customers: DataFrame, model_path: str, path: str) -> None:
     storage.write_table(label_customers(measures, KMeansModel.load(customers.sparkSession, model_path)), path)
 
 
-def run(spark: SparkSession, input_path: str, output_path: str, input_format: str = "csv") -> DataFrame:
+def run(
+    spark: SparkSession, input_path: str, output_path: str, input_format: str = "csv", ts_formats: Sequence[str] = ()
+) -> DataFrame:
     """Run preprocessing, churn analysis, the reports and segmentation, then label every customer.
 
     Each job writes to its own folder under ``output_path``. Running again on unchanged input skips the
@@ -55,10 +58,12 @@ def run(spark: SparkSession, input_path: str, output_path: str, input_format: st
     def once(stage: str, source: str, job: Callable[[str], object]) -> str:
         return _run_once(spark, output_path, stage, source, job)
 
-    source = f"{input_format} {input_path} {storage.extent(spark, input_path)}"
-    prepared = once("preprocessing", source, lambda folder: preprocessing.run(spark, input_path, folder, input_format))
+    source = f"{input_format} {list(ts_formats)} {input_path} {storage.extent(spark, input_path)}"
+    prepare = partial(preprocessing.run, spark, input_path, input_format=input_format, ts_formats=ts_formats)
+    prepared = once("preprocessing", source, prepare)
 
-    customers = csv_tables.read_customers(spark, storage.join(output_path, "preprocessing", preprocessing.FEATURES))
+    features_path = storage.join(output_path, "preprocessing", preprocessing.FEATURES)
+    customers = csv_tables.read_customers(spark, features_path, multi_line=True)
     with cached(customers.drop(*VECTOR_COLUMNS)) as customers:
         once("churn_analysis", prepared, lambda folder: churn_analysis(customers, folder))
         once("churn_reports", prepared, lambda folder: churn_reports(customers, folder))

@@ -1,21 +1,24 @@
 """Preprocessing: raw invoice lines to cleaned lines, an RFM table and scaled customer features."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch import storage
-from lapsewatch.frames import run_together
+from lapsewatch.frames import column_named, run_together
 from lapsewatch.functions.calendar import WEEKEND_DAYS
 from lapsewatch.operators import cleaning, quality
 from lapsewatch.operators.estimates import approx_customer_count
 from lapsewatch.operators.features import customer_features
 from lapsewatch.operators.rfm import rfm
-from lapsewatch.reporting import figures, publish_report
-from lapsewatch.schemas import CUSTOMER_FEATURES, RFM
+from lapsewatch.reporting import REPORT_FILE, figures, publish_report
+from lapsewatch.schemas import CUSTOMER_FEATURES, INVOICE_LINES, RFM
 from lapsewatch.sources import csv_tables, inputs
+from lapsewatch.sources.quarantine import FullPass
 
 # The CSV folders under the output path.
 CLEAN_LINES, RFM_TABLE, FEATURES = "clean_lines", "rfm", "features"
@@ -27,10 +30,10 @@ class Preprocessed:
     report: dict[str, Any]
 
 
-def column_counts(raw: DataFrame) -> dict[str, int]:
+def column_counts(raw_columns: int) -> dict[str, int]:
     """The width of the table at each stage."""
     return {
-        "raw_columns": len(raw.columns),
+        "raw_columns": raw_columns,
         "reduced_columns": len(cleaning.RFM_INPUT_COLUMNS),
         "rfm_columns": len(RFM),
         "final_columns": len(CUSTOMER_FEATURES),
@@ -44,28 +47,46 @@ def _rows_left(profile: dict[str, Any]) -> dict[str, int]:
     return left
 
 
+def _with_extras_packed(raw: DataFrame) -> DataFrame:
+    """Columns beyond the declared eight go into the struct ``extra``, where their names can clash with nothing."""
+    others = [column_named(name) for name in raw.columns if name not in INVOICE_LINES.names]
+    return raw.select(*INVOICE_LINES.names, *([F.struct(*others).alias("extra")] if others else []))
+
+
+def clean_part(tally: DataFrame, profile: dict[str, Any]) -> DataFrame:
+    """The cleaned lines of a tally with its ``cleaning_profile``, and any ``extra`` columns beside them."""
+    clean = cleaning.valid_lines(tally).where(cleaning.within_fences(profile))
+    return clean.select(*INVOICE_LINES.names, *(["extra.*"] if "extra" in tally.columns else []))
+
+
 def preprocess(raw: DataFrame, output_path: str, weekend_days: Sequence[int] = WEEKEND_DAYS) -> Preprocessed:
     """Overwrite the three CSV folders and ``report.json`` under ``output_path``.
 
     The raw lines are read and de-duplicated once; the audit and all three tables come from that tally.
+    Columns beyond the declared eight tell lines apart too, and are written with the cleaned lines.
     """
-    spark = raw.sparkSession
+    return _preprocess(raw.sparkSession, lambda first_pass: first_pass(raw), output_path, weekend_days)
+
+
+def _preprocess(
+    spark: SparkSession, read: Callable[[FullPass], DataFrame], output_path: str, weekend_days: Sequence[int]
+) -> Preprocessed:
     features_path = storage.join(output_path, FEATURES)
     with storage.scratch_tables(spark) as keep:
-        tally = keep(quality.tally_lines(raw))
+        tally = read(lambda raw: keep(quality.tally_lines(_with_extras_packed(raw))))
         profile = figures(quality.cleaning_profile(tally))
-        clean = cleaning.valid_lines(tally).where(cleaning.within_fences(profile))
+        clean = clean_part(tally, profile)
         purchases = cleaning.type_transactions(cleaning.select_rfm_columns(clean))
         as_of = profile["reference_ts"] and profile["reference_ts"].date()
-        customers, estimate, _ = run_together(
+        customers, _ = run_together(
             spark,
             lambda: keep(rfm(purchases, as_of=as_of)),
-            lambda: figures(approx_customer_count(purchases)),
             lambda: csv_tables.write_clean_transactions(clean, storage.join(output_path, CLEAN_LINES)),
         )
-        customer_rows, *_ = run_together(
+        customer_rows, estimate, *_ = run_together(
             spark,
             customers.count,
+            lambda: figures(approx_customer_count(customers)),
             lambda: csv_tables.write_rfm(customers, storage.join(output_path, RFM_TABLE)),
             lambda: csv_tables.write_features(customer_features(customers, weekend_days), features_path),
         )
@@ -74,9 +95,10 @@ def preprocess(raw: DataFrame, output_path: str, weekend_days: Sequence[int] = W
         "rows_left_after": _rows_left(profile),
         "approx_customers": estimate["approx_customers"],
         "customer_rows": customer_rows,
-        **column_counts(raw),
+        **column_counts(len(clean.columns)),
     }
-    return Preprocessed(csv_tables.read_customers(spark, features_path), publish_report(spark, output_path, report))
+    features = csv_tables.read_customers(spark, features_path, multi_line=True)
+    return Preprocessed(features, publish_report(spark, output_path, report))
 
 
 def run(
@@ -85,18 +107,33 @@ def run(
     output_path: str,
     input_format: str = "csv",
     weekend_days: Sequence[int] = WEEKEND_DAYS,
+    ts_formats: Sequence[str] = (),
 ) -> Preprocessed:
-    """Clean invoice lines and write them, their RFM table and the customer features."""
-    return preprocess(inputs.invoice_lines(spark, input_path, input_format, output_path), output_path, weekend_days)
+    """Clean invoice lines and write them, their RFM table and the customer features.
+
+    For text input the report also has the ``intake``: the records read, rejected or with unreadable values.
+    """
+    read = partial(inputs.invoice_lines, spark, input_path, input_format, output_path, ts_formats)
+    result = _preprocess(spark, read, output_path, weekend_days)
+    if input_format == "parquet":
+        return result
+    intake = storage.read_json(spark, storage.join(output_path, inputs.INTAKE, REPORT_FILE))
+    return Preprocessed(result.features, publish_report(spark, output_path, result.report | {inputs.INTAKE: intake}))
 
 
-def run_rfm(spark: SparkSession, input_path: str, output_path: str, input_format: str = "exports") -> DataFrame:
+def run_rfm(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    input_format: str = "exports",
+    ts_formats: Sequence[str] = (),
+) -> DataFrame:
     """Go from invoice lines straight to the RFM table, without the other outputs."""
-    raw = inputs.invoice_lines(spark, input_path, input_format, output_path)
+    raw = inputs.invoice_lines(spark, input_path, input_format, output_path, ts_formats)
     return publish_rfm(raw, storage.join(output_path, RFM_TABLE))
 
 
 def publish_rfm(raw: DataFrame, path: str) -> DataFrame:
     """Overwrite a CSV folder with the RFM table of raw lines, and return what it holds."""
-    csv_tables.write_rfm(rfm(cleaning.purchases(raw)), path)
-    return csv_tables.read_customers(raw.sparkSession, path)
+    csv_tables.write_rfm(rfm(cleaning.purchases(_with_extras_packed(raw))), path)
+    return csv_tables.read_customers(raw.sparkSession, path, multi_line=True)

@@ -120,7 +120,8 @@ def run(
     ks: Sequence[int] = selection.K_RANGE,
     seed: int = SEED,
     solver: str = DEFAULT_SOLVER,
+    ts_formats: Sequence[str] = (),
 ) -> Segmentation:
     """Read a customer table by column names, segment it two ways and name the better model."""
-    customers = inputs.customers(spark, input_path, input_format, output_path)
+    customers = inputs.customers(spark, input_path, input_format, output_path, ts_formats)
     return segment_customers(customers, output_path, ks, seed, solver)

@@ -1,12 +1,30 @@
 """Reading the dirty CSV exports of invoices and customers."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lapsewatch.functions.csv_text import HOUSE_LAYOUT
 from lapsewatch.plans import churn_analysis as churn_analysis_job
-from lapsewatch.plans import preprocessing
-from lapsewatch.sources import customer_exports, invoice_exports
+from lapsewatch.plans import export_cleaning, preprocessing
+from lapsewatch.reporting import publish_report
+from lapsewatch.schemas import INVOICE_LINES
+from lapsewatch.sources import customer_exports, export_audits, invoice_exports
 from lapsewatch.sources.tables import CUSTOMER_EXPORTS, INVOICE_EXPORTS
-from lapsewatch.storage import scratch_folder
+from lapsewatch.storage import join, scratch_folder, write_table
+
+EXPORTS = (INVOICE_EXPORTS, CUSTOMER_EXPORTS)
+
+# The shop's own layout, and the month-first one of some outlets' tills.
+TIME_LAYOUTS = (HOUSE_LAYOUT, "M/d/yyyy H:mm")
+
+
+def _per_source(spark: SparkSession, data_dir: str, audit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    invoices, customers = (
+        audit(table.read(spark, data_dir)).select(F.lit(table.name).alias("source"), "*") for table in EXPORTS
+    )
+    return invoices.union(customers)
 
 
 def read_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +58,27 @@ def churn_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the churn analysis job on the customer exports and return all risk profiles."""
     output_path = scratch_folder(spark, "churn_analysis")
     return churn_analysis_job.run(spark, CUSTOMER_EXPORTS.path(data_dir), output_path, "lines").profiles
+
+
+def clean_invoice_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned lines of the invoice exports, with the unnamed ninth column that some files have."""
+    job = export_cleaning.run(spark, INVOICE_EXPORTS.path(data_dir), scratch_folder(spark, "clean_exports"), "lines")
+    ninth = F.col("_c8") if "_c8" in job.lines.columns else F.lit(None).cast("string")
+    return job.lines.select(*INVOICE_LINES.names, ninth.alias("_c8"))
+
+
+def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of every export file, their types, and how many values force them to be text."""
+    return _per_source(spark, data_dir, export_audits.infer_columns)
+
+
+def parse_export_times(spark: SparkSession, data_dir: str, layouts: Sequence[str] = TIME_LAYOUTS) -> DataFrame:
+    """Each export record's time with the layout that reads it. Missing and unreadable ones are counted."""
+    folder = scratch_folder(spark, "export_times")
+    times = _per_source(spark, data_dir, lambda lines: export_audits.read_times(lines, layouts))
+    times = write_table(times, join(folder, "times"))
+    counts = {(source, layout): count for source, layout, count in times.groupBy("source", "layout").count().collect()}
+    problems = (export_audits.MISSING, export_audits.UNREADABLE)
+    report = {table.name: {problem: counts.get((table.name, problem), 0) for problem in problems} for table in EXPORTS}
+    publish_report(spark, folder, report)
+    return times

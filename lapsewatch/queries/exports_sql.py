@@ -1,6 +1,8 @@
 """The export queries, stated in DuckDB's SQL."""
 
-from lapsewatch.queries.shared_sql import cleaning, rfm, risk_profiles
+from collections.abc import Callable
+
+from lapsewatch.queries.shared_sql import FILLED_COLUMNS, cleaning, rfm, risk_profiles
 
 _FIELD = '"(?:[^"]|"")*"|[^",]*'
 _FIELDS = f"""
@@ -28,10 +30,14 @@ def _fixed_time(field: str) -> str:
     return f"if(regexp_full_match({field}, '{_DATE} {_CLOCK}'), try_cast({field} AS TIMESTAMP), NULL)"
 
 
-def _any_time(field: str) -> str:
+def _any_time(field: str, clock: str = rf"{_CLOCK}(\.\d+)?") -> str:
     zone = r"(Z|[+-]\d\d:\d\d)"
     local = f"try_cast(regexp_replace({field}, '{zone}$', '') AS TIMESTAMP)"
-    return rf"if(regexp_full_match({field}, '{_DATE}([ T]{_CLOCK}(\.\d+)?{zone}?)?'), {local}, NULL)"
+    return f"if(regexp_full_match({field}, '{_DATE}([ T]{clock}{zone}?)?'), {local}, NULL)"
+
+
+def iso_time(field: str) -> str:
+    return _any_time(field, r"([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?")
 
 
 # Defines ``invoice_text``, every line with its values, and ``invoice_records``, those that are records.
@@ -61,19 +67,23 @@ FROM invoice_records WHERE {TYPED}"""
 
 INVOICE_FILES_TO_RFM = f"WITH {INVOICE_RECORDS}, {cleaning('invoice_records')}, {rfm()} SELECT * FROM rfm"
 
-_CUSTOMER_RECORDS = f"""
-customer_records AS (
-    SELECT file_name, line_no, {_FIELDS.format("line_text")} AS fields, {_FIELDS.format("first_line")} AS headings
-    FROM (SELECT *, arg_min(line_text, line_no) OVER (PARTITION BY file_name) AS first_line FROM customer_csv)
-    WHERE line_text NOT IN ('', first_line)
-)"""
+
+def _headed_lines(table: str) -> str:
+    return f"""
+    SELECT '{table}' AS source, file_name, line_no, line_text NOT IN ('', first_line) AS is_record,
+           {_FIELDS.format("line_text")} AS fields, {_FIELDS.format("first_line")} AS headings
+    FROM (SELECT *, arg_min(line_text, line_no) OVER (PARTITION BY file_name) AS first_line FROM {table})"""
+
+
+_CUSTOMER_RECORDS = f"customer_records AS (FROM ({_headed_lines('customer_csv')}) WHERE is_record)"
 
 
 def _under(heading: str) -> str:
     return f"fields[list_position(headings, '{heading}')]"
 
 
-READ_CUSTOMERS_BY_NAME = f"""
+def by_name(read_time: Callable[[str], str]) -> str:
+    return f"""
 WITH {_CUSTOMER_RECORDS}
 SELECT file_name, line_no,
        {_whole(_under("CustomerID"), "BIGINT")} AS customer_id,
@@ -81,11 +91,14 @@ SELECT file_name, line_no,
        {_whole(_under("RecencyDays"), "INT")} AS recency_days,
        {_whole(_under("Frequency"), "BIGINT")} AS frequency,
        {_decimal(_under("Monetary"))} AS monetary,
-       {_any_time(_under("LastPurchaseTS"))} AS last_purchase_ts,
+       {read_time(_under("LastPurchaseTS"))} AS last_purchase_ts,
        {_whole(_under("DayOfWeek"), "INT")} AS day_of_week,
        {_whole(_under("is_weekend"), "INT")} AS is_weekend
 FROM customer_records WHERE len(fields) = len(headings)"""
 
+
+READ_CUSTOMERS_BY_NAME = by_name(_any_time)
+
 _BY_POSITION = f"""{_CUSTOMER_RECORDS},
 typed AS (
     SELECT file_name, line_no, len(fields) AS field_count,
@@ -115,3 +128,60 @@ WITH {_BY_POSITION}
 SELECT * FROM accepted UNION ALL BY NAME SELECT file_name, line_no, status FROM judged WHERE status <> 'ok'"""
 
 CHURN_ANALYSIS = f"WITH {_BY_POSITION} {risk_profiles('accepted')}"
+
+CLEAN_INVOICE_EXPORTS = f"""
+WITH bound AS (
+    SELECT nullif({_under("Invoice")}, '') AS invoice, nullif({_under("StockCode")}, '') AS stock_code,
+           nullif({_under("Description")}, '') AS description, {_whole(_under("Quantity"), "INT")} AS quantity,
+           {_fixed_time(_under("InvoiceDate"))} AS invoice_ts, {_decimal(_under("Price"))} AS price,
+           {_whole(_under("Customer ID"), "BIGINT")} AS customer_id, nullif({_under("Country")}, '') AS country,
+           if(headings[9] = '', nullif(fields[9], ''), NULL) AS _c8
+    FROM ({_headed_lines("invoice_csv")}) WHERE is_record AND len(fields) = len(headings)
+), {cleaning("bound", f"{FILLED_COLUMNS}, _c8")}
+SELECT * FROM clean"""
+
+_BOTH_EXPORTS = f"""
+headed AS ({_headed_lines("invoice_csv")} UNION ALL {_headed_lines("customer_csv")}),
+records AS (FROM headed WHERE is_record AND len(fields) = len(headings))"""
+
+INFER_EXPORT_SCHEMA = rf"""
+WITH {_BOTH_EXPORTS},
+named AS (
+    SELECT source, file_name, unnest(range(len(headings)))::INT AS column_no, unnest(headings) AS heading
+    FROM (SELECT DISTINCT source, file_name, headings FROM headed)
+),
+judged AS (
+    SELECT *, regexp_full_match(value, '[+-]?\d+') AS digits,
+           regexp_full_match(value, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AS number,
+           {iso_time("value")} IS NOT NULL AS moment, lower(value) IN ('true', 'false') AS flag
+    FROM (SELECT source, file_name, unnest(range(len(fields))) AS column_no, nullif(unnest(fields), '') AS value
+          FROM records)
+)
+SELECT source, file_name, named.column_no, if(heading = '', '_c' || named.column_no, heading) AS column_name,
+       CASE WHEN count(value) = 0 THEN 'string'
+            WHEN count(value) = count(try_cast(value AS INT)) FILTER (digits) THEN 'int'
+            WHEN count(value) = count(try_cast(value AS BIGINT)) FILTER (digits) THEN 'bigint'
+            WHEN bool_and(number) THEN 'double'
+            WHEN count(value) = count(*) FILTER (moment AND length(value) = 10) THEN 'date'
+            WHEN count(value) = count(*) FILTER (moment) THEN 'timestamp'
+            WHEN bool_and(flag) THEN 'boolean' ELSE 'string' END AS inferred_type,
+       count(judged.column_no) - count(value) AS empty_values, count(value) AS filled_values,
+       count(*) FILTER (NOT (number OR moment OR flag)) AS text_values
+FROM named LEFT JOIN judged USING (source, file_name, column_no)
+GROUP BY source, file_name, named.column_no, heading"""
+
+PARSE_EXPORT_TIMES = rf"""
+WITH {_BOTH_EXPORTS},
+times AS (
+    SELECT source, file_name, line_no, [h IN ('InvoiceDate', 'LastPurchaseTS') FOR h IN headings] AS is_time,
+           nullif(fields[list_position(is_time, true)], '') AS time_text,
+           {_fixed_time("time_text")} AS house, {iso_time("time_text")} AS iso,
+           if(regexp_full_match(time_text, '\d+/\d+/\d{{4}} \d+:\d\d'),
+              try_strptime(time_text, '%m/%d/%Y %H:%M'), NULL) AS us
+    FROM records
+)
+SELECT source, file_name, line_no, time_text,
+       CASE WHEN house IS NOT NULL THEN 'yyyy-MM-dd HH:mm:ss' WHEN us IS NOT NULL THEN 'M/d/yyyy H:mm'
+            WHEN iso IS NOT NULL THEN 'fallback' WHEN time_text IS NULL THEN 'missing' ELSE 'unreadable' END AS layout,
+       coalesce(house, us, iso) AS parsed_ts
+FROM times"""

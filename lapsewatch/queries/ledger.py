@@ -15,7 +15,7 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ledger without guests, invalid values, duplicates and outliers as CSV; return what it holds."""
     path = scratch_folder(spark, "clean_lines")
     csv_tables.write_clean_transactions(cleaning.clean_lines(LEDGER.read(spark, data_dir)), path)
-    return csv_tables.read_transactions(spark, path)
+    return csv_tables.read_transactions(spark, path, multi_line=True)
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def quantity_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocessing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows at each stage of preprocessing, distinct customers and the origin of recency."""
     raw = LEDGER.read(spark, data_dir)
-    publish_report(spark, scratch_folder(spark, "preprocessing_summary"), column_counts(raw))
+    publish_report(spark, scratch_folder(spark, "preprocessing_summary"), column_counts(len(raw.columns)))
     return quality.preprocessing_summary(raw)
 
 

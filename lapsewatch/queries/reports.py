@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.operators import reports
-from lapsewatch.operators.rfm import project_customers
-from lapsewatch.schemas import RFM
 from lapsewatch.sources.tables import CUSTOMERS
 
 # Per country: how many customers came back after their first invoice, and what the others spent.
@@ -22,7 +20,7 @@ ORDER BY customers DESC, country
 
 def query_customers(spark: SparkSession, data_dir: str, statement: str = REPEAT_BUYERS) -> DataFrame:
     """Run a statement on the view ``customers``: by default, repeat and one-time buyers per country."""
-    return reports.query_customers(project_customers(CUSTOMERS.read(spark, data_dir), RFM.names), statement)
+    return reports.query_customers(CUSTOMERS.read(spark, data_dir), statement)
 
 
 def country_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:

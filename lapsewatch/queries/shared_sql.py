@@ -46,10 +46,10 @@ def two_places(numerator: str, denominator: str) -> str:
     return f"(sign({top}) * ((200 * abs({top}) + {bottom}) // (2 * {bottom})) / 100)::DOUBLE"
 
 
-def cleaning(source: str = "invoice_lines") -> str:
+def cleaning(source: str = "invoice_lines", columns: str = FILLED_COLUMNS) -> str:
     """Defines ``valid``, ``fences``, ``clean`` and ``purchases`` over a table of raw lines."""
     return f"""
-valid AS (SELECT DISTINCT {FILLED_COLUMNS} FROM {source} WHERE {VALID}),
+valid AS (SELECT DISTINCT {columns} FROM {source} WHERE {VALID}),
 quartiles AS (
     SELECT max(quantity) FILTER (place = ceil(n / 4))::DOUBLE AS q1,
            max(quantity) FILTER (place = ceil(3 * n / 4))::DOUBLE AS q3

@@ -8,7 +8,8 @@ from lapsewatch.models.kmeans import HOUSE_SEGMENTS
 from lapsewatch.models.points import training_set
 from lapsewatch.operators import churn, cleaning, features, quality, rfm
 from lapsewatch.schemas import CUSTOMER_KEY, RFM
-from lapsewatch.sources.tables import CUSTOMERS, LEDGER
+from lapsewatch.sources.customer_exports import named_texts
+from lapsewatch.sources.tables import CUSTOMER_EXPORTS, CUSTOMERS, LEDGER
 
 
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def type_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reference_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest time of sale that survives cleaning, from which recency is counted."""
-    return rfm.reference_date(cleaning.purchase_events(LEDGER.read(spark, data_dir)))
+    return quality.cleaning_profile(quality.tally_lines(keep_positive(spark, data_dir))).select("reference_ts")
 
 
 def stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +59,11 @@ def stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.stage_summary({"raw": raw, "clean": clean, "typed": typed, "rfm": rfm.rfm(typed)})
 
 
+def normalize_rfm_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six RFM fields of the customer exports, turned from text into numbers and times."""
+    return rfm.normalize_rfm_types(named_texts(CUSTOMER_EXPORTS.read(spark, data_dir)))
+
+
 def project_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table narrowed to its key and three measures."""
     return rfm.project_customers(CUSTOMERS.read(spark, data_dir))

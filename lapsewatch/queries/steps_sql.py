@@ -1,6 +1,6 @@
 """The single steps, stated in DuckDB's SQL."""
 
-from lapsewatch.queries import customers_sql, ledger_sql, risk_sql, segments_sql
+from lapsewatch.queries import customers_sql, exports_sql, ledger_sql, risk_sql, segments_sql
 from lapsewatch.queries.shared_sql import CUSTOMERS, FILLED_COLUMNS, MEASURES, POSITIVE, cleaning, rfm
 
 _RFM_COLUMNS = "invoice, quantity, invoice_ts, price, customer_id, country"
@@ -21,6 +21,7 @@ UNION ALL SELECT 'clean', count(*), 8 FROM clean
 UNION ALL SELECT 'typed', count(*), 7 FROM purchases
 UNION ALL SELECT 'rfm', count(*), 6 FROM rfm"""
 
+NORMALIZE_RFM_TYPES = f"SELECT {MEASURES}, last_purchase_ts FROM ({exports_sql.by_name(exports_sql.iso_time)})"
 PROJECT_CUSTOMERS = f"WITH {CUSTOMERS} SELECT {MEASURES} FROM customers"
 PREVIEW = f"{PROJECT_CUSTOMERS} ORDER BY customer_id, country LIMIT 10"
 CHURN_CANDIDATES = risk_sql.CHURN_CANDIDATES

@@ -1,25 +1,28 @@
-"""Well-formed CSV tables with one header, as the jobs hand them to each other and to analysts.
+"""CSV tables with one header, as the jobs hand them to each other and to analysts.
 
-What is written reads back unchanged: commas, quotes, line breaks, outer spaces, and empty text as
-distinct from null. Files with cut-off lines or stray quotes belong with the export readers instead.
+By default a line is a record: Spark splits large files among tasks, and a stray quote harms only its
+own line. Only the caller can say that values span lines (``multi_line``); a file is then read by one
+task, and a broken record fails the read, since nobody can tell where it ends.
+
+What is written reads back unchanged in that mode: commas, quotes, line breaks, outer spaces, and empty
+text as distinct from null.
 """
 
-import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegralType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructField, StructType, TimestampNTZType
 
-from lapsewatch import storage
-from lapsewatch.frames import require_columns, sealed
-from lapsewatch.functions.csv_text import text_to_vector, vector_to_text, wall_clock_time, whole_number
+from lapsewatch.frames import column_named, require_columns, sealed
+from lapsewatch.functions.csv_text import ReadTime, text_to_vector, time_by_layouts, vector_to_text, whole_number
+from lapsewatch.functions.text_types import TEXT, TYPES, fitting_types, inferred_type
 from lapsewatch.schemas import CUSTOMER_FEATURES, CUSTOMER_HEADINGS, INVOICE_HEADINGS, INVOICE_LINES, RFM
-from lapsewatch.sources.text_lines import read_csv_records
 
-# Spark's reader gives a file to one task if values may span lines. The writer therefore keeps files
-# small, and a larger file from elsewhere is first cut into records in parallel.
+# Files are kept small enough for one task, in case their values span lines.
 ROWS_PER_FILE = 1_000_000
-MAX_UNSPLIT_BYTES = 512 * 2**20
 
 # Quotes are doubled and nothing is trimmed. Left unset, the second escape would swallow NUL characters.
 _DIALECT = {
@@ -33,88 +36,155 @@ _DIALECT = {
 # text equals stops it from doing the same to a quoted empty field.
 _UNUSED_NULL_MARKER = "\uffff\x00null\x00\uffff"
 
+_MALFORMED = "_corrupt_record"
 
-def _as_text(column: StructField) -> Column:
-    value = F.col(column.name)
-    if isinstance(column.dataType, ArrayType):
-        return vector_to_text(value)
-    return value.cast("string")
 
+@dataclass(frozen=True)
+class CsvRecords:
+    """Every record of some CSV files, well formed or not.
 
-def _from_text(column: StructField) -> Column:
-    text = F.col(column.name)
-    if isinstance(column.dataType, IntegralType):
-        return whole_number(text, column.dataType)
-    if isinstance(column.dataType, TimestampNTZType):
-        return wall_clock_time(text)
-    if isinstance(column.dataType, ArrayType):
-        return text_to_vector(text)
-    return text.try_cast(column.dataType)
+    ``table`` has each record's ``file_name``, its typed ``row``, the names of its ``unreadable`` values,
+    and its original ``line_text`` if, and only if, it has another number of fields than the header.
+    """
 
+    table: DataFrame
 
-def write_csv(df: DataFrame, path: str, headings: dict[str, str] | None = None, header: bool = True) -> None:
-    """Overwrite a CSV folder, in parallel. Nulls are empty and vectors are bracketed lists."""
-    text = df.select(*[_as_text(column).alias(column.name) for column in df.schema])
-    writer = text.withColumnsRenamed(headings or {}).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite", header=header)
+    def well_formed(self) -> DataFrame:
+        return self.table.where(F.col("line_text").isNull()).select("row.*")
 
+    def all_or_fail(self) -> DataFrame:
+        problem = F.format_string("Malformed CSV record in %s: %.200s", "file_name", "line_text")
+        return self.table.where(F.assert_true(F.col("line_text").isNull(), problem).isNull()).select("row.*")
 
-def _has_huge_file(spark: SparkSession, path: str) -> bool:
-    if storage.extent(spark, path).size <= MAX_UNSPLIT_BYTES:
-        return False
-    return not spark.read.format("binaryFile").load(path).where(F.col("length") > MAX_UNSPLIT_BYTES).isEmpty()
 
+def write_csv(df: DataFrame, path: str, headings: Mapping[str, str] | None = None, header: bool = True) -> None:
+    """Overwrite a CSV folder, in parallel. Nulls are empty and vectors are bracketed lists."""
+
+    def as_text(column: StructField) -> Column:
+        value = column_named(column.name)
+        text = vector_to_text(value) if isinstance(column.dataType, ArrayType) else value.cast("string")
+        return text.alias((headings or {}).get(column.name, column.name))
 
-def _read_in_splits(spark: SparkSession, path: str, layout: StructType, header: bool) -> DataFrame:
-    fields = F.from_csv("record", layout.toDDL(), {**_DIALECT, "nullValue": _UNUSED_NULL_MARKER})
-    records = sealed(read_csv_records(spark, path).select("is_first", fields.alias("fields")))
-    if header:
-        as_expected = F.array_join(F.array("fields.*"), ",", _UNUSED_NULL_MARKER) == ",".join(layout.names)
-        mismatch = F.raise_error(f"The files in {path} have different headers")
-        records = records.where(F.when(~F.col("is_first"), True).when(as_expected, False).otherwise(mismatch))
-    return records.select("fields.*")
+    writer = df.select(*map(as_text, df.schema)).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(path, mode="overwrite", header=header)
 
 
-def read_csv(
+def scan_csv(
     spark: SparkSession,
     path: str,
-    schema: StructType,
-    headings: dict[str, str] | None = None,
+    schema: StructType | None,
+    headings: Mapping[str, str] | None = None,
     header: bool = True,
-) -> DataFrame:
-    """Read the columns of ``schema`` that the files have. Values that do not fit their type are null.
+    multi_line: bool = False,
+    ts_formats: Sequence[str] = (),
+) -> CsvRecords:
+    """Read all columns of CSV files: those of ``schema`` first and in its types, then the others as text.
 
     With a header, a column is found under its heading or its own name, wherever it stands, and files
-    whose headers disagree fail the read. Without one, the columns are taken in order.
+    whose headers disagree fail the read. Without one, the columns are taken in order. With no
+    ``schema``, an extra pass infers all types. A value that does not fit its type is null. Times are
+    read by the patterns in ``ts_formats``, and failing those as ISO dates and times.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=_UNUSED_NULL_MARKER)
-    if header:
-        # The header check would see an unnamed column as the null marker, so it is declared as that.
-        names = [re.sub(r"^_c\d+$", _UNUSED_NULL_MARKER, name) for name in reader.csv(path, header=True).columns]
-    else:
-        names = schema.names
-    layout = StructType([StructField(name, StringType()) for name in names])
-    if _has_huge_file(spark, path):
-        text = _read_in_splits(spark, path, layout, header)
+    names, text = _scan_text(spark, path, None if header else schema.names, multi_line)
+    own_names = {heading: name for name, heading in (headings or {}).items() if name not in names}
+    fields = {own_names.get(name, name): F.col(f"field_{number}") for number, name in enumerate(names)}
+    read_time = partial(time_by_layouts, layouts=ts_formats)
+    if schema is None:
+        values = _inferred_values(text, fields, read_time)
     else:
-        text = reader.csv(path, schema=layout, header=header, enforceSchema=False)
-    text = text.withColumnsRenamed({heading: name for name, heading in (headings or {}).items()})
-    return text.select(*[_from_text(column).alias(column.name) for column in schema if column.name in text.columns])
+        declared = [column for column in schema if column.name in fields]
+        values = {column.name: _declared_value(fields[column.name], column.dataType, read_time) for column in declared}
+        values |= {name: field for name, field in fields.items() if name not in values}
+
+    row = F.struct(*(value.alias(name) for name, value in values.items()))
+    failures = [F.when((fields[name] != "") & value.isNull(), name) for name, value in values.items()]
+    return CsvRecords(text.select("file_name", "line_text", row.alias("row"), F.array(*failures).alias("unreadable")))
+
+
+def _scan_text(
+    spark: SparkSession, path: str, names: Sequence[str] | None, multi_line: bool
+) -> tuple[Sequence[str], DataFrame]:
+    """The column names, from the header unless given, and the records with their fields numbered."""
+    header = names is None
+    reader = spark.read.options(
+        **_DIALECT,
+        multiLine=multi_line,
+        nullValue=_UNUSED_NULL_MARKER,
+        unescapedQuoteHandling="RAISE_ERROR" if multi_line else "STOP_AT_DELIMITER",
+        columnNameOfCorruptRecord=_MALFORMED,
+        # A parser that skips the fields no step needs does not notice that some are missing.
+        columnPruning=False,
+    )
+    written = (reader.csv(path, header=False).first() or ()) if header else names
+    names = [name or f"_c{number}" for number, name in enumerate(written)]
+    # The header check sees an unnamed column as the null marker, so it is declared as that.
+    declared = [*(_UNUSED_NULL_MARKER if name is None else name for name in written), _MALFORMED]
+    layout = StructType([StructField(name, StringType()) for name in declared])
+    scan = reader.csv(path, layout, header=header, enforceSchema=False)
+    fields = [f"field_{number}" for number in range(len(names))]
+    text = sealed(scan.select("*", "_metadata.file_path").toDF(*fields, "line_text", "file_name"))
+    if multi_line and len(fields) > 1:
+        # A quote left open in the last field swallows the records below it and keeps the field count.
+        swallowed = F.col(fields[-1]).rlike(rf"\n(?:[^,\n]*+,){{{len(fields) - 1}}}")
+        text = text.withColumn("line_text", F.coalesce("line_text", F.when(swallowed, F.concat_ws(",", *fields))))
+    return names, text
+
+
+def _declared_value(text: Column, data_type: DataType, read_time: ReadTime) -> Column:
+    if isinstance(data_type, IntegralType):
+        return whole_number(text, data_type)
+    if isinstance(data_type, TimestampNTZType):
+        return read_time(text)
+    if isinstance(data_type, ArrayType):
+        return text_to_vector(text)
+    return text.try_cast(data_type)
+
+
+def _inferred_values(
+    text: DataFrame, fields: Mapping[str, Column], read_time: ReadTime
+) -> dict[str, Column]:
+    guesses = [inferred_type(fitting_types(field, read_time)) for field in fields.values()]
+    found = text.where(F.col("line_text").isNull()).agg(F.array(*guesses)).first()[0]
+    return {
+        name: read_time(field) if type_name == "timestamp" else field.try_cast(TYPES.get(type_name, TEXT))
+        for (name, field), type_name in zip(fields.items(), found, strict=True)
+    }
+
+
+def scan_transactions(
+    spark: SparkSession, path: str, schema: StructType | None = INVOICE_LINES, **options
+) -> CsvRecords:
+    """``scan_csv`` for invoice lines, which must have every declared column."""
+    records = scan_csv(spark, path, schema, INVOICE_HEADINGS, **options)
+    require_columns(records.well_formed(), schema.names if schema else [], "Reading invoice lines")
+    return records
 
 
-def read_transactions(spark: SparkSession, path: str, schema: StructType = INVOICE_LINES) -> DataFrame:
-    """Invoice lines from CSV with a header, in the declared schema."""
-    return require_columns(read_csv(spark, path, schema, INVOICE_HEADINGS), schema.names, "Reading invoice lines")
+def scan_customers(
+    spark: SparkSession, path: str, schema: StructType | None = CUSTOMER_FEATURES, **options
+) -> CsvRecords:
+    """``scan_csv`` for an RFM or feature table, which may have any of the declared columns."""
+    return scan_csv(spark, path, schema, CUSTOMER_HEADINGS, **options)
 
 
-def read_customers(spark: SparkSession, path: str, schema: StructType = CUSTOMER_FEATURES) -> DataFrame:
-    """An RFM or feature table from CSV, by header names."""
-    return read_csv(spark, path, schema, CUSTOMER_HEADINGS)
+def read_transactions(
+    spark: SparkSession, path: str, schema: StructType | None = INVOICE_LINES, **options
+) -> DataFrame:
+    """Invoice lines from CSV with a header, with the options of ``scan_csv``. A malformed record is an error."""
+    return scan_transactions(spark, path, schema, **options).all_or_fail()
+
+
+def read_customers(
+    spark: SparkSession, path: str, schema: StructType | None = CUSTOMER_FEATURES, **options
+) -> DataFrame:
+    """A customer table from CSV by header names, with the options of ``scan_csv``. A malformed record is an error."""
+    return scan_customers(spark, path, schema, **options).all_or_fail()
 
 
 def write_clean_transactions(lines: DataFrame, path: str) -> None:
-    """Overwrite a CSV folder with the eight columns of invoice lines, under their export headings."""
-    write_csv(lines.select(*INVOICE_LINES.names), path, INVOICE_HEADINGS)
+    """Overwrite a CSV folder with the eight columns of invoice lines under their headings, then any others."""
+    others = [column_named(name) for name in lines.columns if name not in INVOICE_LINES.names]
+    write_csv(lines.select(*INVOICE_LINES.names, *others), path, INVOICE_HEADINGS)
 
 
 def write_rfm(customers: DataFrame, path: str) -> None:

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lapsewatch.frames import sealed
 from lapsewatch.functions.conditions import all_present
-from lapsewatch.functions.csv_text import csv_fields, field_value, wall_clock_time
-from lapsewatch.schemas import CUSTOMER_FEATURES, CUSTOMER_HEADINGS, RFM, TEXT_LINES
+from lapsewatch.functions.csv_text import ReadTime, field_value, wall_clock_time
+from lapsewatch.schemas import CUSTOMER_FEATURES, CUSTOMER_HEADINGS, RFM, TEXT_LINES, VECTOR_COLUMNS
+from lapsewatch.sources.headers import bind_by_header, without_headers
 from lapsewatch.sources.quarantine import BAD_NUMBER, OK, WRONG_FIELD_COUNT, load_records
 
 NAMED_COLUMNS = (*RFM.names, "day_of_week", "is_weekend")
@@ -25,42 +26,25 @@ POSITIONS = {
     "is_weekend": 10,
 }
 
-LINES_PER_STRIPE = 20_000
-STRIPES_PER_FILE = 65_536
 
+def _declared(columns: Sequence[str]) -> StructType:
+    return StructType([CUSTOMER_FEATURES[name] for name in columns])
 
-def _below_header(lines: DataFrame, **from_header: Column) -> DataFrame:
-    """The lines that are neither empty nor a copy of their file's first line, split into ``fields``.
 
-    ``from_header`` are columns worked out from that first line, ``header``, before it is joined on.
-    The join is by stripes of a file, so the lines of one huge file spread over many tasks while a
-    small file's header is held only once.
-    """
-    stripe = ["file_name", "stripe"]
-    striped = lines.withColumn("stripe", F.floor(F.col("line_no") / LINES_PER_STRIPE) % STRIPES_PER_FILE)
-    first_lines = striped.groupBy(*stripe).agg(F.min(F.struct("line_no", "line_text")).alias("first"))
-    header = F.min("first").over(Window.partitionBy("file_name"))["line_text"]
-    headers = first_lines.select(*stripe, header.alias("header")).withColumns(from_header)
-    records = striped.join(headers, stripe).where(~F.col("line_text").isin(F.lit(""), F.col("header")))
-    return sealed(records.select(*TEXT_LINES.names, *from_header, csv_fields(F.col("line_text")).alias("fields")))
-
-
-def _value_at(position: Column | int, column: str) -> Column:
+def _value_at(position: int, column: str) -> Column:
     return field_value(F.get("fields", position), CUSTOMER_FEATURES[column].dataType, wall_clock_time)
 
 
 def parse_by_name(lines: DataFrame, columns: Sequence[str] = NAMED_COLUMNS) -> DataFrame:
-    """Type each record by its own file's header. Absent and unreadable values are null.
+    """Type each record by its own file's header, as ``bind_by_header`` does."""
+    return bind_by_header(lines, _declared(columns), CUSTOMER_HEADINGS, wall_clock_time)
 
-    ``status`` is ``wrong_field_count`` if the record and its header differ in length, else ``ok``.
-    """
-    headings = csv_fields(F.col("header"))
-    wanted = F.lit([CUSTOMER_HEADINGS[name] for name in columns])
-    positions = F.transform(wanted, lambda heading: (F.array_position(headings, heading) - 1).cast("int"))
-    records = _below_header(lines, field_count=F.size(headings), positions=positions)
-    status = F.when(F.size("fields") == F.col("field_count"), OK).otherwise(WRONG_FIELD_COUNT)
-    values = [_value_at(F.col("positions")[index], name).alias(name) for index, name in enumerate(columns)]
-    return records.select(*TEXT_LINES.names, status.alias("status"), *values)
+
+def named_texts(lines: DataFrame, columns: Sequence[str] = RFM.names) -> DataFrame:
+    """The fields of the records that fit their header, found by heading but still as text."""
+    as_text = StructType.fromDDL(", ".join(f"{name} string" for name in columns))
+    records = bind_by_header(lines, as_text, CUSTOMER_HEADINGS, wall_clock_time)
+    return records.where(F.col("status") == OK).select(*columns)
 
 
 def parse_by_position(
@@ -71,7 +55,7 @@ def parse_by_position(
     Otherwise the status is ``wrong_field_count``, or ``bad_number`` if a number cannot be read.
     """
     values = [_value_at(position, name).alias(name) for name, position in positions.items()]
-    typed = _below_header(lines).select(*TEXT_LINES.names, F.size("fields").alias("field_count"), *values)
+    typed = without_headers(lines).select(*TEXT_LINES.names, F.size("fields").alias("field_count"), *values)
     status = (
         F.when(F.col("field_count") != field_count, WRONG_FIELD_COUNT)
         .when(~all_present(name for name in positions if name != "country"), BAD_NUMBER)
@@ -83,10 +67,18 @@ def parse_by_position(
 
 def load_by_name(lines: DataFrame, output_path: str) -> DataFrame:
     """The records that fit their file's header. The others are quarantined under ``output_path``."""
-    records = load_records(parse_by_name(lines), output_path, reject=[WRONG_FIELD_COUNT])
+    records = load_records(parse_by_name(lines), output_path, [WRONG_FIELD_COUNT], NAMED_COLUMNS)
     return records.where(F.col("status") == OK).drop("status")
 
 
+def load_table(lines: DataFrame, output_path: str, read_time: ReadTime = wall_clock_time) -> DataFrame:
+    """Like ``load_by_name``, but as a customer table: with all known columns typed and all others as text."""
+    columns = [name for name in CUSTOMER_FEATURES.names if name not in VECTOR_COLUMNS]
+    parsed = bind_by_header(lines, _declared(columns), CUSTOMER_HEADINGS, read_time, keep_others=True)
+    records = load_records(parsed, output_path, [WRONG_FIELD_COUNT], columns).where(F.col("status") == OK)
+    return records.select(*columns, *(["extra.*"] if "extra" in records.columns else []))
+
+
 def load_by_position(lines: DataFrame, output_path: str, positions: dict[str, int] = POSITIONS) -> DataFrame:
     """Every record with its status. Those that are not ``ok`` are also quarantined."""
     return load_records(parse_by_position(lines, positions), output_path, [WRONG_FIELD_COUNT, BAD_NUMBER])

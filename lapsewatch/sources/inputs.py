@@ -1,24 +1,34 @@
 """A job's input in whichever form it comes.
 
-``csv``      a well-formed CSV table with one header
-``parquet``  a Parquet table with the library's column names
-``exports``  dirty CSV files with one record per line; bad lines are quarantined
-``lines``    the same files already loaded into a Parquet table of numbered lines
+``csv``            a CSV table with one header and one record per line; malformed records are quarantined
+``multiline-csv``  well-formed CSV whose values may span lines, as the jobs write it; a broken record is an error
+``parquet``        a Parquet table with the library's column names
+``exports``        dirty CSV files with repeated headers and mixed layouts; bad lines are quarantined by number
+``lines``          the same files already loaded into a Parquet table of numbered lines
+
+``ts_formats`` are time patterns to try before the ISO forms. Without any, exports accept only their usual ones.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch import storage
 from lapsewatch.frames import require_columns
+from lapsewatch.functions.csv_text import ReadTime, fixed_time, time_by_layouts, wall_clock_time
 from lapsewatch.operators.rfm import normalize_rfm_types
 from lapsewatch.schemas import INVOICE_LINES, TEXT_LINES
 from lapsewatch.sources import csv_tables, customer_exports, invoice_exports
+from lapsewatch.sources.quarantine import FullPass, take_in_csv
 from lapsewatch.sources.text_lines import read_text_lines
 
+MULTILINE_CSV = "multiline-csv"
+CSV_FORMATS = ("csv", MULTILINE_CSV)
 EXPORT_FORMATS = ("exports", "lines")
-FORMATS = ("csv", "parquet", *EXPORT_FORMATS)
+FORMATS = (*CSV_FORMATS, "parquet", *EXPORT_FORMATS)
 
-# The folder, among a job's outputs, for parsed export records and their quarantine.
+# The folder, among a job's outputs, for the count of its input records and their quarantine.
 INTAKE = "intake"
 
 
@@ -31,22 +41,45 @@ def export_lines(spark: SparkSession, path: str, input_format: str) -> DataFrame
     raise ValueError(f"Cannot read {path} as {input_format!r}")
 
 
-def invoice_lines(spark: SparkSession, path: str, input_format: str, output_path: str) -> DataFrame:
-    """Raw invoice lines."""
-    if input_format == "csv":
-        return csv_tables.read_transactions(spark, path)
+def export_time_reader(ts_formats: Sequence[str], usual: ReadTime) -> ReadTime:
+    return partial(time_by_layouts, layouts=ts_formats) if ts_formats else usual
+
+
+def invoice_lines(
+    spark: SparkSession,
+    path: str,
+    input_format: str,
+    output_path: str,
+    ts_formats: Sequence[str] = (),
+    first_pass: FullPass | None = None,
+) -> DataFrame:
+    """Raw invoice lines, or what ``first_pass`` makes of them. Counting CSV records then needs no pass of its own."""
+    intake = storage.join(output_path, INTAKE)
+    if input_format in CSV_FORMATS:
+        multi_line = input_format == MULTILINE_CSV
+        records = csv_tables.scan_transactions(spark, path, multi_line=multi_line, ts_formats=ts_formats)
+        return take_in_csv(records, intake, strict=multi_line, first_pass=first_pass)
     if input_format == "parquet":
         table = require_columns(spark.read.parquet(path), INVOICE_LINES.names, "Reading invoice lines")
-        return table.to(INVOICE_LINES)
-    lines = export_lines(spark, path, input_format)
-    return invoice_exports.load_raw_lines(lines, storage.join(output_path, INTAKE))
+        raw = table.to(INVOICE_LINES)
+    else:
+        lines = export_lines(spark, path, input_format)
+        raw = invoice_exports.load_raw_lines(lines, intake, export_time_reader(ts_formats, fixed_time))
+    return first_pass(raw) if first_pass else raw
 
 
-def customers(spark: SparkSession, path: str, input_format: str, output_path: str) -> DataFrame:
-    """A customer table, by column names. Each job checks for the columns it needs."""
-    if input_format == "csv":
-        return csv_tables.read_customers(spark, path)
+def customers(
+    spark: SparkSession, path: str, input_format: str, output_path: str, ts_formats: Sequence[str] = ()
+) -> DataFrame:
+    """A customer table by column names, unknown columns included. Each job checks for those it needs."""
+    intake = storage.join(output_path, INTAKE)
+    if input_format in CSV_FORMATS:
+        multi_line = input_format == MULTILINE_CSV
+        records = csv_tables.scan_customers(spark, path, multi_line=multi_line, ts_formats=ts_formats)
+        # Every job reads this table several times, so the text is parsed once.
+        parse = partial(storage.write_table, path=storage.join(intake, "records"))
+        return take_in_csv(records, intake, strict=multi_line, first_pass=parse)
     if input_format == "parquet":
-        return normalize_rfm_types(spark.read.parquet(path))
+        return normalize_rfm_types(spark.read.parquet(path), ts_formats)
     lines = export_lines(spark, path, input_format)
-    return customer_exports.load_by_name(lines, storage.join(output_path, INTAKE)).drop("file_name", "line_no")
+    return customer_exports.load_table(lines, intake, export_time_reader(ts_formats, wall_clock_time))

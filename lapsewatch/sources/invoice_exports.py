@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.frames import sealed
-from lapsewatch.functions.csv_text import csv_fields, field_value
+from lapsewatch.functions.csv_text import ReadTime, csv_fields, field_value, fixed_time
 from lapsewatch.operators.cleaning import is_typed, select_rfm_columns, type_transactions
 from lapsewatch.schemas import INVOICE_HEADINGS, INVOICE_LINES, TEXT_LINES
+from lapsewatch.sources.headers import bind_by_header
 from lapsewatch.sources.quarantine import OK, SKIPPED, UNTYPED, WRONG_FIELD_COUNT, load_records
 
-# Some outlets add an unnamed ninth field, which is ignored.
+# Some outlets add an unnamed ninth field, which the readers by position ignore.
 FIELD_COUNTS = (8, 9)
 
 
-def parse_invoice_lines(lines: DataFrame) -> DataFrame:
+def parse_invoice_lines(lines: DataFrame, read_time: ReadTime = fixed_time) -> DataFrame:
     """Add the eight typed invoice columns and a ``status`` to every numbered text line.
 
     The status is ``skipped`` for headers and empty lines, ``wrong_field_count`` for malformed records,
@@ -23,7 +24,7 @@ def parse_invoice_lines(lines: DataFrame) -> DataFrame:
     skipped = (text == "") | text.startswith(INVOICE_HEADINGS["invoice"] + ",")
     well_formed = F.size(fields).isin(*FIELD_COUNTS)
     values = {
-        column.name: F.when(well_formed, field_value(F.get(fields, position), column.dataType))
+        column.name: F.when(well_formed, field_value(F.get(fields, position), column.dataType, read_time))
         for position, column in enumerate(INVOICE_LINES)
     }
     status = F.when(skipped, SKIPPED).when(~well_formed, WRONG_FIELD_COUNT).when(~is_typed(), UNTYPED)
@@ -32,21 +33,28 @@ def parse_invoice_lines(lines: DataFrame) -> DataFrame:
     return sealed(parsed.select(*TEXT_LINES.names, "status", *INVOICE_LINES.names))
 
 
-def invoice_records(lines: DataFrame) -> DataFrame:
+def invoice_records(lines: DataFrame, read_time: ReadTime = fixed_time) -> DataFrame:
     """``parse_invoice_lines`` without the headers and empty lines."""
-    return parse_invoice_lines(lines).where(F.col("status") != SKIPPED)
+    return parse_invoice_lines(lines, read_time).where(F.col("status") != SKIPPED)
 
 
-def load_invoice_exports(lines: DataFrame, output_path: str) -> DataFrame:
+def load_invoice_exports(lines: DataFrame, output_path: str, read_time: ReadTime = fixed_time) -> DataFrame:
     """Every record with its origin and a ``well_formed`` flag. Malformed ones are also quarantined."""
-    records = load_records(invoice_records(lines), output_path, reject=[WRONG_FIELD_COUNT])
+    records = load_records(invoice_records(lines, read_time), output_path, reject=[WRONG_FIELD_COUNT])
     well_formed = (F.col("status") != WRONG_FIELD_COUNT).alias("well_formed")
     return records.select("file_name", "line_no", well_formed, *INVOICE_LINES.names)
 
 
-def load_raw_lines(lines: DataFrame, output_path: str) -> DataFrame:
+def load_raw_lines(lines: DataFrame, output_path: str, read_time: ReadTime = fixed_time) -> DataFrame:
     """The well-formed records as raw invoice lines, ready for cleaning."""
-    return load_invoice_exports(lines, output_path).where("well_formed").select(*INVOICE_LINES.names)
+    return load_invoice_exports(lines, output_path, read_time).where("well_formed").select(*INVOICE_LINES.names)
+
+
+def load_by_header(lines: DataFrame, output_path: str, read_time: ReadTime = fixed_time) -> DataFrame:
+    """Raw invoice lines bound by each file's own header, with any further columns in the struct ``extra``."""
+    parsed = bind_by_header(lines, INVOICE_LINES, INVOICE_HEADINGS, read_time, keep_others=True)
+    records = load_records(parsed, output_path, [WRONG_FIELD_COUNT], INVOICE_LINES.names)
+    return records.where(F.col("status") == OK).drop("file_name", "line_no", "status")
 
 
 def load_typed_lines(lines: DataFrame, output_path: str) -> DataFrame:

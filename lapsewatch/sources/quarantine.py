@@ -1,12 +1,15 @@
 """What became of each line of an export, and the table where the bad lines are kept for review."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lapsewatch import storage
 from lapsewatch.reporting import publish_report
+from lapsewatch.sources.csv_tables import CsvRecords
 
 OK = "ok"
 SKIPPED = "skipped"
@@ -16,28 +19,69 @@ UNTYPED = "untyped"
 
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, status string, line_text string"
 
+# Reads all rows of a DataFrame in a single action, and returns what it stored.
+FullPass = Callable[[DataFrame], DataFrame]
+
 
 def quarantined_lines(records: DataFrame, statuses: Sequence[str]) -> DataFrame:
     """The parsed records that have one of ``statuses``, with their origin and original text."""
     return records.where(F.col("status").isin(*statuses)).select("file_name", "line_no", "status", "line_text")
 
 
-def load_records(records: DataFrame, output_path: str, reject: Sequence[str]) -> DataFrame:
+def _unreadable_counts(columns: Sequence[str], is_accepted: Column) -> Column:
+    counts = [F.count_if(is_accepted & F.array_contains("unreadable", name)) for name in columns]
+    return F.to_json(F.struct(*(count.alias(name) for count, name in zip(counts, columns)))).alias("unreadable_values")
+
+
+def _report(counts: Observation) -> dict[str, Any]:
+    return {name: json.loads(value) if isinstance(value, str) else value for name, value in counts.get.items()}
+
+
+def load_records(records: DataFrame, output_path: str, reject: Sequence[str], typed: Sequence[str] = ()) -> DataFrame:
     """Store parsed records, so that the text is parsed once, and return all of them.
 
     Under ``output_path`` this writes ``records``, a ``quarantine`` of those whose status is in
-    ``reject``, and a report of how many there were.
+    ``reject``, and a report of how many there were. It also tells how often the other records list each
+    of the ``typed`` columns as ``unreadable``.
     """
-    status = F.col("status")
-    counts = Observation()
+    status, counts = F.col("status"), Observation()
     observed = records.observe(
         counts,
         F.count("*").alias("records"),
         F.count_if(status.isin(*reject)).alias("rejected"),
         *[F.count_if(status == reason).alias(reason) for reason in reject],
+        *([_unreadable_counts(typed, ~status.isin(*reject))] if typed else []),
     )
-    slim = observed.withColumn("line_text", F.when(status.isin(*reject), F.col("line_text")))
+    slim = observed.withColumn("line_text", F.when(status.isin(*reject), F.col("line_text"))).drop("unreadable")
     stored = storage.write_table(slim, storage.join(output_path, "records"))
     storage.write_table(quarantined_lines(stored, reject), storage.join(output_path, "quarantine"))
-    publish_report(records.sparkSession, output_path, counts.get)
+    publish_report(records.sparkSession, output_path, _report(counts))
     return stored.drop("line_text")
+
+
+def take_in_csv(records: CsvRecords, output_path: str, strict: bool, first_pass: FullPass | None = None) -> DataFrame:
+    """The well-formed rows of a CSV table, or what ``first_pass`` makes of them, with every record accounted for.
+
+    The report under ``output_path`` counts the records, the malformed ones, and each column's unreadable
+    values. Malformed records are an error if ``strict``; otherwise the files are read again for them,
+    and they go to ``quarantine``.
+    """
+    is_malformed, counts = F.col("line_text").isNotNull(), Observation()
+    observed = records.table.observe(
+        counts,
+        F.count("*").alias("records"),
+        F.count_if(is_malformed).alias("rejected"),
+        _unreadable_counts(records.well_formed().columns, ~is_malformed),
+    )
+    rows = CsvRecords(observed).all_or_fail() if strict else CsvRecords(observed).well_formed()
+    if first_pass:
+        result = first_pass(rows)
+    else:
+        rows.write.format("noop").mode("overwrite").save()
+        result = records.well_formed()
+
+    report = _report(counts)
+    malformed = records.table.where(is_malformed & F.lit(report["rejected"] > 0)).select("file_name", "line_text")
+    storage.write_table(malformed, storage.join(output_path, "quarantine"))
+    publish_report(result.sparkSession, output_path, report)
+    return result

@@ -1,9 +1,8 @@
 """Text files as a table of numbered lines, the form in which exports are parsed and audited."""
 
-from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewatch import schemas, storage
@@ -20,11 +19,7 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def _in_earlier_splits(count: str) -> Column:
-    return F.sum(count).over(Window.partitionBy("file_name").orderBy("split_start")) - F.col(count)
-
-
-def number_lines(lines: DataFrame, materialize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def number_lines(lines: DataFrame, materialize: storage.Store) -> DataFrame:
     """Give freshly scanned lines their position in their file, from 1.
 
     A large file is read in many splits. A line's number is its place in its split plus the sizes of
@@ -32,7 +27,8 @@ def number_lines(lines: DataFrame, materialize: Callable[[DataFrame], DataFrame]
     """
     placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
     splits = placed.groupBy(*_SPLIT).agg(F.min("place").alias("first_place"), F.count("*").alias("size"))
-    splits = splits.withColumn("lines_before", _in_earlier_splits("size"))
+    through_split = Window.partitionBy("file_name").orderBy("split_start")
+    splits = splits.withColumn("lines_before", F.sum("size").over(through_split) - F.col("size"))
     line_no = F.col("lines_before") + F.col("place") - F.col("first_place") + 1
     return placed.join(splits, _SPLIT).withColumn("line_no", line_no).select(*schemas.TEXT_LINES.names)
 
@@ -45,34 +41,3 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def stream_text_lines(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The lines of text files as they land. Each batch still has to go through ``number_lines``."""
     return _with_origin(spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(path))
-
-
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The ``record`` texts of well-formed CSV files, read in parallel although a record may span lines.
-
-    A line with an odd number of quotes opens or closes such a record, so counting those lines tells
-    every split where it stands. ``is_first`` marks each file's first record.
-    """
-    text, odd, odd_before = F.col("line_text"), F.col("odd"), F.col("odd_before")
-    lines = _with_origin(spark.read.text(path, lineSep="\n")).withColumns(
-        {"place": F.monotonically_increasing_id(), "odd": F.regexp_count(text, F.lit('"')) % 2}
-    )
-    placed = storage.materialize(lines, "lines")
-    splits = placed.groupBy(*_SPLIT).agg(F.min("place").alias("first_place"), F.sum(odd).alias("odd_lines"))
-    splits = splits.withColumn("odd_at_start", _in_earlier_splits("odd_lines"))
-    through_line = Window.partitionBy(*_SPLIT).orderBy("place")
-    located = placed.join(splits, _SPLIT).withColumns(
-        {
-            "odd_before": F.col("odd_at_start") + F.sum(odd).over(through_line) - odd,
-            "is_first": (F.col("split_start") == 0) & (F.col("place") == F.col("first_place")),
-        }
-    )
-    is_whole = (odd == 0) & (odd_before % 2 == 0)
-    pieces = F.sort_array(F.collect_list(F.struct("split_start", "place", text)))["line_text"]
-    rejoined = (
-        located.where(~is_whole)
-        .groupBy("file_name", F.floor(odd_before / 2))
-        .agg(F.max("is_first").alias("is_first"), F.array_join(pieces, "\n").alias("line_text"))
-    )
-    columns = ["is_first", F.regexp_replace(text, r"\r\z", "").alias("record")]
-    return located.where(is_whole).select(*columns).union(rejoined.select(*columns)).where(F.col("record") != "")

@@ -44,6 +44,9 @@ def test_rfm_from_a_folder_of_exports(spark, run, tmp_path):
         ("snapshots {shop}/exports {out} --first 2023-12 --last 2024-02", "snapshots", 2),
         ("score {shop}/exports {out} --model {shop}/model", "customers", 1),
         ("propensity {shop}/ledger {out} --format parquet --cutoff 2024-02-01", "scores", 1),
+        ("clean-exports {shop}/exports {out}", "intake/records", 1),
+        ("winback {shop}/ledger {out} --format parquet", "offers", 0),
+        ("lifetime-value {shop}/ledger {out} --format parquet", "customers", 1),
         ("query churn_threshold_grid {shop} --output {out}/grid", "grid", 20),
     ],
 )

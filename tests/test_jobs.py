@@ -19,6 +19,8 @@ from tests import brute_force
 from tests.builders import CUSTOMER_HEADER, ledger, line
 from tests.comparing import assert_matches_sql, assert_same_rows, duck
 
+MULTI_LINE = ("--format", "multiline-csv")
+
 
 def run(*arguments):
     main([str(argument) for argument in arguments])
@@ -28,7 +30,7 @@ def report_in(folder: Path) -> dict:
     return json.loads((folder / "report.json").read_text())
 
 
-def stop(*_):
+def stop(*_, **__):
     raise InterruptedError
 
 
@@ -45,13 +47,13 @@ def test_preprocessing_overwrites_three_tables_and_reports_its_steps(spark, data
     for name in ("clean_lines", "rfm", "features"):
         (output / name).mkdir(parents=True)
         (output / name / "earlier_run.csv").write_text("stale\nrow\n")
-    run("preprocess", source, output)
+    run("preprocess", source, output, *MULTI_LINE)
 
     features = f"WITH {shared.cleaning()}, {shared.rfm()}, {shared.feature_table('rfm')}"
-    clean = csv_tables.read_transactions(spark, str(output / "clean_lines"))
+    clean = csv_tables.read_transactions(spark, str(output / "clean_lines"), multi_line=True)
     assert_matches_sql(clean, ledger_sql.CLEAN_TRANSACTIONS, data_dir)
-    assert_matches_sql(csv_tables.read_customers(spark, str(output / "rfm")), customers_sql.CUSTOMER_RFM, data_dir)
-    assert_matches_sql(csv_tables.read_customers(spark, str(output / "features")), features, data_dir)
+    for name, statement in {"rfm": customers_sql.CUSTOMER_RFM, "features": features}.items():
+        assert_matches_sql(csv_tables.read_customers(spark, str(output / name), multi_line=True), statement, data_dir)
 
     report, sql = report_in(output), duck(data_dir).sql
     funnel = sql(ledger_sql.CLEANING_FUNNEL).select("step, rows_left").fetchall()
@@ -86,20 +88,20 @@ def test_churn_analysis_of_export_files(spark, tmp_path):
 
 
 def test_all_six_reports_are_delivered_in_full(spark, data_dir, customer_csv, tmp_path):
-    run("churn-reports", customer_csv, tmp_path)
+    run("churn-reports", customer_csv, tmp_path, *MULTI_LINE)
     for name in churn_reports.REPORTS:
         assert_matches_sql(spark.read.parquet(str(tmp_path / name)), getattr(reports_sql, name.upper()), data_dir)
     assert spark.sql("SELECT * FROM customers").count() == CUSTOMERS.read(spark, data_dir).count()
 
 
 def test_sql_can_use_the_csv_headings(spark, data_dir, customer_csv, tmp_path):
-    output = tmp_path / "result"
-    run("sql", customer_csv, "SELECT max(RecencyDays) AS days FROM customers", "--csv-headings", "--output", output)
+    output, statement = tmp_path / "result", "SELECT max(RecencyDays) AS days FROM customers"
+    run("sql", customer_csv, statement, "--csv-headings", "--output", output, *MULTI_LINE)
     assert_matches_sql(spark.read.parquet(str(output)), "SELECT max(recency_days) AS days FROM customer_base", data_dir)
 
 
 def test_segmentation_reports_what_its_labels_show(spark, customer_csv, tmp_path):
-    run("segment", customer_csv, tmp_path)
+    run("segment", customer_csv, tmp_path, *MULTI_LINE)
     report, rows = report_in(tmp_path), spark.read.parquet(str(tmp_path / "assignments")).toPandas()
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     measures = ["recency_days", "frequency", "monetary"]

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lapsewatch.cli import QUERIES
@@ -11,10 +12,14 @@ from lapsewatch.frames import small_table
 from lapsewatch.models.kmeans import fit_kmeans
 from lapsewatch.models.mixture import fit_gaussian_mixture
 from lapsewatch.models.selection import score_models
-from lapsewatch.operators import skew
+from lapsewatch.operators import churn, skew
 from lapsewatch.operators.ranking import with_total_before
+from lapsewatch.plans.preprocessing import preprocess
+from lapsewatch.sources.customer_exports import parse_by_position
+from lapsewatch.sources.tables import CUSTOMER_EXPORTS
+from tests.builders import ledger, line
 from tests.comparing import assert_same_rows
-from tests.plans import executed_steps, plan_text
+from tests.plans import executed_steps, plan_text, rows_made_by
 from tests.settings import session_settings
 
 
@@ -25,7 +30,15 @@ def largest_share(df) -> float:
 
 @pytest.mark.parametrize(
     "name",
-    ["customer_rfm_as_of", "cleaning_funnel", "cleaning_impact_by_country", "tier_migration", "cohort_retention"],
+    [
+        "customer_rfm_as_of",
+        "cleaning_funnel",
+        "cleaning_impact_by_country",
+        "tier_migration",
+        "cohort_retention",
+        "reference_date",
+        "time_to_churn",
+    ],
 )
 def test_fences_and_results_share_one_scan_of_the_ledger(spark, data_dir, name):
     steps = executed_steps(QUERIES[name](spark, data_dir))
@@ -62,15 +75,61 @@ def test_model_scans_stay_short_enough_for_the_jvm_to_optimise(spark, data_dir,
 
 
 @pytest.mark.parametrize("distinct_values", [1, 60])
-def test_a_hot_key_is_joined_by_many_tasks(spark, distinct_values):
-    rows = [(0, n % distinct_values) for n in range(60)] + [(n, n) for n in range(1, 120)]
+@pytest.mark.parametrize("hot", [0, None])
+def test_a_hot_key_is_joined_by_many_tasks(spark, distinct_values, hot):
+    rows = [(hot, n % distinct_values) for n in range(60)] + [(n, n) for n in range(1, 120)] + [(None, 0)]
     left = small_table(spark, rows, "key int, left int")
     right = left.withColumnRenamed("left", "right")
     joined = skew.fan_out_join(left, right, ["key"], rows_per_shard=100)
-    assert_same_rows(joined, left.join(right, "key"))
+    assert_same_rows(joined, [(key, one, other) for key, one in rows for same, other in rows if key == same])
     assert largest_share(joined) < 0.5
 
 
+def test_the_profile_sample_of_a_huge_id_joins_only_its_own_rows(spark):
+    measures = ["int(id) AS recency_days", "1L AS frequency", "5D AS monetary"]
+    timing = ["1 AS purchase_month", "int(-id) AS purchase_hour", "0 AS is_weekend"]
+    records = spark.range(100_000).selectExpr("7L AS customer_id", *measures, *timing)
+    assert rows_made_by(churn.first_risk_profiles(records, 100), "Join") == 100 * 100
+
+    tied = records.limit(40).withColumns({"customer_id": F.expr("recency_days % 5"), "recency_days": F.lit(1)})
+    assert churn.first_risk_profiles(tied, 100).collect() == sorted(churn.risk_profiles(tied).collect())[:100]
+
+
+def test_the_positional_reader_joins_only_header_lines(spark, data_dir):
+    lines = CUSTOMER_EXPORTS.read(spark, data_dir)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert rows_made_by(parse_by_position(lines), "Exchange") < lines.count() / 4
+
+
+def test_preprocessing_scans_its_tally_three_times(spark, tmp_path, monkeypatch):
+    raw, plans = ledger(spark, [line()]), []
+
+    def note_plans(owner, action, frame):
+        original = getattr(owner, action)
+
+        def noted(self, *arguments, **options):
+            plans.append(plan_text(frame(self), "extended"))
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, noted)
+
+    for action in ("collect", "count"):
+        note_plans(type(raw), action, lambda df: df)
+    for action in ("parquet", "csv"):
+        note_plans(DataFrameWriter, action, lambda writer: writer._df)
+    preprocess(raw, str(tmp_path))
+    assert [plan.count("FileScan") for plan in plans if re.search(r"Relation .*copies.* parquet", plan)] == [1, 1, 1]
+
+
+def test_narrowing_keeps_every_wanted_row_and_few_others_with_a_filter_of_fixed_size(spark, monkeypatch):
+    monkeypatch.setattr(skew, "FILTER_WORDS", 200)
+    wanted = spark.range(50_000).selectExpr("id % 1000 AS id")
+    narrowed = skew.narrow_to(spark.range(100_000), wanted, ["id"])
+    assert narrowed.where("id < 1000").count() == 1000
+    assert narrowed.count() < 3000
+    assert rows_made_by(narrowed, "BroadcastExchange") <= 200
+
+
 def test_a_huge_group_of_copies_is_written_out_by_many_tasks(spark):
     counted = small_table(spark, [("hot", 1001), ("once", 1), ("never", 0), ("unknown", None)], "name string, n bigint")
     repeated = skew.repeat_rows(counted, "n", rows_per_shard=10)

@@ -14,7 +14,7 @@ from lapsewatch import schemas, storage
 from lapsewatch.frames import MissingColumnsError
 from lapsewatch.functions.csv_text import csv_fields
 from lapsewatch.operators.features import customer_features
-from lapsewatch.sources import csv_tables, customer_exports, inputs, invoice_exports
+from lapsewatch.sources import csv_tables, customer_exports, headers, inputs, invoice_exports
 from lapsewatch.sources.text_lines import read_text_lines
 from tests import odd_rows
 from tests.builders import CUSTOMER_HEADER, INVOICE_HEADER, at, customer, customers, ledger, line, numbered, text_lines
@@ -24,28 +24,24 @@ from tests.settings import session_settings
 GOOD_RECORD = '1001,A1,"Lamp, ""red""",3,2024-01-05 10:00:00,2.50,7.0,Avalon'
 
 
-@pytest.fixture(params=["small files", "huge files"])
-def any_file_size(request, spark, monkeypatch):
-    """Run a test a second time with every file counted as huge and cut into splits of a few bytes."""
-    settings = {}
-    if request.param == "huge files":
-        monkeypatch.setattr(csv_tables, "MAX_UNSPLIT_BYTES", 0)
-        settings = {"spark.sql.files.maxPartitionBytes": 64, "spark.sql.files.openCostInBytes": 0}
-    with session_settings(spark, settings):
-        yield
+@pytest.fixture(params=[False, True], ids=["line by line", "multi-line"])
+def multi_line(request, spark):
+    """Both ways of reading, with files cut into splits of a few bytes wherever that is possible."""
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 64, "spark.sql.files.openCostInBytes": 0}):
+        yield request.param
 
 
-def test_a_record_may_span_many_lines(spark, tmp_path, any_file_size):
+def test_a_record_may_span_many_lines(spark, tmp_path):
     rows = [line(description='a "quote",\n\n' * 30, country="two\nlines"), line(), line(description="\n")]
     csv_tables.write_clean_transactions(ledger(spark, rows).coalesce(1), str(tmp_path))
-    assert_same_rows(csv_tables.read_transactions(spark, str(tmp_path)), rows)
+    assert_same_rows(csv_tables.read_transactions(spark, str(tmp_path), multi_line=True), rows)
 
 
-def test_invoice_lines_survive_csv_and_a_rerun_replaces_them(spark, tmp_path, any_file_size):
+def test_invoice_lines_survive_csv_and_a_rerun_replaces_them(spark, tmp_path):
     path = str(tmp_path / "lines")
     csv_tables.write_clean_transactions(ledger(spark, [line("old")]), path)
     csv_tables.write_clean_transactions(ledger(spark, odd_rows.LEDGER), path)
-    assert_same_rows(csv_tables.read_transactions(spark, path), odd_rows.LEDGER)
+    assert_same_rows(csv_tables.read_transactions(spark, path, multi_line=True), odd_rows.LEDGER)
     assert {file.read_text().splitlines()[0] for file in Path(path).glob("*.csv")} == {INVOICE_HEADER}
 
 
@@ -53,12 +49,11 @@ def every_text(alphabet: str, longest: int) -> list[str]:
     return ["".join(letters) for length in range(longest + 1) for letters in product(alphabet, repeat=length)]
 
 
-@pytest.mark.parametrize("max_unsplit_bytes", [csv_tables.MAX_UNSPLIT_BYTES, 0])
-def test_every_short_mix_of_special_characters_survives_csv(spark, tmp_path, monkeypatch, max_unsplit_bytes):
-    monkeypatch.setattr(csv_tables, "MAX_UNSPLIT_BYTES", max_unsplit_bytes)
-    rows = [line(invoice=text, description=text, country=text) for text in every_text('a", \t\r\n\\#\0', 3)]
+@pytest.mark.parametrize("breaks", ["", "\r\n"], ids=["line by line", "multi-line"])
+def test_every_short_mix_of_special_characters_survives_csv(spark, tmp_path, breaks):
+    rows = [line(invoice=text, description=text, country=text) for text in every_text('a", \t\\#\0' + breaks, 3)]
     csv_tables.write_clean_transactions(ledger(spark, rows), str(tmp_path))
-    assert_same_rows(csv_tables.read_transactions(spark, str(tmp_path)), rows)
+    assert_same_rows(csv_tables.read_transactions(spark, str(tmp_path), multi_line=bool(breaks)), rows)
 
 
 def strict_fields(text: str) -> list[str]:
@@ -77,7 +72,7 @@ def test_every_short_record_is_split_by_the_standard(spark):
 def test_feature_vectors_survive_csv(spark, tmp_path):
     table = customer_features(customers(spark, odd_rows.CUSTOMERS))
     csv_tables.write_features(table, str(tmp_path))
-    assert_same_rows(csv_tables.read_customers(spark, str(tmp_path)), table)
+    assert_same_rows(csv_tables.read_customers(spark, str(tmp_path), multi_line=True), table)
 
 
 def test_an_empty_table_survives_csv(spark, tmp_path):
@@ -86,11 +81,11 @@ def test_an_empty_table_survives_csv(spark, tmp_path):
     assert (table.schema, table.count()) == (schemas.RFM, 0)
 
 
-def test_columns_are_found_by_heading_in_a_spreadsheet_export(spark, tmp_path, any_file_size):
+def test_columns_are_found_by_heading_in_a_spreadsheet_export(spark, tmp_path, multi_line):
     text = "Country,Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,\r\n"
     text += "Avalon,1001,A1,Mug,2,2024-01-05 10:00:00,2.50,1.0,note\r\n"
     (tmp_path / "lines.csv").write_bytes(text.encode("utf-8-sig"))
-    assert csv_tables.read_transactions(spark, str(tmp_path)).collect() == [line()]
+    assert csv_tables.read_transactions(spark, str(tmp_path), multi_line=multi_line).collect() == [(*line(), "note")]
 
 
 def test_a_missing_invoice_column_is_named(spark, tmp_path):
@@ -99,13 +94,13 @@ def test_a_missing_invoice_column_is_named(spark, tmp_path):
         csv_tables.read_transactions(spark, str(tmp_path))
 
 
-def test_files_with_different_headers_are_not_misread_as_one_table(spark, tmp_path, any_file_size):
+def test_files_with_different_headers_are_not_misread_as_one_table(spark, tmp_path, multi_line):
     folder = tmp_path / "customers"
     folder.mkdir()
     (folder / "a.csv").write_text("CustomerID,Frequency\n1,2\n")
     (folder / "b.csv").write_text("Frequency,CustomerID\n4,3\n")
-    with pytest.raises(Exception, match="header does not conform|different headers"):
-        csv_tables.read_customers(spark, str(folder)).collect()
+    with pytest.raises(Exception, match="header does not conform"):
+        csv_tables.read_customers(spark, str(folder), multi_line=multi_line).collect()
     by_own_header = inputs.customers(spark, str(folder), "exports", str(tmp_path / "out"))
     assert_same_rows(by_own_header.select("customer_id", "frequency"), [(1, 2), (3, 4)])
 
@@ -146,10 +141,12 @@ def test_no_lines_give_no_records(spark, tmp_path):
     assert customer_exports.load_by_name(nothing, str(tmp_path / "customers")).count() == 0
 
 
-def test_every_stripe_of_a_long_file_knows_its_header(spark, tmp_path):
+@pytest.mark.parametrize("max_layouts", [headers.MAX_NAMES, 0])
+def test_every_stripe_of_a_long_file_knows_its_header(spark, tmp_path, monkeypatch, max_layouts):
+    monkeypatch.setattr(headers, "MAX_NAMES", max_layouts)
     record = "7,Avalon,0.0,91,2,10.5,2024-01-05,9,1,6,1,,"
     texts = [CUSTOMER_HEADER, record, CUSTOMER_HEADER, record.replace("91", "n/a"), "7,Avalon"]
-    step = customer_exports.LINES_PER_STRIPE
+    step = headers.LINES_PER_STRIPE
     lines = text_lines(spark, [("a.csv", 1 + stripe * step, text) for stripe, text in enumerate(texts)])
     records = customer_exports.load_by_position(lines, str(tmp_path)).orderBy("line_no").collect()
     assert [row[2:] for row in records] == [
@@ -175,6 +172,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         storage.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "scratch")
 
 
+def test_a_single_machine_gets_a_folder_without_a_change_to_its_session():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert storage.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "scratch").startswith("file:")
+
+
 def test_a_half_written_document_reads_as_absent(spark, tmp_path):
     (tmp_path / "cut.json").write_text('{"source": "inv')
     assert storage.read_json(spark, str(tmp_path / "cut.json")) is None
