@@ -46,26 +46,22 @@ def list_array(bounds: np.ndarray, values) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
-def _in_slices(
-    compute: Compute, columns: Sequence[pa.Array], schema: pa.Schema, slice_bytes: int
-) -> Iterator[pa.RecordBatch]:
+def _in_slices(compute: Compute, columns: Sequence[pa.Array], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     sizes = pc.binary_length(columns[0]).fill_null(0).to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // slice_bytes)) + 1
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1
     for start, end in pairwise([0, *cuts.tolist(), len(sizes)]):
         results = compute(*(column[start:end] for column in columns))
         arrays = [pa.array(result, field.type) for result, field in zip(results, schema, strict=True)]
         yield pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def with_computed(
-    df: DataFrame, compute: Compute, inputs: Sequence[Column | str], schema: str, slice_bytes: int = SLICE_BYTES
-) -> DataFrame:
+def with_computed(df: DataFrame, compute: Compute, inputs: Sequence[Column | str], schema: str) -> DataFrame:
     """Add or replace the columns of ``schema``. Only ``inputs`` travel to Python, and nothing is shuffled."""
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def computed(*columns: pa.Array) -> pa.Array:
-        parts = _in_slices(compute, columns, arrow_schema, slice_bytes)
+        parts = _in_slices(compute, columns, arrow_schema)
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     name = unused_name(df, "computed")
@@ -74,13 +70,13 @@ def with_computed(
     return packed.select("*", F.inline(F.array(name))).drop(name)
 
 
-def map_slices(df: DataFrame, compute: Compute, schema: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+def map_slices(df: DataFrame, compute: Compute, schema: str) -> DataFrame:
     """Replace the rows of ``df``, whose first column is a text, by any number of rows of ``schema``."""
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _in_slices(compute, batch.columns, arrow_schema, slice_bytes)
+            yield from _in_slices(compute, batch.columns, arrow_schema)
 
     return importable(df).mapInArrow(mapped, struct)

@@ -21,6 +21,8 @@ ID_TYPE = np.dtype("<u4")
 
 _VISIBLE = bytes(0x20 < byte < 0x7F for byte in range(256))
 _LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
+_STOPS = ".,;:!?"
+_STOP = bytes(chr(byte) in _STOPS for byte in range(256))
 
 # Stands between words that are tokenized in one call. No word holds it, for texts are split at its space.
 _BETWEEN_WORDS = "\x01 x\x02"
@@ -35,18 +37,21 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
     """
     require_columns(docs, ["doc_id", "text"], "Tokenizing")
     definition = broadcast_file(docs.sparkSession, tokenizer_path)
-    if not _splits_before_spaces(json.loads(definition.value)):
+    if not _has_independent_words(json.loads(definition.value)):
         raise ValueError(f"{tokenizer_path} is not a plain byte-level tokenizer, whose words stand on their own.")
     rows = docs.select("text", F.col("doc_id").cast("long"))
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_slices(rows, partial(_cut_slice, definition, capacity, end_id), schema, slice_bytes=2**21)
+    return map_slices(rows, partial(_cut_slice, definition, capacity, end_id), schema)
 
 
-def _splits_before_spaces(definition: dict) -> bool:
+def _has_independent_words(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     is_plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    takes_spaces = any(" " in x["content"] or x["lstrip"] or x["rstrip"] for x in definition["added_tokens"])
-    return is_plain and not takes_spaces and definition["normalizer"] is None
+    stand_alone = [
+        set(token["content"]).isdisjoint(f"{_STOPS} \n") and not (token["lstrip"] or token["rstrip"])
+        for token in definition["added_tokens"]
+    ]
+    return is_plain and all(stand_alone) and definition["normalizer"] is None
 
 
 @lru_cache(maxsize=1)
@@ -57,28 +62,29 @@ def _encoder(definition: bytes) -> WordCache:
     tokenizer.add_special_tokens([_BETWEEN_WORDS])
     between = tokenizer.token_to_id(_BETWEEN_WORDS)
 
-    def encode(words: pa.Array) -> pa.Array:
+    def encode(words: pa.Array) -> Texts:
         joined = _BETWEEN_WORDS.join([*words.to_numpy(zero_copy_only=False), ""])
         ids = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, ID_TYPE)
         ends = np.flatnonzero(ids == between) - np.arange(len(words))
-        return _id_strings(ids[ids != between], np.append(0, ends))
+        return Texts(ids[ids != between].tobytes(), np.append(0, ends) * ID_TYPE.itemsize)
 
     return WordCache(encode)
 
 
-def _id_strings(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    offsets = pa.array(bounds * ID_TYPE.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(ids)])
+def _sure_breaks(texts: Texts) -> np.ndarray:
+    """Places where the byte-level pattern ends a pre-token, whatever stands further away."""
+    letter, line_feed = texts.flags(_LETTER), texts.octets == ord("\n")
+    before_letter = np.roll(letter, -1)
+    before_letter[texts.bounds[texts.bounds > 0] - 1] = False
+    gap = (line_feed | (texts.octets == ord(" "))) & (before_letter | np.roll(texts.flags(_VISIBLE), 1))
+    return np.flatnonzero(gap | (letter & np.roll(line_feed, 1)) | (texts.flags(_STOP) & np.roll(letter, 1)))
 
 
 def token_ids(definition: bytes, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of a slice of texts end to end, and their bounds. The library sees each distinct word once."""
     texts = Texts.of(text)
-    # The tokenizer always breaks before a space that follows a visible character or leads to a letter.
-    is_safe = np.roll(texts.flags(_VISIBLE), 1) | np.roll(texts.flags(_LETTER), -1)
-    is_safe[texts.bounds[texts.bounds > 0] - 1] = False
-    words = texts.split(np.flatnonzero(is_safe & (texts.octets == ord(" "))))
-    encoded = Texts.of(_encoder(definition).results(texts, words))
+    words = texts.split(_sure_breaks(texts))
+    encoded = _encoder(definition).results(texts, words)
     return np.frombuffer(encoded.data, ID_TYPE), encoded.bounds[words.bounds] // ID_TYPE.itemsize
 
 
@@ -90,4 +96,5 @@ def _cut_slice(definition: Broadcast, capacity: int, end_id: int, text: pa.Array
     row, piece = owners(bounds_of(counts)), ranges(np.zeros_like(counts), counts)
     lengths = np.where(piece == 0, remainders[row] + 1, capacity)
     starts = remainders[row] + 1 + piece * capacity - lengths
-    return [doc_id.take(row), piece, starts, lengths, _id_strings(ids, bounds_of(lengths))]
+    per_piece = Texts(ids.tobytes(), bounds_of(lengths) * ID_TYPE.itemsize).to_arrow().cast(pa.binary())
+    return [doc_id.take(row), piece, starts, lengths, per_piece]

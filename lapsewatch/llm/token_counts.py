@@ -7,6 +7,7 @@ surviving symbols are the tokens. The SentencePiece library only reads the vocab
 
 import heapq
 from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from lapsewatch.frames import require_columns
 from lapsewatch.llm.batches import with_computed
-from lapsewatch.llm.texts import Texts, bounds_of, ranges, row_sums
+from lapsewatch.llm.texts import Spans, Texts, bounds_of, ranges, row_sums
 from lapsewatch.llm.word_cache import WordCache, broadcast_file
 
 # How SentencePiece writes a space inside a piece.
@@ -47,7 +48,7 @@ def with_token_counts(docs: DataFrame, model_path: str) -> DataFrame:
     ranked = all(processor.get_score(token).is_integer() for token in range(len(processor)))
     if not (unchanged and ranked and processor.is_byte(processor.piece_to_id("<0x00>"))):
         raise ValueError(f"{model_path} is not a BPE model with byte fallback that leaves texts unnormalized.")
-    return with_computed(docs, partial(_count_slice, model), ["text"], "n_tokens long", slice_bytes=2**21)
+    return with_computed(docs, partial(_count_slice, model), ["text"], "n_tokens long")
 
 
 class PairMerger:
@@ -69,9 +70,17 @@ class PairMerger:
         # A character outside the vocabulary falls back to one token per UTF-8 byte.
         self._costs = np.repeat(np.int8([1, 2, 3, 4]), np.diff([0, 0x80, 0x800, 0x10000, _CODE_POINTS + len(scores)]))
         self._costs[list(symbols.values())] = 1
+        # By the byte before a place and, in the high bits, the byte after it, which must begin a character.
+        self._is_break = np.arange(2**16) >> 14 != 0b10
+        self._is_break[[left | right << 8 for piece in scores for left, right in pairwise(piece.encode())]] = False
 
-    def count(self, pre_tokens: pa.Array) -> pa.Array:
-        """The number of tokens in each pre-token."""
+    def pre_tokens(self, texts: Texts) -> Spans:
+        """Cut between any two characters that no piece joins, such as a word and the space after it."""
+        byte_pairs = np.ndarray(len(texts.data), "<u2", texts.data + b"\0", strides=(1,))
+        return texts.split(np.flatnonzero(self._is_break.take(byte_pairs)) + 1)
+
+    def count(self, pre_tokens: pa.Array) -> Texts:
+        """The number of tokens in each pre-token, as four bytes."""
         sizes = pc.utf8_length(pre_tokens).to_numpy()
         symbols = np.frombuffer(Texts.of(pre_tokens).data.decode().encode("utf-32-le"), "<u4").astype(np.int64)
         bounds, counts = bounds_of(sizes), np.zeros(len(sizes), np.int32)
@@ -79,7 +88,7 @@ class PairMerger:
         counts[usual] = self._merge_in_rounds(symbols[ranges(bounds[usual], sizes[usual])], sizes[usual])
         for long in np.flatnonzero(sizes > MAX_ROUND_SYMBOLS):
             counts[long] = self._costs[self._merge_by_heap(symbols[bounds[long] : bounds[long + 1]].tolist())].sum()
-        return pa.array(counts)
+        return Texts(counts.tobytes(), 4 * np.arange(len(counts) + 1))
 
     def _merge_in_rounds(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         counts, alive = np.zeros(len(sizes), np.int64), np.arange(len(sizes))
@@ -119,7 +128,7 @@ class PairMerger:
 
 
 @lru_cache(maxsize=1)
-def _counter(model: bytes) -> WordCache:
+def _counter(model: bytes) -> tuple[PairMerger, WordCache]:
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     special = (processor.is_unknown, processor.is_control, processor.is_byte, processor.is_unused)
     scores = {
@@ -127,9 +136,8 @@ def _counter(model: bytes) -> WordCache:
         for token in range(len(processor))
         if not any(is_special(token) for is_special in special)
     }
-    if any(" " in piece.lstrip(" ") for piece in scores):
-        raise ValueError("The model has pieces that reach from one word into the next.")
-    return WordCache(PairMerger(scores).count)
+    merger = PairMerger(scores)
+    return merger, WordCache(merger.count)
 
 
 def _count_slice(model: Broadcast, text: pa.Array) -> list[np.ndarray]:
@@ -137,9 +145,9 @@ def _count_slice(model: Broadcast, text: pa.Array) -> list[np.ndarray]:
 
 
 def count_tokens(model: bytes, text: pa.Array) -> np.ndarray:
-    """The tokens in each text of a slice. A pre-token is a word with all the spaces before it."""
+    """The tokens in each text of a slice."""
     prefixed = pc.binary_replace_slice(pc.replace_substring(text, SPACE_MARK, " "), 0, 0, " ")
     texts = Texts.of(pc.if_else(pc.equal(text, ""), text, prefixed))
-    is_space = texts.octets == ord(" ")
-    pre_tokens = texts.split(np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1)
-    return row_sums(_counter(model).results(texts, pre_tokens).to_numpy(), pre_tokens.bounds)
+    merger, cache = _counter(model)
+    pre_tokens = merger.pre_tokens(texts)
+    return row_sums(np.frombuffer(cache.results(texts, pre_tokens).data, np.int32), pre_tokens.bounds)

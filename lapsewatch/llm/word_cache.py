@@ -1,6 +1,7 @@
 """Tokenizing each distinct word once, and finding the tokenizer files."""
 
 import os
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -13,7 +14,7 @@ from lapsewatch import storage
 from lapsewatch.llm.texts import Spans, Texts
 
 _SLOT_BITS = 22
-_MAX_BYTES = 48 * 2**20
+_MAX_BYTES = 32 * 2**20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -27,25 +28,44 @@ def broadcast_file(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+class _Strings:
+    """A list of byte strings that grows in place. It starts with the empty one."""
+
+    def __init__(self):
+        self._data, self._bounds = bytearray(), array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._bounds) - 1
+
+    @property
+    def size(self) -> int:
+        return len(self._data) + 8 * len(self._bounds)
+
+    def extend(self, strings: Texts) -> None:
+        self._bounds.frombytes((strings.bounds[1:] + len(self._data)).tobytes())
+        self._data += strings.data
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        return Texts(self._data, self._bounds).to_arrow().take(entries)
+
+
 class WordCache:
-    """Remembers what ``compute`` returned for recent words. Hits are compared in full, so it is exact.
+    """Remembers the bytes that ``compute`` returned for recent words. Hits are compared in full, so it is exact.
 
-    A word's hash picks one slot, which points into two Arrow arrays of words and results. When those
-    outgrow their limit, the cache starts afresh.
+    A word's hash picks one slot, which points into the lists of words and results. When those outgrow
+    ``max_bytes``, the cache starts afresh.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = _MAX_BYTES):
+    def __init__(self, compute: Callable[[pa.Array], Texts], max_bytes: int = _MAX_BYTES):
         self._compute, self._max_bytes = compute, max_bytes
         self._clear()
 
     def _clear(self) -> None:
-        self._slots = np.zeros(2**_SLOT_BITS, np.int32)
-        self._words = pa.array([""], pa.large_string())
-        self._results = self._compute(self._words)
+        self._slots, self._words, self._results = np.zeros(2**_SLOT_BITS, np.int32), _Strings(), _Strings()
 
-    def results(self, texts: Texts, parts: Spans) -> pa.Array:
+    def results(self, texts: Texts, parts: Spans) -> Texts:
         """The result for each of ``parts``, which must cover the texts without gaps."""
-        if self._words.nbytes + self._results.nbytes > self._max_bytes:
+        if self._words.size + self._results.size > self._max_bytes:
             self._clear()
         words = Texts(texts.data, np.append(parts.starts, len(texts.data))).to_arrow()
         slots = (texts.hashes(parts) >> (64 - _SLOT_BITS)).astype(np.intp)
@@ -53,7 +73,8 @@ class WordCache:
         missed = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
         if len(missed):
             new = words.take(missed).dictionary_encode()
+            results = self._compute(new.dictionary)
             self._slots[slots[missed]] = entries[missed] = len(self._words) + new.indices.to_numpy()
-            self._words = pa.concat_arrays([self._words, new.dictionary])
-            self._results = pa.concat_arrays([self._results, self._compute(new.dictionary)])
-        return self._results.take(entries)
+            self._words.extend(Texts.of(new.dictionary))
+            self._results.extend(results)
+        return Texts.of(self._results.take(entries))

@@ -1,4 +1,5 @@
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -37,11 +38,11 @@ def test_any_text_counts_as_in_the_library(library, model, texts):
 
 
 def test_a_full_cache_starts_afresh_without_changing_a_result():
-    cache = WordCache(lambda words: pa.array([word.upper() for word in words.to_pylist()]), max_bytes=100)
+    cache = WordCache(lambda words: Texts.of(pc.utf8_upper(words)), max_bytes=100)
     for seed in (0, 1, 0):
         words = prose(seed, 30).split()
         texts = Texts.of(pa.array(words))
-        assert cache.results(texts, texts.split([])).to_pylist() == [word.upper() for word in words]
+        assert cache.results(texts, texts.split([])).to_arrow().to_pylist() == [word.upper() for word in words]
 
 
 def test_an_empty_table_has_no_counts(spark):
