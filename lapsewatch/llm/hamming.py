@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.llm.joins import join_salted
 from lapsewatch.llm.linking import PairTest, linked_components
 from lapsewatch.storage import Store
 
@@ -27,22 +28,36 @@ class HammingSearch:
     """Signatures are arrays of 64-bit words; their distance is the number of symbols in which they differ.
 
     There is a table for each word and mask. The masks must ensure that signatures within ``radius``
-    agree in one of these tables.
+    share a bucket in the tables of more than ``spare_words`` different words.
     """
 
     masks: tuple[int, ...]
     symbol_bits: int
     radius: int
+    spare_words: int = 0
 
     def components(self, signatures: DataFrame, store: Store, block_size: int = BLOCK_SIGNATURES) -> DataFrame:
         """``id`` and ``component`` of each stored ``signature`` that close ones chain to a smaller ``id``."""
         words = signatures.select("id", F.posexplode("signature").alias("place", "word"))
         masked = words.withColumn("mask", F.explode(F.array(*(F.lit(mask).cast("long") for mask in self.masks))))
         bucket = F.xxhash64("place", "mask", F.col("word").bitwiseAND(F.col("mask")))
-        members = masked.select(bucket.alias("group"), "id", F.lit(1).alias("weight"))
+        members = store(self._needed_entries(masked.select(bucket.alias("group"), "id", "place"), store))
         items = signatures.select("id", "signature")
         return linked_components(members, items, lambda rows, _: self.closeness(rows), block_size, store)
 
+    def _needed_entries(self, entries: DataFrame, store: Store) -> DataFrame:
+        """Take each signature out of the buckets it has to itself, and out of the fullest ones of its spare words.
+
+        The least full bucket that a close pair shares is left to both, so no pair is lost. What goes is
+        the crowd of unrelated documents that agree in a few words because of a common passage.
+        """
+        sizes = store(entries.groupBy("group").count().where(F.col("count") > 1))
+        fullest_first = F.sort_array(F.collect_list(F.struct("count", "group", "place")), asc=False)
+        shared = join_salted(entries, sizes, "group", F.col("id")).groupBy("id").agg(fullest_first.alias("buckets"))
+        first_needed = F.array_position("buckets.place", F.get(F.array_distinct("buckets.place"), self.spare_words))
+        needed = F.slice("buckets.group", first_needed.cast("int"), F.size("buckets"))
+        return shared.select(F.explode(needed).alias("group"), "id", F.lit(1).alias("weight"))
+
     def closeness(self, rows: pa.RecordBatch) -> PairTest:
         """The test of whether two of these rows have signatures within the radius."""
         words = rows["signature"].flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)

@@ -43,9 +43,14 @@ def linked_components(
     ``members`` puts each ``id`` with a ``weight`` into any number of ``group``s. ``items`` has a row per
     ``id`` with whatever ``matcher`` reads. Two items are linked if they share a group and pass its test.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("count"), F.sum("weight").alias("total"))
-    blocks = F.least(F.ceil(F.col("total") / block_weight), "count").alias("blocks")
-    shared = store(sizes.where(F.col("count") > 1).select("group", "count", blocks))
+    sizes = members.groupBy("group").agg(
+        F.count("*").alias("count"),
+        F.least(F.ceil(F.sum("weight") / block_weight), F.count("*")).alias("blocks"),
+        F.struct(F.min("id"), F.bit_xor(F.xxhash64("id"))).alias("roster"),
+    )
+    # Of the groups that have the same members, one is enough.
+    distinct = sizes.where(F.col("count") > 1).groupBy("roster", "count", "blocks").agg(F.min("group").alias("group"))
+    shared = store(distinct.drop("roster"))
     placed = store(join_salted(members, shared, "group", F.col("id")).drop("count"))
 
     found = connected_components(store(_edges(_block_tiles(placed), items, matcher)), store)

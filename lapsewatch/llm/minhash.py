@@ -33,14 +33,16 @@ class MinHashSettings:
     """Documents are linked if their sets of ``shingle_words`` words overlap by ``min_percent`` (Jaccard).
 
     A signature has ``chunks`` chunks of ``chunk_symbols`` minima, each cut to ``symbol_bits`` bits. By
-    the pigeonhole principle, signatures that differ in at most ``radius`` symbols have a chunk with at
-    most ``chunk_errors`` differences. Indexing each chunk with every choice of that many symbols blanked
-    therefore finds all of them. The defaults allow 39 of 80, where a pair at 75% expects 20.
+    the pigeonhole principle, signatures that differ in at most ``radius`` symbols have more than
+    ``spare_chunks`` chunks with at most ``chunk_errors`` differences. Indexing each chunk with every
+    choice of that many symbols blanked therefore finds all of them, even if every document skips its
+    most crowded spare chunks. The defaults allow 57 differences in 132, where a pair at 75% expects 33.
     """
 
     min_percent: int = 75
     shingle_words: int = SHINGLE_WORDS
-    chunks: int = 20
+    chunks: int = 33
+    spare_chunks: int = 4
     chunk_symbols: int = 4
     chunk_errors: int = 1
     symbol_bits: int = 16
@@ -56,12 +58,12 @@ class MinHashSettings:
 
     @property
     def radius(self) -> int:
-        return self.chunks * (self.chunk_errors + 1) - 1
+        return (self.chunks - self.spare_chunks) * (self.chunk_errors + 1) - 1
 
     @property
     def search(self) -> HammingSearch:
         masks = masks_without([self.symbol_bits] * self.chunk_symbols, self.chunk_errors)
-        return HammingSearch(masks, self.symbol_bits, self.radius)
+        return HammingSearch(masks, self.symbol_bits, self.radius, self.spare_chunks)
 
     def miss_chance(self) -> float:
         """How likely a pair exactly at the threshold is to get signatures beyond the radius."""

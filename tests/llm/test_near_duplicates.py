@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from lapsewatch.frames import small_table
-from lapsewatch.llm import joins
+from lapsewatch.llm import hamming, joins
 from lapsewatch.llm.components import connected_components
 from lapsewatch.llm.minhash import MinHashSettings, drop_near_duplicates, near_duplicate_groups, signatures
 from lapsewatch.llm.texts import shingles
@@ -72,13 +72,26 @@ def test_the_index_finds_signatures_at_the_radius_however_their_differences_lie(
         assert sorted(found.collect()) == [(first + 1, first) for first in range(0, 80, 4)]
 
 
+def test_a_passage_in_every_document_makes_no_crowded_bucket(spark, monkeypatch):
+    link, largest = hamming.linked_components, []
+
+    def measured(members, *arguments):
+        largest.append(max((row["count"] for row in members.groupBy("group").count().collect()), default=0))
+        return link(members, *arguments)
+
+    monkeypatch.setattr(hamming, "linked_components", measured)
+    texts = [f"{prose(number, 250)} {prose('footer', 50)}" for number in range(3000)]
+    assert near_duplicate_groups(documents(spark, texts)).where("kept").count() == len(texts)
+    assert largest[0] < 30
+
+
 def test_signatures_differ_as_independent_permutations_would():
     settings = MinHashSettings()
     texts = [" ".join(f"{pair}w{word}" for word in range(size)) for pair in range(2000) for size in (44, 34)]
     symbols = signatures(shingles(pa.array(texts)), settings).view(np.uint16)
     distances = (symbols[::2] != symbols[1::2]).sum(axis=1)
-    assert distances.mean() == pytest.approx(20, abs=0.3)
-    assert distances.var() == pytest.approx(15, rel=0.1)
+    assert distances.mean() == pytest.approx(settings.symbols / 4, abs=0.3)
+    assert distances.var() == pytest.approx(settings.symbols * 3 / 16, rel=0.1)
     assert settings.miss_chance() < 2e-6
 
 
