@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.frames import sealed
 from lapsewatch.storage import Store
 
 
@@ -16,18 +15,22 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     longest chain, and the edges never become more (Liu and Tarjan, 2019). Every round is stored.
     """
     while True:
-        stepped = store(_step(edges))
-        edges = stepped.select("high", "low")
-        if stepped.where("moved").isEmpty():
-            return edges.toDF("id", "component")
+        # Stored, the parents get a shuffle of their own, which lets adaptive execution split a hub's edges.
+        parents = store(edges.groupBy("high").agg(F.min("low").alias("parent"), F.max("low").alias("furthest")))
+        if _are_stars(parents):
+            return parents.select(F.col("high").alias("id"), F.col("parent").alias("component"))
+        edges = store(_step(edges, parents.drop("furthest")))
 
 
-def _step(edges: DataFrame) -> DataFrame:
-    # Sealed, the parents get a shuffle of their own, which lets adaptive execution split a hub's edges.
-    parents = sealed(edges.groupBy("high").agg(F.min("low").alias("parent")))
+def _are_stars(parents: DataFrame) -> bool:
+    """Whether every node has just one smaller neighbour, which has none."""
+    deep = parents.join(parents.select(F.col("high").alias("parent")), "parent", "left_semi")
+    return parents.where(F.col("parent") != F.col("furthest")).isEmpty() and deep.isEmpty()
+
+
+def _step(edges: DataFrame, parents: DataFrame) -> DataFrame:
     joined = edges.join(parents, "high").join(parents.toDF("low", "grandparent"), "low", "left")
     one_end = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("parent"))
     other_end = F.coalesce("grandparent", "low")
-    moved = (F.col("low") != F.col("parent")) | F.col("grandparent").isNotNull()
     ends = [F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")]
-    return joined.where(one_end != other_end).groupBy(*ends).agg(F.max(moved).alias("moved"))
+    return joined.where(one_end != other_end).select(*ends).distinct()

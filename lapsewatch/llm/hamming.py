@@ -15,6 +15,9 @@ from lapsewatch.storage import Store
 
 BLOCK_SIGNATURES = 2048
 
+# Close signatures share many buckets, so looking into a few of them first settles most of the others.
+_EARLY_BUCKETS = 3
+
 
 def masks_without(widths: Sequence[int], left_out: int) -> tuple[int, ...]:
     """For a word cut into fields of ``widths`` bits, a signed mask for every way to blank ``left_out`` of them."""
@@ -56,7 +59,8 @@ class HammingSearch:
         shared = join_salted(entries, sizes, "group", F.col("id")).groupBy("id").agg(fullest_first.alias("buckets"))
         first_needed = F.array_position("buckets.place", F.get(F.array_distinct("buckets.place"), self.spare_words))
         needed = F.slice("buckets.group", first_needed.cast("int"), F.size("buckets"))
-        return shared.select(F.explode(needed).alias("group"), "id", F.lit(1).alias("weight"))
+        ranked = shared.select("id", F.posexplode(needed).alias("rank", "group"))
+        return ranked.select("group", "id", F.lit(1).alias("weight"), (F.col("rank") < _EARLY_BUCKETS).alias("early"))
 
     def closeness(self, rows: pa.RecordBatch) -> PairTest:
         """The test of whether two of these rows have signatures within the radius."""

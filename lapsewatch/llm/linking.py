@@ -3,17 +3,18 @@
 A group is cut into blocks of bounded weight. A task compares the rows of a tile, which is one block
 or two, and returns at most one edge per row. Two passes cover every pair:
 
-1. Each block is a tile, joined by a few scouts that visit all blocks of their group. That ties a large
-   family of near copies together in linear work.
-2. Members still outside their group's largest component meet every block of that group. Pairs inside
-   that component are connected already, so leaving them out loses nothing.
+1. Each small block is a tile, joined by a few scouts that visit all blocks of their group. An item takes
+   part in only a few of its groups. That ties even a huge family of near copies together in linear work.
+2. Members still outside their group's largest component are strays, and meet each other and that
+   component. Pairs inside it are connected already, so leaving them out loses nothing. Groups with the
+   same largest component are taken as one, so a family is visited once however many groups it fills.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.batches import importable
@@ -31,8 +32,8 @@ Matcher = Callable[[pa.RecordBatch, np.ndarray], PairTest]
 
 _TILE = ("group", "first_block", "second_block")
 
-# The scouts of a group weigh about this fraction of a block.
-_SCOUT_PARTS = 8
+# In the first pass a block has about this many members at most, and the scouts add this fraction to it.
+_FIRST_BLOCK_MEMBERS, _SCOUT_PARTS = 64, 8
 
 
 def linked_components(
@@ -40,29 +41,33 @@ def linked_components(
 ) -> DataFrame:
     """``id`` and ``component`` of the items that are linked, directly or not, with one of a smaller id.
 
-    ``members`` puts each ``id`` with a ``weight`` into any number of ``group``s. ``items`` has a row per
-    ``id`` with whatever ``matcher`` reads. Two items are linked if they share a group and pass its test.
+    The stored table ``members`` puts each ``id`` with a ``weight`` into any number of ``group``s, and says
+    which of them to try ``early``. ``items`` has a row per ``id`` with whatever ``matcher`` reads. All
+    items that share a group and pass its test end up connected, and every link has passed it.
     """
-    sizes = members.groupBy("group").agg(
-        F.count("*").alias("count"),
-        F.least(F.ceil(F.sum("weight") / block_weight), F.count("*")).alias("blocks"),
-        F.struct(F.min("id"), F.bit_xor(F.xxhash64("id"))).alias("roster"),
-    )
-    # Of the groups that have the same members, one is enough.
-    distinct = sizes.where(F.col("count") > 1).groupBy("roster", "count", "blocks").agg(F.min("group").alias("group"))
-    shared = store(distinct.drop("roster"))
-    placed = store(join_salted(members, shared, "group", F.col("id")).drop("count"))
-
-    found = connected_components(store(_edges(_block_tiles(placed), items, matcher)), store)
-    if shared.where(F.col("blocks") > 1).isEmpty():
+    early = members.where("early")
+    sizes = early.groupBy("group").agg(F.count("*").alias("count"), F.sum("weight").alias("weight"))
+    sizes = store(sizes.where(F.col("count") > 1).select("group", "count", _first_blocks(block_weight).alias("blocks")))
+    tiles = _block_tiles(join_salted(early, sizes, "group", F.col("id")))
+    found = connected_components(store(_edges(tiles, items, matcher)), store)
+
+    labelled = store(members.join(found, "id", "left").withColumn("node", F.coalesce("component", "id")))
+    unsettled = store(_unsettled_groups(labelled, block_weight))
+    if unsettled.isEmpty():
         return found
-
-    split = placed.where(F.col("blocks") > 1).join(found, "id", "left")
-    labelled = store(split.select("group", "id", "weight", F.coalesce("component", "id").alias("node")))
-    late_edges = store(_edges(_stray_tiles(labelled, block_weight, store), items, matcher))
+    regrouped = join_salted(labelled, unsettled, "group", F.col("id")).withColumn("group", F.col("largest"))
+    tiles = _stray_tiles(store(regrouped.select("group", "id", "weight", "node").distinct()), block_weight, store)
+    late_edges = store(_edges(tiles, items, matcher))
     if late_edges.isEmpty():
         return found
-    return connected_components(late_edges.union(found), store)
+    merged = connected_components(late_edges, store)
+    moved = found.join(merged.toDF("component", "into"), "component", "left")
+    return store(moved.select("id", F.coalesce("into", "component").alias("component")).union(merged))
+
+
+def _first_blocks(block_weight: int) -> Column:
+    by_weight = F.least(F.ceil(F.col("weight") / block_weight), "count")
+    return F.greatest(by_weight, F.ceil(F.col("count") / _FIRST_BLOCK_MEMBERS))
 
 
 def _block_tiles(placed: DataFrame) -> DataFrame:
@@ -74,19 +79,30 @@ def _block_tiles(placed: DataFrame) -> DataFrame:
     return tiles.withColumns({"second_block": F.col("first_block"), "node": F.col("id"), "is_first": F.lit(True)})
 
 
-def _stray_tiles(labelled: DataFrame, block_weight: int, store: Store) -> DataFrame:
-    """Strays fill the first blocks of a group and its largest component the rest, which need not meet."""
-    parts = labelled.groupBy("group", "node").agg(F.count("*").alias("count"), F.sum("weight").alias("weight"))
-    stray_blocks = F.ceil((F.sum("weight") - F.max("weight")) / block_weight)
-    plan = parts.groupBy("group").agg(
-        F.sum("count").alias("count"),
-        F.max_by("node", F.struct("weight", "node")).alias("largest"),
-        stray_blocks.alias("stray_blocks"),
-        (stray_blocks + F.ceil(F.max("weight") / block_weight)).alias("blocks"),
-    )
-    planned = join_salted(labelled, store(plan.where(F.col("stray_blocks") > 0)), "group", F.col("id"))
+def _unsettled_groups(labelled: DataFrame, block_weight: int) -> DataFrame:
+    """The groups that are in several components and were not one tile, with the ``largest`` of them."""
+    totals = [F.sum("weight").alias("weight"), F.bool_and("early").alias("early")]
+    parts = labelled.groupBy("group", "node").agg(F.count("*").alias("count"), *totals)
+    largest = F.max(F.struct("weight", "node"))["node"].alias("largest")
+    groups = parts.groupBy("group").agg(F.count("*").alias("parts"), F.sum("count").alias("count"), largest, *totals)
+    was_one_tile = F.col("early") & (_first_blocks(block_weight) == 1)
+    return groups.where((F.col("parts") > 1) & ~was_one_tile).select("group", "count", "largest")
 
-    is_stray, strays, draw = F.col("node") != F.col("largest"), F.col("stray_blocks"), F.xxhash64("group", "id")
+
+def _stray_tiles(regrouped: DataFrame, block_weight: int, store: Store) -> DataFrame:
+    """Strays fill the first blocks of a group and its namesake component the rest, which need not meet.
+
+    Strays are copied to every block, so that component is cut finely only if they are few.
+    """
+    is_stray = F.col("node") != F.col("group")
+    astray, settled = (F.sum(F.when(side, F.col("weight"))) for side in (is_stray, ~is_stray))
+    finely = F.least(settled / astray, F.count("*") / _FIRST_BLOCK_MEMBERS)
+    stray_blocks = F.ceil(astray / block_weight)
+    blocks = (stray_blocks + F.ceil(F.greatest(settled / block_weight, finely))).alias("blocks")
+    plan = regrouped.groupBy("group").agg(F.count("*").alias("count"), stray_blocks.alias("stray_blocks"), blocks)
+    planned = join_salted(regrouped, store(plan), "group", F.col("id"))
+
+    strays, draw = F.col("stray_blocks"), F.xxhash64("group", "id")
     own = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, F.col("blocks") - strays))
     others = F.sequence(F.lit(0), F.when(is_stray, F.col("blocks")).otherwise(strays) - 1)
     meetings = planned.select("group", "id", "node", own.alias("own"), F.explode(others).alias("other"))

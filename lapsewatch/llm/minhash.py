@@ -124,7 +124,8 @@ def _link_sets(sets: DataFrame, texts: DataFrame, settings: MinHashSettings, sto
     wanted = broadcast_if_small(members.select("id", "version", "signature"), 8 * settings.chunks)
     items = store(texts.withColumnRenamed("doc_id", "id").join(wanted, ["id", "version"]).dropDuplicates(["id"]))
     matcher, block_weight = partial(_overlap_test, settings), settings.block_size * _SHINGLES_PER_PLACE
-    return linked_components(members.select("group", "id", "weight"), items, matcher, block_weight, store)
+    placed = members.select("group", "id", "weight", F.lit(True).alias("early"))
+    return linked_components(placed, items, matcher, block_weight, store)
 
 
 def _sign(settings: MinHashSettings, text: pa.Array, doc_id: pa.Array, version: pa.Array) -> list:
