@@ -77,8 +77,8 @@ def mine_block_rules(
 
     FP-growth finds those in at least ``min_support`` of the blocked rows, and ``min_count`` of them. It
     lists every subset of a frequent URL, so it sees only each URL's ``basket_tokens`` most telling tokens;
-    support and confidence are then counted on all tokens of all rows. A rule stays if its confidence,
-    with one allowed row added against flukes, reaches ``min_confidence`` and no shorter rule covers it.
+    support and confidence are then counted on all tokens of all rows. A rule stays if its confidence
+    reaches ``min_confidence`` and no shorter rule covers it.
 
     Returns ``tokens``, ``anchor`` (the rarest of them), ``support`` (blocked rows) and ``confidence``.
     Rows without a label are ignored, repeated rows all count, and no blocked rows give no rules.
@@ -100,7 +100,7 @@ def mine_block_rules(
         candidates = store(members.join(frequent, "token").groupBy("tokens").agg(rarest))
 
         counted = _matches(baskets, candidates).groupBy("tokens", "anchor").agg(*totals)
-        scored = counted.withColumn("confidence", F.col("support") / (F.col("rows") + 1)).drop("rows")
+        scored = counted.withColumn("confidence", F.col("support") / F.col("rows")).drop("rows")
         confident = store(scored.where(F.col("confidence") >= min_confidence))
         covered = _matches(confident.select(F.col("tokens").alias("basket")), confident).where("basket != tokens")
         shortest = confident.join(covered.select(F.col("basket").alias("tokens")), "tokens", "left_anti")

@@ -20,6 +20,13 @@ def test_site_rules_match_their_sql(spark, corpus_dir):
     assert_matches_sql(listed, queries_sql.URL_SITE_RULES, corpus_dir)
 
 
+def test_mined_rules_block_unwanted_hosts_that_no_site_rule_covers(spark, tables):
+    unlisted = queries.url_verdicts(spark, str(tables / "sf0.1")).where("rule IS NULL").collect()
+    unwanted = [any(word in row.host for word in queries.UNWANTED_HOST_WORDS) for row in unlisted]
+    assert any(unwanted)
+    assert [row.verdict == "block" for row in unlisted] == unwanted
+
+
 def test_near_duplicates_match_their_sql(spark, corpus_dir):
     assert_matches_sql(queries.near_duplicates(spark, corpus_dir), queries_sql.NEAR_DUPLICATES, corpus_dir)
 

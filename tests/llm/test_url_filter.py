@@ -42,7 +42,7 @@ def test_rules_equal_a_count_of_all_combinations(mined):
         for combination in (chosen for size in (1, 2, 3) for chosen in combinations(tokens_of(url), size)):
             rows[combination] += 1
             blocked[combination] += is_blocked
-    confident = [tokens for tokens in rows if blocked[tokens] / (rows[tokens] + 1) >= 0.95]
+    confident = [tokens for tokens in rows if blocked[tokens] >= max(3, 0.95 * rows[tokens])]
     shortest = [tokens for tokens in confident if not any(set(other) < set(tokens) for other in confident)]
     assert {tuple(rule.tokens): rule.support for rule in mined.collect()} == {x: blocked[x] for x in shortest}
     assert sorted(shortest) == [("host:casino",), ("host:free", "path:bonus")]
