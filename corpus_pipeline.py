@@ -2,14 +2,22 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. Its result
 is written to the shared folder and read back for the next, so a lost executor costs part of one stage.
+
+    python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch import storage
 from lapsewatch.llm import decontamination, line_dedup, minhash, quality
-from lapsewatch.llm.queries import BENCHMARK, DOCUMENTS, LABELS, document_site, sequence_layout
-from lapsewatch.storage import materialize, scratch_tables
+from lapsewatch.llm.packing import assemble_sequences, pack_pieces
+from lapsewatch.llm.pieces import token_pieces
+from lapsewatch.llm.queries import BENCHMARK, DOCUMENTS, LABELS, PACKING_TOKENIZER, document_site, sequence_layout
+from lapsewatch.llm.word_cache import tokenizer_file
+from lapsewatch.reporting import publish_report
 
 COLUMNS = DOCUMENTS.schema.names
 
@@ -51,11 +59,38 @@ STAGES = [
 ]
 
 
+def _filtered(spark: SparkSession, sf_dir: str, store: storage.Store) -> dict[str, DataFrame]:
+    """The documents at the start, and after each stage that returns documents."""
+    docs = DOCUMENTS.read(spark, sf_dir)
+    tables = {"input": docs}
+    for name, stage in STAGES[:-1]:
+        docs = tables[name] = store(stage(spark, docs, sf_dir))
+    return tables
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. The tables between the stages are removed at the end."""
-    *filters, (last_name, last_stage) = STAGES
-    docs = DOCUMENTS.read(spark, sf_dir)
-    with scratch_tables(spark) as store:
-        for _, stage in filters:
-            docs = store(stage(spark, docs, sf_dir))
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+    name, last_stage = STAGES[-1]
+    with storage.scratch_tables(spark) as store:
+        *_, docs = _filtered(spark, sf_dir, store).values()
+        return storage.materialize(last_stage(spark, docs, sf_dir), name)
+
+
+def export(spark: SparkSession, sf_dir: str, output_path: str) -> dict:
+    """Write the ``sequences`` with their token ids, and report how many documents each stage left."""
+    with storage.scratch_tables(spark) as store:
+        tables = _filtered(spark, sf_dir, store)
+        *_, docs = tables.values()
+        packed = pack_pieces(token_pieces(docs, tokenizer_file(PACKING_TOKENIZER)))
+        sequences = storage.write_table(assemble_sequences(packed), storage.join(output_path, "sequences"))
+        documents = {name: table.count() for name, table in tables.items()}
+    return publish_report(spark, output_path, {"documents": documents, "sequences": sequences.count()})
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter a corpus and write it as packed training sequences.")
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the sequences and the report")
+    args = parser.parse_args()
+    session = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False).getOrCreate()
+    print(export(session, args.data_dir, args.output))
