@@ -64,6 +64,16 @@ def test_the_whole_run_packs_the_survivors(spark, folder):
     assert (rows[100].length, rows[100].ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4")))
 
 
+def test_exported_sequences_decode_to_the_surviving_texts(spark, folder, tmp_path):
+    report = corpus_pipeline.export(spark, folder, str(tmp_path))
+    assert list(report["documents"].values()) == [67, 35, 34, 33, 32]
+    tokenizer, decoded = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)), {}
+    for row in spark.read.parquet(str(tmp_path / "sequences")).collect():
+        pieces = np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])
+        decoded |= {number: tokenizer.decode(ids[:-1].tolist()) for number, ids in zip(row.doc_ids, pieces)}
+    assert decoded == {number: TEXTS[number] for number in [*range(0, 60, 2), 100]} | {101: prose(101, 100) + "\n"}
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
     clean = prose("clean", 100)
