@@ -1,6 +1,6 @@
 """Removing repeated passages by content-defined chunking.
 
-A gear hash rolls over each text, and a chunk starts at a word where the hash is lower than at the
+A gear hash rolls over each text, and a chunk starts at a word where the hash is no higher than at the
 words around it. Cuts thus depend only on nearby bytes: an insertion changes the chunks beside it and no
 others, and a passage falls into the same chunks wherever it stands. Only digests and offsets are shuffled.
 """
@@ -76,10 +76,11 @@ def gear_hashes(texts: Texts) -> np.ndarray:
 
 
 def content_defined_chunks(texts: Texts, reach: int) -> Spans:
-    """Cut before each word whose hash is lower than that of the ``reach`` words on either side.
+    """Cut before each word whose hash is no higher than that of the ``reach`` words on either side.
 
     Unlike a test of the hash's top bits, this needs no minimum size to carry along, and long chunks are
-    far rarer. In scripts without spaces every character counts as a word.
+    far rarer. A phrase that is said over and over is cut at every turn. In scripts without spaces every
+    character counts as a word.
     """
     is_start = texts.flags(_WIDE_CHARACTER).copy()
     is_start[texts.words(NOT_SPACE).starts] = True
@@ -88,7 +89,7 @@ def content_defined_chunks(texts: Texts, reach: int) -> Spans:
     lowest = np.arange(reach, len(places) - reach)
     lowest = lowest[text_of[lowest - reach] == text_of[lowest + reach]]
     for step in range(1, reach + 1):
-        lowest = lowest[(hashes[lowest] < hashes[lowest - step]) & (hashes[lowest] <= hashes[lowest + step])]
+        lowest = lowest[hashes[lowest] <= np.minimum(hashes[lowest - step], hashes[lowest + step])]
     return texts.split(places[lowest])
 
 
@@ -98,5 +99,9 @@ def _chunk_rows(reach: int, text: pa.Array, doc_id: pa.Array, version: pa.Array)
     digests, text_of = texts.hashes(chunks), owners(chunks.bounds)
     seen_above = np.ones(len(digests), bool)
     seen_above[np.unique(digests ^ mix(text_of), return_index=True)[1]] = False
-    starts, ends = chunks.starts - texts.bounds[text_of], chunks.ends - texts.bounds[text_of]
-    return [doc_id.take(text_of), version.take(text_of), digests.view(np.int64), starts, ends, seen_above]
+    # The turns of a phrase that is said over and over travel as one row.
+    goes_on = np.append(False, seen_above[1:] & seen_above[:-1] & (digests[1:] == digests[:-1]))[: len(digests)]
+    firsts, lasts = np.flatnonzero(~goes_on), np.flatnonzero(~np.roll(goes_on, -1))
+    rows = text_of[firsts]
+    starts, ends = chunks.starts[firsts] - texts.bounds[rows], chunks.ends[lasts] - texts.bounds[rows]
+    return [doc_id.take(rows), version.take(rows), digests[firsts].view(np.int64), starts, ends, seen_above[firsts]]

@@ -64,6 +64,11 @@ def test_passages_of_fifty_words_are_caught_and_other_text_stays(spark):
     assert all(row.text.startswith(head) and row.text.endswith(tail) for row, (head, tail) in zip(rows, ends))
 
 
+def test_a_word_said_over_and_over_is_cut_short(spark):
+    rows = by_id(remove_repeated_passages(documents(spark, [f"{prose(n, 20)} {'echo ' * 90}end" for n in range(2)])))
+    assert all(row.text.startswith(prose(n, 20)) and row.text.count("echo") < 15 for n, row in enumerate(rows))
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     text, other = prose(0, 80), prose(1, 80)
