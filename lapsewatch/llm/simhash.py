@@ -1,6 +1,6 @@
 """64-bit SimHash fingerprints, and the documents whose fingerprints differ in only a few bits."""
 
-from functools import partial
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -15,25 +15,30 @@ from lapsewatch.llm.texts import SHINGLE_WORDS, owners, shingles
 from lapsewatch.storage import materialize, scratch_tables
 
 BITS = 64
+FINGERPRINT_OF_TEXT = {"fingerprint": "text"}
 
 # How each value of a byte votes on its eight bits.
 _VOTES = 2.0 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) - 1
 
 
 def with_fingerprint(
-    docs: DataFrame, text: str = "text", name: str = "fingerprint", term_words: int = SHINGLE_WORDS
+    docs: DataFrame, columns: Mapping[str, str] = FINGERPRINT_OF_TEXT, term_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """Add the fingerprint of each row's text as a long.
+    """Add, as a long under each name in ``columns``, the fingerprint of the text column that it maps to.
 
     A term is a run of ``term_words`` words. Its hash votes for or against each bit, with a weight of
     1 + log2(occurrences) rounded down, so that a refrain cannot outvote the rest of a text. A tied bit
     is 0, and so is the fingerprint of a text without words. It depends on nothing but the text.
     """
-    require_columns(docs, [text], "Fingerprinting")
-    return with_computed(docs, partial(_fingerprints, term_words), [text], f"`{name}` long")
+    require_columns(docs, columns.values(), "Fingerprinting")
 
+    def compute(*texts: pa.Array) -> list[np.ndarray]:
+        return [_fingerprints(text, term_words) for text in texts]
 
-def _fingerprints(term_words: int, text: pa.Array) -> list[np.ndarray]:
+    return with_computed(docs, compute, [*columns.values()], ", ".join(f"`{name}` long" for name in columns))
+
+
+def _fingerprints(text: pa.Array, term_words: int) -> np.ndarray:
     terms = shingles(text, term_words)
     _, weights = np.frexp(terms.counts)
     weights, first_cell = weights.astype(float), owners(terms.bounds) * 256
@@ -41,7 +46,7 @@ def _fingerprints(term_words: int, text: pa.Array) -> list[np.ndarray]:
         np.bincount(first_cell + byte, weights, 256 * len(text)).reshape(-1, 256) @ _VOTES
         for byte in terms.hashes.astype("<u8").view(np.uint8).reshape(-1, 8).T
     ]
-    return [np.packbits(np.hstack(tallies) > 0, axis=1).view("<i8").ravel()]
+    return np.packbits(np.hstack(tallies) > 0, axis=1).view("<i8").ravel()
 
 
 def likeness(one: Column, other: Column) -> Column:

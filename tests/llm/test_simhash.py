@@ -30,8 +30,7 @@ def test_fingerprints_are_the_weighted_vote_of_each_text_alone(spark):
 def test_edited_texts_are_more_alike_than_unrelated_ones(spark):
     rows = [(prose(seed, 300), edited(prose(seed, 300), 3, seed), prose(-seed - 0.5, 300)) for seed in range(50)]
     table = small_table(spark, rows, "text string, near string, far string")
-    for name in table.columns:
-        table = with_fingerprint(table, name, name)
+    table = with_fingerprint(table, {name: name for name in table.columns})
     near, far = (likeness(F.col("text"), F.col(name)) for name in ("near", "far"))
     least_near, most_far, usual_far = table.agg(F.min(near), F.max(far), F.avg(far)).first()
     assert least_near > most_far
