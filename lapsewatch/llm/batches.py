@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lapsewatch.llm.joins import unused_name
+
 # Working arrays are some tens of times the text they describe; at this size they stay near the CPU's caches.
 SLICE_BYTES = 2**19
 
@@ -33,14 +35,6 @@ def importable(df: DataFrame) -> DataFrame:
     return df
 
 
-def unused_name(df: DataFrame, stem: str) -> str:
-    """A column name that ``df`` does not have, in any letter case."""
-    taken = {name.lower() for name in df.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
-
-
 def list_array(bounds: np.ndarray, values) -> pa.ListArray:
     """Lists of which the i-th holds ``values[bounds[i]:bounds[i + 1]]``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

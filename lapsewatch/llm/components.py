@@ -9,10 +9,10 @@ from lapsewatch.storage import Store
 def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     """``id`` and ``component``, the smallest node reachable, for every node that is not that node itself.
 
-    Each edge leads from a ``high`` node to a smaller ``low`` one. In a round every node takes its
+    Each edge leads from a ``high`` node to a smaller ``low`` one. In a step every node takes its
     smallest neighbour as parent; the edge to the parent then skips to the grandparent, and any other
-    edge moves up to the parents of its ends. Paths halve, so rounds grow with the logarithm of the
-    longest chain, and the edges never become more (Liu and Tarjan, 2019). Every round is stored.
+    edge moves up to the parents of its ends. Paths halve, so the steps grow with the logarithm of the
+    longest chain, and the edges never become more (Liu and Tarjan, 2019). Every step is stored.
     """
     while True:
         # Stored, the parents get a shuffle of their own, which lets adaptive execution split a hub's edges.

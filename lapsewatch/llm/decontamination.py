@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.frames import require_columns
-from lapsewatch.llm.batches import unused_name, with_computed
-from lapsewatch.llm.joins import attach
+from lapsewatch.llm.batches import with_computed
+from lapsewatch.llm.joins import attach, unused_name
 from lapsewatch.llm.spans import SPAN_LIST, cut_out
 from lapsewatch.llm.texts import LETTER_OR_DIGIT, Spans, Texts, growing_windows, owners, ranges
 from lapsewatch.operators.ranking import with_total_before

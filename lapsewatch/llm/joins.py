@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.batches import unused_name
 from lapsewatch.operators.skew import task_count
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -15,6 +14,14 @@ _SHARDS_PER_TASK = 4
 _LEAST_SHARD_ROWS = 64
 
 
+def unused_name(df: DataFrame, stem: str) -> str:
+    """A column name that ``df`` does not have, in any letter case."""
+    taken = {name.lower() for name in df.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def text_key() -> dict[str, Column]:
     """What identifies a text: findings about one never reach another that was given the same id."""
     return {"doc_id": F.col("doc_id").cast("long"), "version": F.hash("text")}
@@ -57,7 +64,7 @@ def join_salted(rows: DataFrame, summary: DataFrame, key: str, spread_by: Column
     """
     most = _SHARDS_PER_TASK * task_count(rows)
     shards = F.least(F.ceil(F.col("count") / _LEAST_SHARD_ROWS), F.lit(most)).alias("shards")
-    frequent = summary.where(F.col("count") > _LEAST_SHARD_ROWS).orderBy(F.desc("count"), key).limit(most)
+    frequent = summary.orderBy(F.desc("count"), key).limit(most)
     plan = F.broadcast(frequent.select(key, shards))
     ways = F.coalesce("shards", F.lit(1))
     dealt = rows.join(plan, key, "left").select(*rows.columns, F.pmod(F.xxhash64(spread_by), ways).alias("salt"))

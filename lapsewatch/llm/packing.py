@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.frames import require_columns
-from lapsewatch.llm.batches import importable, unused_name
+from lapsewatch.llm.batches import importable
 from lapsewatch.llm.grouping_ga import Island
+from lapsewatch.llm.joins import unused_name
 from lapsewatch.llm.pieces import SEQUENCE_TOKENS
 from lapsewatch.operators.skew import task_count
 from lapsewatch.storage import materialize

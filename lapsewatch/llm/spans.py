@@ -5,8 +5,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.batches import unused_name, with_computed
-from lapsewatch.llm.joins import attach, text_key
+from lapsewatch.llm.batches import with_computed
+from lapsewatch.llm.joins import attach, text_key, unused_name
 from lapsewatch.llm.texts import Texts, bounds_of, owners, row_sums
 
 # Offsets count the UTF-8 bytes of the original text, and the end is exclusive.

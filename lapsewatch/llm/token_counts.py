@@ -1,6 +1,6 @@
 """Counting the tokens of a SentencePiece BPE model by rank-synchronous array merging.
 
-The distinct pre-tokens of a slice of texts lie in one ragged array of symbols. In each round every one
+The distinct pre-tokens of a slice of texts lie in one ragged array of symbols. In each step every one
 of them merges its lowest-ranked pair at the same time. Those with no pair left drop out, and their
 surviving symbols are the tokens. The SentencePiece library only reads the vocabulary.
 """
@@ -25,8 +25,8 @@ from lapsewatch.llm.word_cache import WordCache, broadcast_file
 # How SentencePiece writes a space inside a piece.
 SPACE_MARK = "▁"
 
-# A round merges one pair, so rounds cost the square of a pre-token's length. Longer ones use a heap.
-MAX_ROUND_SYMBOLS = 256
+# A step merges one pair, so the steps cost the square of a pre-token's length. Longer ones use a heap.
+MAX_ARRAY_SYMBOLS = 256
 
 _NO_MERGE = 2**30
 _CODE_POINTS = 0x110000
@@ -84,13 +84,13 @@ class PairMerger:
         sizes = pc.utf8_length(pre_tokens).to_numpy()
         symbols = np.frombuffer(Texts.of(pre_tokens).data.decode().encode("utf-32-le"), "<u4").astype(np.int64)
         bounds, counts = bounds_of(sizes), np.zeros(len(sizes), np.int32)
-        usual = np.flatnonzero((sizes > 0) & (sizes <= MAX_ROUND_SYMBOLS))
-        counts[usual] = self._merge_in_rounds(symbols[ranges(bounds[usual], sizes[usual])], sizes[usual])
-        for long in np.flatnonzero(sizes > MAX_ROUND_SYMBOLS):
+        usual = np.flatnonzero((sizes > 0) & (sizes <= MAX_ARRAY_SYMBOLS))
+        counts[usual] = self._merge_together(symbols[ranges(bounds[usual], sizes[usual])], sizes[usual])
+        for long in np.flatnonzero(sizes > MAX_ARRAY_SYMBOLS):
             counts[long] = self._costs[self._merge_by_heap(symbols[bounds[long] : bounds[long + 1]].tolist())].sum()
         return Texts(counts.tobytes(), 4 * np.arange(len(counts) + 1))
 
-    def _merge_in_rounds(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def _merge_together(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         counts, alive = np.zeros(len(sizes), np.int64), np.arange(len(sizes))
         while len(alive):
             bounds = bounds_of(sizes)
