@@ -6,8 +6,8 @@ A table has one writer at a time.
 
 Every so many batches are compacted into one folder, together with earlier compactions that are no
 longer, so a read opens few folders however old the table is. Those folders and the history are
-partitioned, and a lookup opens only the partitions that it needs. A folder that a compaction covers is
-not read again and may be expired.
+partitioned, and a lookup opens only the partitions that it needs. Single batches are sorted by partition
+instead, for Parquet to skip by. A folder that a compaction covers is not read again and may be expired.
 """
 
 import math
@@ -33,7 +33,7 @@ KEY_BUCKETS = 64
 
 def key_bucket(*keys: str) -> Column:
     """A partitioning for tables that are looked up by key."""
-    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("string")
 
 
 class Layer(NamedTuple):
@@ -46,7 +46,8 @@ class Layer(NamedTuple):
 class AppendTable:
     """Rows that are added in batches and never change.
 
-    ``partition`` must never be null. A compaction keeps what ``condense`` makes of its rows; None turns it off.
+    ``partition`` is a plain word, number or date as text.
+    A compaction keeps what ``condense`` makes of its rows; None turns it off.
     """
 
     def __init__(
@@ -90,9 +91,10 @@ class AppendTable:
         return chosen
 
     def _write(self, layer: Layer, rows: DataFrame) -> None:
-        rows, partitions = rows.to(self.schema), []
-        if self._is_partitioned(layer):
-            rows, partitions = rows.withColumn("part", self.partition).hint("rebalance", "part"), ["part"]
+        rows, partitions = rows.to(self.schema), ["part"] if self._is_partitioned(layer) else []
+        if self.partition is not None:
+            rows = rows.withColumn("part", self.partition)
+            rows = rows.hint("rebalance", "part") if partitions else rows.sortWithinPartitions("part")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.option("partitionOverwriteMode", "static").parquet(self._folder(layer), "overwrite", partitions)
         self._finished.add(layer)
@@ -115,15 +117,19 @@ class AppendTable:
             self._write(Layer(batch_id, batch_id), rows)
 
     def scan(self, layers: Sequence[Layer], like: DataFrame | None = None) -> DataFrame:
-        """The rows of some folders, or at least those in the partitions that the rows of ``like`` would go to."""
-        pruned = [layer for layer in layers if like is not None and self._is_partitioned(layer)]
-        paths = [self._folder(layer) for layer in layers if layer not in pruned]
-        parts = [str(row[0]) for row in like.select(self.partition).distinct().collect()] if pruned else []
-        for layer in pruned if parts else []:
-            paths += storage.glob(self.spark, storage.join(self._folder(layer), f"part={{{','.join(parts)}}}"))
+        """The rows of some folders, or just those in the partitions that the rows of ``like`` would go to."""
+        prunes = bool(layers) and like is not None and self.partition is not None
+        parts = ",".join(row[0] for row in like.select(self.partition).distinct().collect()) if prunes else ""
+        paths = []
+        for layer in layers:
+            folder, by_part = self._folder(layer), prunes and self._is_partitioned(layer)
+            paths += storage.glob(self.spark, storage.join(folder, f"part={{{parts}}}")) if by_part else [folder]
         if not paths:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        rows = self.spark.read.schema(f"{self.schema.toDDL()}, part string").parquet(*paths, recursiveFileLookup=True)
+        # Only the files of a single batch have the column; the others have it in their path.
+        wanted = "part IS NULL OR part IN ('" + parts.replace(",", "', '") + "')"
+        return (rows.where(wanted) if prunes else rows).drop("part")
 
     def batch(self, batch_id: int) -> DataFrame:
         return self.scan([Layer(batch_id, batch_id)])
