@@ -101,6 +101,15 @@ def scan_csv(
     return CsvRecords(text.select("file_name", "line_text", row.alias("row"), F.array(*failures).alias("unreadable")))
 
 
+def _distinct_names(headings: Sequence[str | None]) -> list[str]:
+    """An empty or repeated heading is told apart by its position, as in ``_c8`` and ``Price_9``."""
+    names = []
+    for position, heading in enumerate(headings):
+        name = heading or f"_c{position}"
+        names.append(f"{name}_{position}" if name.lower() in map(str.lower, names) else name)
+    return names
+
+
 def _scan_text(
     spark: SparkSession, path: str, names: Sequence[str] | None, multi_line: bool
 ) -> tuple[Sequence[str], DataFrame]:
@@ -116,11 +125,14 @@ def _scan_text(
         columnPruning=False,
     )
     written = (reader.csv(path, header=False).first() or ()) if header else names
-    names = [name or f"_c{number}" for number, name in enumerate(written)]
-    # The header check sees an unnamed column as the null marker, so it is declared as that.
-    declared = [*(_UNUSED_NULL_MARKER if name is None else name for name in written), _MALFORMED]
-    layout = StructType([StructField(name, StringType()) for name in declared])
-    scan = reader.csv(path, layout, header=header, enforceSchema=False)
+    names = _distinct_names(written)
+    # The header check sees an unnamed column as the null marker, and cannot take the same name twice.
+    declared = [_UNUSED_NULL_MARKER if name is None else name for name in written]
+    checked = len({name.lower() for name in declared}) == len(declared)
+    layout = StructType([StructField(name, StringType()) for name in [*(declared if checked else names), _MALFORMED]])
+    scan = reader.csv(path, layout, header=header, enforceSchema=not checked)
+    if not checked and len(scan.inputFiles()) > 1:
+        raise ValueError(f"Headers that repeat a name cannot be compared; read the files in {path} as exports.")
     fields = [f"field_{number}" for number in range(len(names))]
     text = sealed(scan.select("*", "_metadata.file_path").toDF(*fields, "line_text", "file_name"))
     if multi_line and len(fields) > 1:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lapsewatch import storage
-from lapsewatch.reporting import publish_report
+from lapsewatch.reporting import figures, publish_report
 from lapsewatch.sources.csv_tables import CsvRecords
 
 OK = "ok"
@@ -33,8 +33,8 @@ def _unreadable_counts(columns: Sequence[str], is_accepted: Column) -> Column:
     return F.to_json(F.struct(*(count.alias(name) for count, name in zip(counts, columns)))).alias("unreadable_values")
 
 
-def _report(counts: Observation) -> dict[str, Any]:
-    return {name: json.loads(value) if isinstance(value, str) else value for name, value in counts.get.items()}
+def _report(counts: dict[str, Any]) -> dict[str, Any]:
+    return {name: json.loads(value) if isinstance(value, str) else value for name, value in counts.items()}
 
 
 def load_records(records: DataFrame, output_path: str, reject: Sequence[str], typed: Sequence[str] = ()) -> DataFrame:
@@ -55,7 +55,7 @@ def load_records(records: DataFrame, output_path: str, reject: Sequence[str], ty
     slim = observed.withColumn("line_text", F.when(status.isin(*reject), F.col("line_text"))).drop("unreadable")
     stored = storage.write_table(slim, storage.join(output_path, "records"))
     storage.write_table(quarantined_lines(stored, reject), storage.join(output_path, "quarantine"))
-    publish_report(records.sparkSession, output_path, _report(counts))
+    publish_report(records.sparkSession, output_path, _report(counts.get))
     return stored.drop("line_text")
 
 
@@ -67,20 +67,21 @@ def take_in_csv(records: CsvRecords, output_path: str, strict: bool, first_pass:
     and they go to ``quarantine``.
     """
     is_malformed, counts = F.col("line_text").isNotNull(), Observation()
-    observed = records.table.observe(
-        counts,
+    measures = [
         F.count("*").alias("records"),
         F.count_if(is_malformed).alias("rejected"),
         _unreadable_counts(records.well_formed().columns, ~is_malformed),
-    )
-    rows = CsvRecords(observed).all_or_fail() if strict else CsvRecords(observed).well_formed()
+    ]
+    observed = CsvRecords(records.table.observe(counts, *measures))
+    rows = observed.all_or_fail() if strict else observed.well_formed()
     if first_pass:
         result = first_pass(rows)
     else:
         rows.write.format("noop").mode("overwrite").save()
         result = records.well_formed()
 
-    report = _report(counts)
+    # Adaptive execution discards what was observed in a stage that gave no rows.
+    report = _report(figures(records.table.agg(*measures)) if result.isEmpty() else counts.get)
     malformed = records.table.where(is_malformed & F.lit(report["rejected"] > 0)).select("file_name", "line_text")
     storage.write_table(malformed, storage.join(output_path, "quarantine"))
     publish_report(result.sparkSession, output_path, report)

@@ -40,6 +40,13 @@ def test_every_record_is_read_or_quarantined(spark, tmp_path, damage, quarantine
     assert json.loads((intake / "report.json").read_text())["records"] == 1000
 
 
+@pytest.mark.parametrize("records", [[], ["cut,short"]], ids=["no record", "no good record"])
+def test_a_file_without_usable_records_is_accounted_for(spark, tmp_path, records):
+    (tmp_path / "lines.csv").write_text("\n".join([INVOICE_HEADER, *records]))
+    report = preprocessing.run(spark, str(tmp_path / "lines.csv"), str(tmp_path / "out")).report
+    assert (report["raw_rows"], report["intake"]["records"], report["intake"]["rejected"]) == (0, *[len(records)] * 2)
+
+
 @pytest.mark.parametrize(
     "damage, multi_line",
     [

@@ -116,3 +116,9 @@ def test_times_are_read_by_the_first_layout_that_fits(spark):
     times = export_audits.read_times(lines, ["M/d/yyyy H:mm"]).orderBy("line_no")
     assert times.select("layout", "parsed_ts").collect() == list(expected.values())
     assert times.where(F.col("time_text").isNull()).count() == 1
+
+
+def test_empty_and_repeated_headings_are_named_by_position(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("CustomerID,Note,note,,\n1,a,b,c,d\n")
+    (row,) = csv_tables.read_customers(spark, str(tmp_path)).collect()
+    assert row.asDict() == {"customer_id": 1, "Note": "a", "note_2": "b", "_c3": "c", "_c4": "d"}
