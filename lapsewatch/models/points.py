@@ -80,16 +80,22 @@ class TrainingSet:
         return np.array([moments for number, _, moments in self._cells if number == sample])
 
 
-@contextmanager
-def training_set(rows: DataFrame, draws: Sequence[Column] = ()) -> Iterator[TrainingSet]:
-    """Cache the measures of ``rows`` for the scans of a fit, and standardise them over all rows.
+def standardised(rows: DataFrame, draws: Sequence[Column | str] = ()) -> TrainingSet:
+    """The measures of ``rows`` as points, standardised over all rows. Each scan of a fit reads ``rows`` again.
 
     Sample i has the rows where ``draws[i]`` holds. Without draws, sample 0 has every row.
     """
+    scaler = Scaler.fit(rows, RFM_MEASURES)
+    if draws:
+        sampled = rows.select("*", F.posexplode(F.array(*draws)).alias("sample", "drawn")).where("drawn")
+    else:
+        sampled = rows.withColumn("sample", F.lit(0))
+    return TrainingSet(scaler, sampled.select("sample", *coordinates(scaler.z_scores())))
+
+
+@contextmanager
+def training_set(rows: DataFrame, draws: Sequence[Column] = ()) -> Iterator[TrainingSet]:
+    """``standardised``, with the measures cached for the length of the ``with`` block."""
     drawn = {f"drawn_{sample}": draw for sample, draw in enumerate(draws)}
-    membership = drawn or {"sample": F.lit(0)}
-    with cached(rows.withColumns(membership).select(*RFM_MEASURES, *membership)) as measures:
-        scaler = Scaler.fit(measures, RFM_MEASURES)
-        if drawn:
-            measures = measures.select("*", F.posexplode(F.array(*drawn)).alias("sample", "drawn")).where("drawn")
-        yield TrainingSet(scaler, measures.select("sample", *coordinates(scaler.z_scores())))
+    with cached(rows.withColumns(drawn).select(*RFM_MEASURES, *drawn)) as measures:
+        yield standardised(measures, list(drawn))

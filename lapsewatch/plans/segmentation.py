@@ -12,7 +12,7 @@ from lapsewatch import storage
 from lapsewatch.frames import cached, run_together
 from lapsewatch.models import kmeans, mixture, mllib, preparation, selection
 from lapsewatch.models.evaluation import cluster_profiles
-from lapsewatch.models.points import training_set
+from lapsewatch.models.points import standardised
 from lapsewatch.models.preparation import SEED
 from lapsewatch.reporting import figures, publish_report
 from lapsewatch.sources import inputs
@@ -73,9 +73,9 @@ def segment_customers(
         if sizes["train_rows"] < max(ks):
             logger.warning("Only %d customers are fit for training, so the segments mean little", sizes["train_rows"])
         train, test = preparation.split_sides(rows)
-        with training_set(train) as training:
-            sweep = selection.select_k(fit_kmeans_range(training, ks, seed), test)
-            soft = fit_mixture(training, sweep.best_k, seed)
+        training = standardised(train)
+        sweep = selection.select_k(fit_kmeans_range(training, ks, seed), test)
+        soft = fit_mixture(training, sweep.best_k, seed)
         labels = selection.assign_clusters(rows, {"kmeans_cluster": sweep.best, "mixture_cluster": soft})
         comparison, stored = run_together(
             spark,
@@ -103,8 +103,8 @@ def compare_segment_models(customers: DataFrame, output_path: str, k: int = 2, s
     spark = customers.sparkSession
     with cached(preparation.with_split(preparation.clustering_input(customers), seed)) as rows:
         train, test = preparation.split_sides(rows)
-        with training_set(train) as training:
-            hard, soft = kmeans.fit_kmeans_range(training, [k], seed)[k], mixture.fit_mixture(training, k, seed)
+        training = standardised(train)
+        hard, soft = kmeans.fit_kmeans_range(training, [k], seed)[k], mixture.fit_mixture(training, k, seed)
         models = {"kmeans": hard, "mixture": soft}
         report = _comparison(test, models)
     own_score = [F.when(F.col("model") == name, _repeated(score)) for name, score in report["silhouettes"].items()]
