@@ -8,6 +8,9 @@ or two, and returns at most one edge per row. Two passes cover every pair:
 2. Members still outside their group's largest component are strays, and meet each other and that
    component. Pairs inside it are connected already, so leaving them out loses nothing. Groups with the
    same largest component are taken as one, so a family is visited once however many groups it fills.
+
+Where strays far outnumber that component, they first meet it alone. Copies that resemble one original
+but not each other thus join it in linear work too, and are no longer strays in the second pass.
 """
 
 from collections.abc import Callable, Iterator
@@ -32,8 +35,11 @@ Matcher = Callable[[pa.RecordBatch, np.ndarray], PairTest]
 
 _TILE = ("group", "first_block", "second_block")
 
-# In the first pass a block has about this many members at most, and the scouts add this fraction to it.
-_FIRST_BLOCK_MEMBERS, _SCOUT_PARTS = 64, 8
+# In the first pass a block has about this many members at most, and about this many scouts visit it.
+_FIRST_BLOCK_MEMBERS, _SCOUTS = 64, 8
+
+# Strays that fill more than this many times the blocks of a component far outnumber it.
+_OUTNUMBERED = 3
 
 
 def linked_components(
@@ -51,16 +57,22 @@ def linked_components(
     tiles = _block_tiles(join_salted(early, sizes, "group", F.col("id")))
     found = connected_components(store(_edges(tiles, items, matcher)), store)
 
-    labelled = store(members.join(found, "id", "left").withColumn("node", F.coalesce("component", "id")))
-    unsettled = store(_unsettled_groups(labelled, block_weight))
-    if unsettled.isEmpty():
+    regrouped, plan = _regroup(members, found, block_weight, store)
+    outnumbered = plan.where(F.col("stray_blocks") > _OUTNUMBERED * (F.col("blocks") - F.col("stray_blocks")))
+    if not outnumbered.isEmpty():
+        tiles = _stray_tiles(regrouped, outnumbered, meet_each_other=False)
+        found = _extended(found, store(_edges(tiles, items, matcher)), store)
+        regrouped, plan = _regroup(members, found, block_weight, store)
+    if plan.isEmpty():
         return found
-    regrouped = join_salted(labelled, unsettled, "group", F.col("id")).withColumn("group", F.col("largest"))
-    tiles = _stray_tiles(store(regrouped.select("group", "id", "weight", "node").distinct()), block_weight, store)
-    late_edges = store(_edges(tiles, items, matcher))
-    if late_edges.isEmpty():
+    return _extended(found, store(_edges(_stray_tiles(regrouped, plan), items, matcher)), store)
+
+
+def _extended(found: DataFrame, edges: DataFrame, store: Store) -> DataFrame:
+    """The components once ``edges`` between them are added."""
+    if edges.isEmpty():
         return found
-    merged = connected_components(late_edges, store)
+    merged = connected_components(edges, store)
     moved = found.join(merged.toDF("component", "into"), "component", "left")
     return store(moved.select("id", F.coalesce("into", "component").alias("component")).union(merged))
 
@@ -72,7 +84,7 @@ def _first_blocks(block_weight: int) -> Column:
 
 def _block_tiles(placed: DataFrame) -> DataFrame:
     blocks = F.col("blocks")
-    is_scout = F.pmod(F.xxhash64("id", "group"), blocks * _SCOUT_PARTS) == 0
+    is_scout = F.pmod(F.xxhash64("id", "group"), F.col("count") + _SCOUTS) < _SCOUTS
     own = F.array(F.pmod(F.xxhash64("group", "id"), blocks))
     visits = F.explode(F.when(is_scout, F.sequence(F.lit(0), blocks - 1)).otherwise(own))
     tiles = placed.select("group", "id", visits.alias("first_block"))
@@ -89,22 +101,31 @@ def _unsettled_groups(labelled: DataFrame, block_weight: int) -> DataFrame:
     return groups.where((F.col("parts") > 1) & ~was_one_tile).select("group", "count", "largest")
 
 
-def _stray_tiles(regrouped: DataFrame, block_weight: int, store: Store) -> DataFrame:
-    """Strays fill the first blocks of a group and its namesake component the rest, which need not meet.
+def _regroup(members: DataFrame, found: DataFrame, block_weight: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The members of unsettled groups, under the name of their largest component, and a plan of their blocks.
 
-    Strays are copied to every block, so that component is cut finely only if they are few.
+    Strays fill the first blocks and that component the rest. Strays are copied to every block, so the
+    component is cut finely only if they are few.
     """
+    labelled = store(members.join(found, "id", "left").withColumn("node", F.coalesce("component", "id")))
+    unsettled = join_salted(labelled, store(_unsettled_groups(labelled, block_weight)), "group", F.col("id"))
+    regrouped = store(unsettled.select(F.col("largest").alias("group"), "id", "weight", "node").distinct())
+
     is_stray = F.col("node") != F.col("group")
     astray, settled = (F.sum(F.when(side, F.col("weight"))) for side in (is_stray, ~is_stray))
     finely = F.least(settled / astray, F.count("*") / _FIRST_BLOCK_MEMBERS)
     stray_blocks = F.ceil(astray / block_weight)
     blocks = (stray_blocks + F.ceil(F.greatest(settled / block_weight, finely))).alias("blocks")
     plan = regrouped.groupBy("group").agg(F.count("*").alias("count"), stray_blocks.alias("stray_blocks"), blocks)
-    planned = join_salted(regrouped, store(plan), "group", F.col("id"))
+    return regrouped, store(plan)
+
 
+def _stray_tiles(regrouped: DataFrame, plan: DataFrame, meet_each_other: bool = True) -> DataFrame:
+    planned, is_stray = join_salted(regrouped, plan, "group", F.col("id")), F.col("node") != F.col("group")
     strays, draw = F.col("stray_blocks"), F.xxhash64("group", "id")
     own = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, F.col("blocks") - strays))
-    others = F.sequence(F.lit(0), F.when(is_stray, F.col("blocks")).otherwise(strays) - 1)
+    for_strays = F.sequence(F.lit(0) if meet_each_other else strays, F.col("blocks") - 1)
+    others = F.when(is_stray, for_strays).otherwise(F.sequence(F.lit(0), strays - 1))
     meetings = planned.select("group", "id", "node", own.alias("own"), F.explode(others).alias("other"))
     tile = {
         "first_block": F.least("own", "other"),

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from lapsewatch.frames import small_table
-from lapsewatch.llm import hamming, joins
+from lapsewatch.llm import hamming, joins, linking
 from lapsewatch.llm.components import connected_components
 from lapsewatch.llm.minhash import MinHashSettings, drop_near_duplicates, near_duplicate_groups, signatures
 from lapsewatch.llm.texts import shingles
@@ -85,6 +85,21 @@ def test_a_passage_in_every_document_makes_no_crowded_bucket(spark, monkeypatch)
     assert largest[0] < 30
 
 
+@pytest.mark.parametrize("changes", [1, 5], ids=["all alike", "alike only to the original"])
+def test_a_large_family_is_linked_in_linear_work(spark, monkeypatch, changes):
+    edges, compared = linking._edges, []
+
+    def measured(tiles, *arguments):
+        compared.append(tiles.count())
+        return edges(tiles, *arguments)
+
+    monkeypatch.setattr(linking, "_edges", measured)
+    texts = [edited(prose("original", 200), changes * (number != 777), number) for number in range(3000)]
+    groups = near_duplicate_groups(documents(spark, texts), MinHashSettings(block_size=64))
+    assert groups.select("component_id").distinct().collect() == [(0,)]
+    assert sum(compared) < 12 * len(texts), compared
+
+
 def test_signatures_differ_as_independent_permutations_would():
     settings = MinHashSettings()
     texts = [" ".join(f"{pair}w{word}" for word in range(size)) for pair in range(2000) for size in (44, 34)]
