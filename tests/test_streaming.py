@@ -186,6 +186,11 @@ def test_a_stopped_merge_is_finished_though_the_next_delivery_is_another(spark,
     assert_same_rows(merged.select("customer_id", "frequency", "monetary"), [(1, 1, 10.0), (8, 1, 5.0)])
 
 
+def test_a_delivery_that_the_ledger_already_has_changes_nothing(spark, tmp_path):
+    merged = merge_feed(ledger(spark, [line()]), feed(spark, [arrival("2024-02-01")]), str(tmp_path))
+    assert merged.select("monetary", "change").collect() == [(5.0, "unchanged")]
+
+
 def test_upserts_stay_right_across_compactions_replays_and_reopening(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_tables, "COMPACT_EVERY", 2)
     schema = "key string, total bigint"
