@@ -3,7 +3,9 @@
 Everything here is a DataFrame expression or MLlib's FP-growth, so no row leaves the JVM.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -17,6 +19,9 @@ from lapsewatch.storage import Store, materialize, scratch_tables
 
 ALLOW, BLOCK = "allow", "block"
 
+# Keeps a support that is exactly at its threshold from being lost to floating-point error.
+_ROUND_DOWN = 1 - 1e-9
+
 
 class SiteRule(NamedTuple):
     """Fits ``host`` and its subdomains where the URL's path starts with ``path``."""
@@ -75,48 +80,94 @@ def mine_block_rules(
 ) -> DataFrame:
     """Combinations of up to ``max_tokens`` URL tokens that imply blocking, from rows of ``url`` and ``blocked``.
 
-    FP-growth finds those in at least ``min_support`` of the blocked rows, and ``min_count`` of them. It
-    lists every subset of a frequent URL, so it sees only each URL's ``basket_tokens`` most telling tokens;
-    support and confidence are then counted on all tokens of all rows. A rule stays if its confidence
-    reaches ``min_confidence`` and no shorter rule covers it.
+    A rule stays if it is in at least ``min_support`` of the blocked rows, and ``min_count`` of them, its
+    confidence reaches ``min_confidence``, and no shorter rule covers it. FP-growth finds the frequent
+    combinations. It would list every subset of a long URL, so those of more than ``basket_tokens`` frequent
+    tokens are searched a token at a time. The limit changes no result: what is frequent in all rows is
+    frequent in one of the two parts (Savasere, Omiecinski and Navathe, 1995), and is then counted on all rows.
 
     Returns ``tokens``, ``anchor`` (the rarest of them), ``support`` (blocked rows) and ``confidence``.
     Rows without a label are ignored, repeated rows all count, and no blocked rows give no rules.
     """
     rows = require_columns(labelled, ["url", "blocked"], "Rule mining").where(F.col("blocked").isNotNull())
-    totals = [F.sum("support").alias("support"), F.sum("rows").alias("rows")]
     with scratch_tables(rows.sparkSession) as store:
         by_tokens = rows.groupBy(F.array_sort(url_tokens(F.col("url"))).alias("basket"))
         baskets = store(by_tokens.agg(F.count_if("blocked").alias("support"), F.count("*").alias("rows")))
         blocked_rows = baskets.agg(F.sum("support")).first()[0] or 0
-        least = max(min_count, min_support * blocked_rows)
+        least = max(min_count, min_support * blocked_rows, 1)
         postings = baskets.withColumn("token", F.explode("basket"))
-        frequent = store(postings.groupBy("token").agg(*totals).where(F.col("support") >= least))
-        frequent = broadcast_if_small(frequent, F.octet_length("token"))
-
-        itemsets = _frequent_itemsets(postings.where(F.col("support") > 0), frequent, least, basket_tokens, store)
-        members = itemsets.where(F.size("tokens") <= max_tokens).withColumn("token", F.explode("tokens"))
-        rarest = F.min_by("token", F.struct("rows", "token")).alias("anchor")
-        candidates = store(members.join(frequent, "token").groupBy("tokens").agg(rarest))
-
-        counted = _matches(baskets, candidates).groupBy("tokens", "anchor").agg(*totals)
-        scored = counted.withColumn("confidence", F.col("support") / F.col("rows")).drop("rows")
-        confident = store(scored.where(F.col("confidence") >= min_confidence))
+        frequent = broadcast_if_small(store(_totals(postings, ["token"], least)), F.octet_length("token"))
+        evidence, share = _Evidence(baskets, frequent, least, store), least / max(blocked_rows, least)
+
+        held = postings.where(F.col("support") > 0).join(frequent, "token", "left_semi")
+        reduced = held.groupBy("basket", "support").agg(F.sort_array(F.collect_list("token")).alias("items"))
+        blocked = store(reduced.select(F.col("items").alias("basket"), "support"))
+        is_long = F.size("basket") > basket_tokens
+        sizes = dict(blocked.groupBy(is_long).agg(F.sum("support")).collect())
+        short_rows, long_rows = sizes.get(False, 0), sizes.get(True, 0)
+
+        itemsets = _fp_growth(blocked.where(~is_long), share, store) if short_rows else blocked.limit(0)
+        found = [evidence.score(itemsets.select(F.col("basket").alias("tokens")).where(F.size("tokens") <= max_tokens))]
+        if long_rows:
+            found += _grown_stepwise(blocked.where(is_long), share * long_rows, max_tokens, min_confidence, evidence)
+        confident = store(reduce(DataFrame.union, found).where(F.col("confidence") >= min_confidence).distinct())
         covered = _matches(confident.select(F.col("tokens").alias("basket")), confident).where("basket != tokens")
         shortest = confident.join(covered.select(F.col("basket").alias("tokens")), "tokens", "left_anti")
-        return materialize(shortest, "url-rules")
-
-
-def _frequent_itemsets(postings: DataFrame, frequent: DataFrame, least: float, width: int, store: Store) -> DataFrame:
-    leaning = frequent.select("token", (F.col("support") / F.col("rows")).alias("leaning"))
-    ranked = F.sort_array(F.collect_list(F.struct("leaning", "token")), asc=False)
-    trimmed = postings.join(leaning, "token").groupBy("basket", "support").agg(F.slice(ranked, 1, width).alias("best"))
-    transactions = store(repeat_rows(trimmed.select(F.col("best.token").alias("items"), "support"), "support"))
-    count = transactions.count()
-    if count < least:
-        return transactions.toDF("tokens").limit(0)
-    model = FPGrowth(minSupport=(least - 1e-6) / count, numPartitions=task_count(postings)).fit(transactions)
-    return model.freqItemsets.select(F.array_sort("items").alias("tokens"))
+        return materialize(shortest.drop("rows"), "url-rules")
+
+
+def _totals(rows: DataFrame, keys: Sequence[str], least: float) -> DataFrame:
+    sums = rows.groupBy(*keys).agg(F.sum("support").alias("support"), F.sum("rows").alias("rows"))
+    return sums.where(F.col("support") >= least)
+
+
+@dataclass(frozen=True)
+class _Evidence:
+    """The distinct ``baskets`` and ``frequent`` tokens, each with its blocked rows (``support``) and all ``rows``."""
+
+    baskets: DataFrame
+    frequent: DataFrame
+    least_support: float
+    store: Store
+
+    def score(self, itemsets: DataFrame) -> DataFrame:
+        """Those sets of ``tokens`` that are frequent when counted on all baskets, with their confidence."""
+        members = itemsets.select("tokens", F.explode("tokens").alias("token")).join(self.frequent, "token")
+        index = self.store(members.groupBy("tokens").agg(F.min_by("token", F.struct("rows", "token")).alias("anchor")))
+        counted = _totals(_matches(self.baskets, index), ["tokens", "anchor"], self.least_support)
+        return counted.withColumn("confidence", F.col("support") / F.col("rows"))
+
+
+def _fp_growth(baskets: DataFrame, share: float, store: Store) -> DataFrame:
+    """As a ``basket`` each, the sets of tokens that occur in at least ``share`` of the rows behind ``baskets``."""
+    transactions = store(repeat_rows(baskets, "support"))
+    miner = FPGrowth(itemsCol="basket", minSupport=share * _ROUND_DOWN, numPartitions=task_count(baskets))
+    return miner.fit(transactions).freqItemsets.select(F.array_sort("items").alias("basket"))
+
+
+def _grown_stepwise(
+    baskets: DataFrame, least: float, max_tokens: int, min_confidence: float, evidence: _Evidence
+) -> Iterator[DataFrame]:
+    """The scored sets of one token, then of two and so on, that ``least`` of the rows behind ``baskets`` hold.
+
+    A set stops growing once it is confident, or if its last token ruled out no row: any longer rule
+    would be covered by a shorter one.
+    """
+    stems = baskets.withColumns({"tokens": F.array().cast("array<string>"), "rows": F.lit(float("inf"))})
+    later_tokens = F.filter("basket", lambda token: F.forall("tokens", lambda held: held < token))
+    for _ in range(max_tokens):
+        longer = stems.withColumn("token", F.explode(later_tokens))
+        tallied = longer.groupBy(F.array_append("tokens", F.col("token")).alias("tokens")).agg(
+            F.sum("support").alias("support"), F.min("rows").alias("stem_rows")
+        )
+        candidates = evidence.store(tallied.where(F.col("support") >= least * _ROUND_DOWN).drop("support"))
+        scored = evidence.store(evidence.score(candidates))
+        yield scored
+        may_grow = (F.col("confidence") < min_confidence) & (F.col("rows") < F.col("stem_rows"))
+        growing = evidence.store(scored.join(candidates, "tokens").where(may_grow).select("tokens", "anchor", "rows"))
+        if growing.isEmpty():
+            return
+        stems = _matches(baskets, growing)
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:

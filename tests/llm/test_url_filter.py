@@ -1,5 +1,6 @@
 import random
 import re
+import string
 from collections import Counter
 from itertools import combinations
 
@@ -36,16 +37,43 @@ def mined(spark):
     return mine_block_rules(labelled(spark, [*labelled_urls(0, 600), (None, True), ("https://casino.x/", None)]))
 
 
-def test_rules_equal_a_count_of_all_combinations(mined):
+def supports(rules) -> dict[tuple[str, ...], int]:
+    return {tuple(rule.tokens): rule.support for rule in rules.collect()}
+
+
+def supports_by_counting(urls: list[tuple[str, bool]]) -> dict[tuple[str, ...], int]:
     rows, blocked = Counter(), Counter()
-    for url, is_blocked in labelled_urls(0, 600):
+    for url, is_blocked in urls:
         for combination in (chosen for size in (1, 2, 3) for chosen in combinations(tokens_of(url), size)):
             rows[combination] += 1
             blocked[combination] += is_blocked
-    confident = [tokens for tokens in rows if blocked[tokens] >= max(3, 0.95 * rows[tokens])]
-    shortest = [tokens for tokens in confident if not any(set(other) < set(tokens) for other in confident)]
-    assert {tuple(rule.tokens): rule.support for rule in mined.collect()} == {x: blocked[x] for x in shortest}
-    assert sorted(shortest) == [("host:casino",), ("host:free", "path:bonus")]
+    confident = {tokens for tokens in rows if blocked[tokens] >= max(3, 0.95 * rows[tokens])}
+    return {
+        tokens: blocked[tokens]
+        for tokens in confident
+        if confident.isdisjoint(part for size in range(1, len(tokens)) for part in combinations(tokens, size))
+    }
+
+
+def test_rules_equal_a_count_of_all_combinations(mined):
+    assert supports(mined) == supports_by_counting(labelled_urls(0, 600))
+    assert sorted(supports(mined)) == [("host:casino",), ("host:free", "path:bonus")]
+
+
+def test_no_rule_is_lost_in_urls_of_many_words(spark):
+    draw = random.Random(0)
+    paths = ["/".join(draw.sample(string.ascii_lowercase, draw.choice([3, 6, 8, 14, 20]))) for _ in range(60)]
+    urls = [(f"http://a.net/{path}", draw.random() < 0.5) for path in paths]
+    rules, expected = mine_block_rules(labelled(spark, urls)), supports_by_counting(urls)
+    assert supports(rules) == expected
+    assert rules.count() == len(expected) > 10
+
+
+def test_a_rule_is_found_among_the_least_telling_words_of_a_long_url(spark):
+    stem = "http://a.net/" + "/".join("bcdefghijklm")
+    urls = [(f"{stem}/free/bonus", True)] * 10 + [(f"{stem}/free", False), (f"{stem}/bonus", False)]
+    urls += [("http://a.net/free", False), ("http://a.net/bonus", False)] * 50
+    assert supports(mine_block_rules(labelled(spark, urls))) == {("path:bonus", "path:free"): 10}
 
 
 def test_unseen_urls_are_judged_rightly_without_python(spark, mined):
@@ -86,6 +114,11 @@ def test_a_frequent_url_of_many_words_does_not_blow_up_the_search(spark):
     assert all((row.verdict == BLOCK) == row.blocked for row in judged.collect())
 
 
+def test_many_words_that_always_come_together_and_tell_nothing_give_no_rule(spark):
+    url = "http://mixed.net/" + prose(0, 200).replace(" ", "/")
+    assert mine_block_rules(labelled(spark, [(url, True), (url, False)] * 50), max_tokens=5).collect() == []
+
+
 def test_an_empty_table_gives_no_rules_and_no_verdicts(spark):
     rules = mine_block_rules(labelled(spark, []))
     assert rules.collect() == judge_urls(labelled(spark, []), SITE_RULES, rules).collect() == []
