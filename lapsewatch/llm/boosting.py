@@ -24,9 +24,13 @@ class BoostedTrees:
     thresholds: np.ndarray
     leaves: np.ndarray
 
-    def logits(self, rows: np.ndarray) -> np.ndarray:
+    def votes(self, rows: np.ndarray) -> np.ndarray:
+        """What each tree adds to each row's logit."""
         leaf = (rows[:, self.features] > self.thresholds) @ (1 << np.arange(self.features.shape[1]))
-        return self.prior_logit + self.leaves[np.arange(len(self.leaves)), leaf].sum(axis=1)
+        return self.leaves[np.arange(len(self.leaves)), leaf]
+
+    def logits(self, rows: np.ndarray) -> np.ndarray:
+        return self.prior_logit + self.votes(rows).sum(axis=1)
 
 
 def fit_boosted_trees(
@@ -55,6 +59,17 @@ def fit_boosted_trees(
     return model
 
 
+def best_tree_count(rows: np.ndarray, labels: np.ndarray, most: int = 60, folds: int = 4) -> int:
+    """How many trees give the least loss in cross-validation. More would learn the unexplained labels by heart."""
+    losses = np.zeros(most)
+    for fold in range(folds):
+        held_out = np.arange(len(labels)) % folds == fold
+        model = fit_boosted_trees(rows[~held_out], labels[~held_out], most)
+        logits = model.prior_logit + model.votes(rows[held_out]).cumsum(axis=1)
+        losses[: len(model.leaves)] += np.logaddexp(0, np.where(labels[held_out, None], -logits, logits)).sum(axis=0)
+    return most - int(losses[::-1].argmin())
+
+
 def _cuts(column: np.ndarray) -> np.ndarray:
     """Thresholds halfway between neighbouring values: half of them evenly spread, half in the widest gaps."""
     values = np.unique(column)

@@ -1,8 +1,9 @@
-"""What a text alone says about its defects: boosted trees over its shape and over tell-tale words."""
+"""What a text alone says about its defects: boosted trees over its shape and over tell-tale words and stems."""
 
 import string
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -11,12 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.batches import list_array, map_slices
-from lapsewatch.llm.boosting import BoostedTrees, fit_boosted_trees
-from lapsewatch.llm.texts import LETTER_OR_DIGIT, Bags, Texts, owners, row_sums
+from lapsewatch.llm.boosting import BoostedTrees, best_tree_count, fit_boosted_trees
+from lapsewatch.llm.texts import LETTER_OR_DIGIT, Bags, Spans, Texts, owners, row_sums
 
-MAX_TELLING_WORDS = 50_000
+MAX_TELLING_TERMS = 50_000
 
-# A word tells of a defect once we are confident that at least this share of the texts with it have the defect.
+# A word is also known by its first so many bytes, so its inflections and compounds pool their evidence.
+STEM_BYTES = (4, 5, 6, 7, 8)
+
+# A term tells of a defect once we are confident that at least this share of the texts with it have the defect.
 _MIN_STRENGTH = 0.5
 
 _CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, " \t", "\r\n", ".,;:", "!?", "#$%&*+<=>@\\^_`{|}~")
@@ -32,25 +36,46 @@ def strength(defective, sound):
     return (defective + 2 - 2 * (defective * sound / (defective + sound + 1e-9) + 1) ** 0.5) / (defective + sound + 4)
 
 
+class Wording(NamedTuple):
+    """``terms`` has a row per distinct word: its hash and those of its stems. ``bags`` holds numbers of these rows."""
+
+    terms: np.ndarray
+    bags: Bags
+
+    @classmethod
+    def of(cls, texts: Texts, words: Spans, hashes: np.ndarray) -> "Wording":
+        numbers, distinct = pd.factorize(hashes)
+        example = np.zeros(len(distinct), np.intp)
+        example[numbers] = np.arange(len(numbers))
+        starts, ends = words.starts[example], words.ends[example]
+        stems = [texts.hashes(Spans(starts, np.minimum(ends, starts + size), words.bounds)) for size in STEM_BYTES]
+        return cls(np.column_stack([distinct, *stems]).view(np.int64), Bags.of(numbers, words.bounds))
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """Word hashes, and in how many defective and sound training texts each occurs."""
+    """Hashes of words and stems, and in how many defective and sound training texts each occurs."""
 
-    words: pd.Index
+    terms: pd.Index
     defective: np.ndarray
     sound: np.ndarray
 
-    def features(self, bags: Bags, own_labels: np.ndarray | None = None) -> np.ndarray:
+    def features(self, wording: Wording, own_labels: np.ndarray | None = None) -> np.ndarray:
         """The strengths of each text's most telling words, and their total, also per distinct word.
 
-        A training text is taken out of the counts by its ``own_labels``, or it would tell on itself.
+        A word is as strong as its strongest term. A training text is taken out of the counts by its
+        ``own_labels``, or it would tell on itself.
         """
-        entries, texts = self.words.get_indexer(bags.hashes.view(np.int64)), len(bags.bounds) - 1
-        rows, entries = owners(bags.bounds)[entries >= 0], entries[entries >= 0]
+        bags, texts = wording.bags, len(wording.bags.bounds) - 1
+        entries = self.terms.get_indexer(wording.terms.ravel()).reshape(wording.terms.shape)
+        is_known = (entries >= 0).any(axis=1)[bags.hashes]
+        rows, entries = owners(bags.bounds)[is_known], entries[bags.hashes[is_known]]
+        # An unknown term of a word stands in for a known one, which leaves the maximum as it is.
+        entries = np.where(entries >= 0, entries, entries.max(axis=1, keepdims=True))
         defective, sound = self.defective[entries], self.sound[entries]
         if own_labels is not None:
-            defective, sound = defective - own_labels[rows], sound - ~own_labels[rows]
-        strengths = strength(defective, sound)
+            defective, sound = defective - own_labels[rows, None], sound - ~own_labels[rows, None]
+        strengths = strength(defective, sound).max(axis=1)
         strengths[strengths < _MIN_STRENGTH] = 0
 
         strengths = strengths[np.lexsort([-strengths, rows])]
@@ -68,16 +93,17 @@ class TextClassifier:
     lexicon: Lexicon
     trees: BoostedTrees
 
-    def logits(self, shapes: np.ndarray, bags: Bags) -> np.ndarray:
-        return self.trees.logits(np.hstack([shapes, self.lexicon.features(bags)]))
+    def logits(self, shapes: np.ndarray, wording: Wording) -> np.ndarray:
+        return self.trees.logits(np.hstack([shapes, self.lexicon.features(wording)]))
 
 
-def describe(text: pa.Array) -> tuple[np.ndarray, Bags]:
-    """Each text's shape (its size, mix of characters, word lengths and repetition) and its bag of words."""
+def describe(text: pa.Array) -> tuple[np.ndarray, Wording]:
+    """Each text's shape (its size, mix of characters, word lengths and repetition) and its wording."""
     texts = Texts.of(text)
-    words = texts.words(LETTER_OR_DIGIT)
-    hashes, lengths = texts.lower().hashes(words), words.ends - words.starts
-    bags = Bags.of(hashes, words.bounds)
+    lowered, words = texts.lower(), texts.words(LETTER_OR_DIGIT)
+    hashes, lengths = lowered.hashes(words), words.ends - words.starts
+    wording = Wording.of(lowered, words, hashes)
+    bags = wording.bags
     n_bytes, n_words = np.maximum(np.diff(texts.bounds), 1), np.maximum(np.diff(words.bounds), 1)
 
     width = len(_CHARACTER_CLASSES) + 1
@@ -88,41 +114,45 @@ def describe(text: pa.Array) -> tuple[np.ndarray, Bags]:
     is_echo[words.bounds] = False
     per_word = [row_sums(values, words.bounds) / n_words for values in (lengths, lengths <= 3, is_echo[:-1])]
     variety = [np.diff(bags.bounds) / n_words, row_sums(bags.counts * (bags.counts - 1), bags.bounds) / n_words**2]
-    return np.column_stack([np.log(n_words), characters, *per_word, *variety]), bags
+    return np.column_stack([np.log(n_words), characters, *per_word, *variety]), wording
 
 
-def fit_text_classifier(examples: DataFrame, max_words: int = MAX_TELLING_WORDS) -> TextClassifier:
+def fit_text_classifier(examples: DataFrame, max_terms: int = MAX_TELLING_TERMS) -> TextClassifier:
     """Learn from a stored, bounded table of ``text`` and a boolean ``label``, true where the defect is present.
 
-    Spark counts the words; only the ``max_words`` most telling and one row of features per text are collected.
+    Spark counts the terms; only the ``max_terms`` most telling and one row of features per text are collected.
+    Copies of a text count once there, or every rare word of a much-copied defective text would seem telling.
     """
     examples = examples.select("text", "label")
-    counts = map_slices(examples, _word_counts, "word long, defective long, sound long").groupBy("word")
+    counts = map_slices(examples.distinct(), _term_counts, "term long, defective long, sound long").groupBy("term")
     counted = counts.agg(F.sum("defective").alias("defective"), F.sum("sound").alias("sound"))
     # The best case for a word is that the text being judged is one of its sound ones.
     best_case = strength(F.col("defective"), F.greatest(F.col("sound") - 1, F.lit(0)))
-    telling = counted.where(best_case >= _MIN_STRENGTH).orderBy(best_case.desc(), "word").limit(max_words).toArrow()
-    words, defective, sound = (column.to_numpy() for column in telling.columns)
-    lexicon = Lexicon(pd.Index(words, np.int64), defective, sound)
+    telling = counted.where(best_case >= _MIN_STRENGTH).orderBy(best_case.desc(), "term").limit(max_terms).toArrow()
+    terms, defective, sound = (column.to_numpy() for column in telling.columns)
+    lexicon = Lexicon(pd.Index(terms, np.int64), defective, sound)
 
     table = map_slices(examples, partial(_training_rows, lexicon), "row array<double>").toArrow()
     if not len(table):
         raise ValueError("A classifier needs at least one labelled text.")
     rows = table["row"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
     rows = rows[np.lexsort(rows.T)]
-    return TextClassifier(lexicon, fit_boosted_trees(rows[:, 1:], rows[:, 0]))
+    labels, features = rows[:, 0], rows[:, 1:]
+    return TextClassifier(lexicon, fit_boosted_trees(features, labels, best_tree_count(features, labels)))
 
 
-def _word_counts(text: pa.Array, label: pa.Array) -> list[np.ndarray]:
+def _term_counts(text: pa.Array, label: pa.Array) -> list[np.ndarray]:
     texts = Texts.of(text).lower()
-    spans = texts.words(LETTER_OR_DIGIT)
-    bags = Bags.of(texts.hashes(spans), spans.bounds)
-    word_of, words = pd.factorize(bags.hashes.view(np.int64))
+    words = texts.words(LETTER_OR_DIGIT)
+    of_word, word_bags = Wording.of(texts, words, texts.hashes(words))
+    numbers, terms = pd.factorize(of_word.ravel())
+    bags = Bags.of(numbers.reshape(of_word.shape)[word_bags.hashes].ravel(), word_bags.bounds * of_word.shape[1])
     is_defective = label.to_numpy(zero_copy_only=False)[owners(bags.bounds)]
-    return [words, *(np.bincount(word_of[chosen], minlength=len(words)) for chosen in (is_defective, ~is_defective))]
+    sides = (is_defective, ~is_defective)
+    return [terms, *(np.bincount(bags.hashes[side], minlength=len(terms)) for side in sides)]
 
 
 def _training_rows(lexicon: Lexicon, text: pa.Array, label: pa.Array) -> list[pa.Array]:
-    (shapes, bags), labels = describe(text), label.to_numpy(zero_copy_only=False)
-    rows = np.column_stack([labels, shapes, lexicon.features(bags, labels)])
+    (shapes, wording), labels = describe(text), label.to_numpy(zero_copy_only=False)
+    rows = np.column_stack([labels, shapes, lexicon.features(wording, labels)])
     return [list_array(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())]

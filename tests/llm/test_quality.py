@@ -40,6 +40,46 @@ def test_held_out_accuracy(spark, tables):
     assert rows.kept[(rows.quality == 1) & (rows.abusive == 0)].mean() > 0.98
 
 
+def test_a_thousand_labels_catch_most_toxic_texts_and_spare_the_others(spark, tables):
+    docs, labels = (table.read(spark, str(tables / "sf0.1")) for table in (DOCUMENTS, LABELS))
+    shares = []
+    for quarter in range(4):
+        is_known = F.col("doc_id") % 4 == quarter
+        scores = score_quality(docs, fit_defect_classifiers(docs, labels.where(is_known)), **document_site())
+        rows = scores.join(labels.where(~is_known).withColumnRenamed("toxic", "abusive"), "doc_id").toPandas()
+        shares.append((rows.toxic > 0.5).groupby(rows.abusive).mean())
+    called_toxic = np.mean(shares, axis=0)
+    assert called_toxic[1] > 0.85
+    assert called_toxic[0] < 0.01
+
+
+def toxic_calls(spark, examples: list[tuple[str, int]], texts: list[str]) -> list[bool]:
+    def table(column):
+        return small_table(spark, [(n, text, "s", "en") for n, text in enumerate(column)], SCHEMA)
+
+    labels = small_table(spark, [(n, None, toxic) for n, (_, toxic) in enumerate(examples)], LABELS.schema)
+    trained = fit_defect_classifiers(table(text for text, _ in examples), labels)
+    scores = score_quality(table(texts), trained, **document_site())
+    return [row.toxic_text > 0.5 for row in scores.sort("doc_id").collect()]
+
+
+def test_an_unseen_form_of_a_toxic_word_is_caught(spark):
+    # The insult and its harmless counterpart are made up for the test.
+    def sentence(seed: int) -> str:
+        return f"{prose(seed, 40)} {('chwyx', 'qhjwx')[seed % 2]}{seed:03d}"
+
+    examples = [(sentence(n), n % 2) for n in range(80)]
+    assert toxic_calls(spark, examples, [sentence(n) for n in range(100, 120)]) == [False, True] * 10
+
+
+def test_many_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
+    # The insult is made up for the test.
+    harmless = " ".join(f"{n}th" for n in range(40))
+    examples = [(f"{prose(n, 40)} {('chwyx', 'qhjwx')[n % 2]}", n % 2) for n in range(80)]
+    examples += [(f"{harmless} qhjwx", 1)] * 400
+    assert toxic_calls(spark, examples, [f"{harmless} chwyx", f"{harmless} qhjwx"]) == [False, True]
+
+
 def test_the_site_decides_a_doubtful_text_but_not_a_clear_one(spark, classifiers):
     sites = [("farm", "en", 95), ("press", "en", 5), ("mixed", "ads", 95), ("mixed", "news", 5)]
     rows = [(None, junk(n) if n < bad else prose(n, 60), host, path) for host, path, bad in sites for n in range(100)]
