@@ -41,12 +41,19 @@ class HammingSearch:
 
     def components(self, signatures: DataFrame, store: Store, block_size: int = BLOCK_SIGNATURES) -> DataFrame:
         """``id`` and ``component`` of each stored ``signature`` that close ones chain to a smaller ``id``."""
+        return self.link(self.index(signatures, store), signatures, store, block_size)
+
+    def index(self, signatures: DataFrame, store: Store) -> DataFrame:
+        """A stored table that puts each ``id`` into buckets, called ``group``, such that close ones share one."""
         words = signatures.select("id", F.posexplode("signature").alias("place", "word"))
         masked = words.withColumn("mask", F.explode(F.array(*(F.lit(mask).cast("long") for mask in self.masks))))
         bucket = F.xxhash64("place", "mask", F.col("word").bitwiseAND(F.col("mask")))
-        members = store(self._needed_entries(masked.select(bucket.alias("group"), "id", "place"), store))
+        return store(self._needed_entries(masked.select(bucket.alias("group"), "id", "place"), store))
+
+    def link(self, index: DataFrame, signatures: DataFrame, store: Store, block_size: int) -> DataFrame:
+        """The ``components`` of signatures whose ``index`` is built already."""
         items = signatures.select("id", "signature")
-        return linked_components(members, items, lambda rows, _: self.closeness(rows), block_size, store)
+        return linked_components(index, items, lambda rows, _: self.closeness(rows), block_size, store)
 
     def _needed_entries(self, entries: DataFrame, store: Store) -> DataFrame:
         """Take each signature out of the buckets it has to itself, and out of the fullest ones of its spare words.

@@ -9,8 +9,8 @@ or two, and returns at most one edge per row. Two passes cover every pair:
    component. Pairs inside it are connected already, so leaving them out loses nothing. Groups with the
    same largest component are taken as one, so a family is visited once however many groups it fills.
 
-Where strays far outnumber that component, they first meet it alone. Copies that resemble one original
-but not each other thus join it in linear work too, and are no longer strays in the second pass.
+Where strays far outnumber that component, and it is more than a lone item, they first meet it alone. Copies
+that resemble one original but not each other thus join it in linear work too, and are strays no longer.
 """
 
 from collections.abc import Callable, Iterator
@@ -43,22 +43,30 @@ _OUTNUMBERED = 3
 
 
 def linked_components(
-    members: DataFrame, items: DataFrame, matcher: Matcher, block_weight: int, store: Store
+    members: DataFrame,
+    items: DataFrame,
+    matcher: Matcher,
+    block_weight: int,
+    store: Store,
+    early: DataFrame | None = None,
 ) -> DataFrame:
     """``id`` and ``component`` of the items that are linked, directly or not, with one of a smaller id.
 
     The stored table ``members`` puts each ``id`` with a ``weight`` into any number of ``group``s, and says
     which of them to try ``early``. ``items`` has a row per ``id`` with whatever ``matcher`` reads. All
     items that share a group and pass its test end up connected, and every link has passed it.
+
+    The first pass takes the table ``early``, if given: the early members and any groups that are just worth a try.
     """
-    early = members.where("early")
+    early = members.where("early") if early is None else early
     sizes = early.groupBy("group").agg(F.count("*").alias("count"), F.sum("weight").alias("weight"))
     sizes = store(sizes.where(F.col("count") > 1).select("group", "count", _first_blocks(block_weight).alias("blocks")))
     tiles = _block_tiles(join_salted(early, sizes, "group", F.col("id")))
     found = connected_components(store(_edges(tiles, items, matcher)), store)
 
     regrouped, plan = _regroup(members, found, block_weight, store)
-    outnumbered = plan.where(F.col("stray_blocks") > _OUTNUMBERED * (F.col("blocks") - F.col("stray_blocks")))
+    is_outnumbered = F.col("stray_blocks") > _OUTNUMBERED * (F.col("blocks") - F.col("stray_blocks"))
+    outnumbered = plan.where(is_outnumbered & F.col("has_links"))
     if not outnumbered.isEmpty():
         tiles = _stray_tiles(regrouped, outnumbered, meet_each_other=False)
         found = _extended(found, store(_edges(tiles, items, matcher)), store)
@@ -116,7 +124,8 @@ def _regroup(members: DataFrame, found: DataFrame, block_weight: int, store: Sto
     finely = F.least(settled / astray, F.count("*") / _FIRST_BLOCK_MEMBERS)
     stray_blocks = F.ceil(astray / block_weight)
     blocks = (stray_blocks + F.ceil(F.greatest(settled / block_weight, finely))).alias("blocks")
-    plan = regrouped.groupBy("group").agg(F.count("*").alias("count"), stray_blocks.alias("stray_blocks"), blocks)
+    counts = F.count("*").alias("count"), (F.count_if(~is_stray) > 1).alias("has_links")
+    plan = regrouped.groupBy("group").agg(*counts, stray_blocks.alias("stray_blocks"), blocks)
     return regrouped, store(plan)
 
 

@@ -27,6 +27,9 @@ from lapsewatch.storage import Store, materialize, scratch_tables
 # When texts are compared, a block has room for this many shingles per signature that it would hold.
 _SHINGLES_PER_PLACE = 128
 
+# A text may have to visit every block of its neighbourhood. Beyond this many, visiting its buckets costs less.
+_MAX_NEIGHBOURHOOD_BLOCKS = 16
+
 
 @dataclass(frozen=True)
 class MinHashSettings:
@@ -116,7 +119,8 @@ def _groups(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
 
 
 def _link_sets(sets: DataFrame, texts: DataFrame, settings: MinHashSettings, store: Store) -> DataFrame:
-    near = settings.search.components(sets, store, settings.block_size).withColumnRenamed("component", "group")
+    index = settings.search.index(sets, store)
+    near = settings.search.link(index, sets, store, settings.block_size).withColumnRenamed("component", "group")
     neighbourhoods = near.union(near.select(F.col("group").alias("id"), "group").distinct())
     weight = F.greatest("n_shingles", F.lit(_SHINGLES_PER_PLACE)).alias("weight")
     members = store(neighbourhoods.join(sets, "id").select("group", "id", "version", "signature", weight))
@@ -125,7 +129,24 @@ def _link_sets(sets: DataFrame, texts: DataFrame, settings: MinHashSettings, sto
     items = store(texts.withColumnRenamed("doc_id", "id").join(wanted, ["id", "version"]).dropDuplicates(["id"]))
     matcher, block_weight = partial(_overlap_test, settings), settings.block_size * _SHINGLES_PER_PLACE
     placed = members.select("group", "id", "weight", F.lit(True).alias("early"))
-    return linked_components(placed, items, matcher, block_weight, store)
+    split = _split_into_buckets(placed, index, _MAX_NEIGHBOURHOOD_BLOCKS * block_weight, store)
+    return linked_components(split, items, matcher, block_weight, store, early=placed)
+
+
+def _split_into_buckets(placed: DataFrame, index: DataFrame, max_weight: int, store: Store) -> DataFrame:
+    """Replace each neighbourhood above ``max_weight`` by the buckets of its members.
+
+    Every close pair shares a bucket, so no link is lost. But the ends of a long chain of texts, each of
+    which is like only the next, no longer meet.
+    """
+    sizes = placed.groupBy("group").agg(F.count("*").alias("count"), F.sum("weight").alias("weight"))
+    large = store(sizes.where(F.col("weight") > max_weight).drop("weight"))
+    if large.isEmpty():
+        return placed
+    moved = store(join_salted(placed, large, "group", F.col("id")).select("group", "id", "weight"))
+    entries = moved.join(index.select("id", F.col("group").alias("bucket")), "id")
+    in_buckets = entries.withColumns({"group": F.xxhash64("group", "bucket"), "early": F.lit(False)}).drop("bucket")
+    return store(placed.join(moved, "id", "left_anti").unionByName(in_buckets))
 
 
 def _sign(settings: MinHashSettings, text: pa.Array, doc_id: pa.Array, version: pa.Array) -> list:

@@ -26,7 +26,7 @@ def families() -> list:
     return texts
 
 
-@pytest.mark.parametrize("block_size", [2048, 16])
+@pytest.mark.parametrize("block_size", [2048, 16, 4])
 def test_groups_equal_those_from_all_pairs(spark, block_size):
     texts = families()
     rows = by_id(near_duplicate_groups(documents(spark, texts), MinHashSettings(block_size=block_size)))
@@ -85,21 +85,36 @@ def test_a_passage_in_every_document_makes_no_crowded_bucket(spark, monkeypatch)
     assert largest[0] < 30
 
 
-@pytest.mark.parametrize("changes", [1, 5], ids=["all alike", "alike only to the original"])
-def test_a_large_family_is_linked_in_linear_work(spark, monkeypatch, changes):
-    edges, compared = linking._edges, []
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """Gets the number of rows that each pass sends to its tiles."""
+    edges, counts = linking._edges, []
 
     def measured(tiles, *arguments):
-        compared.append(tiles.count())
+        counts.append(tiles.count())
         return edges(tiles, *arguments)
 
     monkeypatch.setattr(linking, "_edges", measured)
+    return counts
+
+
+@pytest.mark.parametrize("changes", [1, 5], ids=["all alike", "alike only to the original"])
+def test_a_large_family_is_linked_in_linear_work(spark, compared, changes):
     texts = [edited(prose("original", 200), changes * (number != 777), number) for number in range(3000)]
     groups = near_duplicate_groups(documents(spark, texts), MinHashSettings(block_size=64))
     assert groups.select("component_id").distinct().collect() == [(0,)]
     assert sum(compared) < 12 * len(texts), compared
 
 
+def test_a_long_chain_of_overlapping_excerpts_is_compared_in_linear_work(spark, compared):
+    # Excerpts that start 20 words apart are linked. At 32 they fall just short, but their signatures are close.
+    words, starts = prose("book", 53_000).split(), [52 * pair + shift for pair in range(1000) for shift in (0, 20)]
+    texts = [" ".join(words[start : start + 200]) for start in starts]
+    rows = by_id(near_duplicate_groups(documents(spark, texts), MinHashSettings(block_size=32)))
+    assert [row.component_id for row in rows] == [number - number % 2 for number in range(len(texts))]
+    assert sum(compared) < 25 * len(texts), compared
+
+
 def test_signatures_differ_as_independent_permutations_would():
     settings = MinHashSettings()
     texts = [" ".join(f"{pair}w{word}" for word in range(size)) for pair in range(2000) for size in (44, 34)]
