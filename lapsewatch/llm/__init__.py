@@ -4,7 +4,7 @@ Operators take a DataFrame of documents with an integer ``doc_id`` and a ``text`
 all of them, and each states what it adds:
 
 * A null text counts as an empty one, and stays null wherever texts are returned.
-* Texts are read whole. A task needs memory for a few times its longest text, never for a group of them.
+* Texts are read whole. A task needs memory for some tens of times its longest text, never for a group of them.
 * An empty table gives an empty result with the usual columns.
 * Other columns are carried along by operators that return their input rows. One that has the name of a
   result column is replaced by it; no other name is reserved.
