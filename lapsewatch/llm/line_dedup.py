@@ -41,7 +41,8 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
 
         chosen = lines.select(*text_key(), "hashes", F.explode("minima").alias("line"))
         fingerprints = chosen.select(*text_key(), "line", F.col("hashes")[F.col("line")].alias("hash"))
-        windows = store(_extend(_recurring(fingerprints, store), lines, min_run))
+        # A window of one line is its own fingerprint, so there is nothing to extend.
+        windows = fingerprints if min_run == 1 else store(_extend(_recurring(fingerprints, store), lines, min_run))
         later = _recurring(windows, store).where(F.struct("doc_id", "line") > F.col("first"))
         findings = materialize(_runs(later, lines, min_run), "repeated-lines")
     return cut_out(with_span_lists(docs, findings), "removed_spans")

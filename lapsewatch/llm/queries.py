@@ -41,6 +41,9 @@ UNWANTED_HOST_WORDS = ("casino", "poker", "bets", "pills", "viagra", "porn", "xx
 COUNTING_MODEL, PACKING_TOKENIZER = "piece_bpe_32k.model", "byte_bpe_50k.json"
 CONTEXT_TOKENS = 4096
 
+# Boilerplate is mostly a single line, and so is many a whole paragraph.
+MIN_REPEATED_LINES = 1
+
 
 def document_site() -> dict[str, Column]:
     """Documents have no URL. Their source is the host, and their language the section of it, as in ``/en/``."""
@@ -93,8 +96,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of lines that occurred before."""
-    result = line_dedup.remove_repeated_lines(DOCUMENTS.read(spark, data_dir))
+    """Each document without the lines that occurred before, alone or in runs."""
+    result = line_dedup.remove_repeated_lines(DOCUMENTS.read(spark, data_dir), MIN_REPEATED_LINES)
     return result.select("doc_id", covered_bytes("removed_spans").alias("removed_bytes"), "removed_spans", "text")
 
 

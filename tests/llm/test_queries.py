@@ -7,7 +7,7 @@ import pytest
 from lapsewatch.llm import queries, queries_sql
 from tests.comparing import assert_matches_sql
 from tests.llm import brute_force
-from tests.llm.corpus import by_id
+from tests.llm.corpus import by_id, documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -42,3 +42,28 @@ def test_personal_data_digests_the_certain_spans_and_lists_them_all(spark, corpu
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(listed)
         assert set(listed) <= set(row.spans.split(","))
+
+
+def test_repeats_of_one_or_two_lines_are_cut(spark, tmp_path):
+    # The boilerplate line and the passages are made up for the test.
+    notice, passage, couplet = "All rights reserved.", prose("passage", 60), "first half\nsecond half"
+    original = f"{notice}\n{passage}\nown\n{couplet}"
+    cases = [
+        (original, original),
+        (f"a\n{notice}\nb", "a\nb"),
+        (f"c\n{passage}\nd", "c\nd"),
+        (f"e\n{couplet}\nf", "e\nf"),
+        (passage, ""),
+        ("short\nshort", "short\n"),
+        ("g\nshort\nh", "g\nh"),
+    ]
+    documents(spark, [text for text, _ in cases]).write.parquet(queries.DOCUMENTS.path(str(tmp_path)))
+    rows = by_id(queries.repeated_lines(spark, str(tmp_path)))
+    assert [row.text for row in rows] == [rest for _, rest in cases]
+    assert [row.removed_bytes for row in rows] == [len(text.encode()) - len(rest.encode()) for text, rest in cases]
+
+
+def test_only_the_first_occurrence_of_each_line_stays(spark, corpus_dir):
+    texts = [doc.text for doc in by_id(queries.DOCUMENTS.read(spark, corpus_dir))]
+    rows = by_id(queries.repeated_lines(spark, corpus_dir))
+    assert [row.text for row in rows] == brute_force.without_repeated_lines(texts, 1)
