@@ -15,7 +15,15 @@ from lapsewatch import storage
 from lapsewatch.llm import decontamination, line_dedup, minhash, quality
 from lapsewatch.llm.packing import assemble_sequences, pack_pieces
 from lapsewatch.llm.pieces import token_pieces
-from lapsewatch.llm.queries import BENCHMARK, DOCUMENTS, LABELS, PACKING_TOKENIZER, document_site, sequence_layout
+from lapsewatch.llm.queries import (
+    BENCHMARK,
+    DOCUMENTS,
+    LABELS,
+    MIN_REPEATED_LINES,
+    PACKING_TOKENIZER,
+    document_site,
+    sequence_layout,
+)
 from lapsewatch.llm.word_cache import tokenizer_file
 from lapsewatch.reporting import publish_report
 
@@ -30,8 +38,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of lines that occurred before, update ``n_chars``, and drop the documents that this leaves blank."""
-    shortened = line_dedup.remove_repeated_lines(docs.select(COLUMNS))
+    """Cut every line that occurred before, update ``n_chars``, and drop the documents that this leaves blank."""
+    shortened = line_dedup.remove_repeated_lines(docs.select(COLUMNS), MIN_REPEATED_LINES)
     return shortened.where((F.size("removed_spans") == 0) | F.col("text").rlike(r"\S")).select(COLUMNS)
 
 

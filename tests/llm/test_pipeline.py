@@ -57,6 +57,16 @@ def test_each_stage_removes_what_it_is_there_for(spark, folder):
     assert all(row.n_chars == len(row.text) for row in rows.values())
 
 
+def test_a_lone_footer_and_a_one_line_passage_are_cut_and_their_documents_kept(spark, folder):
+    # The footer and the passage are made up for the test.
+    footer, passage = "All rights reserved.", prose("passage", 60)
+    first, second, third = (prose(number, 100) for number in range(3))
+    texts = [f"{first}\n{passage}\n{footer}", f"{second}\n{footer}", f"{passage}\n{third}"]
+    rows = corpus_pipeline.remove_repeated_lines(spark, as_documents(spark, enumerate(texts)), folder).collect()
+    assert {row.doc_id: row.text for row in rows} == {0: texts[0], 1: f"{second}\n", 2: third}
+    assert all(row.n_chars == len(row.text) for row in rows)
+
+
 def test_the_whole_run_packs_the_survivors(spark, folder):
     rows = {row.doc_id: row for row in corpus_pipeline.run(spark, folder).collect()}
     assert set(rows) == {*range(0, 60, 2), 100, 101}
