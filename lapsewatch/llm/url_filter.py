@@ -6,6 +6,7 @@ Everything here is a DataFrame expression or MLlib's FP-growth, so no row leaves
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -75,10 +76,10 @@ def mine_block_rules(
     min_support: float = 0.002,
     min_count: int = 3,
     min_confidence: float = 0.95,
-    max_tokens: int = 3,
+    max_tokens: int | None = None,
     basket_tokens: int = 10,
 ) -> DataFrame:
-    """Combinations of up to ``max_tokens`` URL tokens that imply blocking, from rows of ``url`` and ``blocked``.
+    """Combinations of URL tokens that imply blocking, from rows of ``url`` and ``blocked``.
 
     A rule stays if it is in at least ``min_support`` of the blocked rows, and ``min_count`` of them, its
     confidence reaches ``min_confidence``, and no shorter rule covers it. FP-growth finds the frequent
@@ -86,6 +87,8 @@ def mine_block_rules(
     tokens are searched a token at a time. The limit changes no result: what is frequent in all rows is
     frequent in one of the two parts (Savasere, Omiecinski and Navathe, 1995), and is then counted on all rows.
 
+    Rules may have any number of tokens, unless ``max_tokens`` is given.
+
     Returns ``tokens``, ``anchor`` (the rarest of them), ``support`` (blocked rows) and ``confidence``.
     Rows without a label are ignored, repeated rows all count, and no blocked rows give no rules.
     """
@@ -107,9 +110,12 @@ def mine_block_rules(
         short_rows, long_rows = sizes.get(False, 0), sizes.get(True, 0)
 
         itemsets = _fp_growth(blocked.where(~is_long), share, store) if short_rows else blocked.limit(0)
-        found = [evidence.score(itemsets.select(F.col("basket").alias("tokens")).where(F.size("tokens") <= max_tokens))]
+        if max_tokens is not None:
+            itemsets = itemsets.where(F.size("basket") <= max_tokens)
+        found = [evidence.score(itemsets.select(F.col("basket").alias("tokens")))]
         if long_rows:
-            found += _grown_stepwise(blocked.where(is_long), share * long_rows, max_tokens, min_confidence, evidence)
+            levels = _grown_stepwise(blocked.where(is_long), share * long_rows, min_confidence, evidence)
+            found += islice(levels, max_tokens)
         confident = store(reduce(DataFrame.union, found).where(F.col("confidence") >= min_confidence).distinct())
         covered = _matches(confident.select(F.col("tokens").alias("basket")), confident).where("basket != tokens")
         shortest = confident.join(covered.select(F.col("basket").alias("tokens")), "tokens", "left_anti")
@@ -146,7 +152,7 @@ def _fp_growth(baskets: DataFrame, share: float, store: Store) -> DataFrame:
 
 
 def _grown_stepwise(
-    baskets: DataFrame, least: float, max_tokens: int, min_confidence: float, evidence: _Evidence
+    baskets: DataFrame, least: float, min_confidence: float, evidence: _Evidence
 ) -> Iterator[DataFrame]:
     """The scored sets of one token, then of two and so on, that ``least`` of the rows behind ``baskets`` hold.
 
@@ -155,7 +161,7 @@ def _grown_stepwise(
     """
     stems = baskets.withColumns({"tokens": F.array().cast("array<string>"), "rows": F.lit(float("inf"))})
     later_tokens = F.filter("basket", lambda token: F.forall("tokens", lambda held: held < token))
-    for _ in range(max_tokens):
+    while True:
         longer = stems.withColumn("token", F.explode(later_tokens))
         tallied = longer.groupBy(F.array_append("tokens", F.col("token")).alias("tokens")).agg(
             F.sum("support").alias("support"), F.min("rows").alias("stem_rows")

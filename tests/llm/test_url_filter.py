@@ -43,10 +43,14 @@ def supports(rules) -> dict[tuple[str, ...], int]:
 
 def supports_by_counting(urls: list[tuple[str, bool]]) -> dict[tuple[str, ...], int]:
     rows, blocked = Counter(), Counter()
-    for url, is_blocked in urls:
-        for combination in (chosen for size in (1, 2, 3) for chosen in combinations(tokens_of(url), size)):
-            rows[combination] += 1
-            blocked[combination] += is_blocked
+    pending = [((), [(tokens_of(url), is_blocked) for url, is_blocked in urls])]
+    while pending:
+        chosen, holders = pending.pop()
+        rows[chosen], blocked[chosen] = len(holders), sum(is_blocked for _, is_blocked in holders)
+        if blocked[chosen] >= 3:
+            later = {token for tokens, _ in holders for token in tokens if (token,) > chosen[-1:]}
+            pending += [((*chosen, token), [row for row in holders if token in row[0]]) for token in later]
+    del rows[()]
     confident = {tokens for tokens in rows if blocked[tokens] >= max(3, 0.95 * rows[tokens])}
     return {
         tokens: blocked[tokens]
@@ -76,6 +80,15 @@ def test_a_rule_is_found_among_the_least_telling_words_of_a_long_url(spark):
     assert supports(mine_block_rules(labelled(spark, urls))) == {("path:bonus", "path:free"): 10}
 
 
+@pytest.mark.parametrize("filler", ["", "bcdefghijklm"], ids=["short", "long"])
+def test_a_rule_that_takes_five_tokens_is_found(spark, filler):
+    # Made-up URLs that are unwanted only where all five words come together.
+    words, stem = ("big", "cash", "free", "now", "win"), "/".join(["http://a.net", *filler])
+    urls = [("/".join([stem, *words]), True)] * 5
+    urls += [("/".join([stem, *fewer]), False) for fewer in combinations(words, 4)]
+    assert supports(mine_block_rules(labelled(spark, urls))) == {tuple(f"path:{word}" for word in words): 5}
+
+
 def test_unseen_urls_are_judged_rightly_without_python(spark, mined):
     judged = judge_urls(labelled(spark, labelled_urls(1, 300)), [], mined)
     assert all((row.verdict == BLOCK) == row.blocked for row in judged.collect())
