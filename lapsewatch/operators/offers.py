@@ -3,11 +3,34 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.skew import fan_out_join
+from lapsewatch.operators.ranking import with_total_before
+from lapsewatch.operators.skew import fan_out_join, task_count
 from lapsewatch.schemas import CUSTOMER_KEY
+from lapsewatch.storage import materialize
 
 OFFERS = 3
 
+# An invoice with more products than this is paired up by many tasks.
+LONG_BASKET = 500
+# How many more neighbours than offers are tried before a product's whole list is fetched.
+SPARE_NEIGHBOURS = 20
+
+
+def _bought_together(baskets: DataFrame) -> DataFrame:
+    """For each ``product`` number and each higher ``partner``, the invoices with ``both``.
+
+    A product travels with the rest of its basket, so pairs are only unpacked in the task that counts them.
+    """
+    per_invoice = baskets.groupBy("invoice").agg(F.sort_array(F.collect_list("product")).alias("products"))
+    packed, size = materialize(per_invoice, "baskets"), F.size("products")
+    short = packed.where(size <= LONG_BASKET).select("products", F.posexplode("products").alias("place", "product"))
+    rests = short.select("product", F.slice("products", F.col("place") + 2, size).alias("partners"))
+    long = packed.where(size > LONG_BASKET).select("invoice", F.explode("products").alias("product"))
+    pairs = fan_out_join(long, long.withColumnRenamed("product", "partner"), ["invoice"]).where("product < partner")
+    dealt = rests.union(pairs.select("product", F.array("partner"))).repartition(task_count(baskets), "product")
+    unpacked = dealt.select("product", F.explode("partners").alias("partner"))
+    return unpacked.groupBy("product", "partner").agg(F.count("*").alias("both"))
+
 
 def product_neighbours(baskets: DataFrame) -> DataFrame:
     """Per ``stock_code``: the ``codes`` that share an invoice with it, most similar first, and their ``scores``.
@@ -17,10 +40,12 @@ def product_neighbours(baskets: DataFrame) -> DataFrame:
     invoice is paired up by many tasks.
     """
     code, other = F.col("stock_code"), F.col("other")
-    pairs = fan_out_join(baskets, baskets.withColumnRenamed("stock_code", "other"), ["invoice"]).where(code < other)
-    together = pairs.groupBy(code, other).agg(F.count("*").alias("both"))
-    sold = baskets.groupBy(code).count()
-    counted = together.join(sold.toDF("stock_code", "own"), "stock_code").join(sold.toDF("other", "others"), "other")
+    # Rare products get the low numbers, which spreads the pairs of a best seller over its partners' tasks.
+    numbered = with_total_before(baskets.groupBy(code).count(), ["count", "stock_code"], F.lit(1))
+    sold = materialize(numbered.select(F.col("total_before").cast("int").alias("product"), code, "count"), "products")
+    together = _bought_together(baskets.join(sold, "stock_code"))
+    counted = together.join(sold.toDF("product", "stock_code", "own"), "product")
+    counted = counted.join(sold.toDF("partner", "other", "others"), "partner")
     loss = -F.col("both") / (F.col("own") + F.col("others") - F.col("both"))
     each_way = F.array(F.struct(code, other), F.struct(other.alias("stock_code"), code.alias("other")))
     ranked = F.sort_array(F.collect_list(F.struct("loss", "other"))).alias("ranked")
@@ -33,7 +58,8 @@ def best_offers(owners: DataFrame, neighbours: DataFrame, offers: int = OFFERS)
     """For each customer row with the products it has ``bought``, the best others, each ``because_of`` one of them.
 
     Only the first few new neighbours of a bought product can be among the best, so the lists are cut to
-    those before anything is unpacked. Ties go to the first stock code.
+    those before anything is unpacked. The head of a list nearly always has them; the whole list is joined
+    only to the customers who own too much of its head. Ties go to the first stock code.
     """
     reach = F.slice("codes", 1, F.size("bought") + offers)
     new_codes = F.slice(F.array_except(reach, "bought"), 1, offers)
@@ -42,9 +68,15 @@ def best_offers(owners: DataFrame, neighbours: DataFrame, offers: int = OFFERS)
         score = F.get("scores", (F.array_position("codes", code) - 1).cast("int"))
         return F.struct((-score).alias("loss"), code.alias("code"), F.col("stock_code").alias("because_of"))
 
-    per_product = owners.withColumn("stock_code", F.explode("bought")).join(neighbours, "stock_code")
-    proposals = per_product.select(*CUSTOMER_KEY, F.explode(F.transform(new_codes, proposal)).alias("proposal"))
-    ranked = proposals.groupBy(*CUSTOMER_KEY).agg(F.sort_array(F.collect_list("proposal")).alias("ranked"))
+    depth = offers + SPARE_NEIGHBOURS
+    cuts = [F.slice(name, 1, depth).alias(name) for name in ("codes", "scores")]
+    heads = materialize(neighbours.select("stock_code", *cuts, (F.size("codes") > depth).alias("has_more")), "heads")
+    owned = owners.select(*CUSTOMER_KEY, "bought", F.explode("bought").alias("stock_code"))
+    with_head, runs_out = owned.join(heads, "stock_code"), F.col("has_more") & (F.size(new_codes) < offers)
+    with_list = with_head.where(runs_out).select(*owned.columns).join(neighbours, "stock_code")
+    proposed = [*CUSTOMER_KEY, F.transform(new_codes, proposal).alias("proposals")]
+    proposals = with_head.where(~runs_out).select(*proposed).union(with_list.select(*proposed))
+    ranked = proposals.groupBy(*CUSTOMER_KEY).agg(F.sort_array(F.flatten(F.collect_list("proposals"))).alias("ranked"))
     winners = F.slice(F.array_distinct("ranked.code"), 1, offers)
     best = F.transform(winners, lambda code: F.get("ranked", (F.array_position("ranked.code", code) - 1).cast("int")))
     return ranked.select(*CUSTOMER_KEY, F.posexplode(best).alias("place", "offer")).select(
