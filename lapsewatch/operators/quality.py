@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lapsewatch.frames import sealed
 from lapsewatch.functions.numbers import line_amount, to_cents
 from lapsewatch.operators import cleaning
+from lapsewatch.operators.copies import collapse
 from lapsewatch.operators.skew import repeat_rows
 
 MISSING_CUSTOMER = "missing_customer"
@@ -69,8 +70,8 @@ def tally_lines(raw: DataFrame) -> DataFrame:
     Descriptions are filled in. Of a line's ``copies``, ``undescribed`` had none.
     """
     filled = cleaning.fill_missing(raw.withColumn("undescribed", F.col("description").isNull()))
-    return filled.groupBy(*raw.columns).agg(
-        F.count("*").alias("copies"), F.count_if(F.col("undescribed")).alias("undescribed")
+    return collapse(
+        filled, raw.columns, F.count("*").alias("copies"), F.count_if(F.col("undescribed")).alias("undescribed")
     )
 
 

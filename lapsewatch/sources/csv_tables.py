@@ -57,7 +57,13 @@ class CsvRecords:
         return self.table.where(F.assert_true(F.col("line_text").isNull(), problem).isNull()).select("row.*")
 
 
-def write_csv(df: DataFrame, path: str, headings: Mapping[str, str] | None = None, header: bool = True) -> None:
+def write_csv(
+    df: DataFrame,
+    path: str,
+    headings: Mapping[str, str] | None = None,
+    header: bool = True,
+    compression: str | None = None,
+) -> None:
     """Overwrite a CSV folder, in parallel. Nulls are empty and vectors are bracketed lists."""
 
     def as_text(column: StructField) -> Column:
@@ -66,7 +72,7 @@ def write_csv(df: DataFrame, path: str, headings: Mapping[str, str] | None = Non
         return text.alias((headings or {}).get(column.name, column.name))
 
     writer = df.select(*map(as_text, df.schema)).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite", header=header)
+    writer.csv(path, mode="overwrite", header=header, compression=compression)
 
 
 def scan_csv(
