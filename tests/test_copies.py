@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from lapsewatch import storage
 from lapsewatch.operators import cleaning, copies, quality
+from lapsewatch.operators.rfm import purchase_totals
 from lapsewatch.sources import csv_tables
 from tests.builders import ledger, line
 from tests.comparing import assert_same_rows
+from tests.plans import rows_made_by
 from tests.settings import session_settings
 
 INVOICES = 10
@@ -51,3 +53,8 @@ def test_compressed_csv_reads_back_unchanged(spark, tmp_path):
     csv_tables.write_csv(ledger(spark, rows), str(tmp_path), compression="lz4")
     assert list(tmp_path.glob("*.csv.lz4"))
     assert_same_rows(csv_tables.read_transactions(spark, str(tmp_path), multi_line=True), rows)
+
+
+def test_a_stored_tally_collapses_to_invoices_before_the_customer_shuffle(spark, tmp_path, many_tasks):
+    tally = storage.write_table(quality.tally_lines(ledger(spark, LINES)), str(tmp_path))
+    assert rows_made_by(purchase_totals(tally), "Exchange") <= 2 * INVOICES
