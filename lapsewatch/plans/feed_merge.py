@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lapsewatch import storage
 from lapsewatch.functions.calendar import month_start
 from lapsewatch.schemas import INVOICE_LINES
+from lapsewatch.streaming.arrivals import unseen
 from lapsewatch.streaming.live_rfm import LiveRfm
 
 
@@ -36,10 +37,11 @@ def merge_feed(ledger: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
     purchases = store.purchases(feed.withColumn("month", month_start(F.col("received_ts"))), keep=["month"])
     if pending := _pending_months(store, purchases):
         with storage.scratch_tables(store.spark) as keep:
-            # The ledger is searched once for all pending months, not once for each.
+            # The ledger and earlier batches are searched once for all pending months, not once for each.
             due = purchases.where(F.col("month").isin(*pending))
-            unbooked = keep(store.booked.lacking(due).sortWithinPartitions("month"))
+            known = store.booked.read(like=due).union(store.lines.read(like=due))
+            new = keep(unseen(due, known, INVOICE_LINES.names).sortWithinPartitions("month"))
             for batch_id, (month, receipt) in enumerate(pending.items(), store.totals.changes.last_batch() + 1):
-                store.merge(unbooked.where(F.col("month") == month), batch_id)
+                store.merge(new.where(F.col("month") == month), batch_id, all_new=True)
                 storage.write_json(store.spark, receipt, {"batch": batch_id})
     return store.result_with_changes()

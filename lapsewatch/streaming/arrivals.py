@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from lapsewatch.operators.copies import BUNDLE, collapse, crowded_bundles, with_bundle
 from lapsewatch.operators.skew import narrow_to
 from lapsewatch.schemas import INVOICE_LINES
 from lapsewatch.streaming.batch_tables import AppendTable
@@ -27,12 +28,19 @@ def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFram
     """One row for each key of ``rows`` that ``history`` lacks, with the least value of any other column.
 
     Null equals null. Being an aggregation rather than an anti join, it collapses copies on both sides
-    before the shuffle.
+    before the shuffle. Whole lines hardly collapse, so they are shuffled first, and their history is
+    narrowed by checkout: a batch has far fewer of those, which keeps the filter sharp for longer.
     """
     others = [F.min(name).alias(name) for name in rows.columns if name not in keys]
-    seen = narrow_to(history, rows, keys).select(*keys, F.lit(True).alias("seen"))
+    near = narrow_to(with_bundle(history, keys), with_bundle(rows, keys), [BUNDLE])
+    seen = near.select(*keys, F.lit(True).alias("seen"))
     both = rows.withColumn("seen", F.lit(False)).unionByName(seen, allowMissingColumns=True)
-    return both.groupBy(*keys).agg(F.max("seen").alias("seen"), *others).where(~F.col("seen")).drop("seen")
+    measures = [F.max("seen").alias("seen"), *others]
+    if set(INVOICE_LINES.names) <= set(keys):
+        merged = collapse(both, keys, *measures, crowded=crowded_bundles(rows, keys))
+    else:
+        merged = both.groupBy(*keys).agg(*measures)
+    return merged.where(~F.col("seen")).drop("seen")
 
 
 class LineHistory(AppendTable):

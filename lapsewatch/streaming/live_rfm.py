@@ -61,9 +61,15 @@ class LiveRfm(FeedJob):
         with cached(self.purchases(batch)) as purchases:
             self.merge(purchases, batch_id)
 
-    def merge(self, purchases: DataFrame, batch_id: int) -> None:
-        """Store the new lines, then the new invoices, then the changed totals."""
-        self.lines.take_in(batch_id, purchases)
+    def merge(self, purchases: DataFrame, batch_id: int, all_new: bool = False) -> None:
+        """Store the new lines, then the new invoices, then the changed totals.
+
+        With ``all_new``, the caller has already left out copies and stored lines.
+        """
+        if all_new:
+            self.lines.append(batch_id, purchases)
+        else:
+            self.lines.take_in(batch_id, purchases)
         self.finish_last_batch()
 
     def finish_last_batch(self) -> None:

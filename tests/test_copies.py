@@ -7,6 +7,7 @@ from lapsewatch import storage
 from lapsewatch.operators import cleaning, copies, quality
 from lapsewatch.operators.rfm import purchase_totals
 from lapsewatch.sources import csv_tables
+from lapsewatch.streaming.arrivals import unseen
 from tests.builders import ledger, line
 from tests.comparing import assert_same_rows
 from tests.plans import rows_made_by
@@ -58,3 +59,11 @@ def test_compressed_csv_reads_back_unchanged(spark, tmp_path):
 def test_a_stored_tally_collapses_to_invoices_before_the_customer_shuffle(spark, tmp_path, many_tasks):
     tally = storage.write_table(quality.tally_lines(ledger(spark, LINES)), str(tmp_path))
     assert rows_made_by(purchase_totals(tally), "Exchange") <= 2 * INVOICES
+
+
+def test_a_history_of_lines_is_narrowed_by_one_key_per_checkout(spark):
+    loose = [line(None, "known"), line(None, "new", time=None)]
+    arrived = ledger(spark, LINES + loose)
+    new = unseen(arrived, ledger(spark, LINES[::2] + loose[:1]), arrived.columns)
+    assert rows_made_by(new, "BroadcastExchange") <= INVOICES + len(loose)
+    assert_same_rows(new, LINES[1::2] + loose[1:])
