@@ -16,6 +16,7 @@ from lapsewatch.frames import as_struct, sealed
 from lapsewatch.functions.conditions import all_of, all_present
 from lapsewatch.functions.csv_text import ReadTime, field_value, fixed_time
 from lapsewatch.functions.numbers import is_positive
+from lapsewatch.operators.copies import collapse
 from lapsewatch.schemas import CUSTOMER_KEY, INVOICE_LINES
 
 FILL_VALUES = {"description": "Unknown"}
@@ -58,9 +59,11 @@ def valid_lines(raw: DataFrame) -> DataFrame:
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     """Keep one of the rows that are equal in every column.
 
-    The shuffle is by whole rows and copies collapse before it, so no customer or invoice can skew it.
+    No customer, invoice or repeated line can skew the shuffle, and more input gets more tasks, not larger ones.
     """
-    return df.dropDuplicates()
+    if df.isStreaming:
+        return df.dropDuplicates()
+    return collapse(df, df.columns)
 
 
 def fence_columns(width: float = FENCE_WIDTH) -> dict[str, Column]:

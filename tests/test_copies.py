@@ -1,16 +1,20 @@
 """Equal lines meet in one shuffle, in tasks of bounded size. All lines are made up."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lapsewatch import storage
+from lapsewatch.cli import QUERIES
 from lapsewatch.operators import cleaning, copies, quality
 from lapsewatch.operators.rfm import purchase_totals
 from lapsewatch.sources import csv_tables
 from lapsewatch.streaming.arrivals import unseen
 from tests.builders import ledger, line
 from tests.comparing import assert_same_rows
-from tests.plans import rows_made_by
+from tests.plans import plan_text, rows_made_by
 from tests.settings import session_settings
 
 INVOICES = 10
@@ -23,6 +27,26 @@ def many_tasks(spark):
         yield
 
 
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plan of everything that is collected or written."""
+    noted = []
+
+    def note(owner, action, frame):
+        original = getattr(owner, action)
+
+        def noting(self, *arguments, **options):
+            noted.append(plan_text(frame(self), "simple"))
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, noting)
+
+    note(type(spark.range(0)), "collect", lambda df: df)
+    for action in ("parquet", "csv"):
+        note(DataFrameWriter, action, lambda writer: writer._df)
+    return noted
+
+
 def test_the_tally_keeps_a_checkout_together_and_spreads_lines_without_one(spark, many_tasks):
     loose = [line(None, str(code)) for code in range(100)]
     tally = quality.tally_lines(ledger(spark, LINES + loose))
@@ -67,3 +91,21 @@ def test_a_history_of_lines_is_narrowed_by_one_key_per_checkout(spark):
     new = unseen(arrived, ledger(spark, LINES[::2] + loose[:1]), arrived.columns)
     assert rows_made_by(new, "BroadcastExchange") <= INVOICES + len(loose)
     assert_same_rows(new, LINES[1::2] + loose[1:])
+
+
+def test_signed_zeros_and_nulls_are_copies_with_or_without_a_checkout(spark, many_tasks):
+    rows = [line(invoice, None, price=price, buyer=None) for invoice in ("1", None) for price in (0.0, -0.0)]
+    assert cleaning.drop_duplicate_rows(ledger(spark, rows)).count() == 2
+    assert cleaning.drop_duplicate_rows(ledger(spark, rows).select(F.col("price").alias("a.b"))).count() == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_customer_count",
+    ],
+)
+def test_whole_lines_are_not_held_in_memory_before_their_shuffle(spark, data_dir, plans, name):
+    QUERIES[name](spark, data_dir).collect()
+    by_whole_line = re.findall(r"(HashAggregate|Exchange)[ (](?:keys=|hashpartitioning).*description", "".join(plans))
+    assert set(by_whole_line) == {"HashAggregate"}
