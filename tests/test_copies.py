@@ -109,6 +109,7 @@ def test_signed_zeros_and_nulls_are_copies_with_or_without_a_checkout(spark, man
         "invoices_to_country_churn",
         "select_rfm_columns",
         "stream_rfm_upsert",
+        "type_transactions",
     ],
 )
 def test_whole_lines_are_not_held_in_memory_before_their_shuffle(spark, data_dir, plans, name):
