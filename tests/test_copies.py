@@ -110,9 +110,12 @@ def test_signed_zeros_and_nulls_are_copies_with_or_without_a_checkout(spark, man
         "select_rfm_columns",
         "stream_rfm_upsert",
         "type_transactions",
+        "rejected_lines",
     ],
 )
 def test_whole_lines_are_not_held_in_memory_before_their_shuffle(spark, data_dir, plans, name):
     QUERIES[name](spark, data_dir).collect()
-    by_whole_line = re.findall(r"(HashAggregate|Exchange)[ (](?:keys=|hashpartitioning).*description", "".join(plans))
-    assert set(by_whole_line) == {"HashAggregate"}
+    assert re.search(r"HashAggregate\(keys=.*description", "".join(plans))
+    by_whole_line = re.findall(r"Exchange hashpartitioning.*description.*", "".join(plans))
+    # Rejected lines are dealt out once more after they are counted, to be repeated by many tasks.
+    assert ["REPARTITION_BY_NUM" in step for step in by_whole_line] == ([True] if name == "rejected_lines" else [])
