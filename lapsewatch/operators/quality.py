@@ -55,7 +55,7 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 def duplicate_count(valid: DataFrame) -> DataFrame:
     """One row on the surplus copies among valid lines."""
     copies = F.col("count")
-    return valid.groupBy(*valid.columns).count().agg(
+    return collapse(valid, valid.columns, F.count("*").alias("count")).agg(
         _total(copies).alias("valid_rows"),
         F.count("*").alias("distinct_rows"),
         _total(copies - 1).alias("duplicate_rows"),

@@ -111,6 +111,7 @@ def test_signed_zeros_and_nulls_are_copies_with_or_without_a_checkout(spark, man
         "stream_rfm_upsert",
         "type_transactions",
         "rejected_lines",
+        "duplicate_count",
     ],
 )
 def test_whole_lines_are_not_held_in_memory_before_their_shuffle(spark, data_dir, plans, name):
