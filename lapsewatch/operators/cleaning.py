@@ -56,14 +56,15 @@ def valid_lines(raw: DataFrame) -> DataFrame:
     return raw.transform(fill_missing).transform(drop_missing).transform(keep_positive)
 
 
-def drop_duplicate_rows(df: DataFrame) -> DataFrame:
+def drop_duplicate_rows(df: DataFrame, ranges_of: Sequence[str] = ()) -> DataFrame:
     """Keep one of the rows that are equal in every column.
 
     No customer, invoice or repeated line can skew the shuffle, and more input gets more tasks, not larger ones.
+    With ``ranges_of``, each task gets a range of those columns instead.
     """
     if df.isStreaming:
         return df.dropDuplicates()
-    return collapse(df, df.columns)
+    return collapse(df, df.columns, ranges_of=ranges_of)
 
 
 def fence_columns(width: float = FENCE_WIDTH) -> dict[str, Column]:

@@ -73,16 +73,18 @@ def collapse(
     keys: Sequence[str],
     *measures: Column,
     crowded: Sequence[int] | None = None,
+    ranges_of: Sequence[str] = (),
 ) -> DataFrame:
     """One row for each value of ``keys``, with the aggregates in ``measures``.
 
     The ``crowded`` bundles are looked for unless given. They decide how rows travel, never the result.
+    With ``ranges_of``, each task gets a range of those keys; finding the cuts takes a scan of its own.
     """
 
     def shuffled(rows: DataFrame) -> DataFrame:
         needed = _tasks_for(df)
         tasks = [needed] if needed > df.sparkSession.sparkContext.defaultParallelism else []
-        return rows.repartition(*tasks, BUNDLE)
+        return rows.repartitionByRange(*tasks, *ranges_of) if ranges_of else rows.repartition(*tasks, BUNDLE)
 
     def grouped(rows: DataFrame) -> DataFrame:
         columns = [*map(column_named, keys), BUNDLE]

@@ -46,8 +46,8 @@ def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFram
 class LineHistory(AppendTable):
     """Distinct invoice lines, partitioned by sale date."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, DATED_LINES, sale_day())
+    def __init__(self, spark: SparkSession, path: str, history_in_order: bool = False):
+        super().__init__(spark, path, DATED_LINES, sale_day(), history_in_order=history_in_order)
 
     def lacking(self, lines: DataFrame, before: int | None = None) -> DataFrame:
         """Each of ``lines`` that the table does not have, once."""

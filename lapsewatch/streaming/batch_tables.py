@@ -48,6 +48,7 @@ class AppendTable:
 
     ``partition`` is a plain word, number or date as text.
     A compaction keeps what ``condense`` makes of its rows; None turns it off.
+    With ``history_in_order``, the history comes with few partitions per task and is not shuffled again.
     """
 
     def __init__(
@@ -57,8 +58,10 @@ class AppendTable:
         schema: StructType | str,
         partition: Column | None = None,
         condense: Callable[[DataFrame], DataFrame] | None = lambda rows: rows,
+        history_in_order: bool = False,
     ):
         self.spark, self.path, self.partition, self.condense = spark, path, partition, condense
+        self.history_in_order = history_in_order
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def _folder(self, layer: Layer) -> str:
@@ -94,7 +97,8 @@ class AppendTable:
         rows, partitions = rows.to(self.schema), ["part"] if self._is_partitioned(layer) else []
         if self.partition is not None:
             rows = rows.withColumn("part", self.partition)
-            rows = rows.hint("rebalance", "part") if partitions else rows.sortWithinPartitions("part")
+            scattered = partitions and not (self.history_in_order and layer.first == HISTORY)
+            rows = rows.hint("rebalance", "part") if scattered else rows.sortWithinPartitions("part")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.option("partitionOverwriteMode", "static").parquet(self._folder(layer), "overwrite", partitions)
         self._finished.add(layer)

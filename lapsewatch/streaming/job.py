@@ -70,7 +70,7 @@ class FeedJob(BatchwiseJob):
         super().__init__(spark, folder)
         self.ledger = ledger
         self.fences = storage.read_json(spark, self.path("fences.json"))
-        self.booked = LineHistory(spark, self.path("ledger_lines"))
+        self.booked = LineHistory(spark, self.path("ledger_lines"), history_in_order=True)
 
     def pin_fences(self, fences: DataFrame) -> None:
         if self.fences is None:
@@ -82,7 +82,9 @@ class FeedJob(BatchwiseJob):
 
     def book_ledger(self) -> None:
         """Store the ledger's distinct valid lines by sale date, once, for jobs that look lines up in it."""
-        distinct = cleaning.drop_duplicate_rows(cleaning.valid_lines(self.ledger.select(*INVOICE_LINES.names)))
+        valid = cleaning.valid_lines(self.ledger.select(*INVOICE_LINES.names))
+        # Ranges of time bring both copies and days together; the other columns divide a crowded moment.
+        distinct = cleaning.drop_duplicate_rows(valid, ranges_of=["invoice_ts", "invoice", "customer_id", "stock_code"])
         self.booked.append(HISTORY, distinct.withColumn("sale_date", sale_date()))
         if self.fences is None:
             self.pin_fences(cleaning.iqr_fences(self.booked.read()))

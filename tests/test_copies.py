@@ -12,6 +12,7 @@ from lapsewatch.operators import cleaning, copies, quality
 from lapsewatch.operators.rfm import purchase_totals
 from lapsewatch.sources import csv_tables
 from lapsewatch.streaming.arrivals import unseen
+from lapsewatch.streaming.clean_lines import CleanLines
 from tests.builders import ledger, line
 from tests.comparing import assert_same_rows
 from tests.plans import plan_text, rows_made_by
@@ -120,3 +121,12 @@ def test_whole_lines_are_not_held_in_memory_before_their_shuffle(spark, data_dir
     by_whole_line = re.findall(r"Exchange hashpartitioning.*description.*", "".join(plans))
     # Rejected lines are dealt out once more after they are counted, to be repeated by many tasks.
     assert ["REPARTITION_BY_NUM" in step for step in by_whole_line] == ([True] if name == "rejected_lines" else [])
+
+
+def test_the_ledger_is_booked_by_day_with_a_single_shuffle(spark, tmp_path, plans, many_tasks):
+    rows = [line(code=str(code), time=f"2024-01-{day:02}") for day in range(1, 21) for code in range(20)]
+    job = CleanLines(spark, str(tmp_path), ledger(spark, [*rows, line(time=None)] * 2))
+    job.prepare()
+    assert [plan.count("Exchange") for plan in plans if "undated" in plan] == [1]
+    assert len(list(tmp_path.glob("ledger_lines/*/part=*/*.parquet"))) < 30
+    assert_same_rows(job.booked.read().drop("sale_date"), [*rows, line(time=None)])
