@@ -52,14 +52,17 @@ def run(
     """Run preprocessing, churn analysis, the reports and segmentation, then label every customer.
 
     Each job writes to its own folder under ``output_path``. Running again on unchanged input skips the
-    jobs that finished.
+    jobs that finished. The cleaned lines, which no later job reads, are written as gzipped CSV: as plain
+    text they outweigh everything else that the chain shuffles and writes.
     """
 
     def once(stage: str, source: str, job: Callable[[str], object]) -> str:
         return _run_once(spark, output_path, stage, source, job)
 
     source = f"{input_format} {list(ts_formats)} {input_path} {storage.extent(spark, input_path)}"
-    prepare = partial(preprocessing.run, spark, input_path, input_format=input_format, ts_formats=ts_formats)
+    prepare = partial(
+        preprocessing.run, spark, input_path, input_format=input_format, ts_formats=ts_formats, lines_compression="gzip"
+    )
     prepared = once("preprocessing", source, prepare)
 
     features_path = storage.join(output_path, "preprocessing", preprocessing.FEATURES)

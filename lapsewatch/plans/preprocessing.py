@@ -69,9 +69,13 @@ def preprocess(raw: DataFrame, output_path: str, weekend_days: Sequence[int] = W
 
 
 def _preprocess(
-    spark: SparkSession, read: Callable[[FullPass], DataFrame], output_path: str, weekend_days: Sequence[int]
+    spark: SparkSession,
+    read: Callable[[FullPass], DataFrame],
+    output_path: str,
+    weekend_days: Sequence[int],
+    lines_compression: str | None = None,
 ) -> Preprocessed:
-    features_path = storage.join(output_path, FEATURES)
+    lines_path, features_path = storage.join(output_path, CLEAN_LINES), storage.join(output_path, FEATURES)
     with storage.scratch_tables(spark) as keep:
         tally = read(lambda raw: keep(quality.tally_lines(_with_extras_packed(raw))))
         profile = figures(quality.cleaning_profile(tally))
@@ -81,7 +85,7 @@ def _preprocess(
         customers, _ = run_together(
             spark,
             lambda: keep(rfm(purchases, as_of=as_of)),
-            lambda: csv_tables.write_clean_transactions(clean, storage.join(output_path, CLEAN_LINES)),
+            lambda: csv_tables.write_clean_transactions(clean, lines_path, lines_compression),
         )
         customer_rows, estimate, *_ = run_together(
             spark,
@@ -108,13 +112,15 @@ def run(
     input_format: str = "csv",
     weekend_days: Sequence[int] = WEEKEND_DAYS,
     ts_formats: Sequence[str] = (),
+    lines_compression: str | None = None,
 ) -> Preprocessed:
     """Clean invoice lines and write them, their RFM table and the customer features.
 
     For text input the report also has the ``intake``: the records read, rejected or with unreadable values.
+    ``lines_compression`` names a codec for the CSV files of cleaned lines, by far the largest output.
     """
     read = partial(inputs.invoice_lines, spark, input_path, input_format, output_path, ts_formats)
-    result = _preprocess(spark, read, output_path, weekend_days)
+    result = _preprocess(spark, read, output_path, weekend_days, lines_compression)
     if input_format == "parquet":
         return result
     intake = storage.read_json(spark, storage.join(output_path, inputs.INTAKE, REPORT_FILE))

@@ -72,6 +72,8 @@ def write_csv(
         return text.alias((headings or {}).get(column.name, column.name))
 
     writer = df.select(*map(as_text, df.schema)).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    if compression == "gzip":
+        writer = writer.option("zlib.compress.level", "BEST_SPEED")
     writer.csv(path, mode="overwrite", header=header, compression=compression)
 
 
@@ -199,10 +201,10 @@ def read_customers(
     return scan_customers(spark, path, schema, **options).all_or_fail()
 
 
-def write_clean_transactions(lines: DataFrame, path: str) -> None:
+def write_clean_transactions(lines: DataFrame, path: str, compression: str | None = None) -> None:
     """Overwrite a CSV folder with the eight columns of invoice lines under their headings, then any others."""
     others = [column_named(name) for name in lines.columns if name not in INVOICE_LINES.names]
-    write_csv(lines.select(*INVOICE_LINES.names, *others), path, INVOICE_HEADINGS)
+    write_csv(lines.select(*INVOICE_LINES.names, *others), path, INVOICE_HEADINGS, compression=compression)
 
 
 def write_rfm(customers: DataFrame, path: str) -> None:

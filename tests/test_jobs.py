@@ -1,5 +1,6 @@
 """The whole jobs, run through the command line on real files."""
 
+import gzip
 import json
 from datetime import date
 from pathlib import Path
@@ -166,6 +167,18 @@ def test_insights_resume_after_a_stop_and_start_over_on_new_input(spark, data_di
         insights.run(spark, LEDGER.path(str(tables / "sf0.001")), str(tmp_path), "parquet")
 
 
+def test_insights_keep_every_cleaned_line_in_under_half_the_space(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(insights, "churn_analysis", stop)
+    with pytest.raises(InterruptedError):
+        insights.run(spark, LEDGER.path(data_dir), str(tmp_path), "parquet")
+
+    folder = tmp_path / "preprocessing" / preprocessing.CLEAN_LINES
+    files = [file.read_bytes() for file in folder.glob("part-*")]
+    assert 2 * sum(map(len, files)) < sum(len(gzip.decompress(file)) for file in files)
+    written = csv_tables.read_transactions(spark, str(folder), multi_line=True)
+    assert_matches_sql(written, ledger_sql.CLEAN_TRANSACTIONS, data_dir)
+
+
 def test_rerunning_a_month_replaces_only_that_snapshot(spark, tmp_path):
     lines = [line(time="2024-01-05")]
     snapshots.backfill_snapshots(ledger(spark, lines), str(tmp_path), date(2024, 1, 1), date(2024, 3, 1))
