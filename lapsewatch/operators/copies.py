@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch import storage
@@ -26,6 +26,7 @@ CROWD_ROWS = 500_000
 _CROWD_SAMPLE_ROWS = 50
 _FEW_TASKS = 4
 _FILES_MEASURED = 32
+_MAX_STRETCH = 8
 _CHECKOUT = ("invoice", "invoice_ts", "customer_id")
 
 
@@ -45,6 +46,18 @@ def _tasks_for(df: DataFrame) -> int:
     return math.ceil(tasks_per_file * len(files))
 
 
+def _unsorted_if_possible(spark: SparkSession, tasks: int) -> int:
+    """Fewer and larger tasks, where that spares the shuffle a sort.
+
+    Up to a set number of targets, a scan streams its rows into the shuffle. With more it first holds and
+    sorts its whole split, which takes more memory than a task of ``_MAX_STRETCH`` times the usual size.
+    """
+    streamed = int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if spark.sparkContext.defaultParallelism <= streamed < tasks <= streamed * _MAX_STRETCH:
+        return streamed
+    return tasks
+
+
 def with_bundle(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``BUNDLE``, a number shared by rows that are equal in ``keys``.
 
@@ -82,8 +95,8 @@ def collapse(
     """
 
     def shuffled(rows: DataFrame) -> DataFrame:
-        needed = _tasks_for(df)
-        tasks = [needed] if needed > df.sparkSession.sparkContext.defaultParallelism else []
+        spark, needed = df.sparkSession, _tasks_for(df)
+        tasks = [_unsorted_if_possible(spark, needed)] if needed > spark.sparkContext.defaultParallelism else []
         return rows.repartitionByRange(*tasks, *ranges_of) if ranges_of else rows.repartition(*tasks, BUNDLE)
 
     def grouped(rows: DataFrame) -> DataFrame:

@@ -130,3 +130,14 @@ def test_the_ledger_is_booked_by_day_with_a_single_shuffle(spark, tmp_path, plan
     assert [plan.count("Exchange") for plan in plans if "undated" in plan] == [1]
     assert len(list(tmp_path.glob("ledger_lines/*/part=*/*.parquet"))) < 30
     assert_same_rows(job.booked.read().drop("sale_date"), [*rows, line(time=None)])
+
+
+def bundle_tasks(plans) -> set[int]:
+    return {int(tasks) for tasks in re.findall(r"hashpartitioning\(_bundle#\w+, (\d+)\), REPARTITION", "".join(plans))}
+
+
+@pytest.mark.parametrize(("wanted", "tasks"), [(199, 199), (201, 200), (1600, 200), (1601, 1601)])
+def test_tasks_grow_only_so_far_to_spare_the_shuffle_a_sort(spark, tmp_path, monkeypatch, wanted, tasks):
+    stored = storage.write_table(ledger(spark, LINES).coalesce(1), str(tmp_path))
+    monkeypatch.setattr(storage, "file_size", lambda *_: wanted * copies.PARQUET_BYTES_PER_TASK)
+    assert bundle_tasks([plan_text(cleaning.clean_lines(stored), "simple")]) == {tasks}
