@@ -8,6 +8,7 @@ would crowd one task, such as the copies of a much repeated line, collapse befor
 import math
 from collections.abc import Sequence
 from statistics import fmean
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ BUNDLE = "_bundle"
 # The input for one task: some hundred thousand lines.
 PARQUET_BYTES_PER_TASK = 4 * 2**20
 TEXT_BYTES_PER_TASK = 16 * 2**20
+ROWS_PER_TASK = 500_000
 CROWD_ROWS = 500_000
 
 _CROWD_SAMPLE_ROWS = 50
@@ -70,15 +72,26 @@ def with_bundle(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.withColumn(BUNDLE, bundle)
 
 
-def crowded_bundles(df: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The bundles of more than about ``CROWD_ROWS`` rows, going by a sample.
+class Census(NamedTuple):
+    """The bundles of more than about ``CROWD_ROWS`` rows, and about how many rows the others have together."""
 
-    Small files are not searched, nor is text, which takes far longer to parse again than a crowd to count.
+    crowded: Sequence[int] = ()
+    other_rows: int = 0
+
+
+def take_census(df: DataFrame, keys: Sequence[str]) -> Census:
+    """Size up the bundles from a sample.
+
+    Small files are not sampled, nor is text, which takes far longer to parse again than a crowd to count.
     """
     if not all(map(_is_parquet, df.inputFiles())) or 0 < _tasks_for(df) <= _FEW_TASKS:
-        return []
-    sizes = with_bundle(df.sample(_CROWD_SAMPLE_ROWS / CROWD_ROWS, seed=0), keys).groupBy(BUNDLE).count()
-    return [row[BUNDLE] for row in sizes.where(F.col("count") > _CROWD_SAMPLE_ROWS).collect()]
+        return Census()
+    fraction, is_crowded = _CROWD_SAMPLE_ROWS / CROWD_ROWS, F.col("count") > _CROWD_SAMPLE_ROWS
+    sizes = with_bundle(df.sample(fraction, seed=0), keys).groupBy(BUNDLE).count()
+    [(crowded, others)] = sizes.agg(
+        F.collect_list(F.when(is_crowded, F.col(BUNDLE))), F.sum(F.when(~is_crowded, F.col("count")))
+    ).collect()
+    return Census(sorted(crowded), round((others or 0) / fraction))
 
 
 def collapse(
@@ -93,9 +106,12 @@ def collapse(
     The ``crowded`` bundles are looked for unless given. They decide how rows travel, never the result.
     With ``ranges_of``, each task gets a range of those keys; finding the cuts takes a scan of its own.
     """
+    spark = df.sparkSession
+    census = take_census(df, keys) if crowded is None else Census(crowded)
+    # File sizes alone understate the rows where files are very uneven or compress unusually well.
+    needed = max(_tasks_for(df), math.ceil(census.other_rows / ROWS_PER_TASK))
 
     def shuffled(rows: DataFrame) -> DataFrame:
-        spark, needed = df.sparkSession, _tasks_for(df)
         tasks = [_unsorted_if_possible(spark, needed)] if needed > spark.sparkContext.defaultParallelism else []
         return rows.repartitionByRange(*tasks, *ranges_of) if ranges_of else rows.repartition(*tasks, BUNDLE)
 
@@ -104,8 +120,7 @@ def collapse(
         return (rows.groupBy(*columns).agg(*measures) if measures else rows.select(*columns).distinct()).drop(BUNDLE)
 
     bundled = with_bundle(df, keys)
-    crowded = crowded_bundles(df, keys) if crowded is None else crowded
-    if not crowded:
+    if not census.crowded:
         return grouped(shuffled(bundled))
-    is_crowded = F.col(BUNDLE).isin(*crowded)
+    is_crowded = F.col(BUNDLE).isin(*census.crowded)
     return grouped(shuffled(bundled.where(~is_crowded))).union(grouped(bundled.where(is_crowded)))

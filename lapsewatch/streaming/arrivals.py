@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from lapsewatch.operators.copies import BUNDLE, collapse, crowded_bundles, with_bundle
+from lapsewatch.operators.copies import BUNDLE, collapse, take_census, with_bundle
 from lapsewatch.operators.skew import narrow_to
 from lapsewatch.schemas import INVOICE_LINES
 from lapsewatch.streaming.batch_tables import AppendTable
@@ -37,7 +37,7 @@ def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFram
     both = rows.withColumn("seen", F.lit(False)).unionByName(seen, allowMissingColumns=True)
     measures = [F.max("seen").alias("seen"), *others]
     if set(INVOICE_LINES.names) <= set(keys):
-        merged = collapse(both, keys, *measures, crowded=crowded_bundles(rows, keys))
+        merged = collapse(both, keys, *measures, crowded=take_census(rows, keys).crowded)
     else:
         merged = both.groupBy(*keys).agg(*measures)
     return merged.where(~F.col("seen")).drop("seen")

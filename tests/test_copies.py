@@ -11,6 +11,7 @@ from lapsewatch.cli import QUERIES
 from lapsewatch.operators import cleaning, copies, quality
 from lapsewatch.operators.rfm import purchase_totals
 from lapsewatch.sources import csv_tables
+from lapsewatch.sources.tables import LEDGER
 from lapsewatch.streaming.arrivals import unseen
 from lapsewatch.streaming.clean_lines import CleanLines
 from tests.builders import ledger, line
@@ -141,3 +142,26 @@ def test_tasks_grow_only_so_far_to_spare_the_shuffle_a_sort(spark, tmp_path, mon
     stored = storage.write_table(ledger(spark, LINES).coalesce(1), str(tmp_path))
     monkeypatch.setattr(storage, "file_size", lambda *_: wanted * copies.PARQUET_BYTES_PER_TASK)
     assert bundle_tasks([plan_text(cleaning.clean_lines(stored), "simple")]) == {tasks}
+
+
+@pytest.fixture
+def ten_rows_per_task(monkeypatch):
+    """Even the smallest file is sampled, and in full."""
+    settings = {"ROWS_PER_TASK": 10, "CROWD_ROWS": 50, "_FEW_TASKS": 0}
+    for name, value in settings.items():
+        monkeypatch.setattr(copies, name, value)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "clean_transactions",
+        "drop_duplicate_rows",
+    ],
+)
+def test_many_lines_in_a_small_file_get_many_tasks(spark, tmp_path, plans, ten_rows_per_task, name):
+    tasks = 2 * spark.sparkContext.defaultParallelism + 1
+    rows = [line(str(invoice)) for invoice in range(10 * tasks)]
+    storage.write_table(ledger(spark, rows).coalesce(1), LEDGER.path(str(tmp_path)))
+    QUERIES[name](spark, str(tmp_path)).collect()
+    assert bundle_tasks(plans) == {tasks}
