@@ -98,16 +98,16 @@ def collapse(
     df: DataFrame,
     keys: Sequence[str],
     *measures: Column,
-    crowded: Sequence[int] | None = None,
+    census: Census | None = None,
     ranges_of: Sequence[str] = (),
 ) -> DataFrame:
     """One row for each value of ``keys``, with the aggregates in ``measures``.
 
-    The ``crowded`` bundles are looked for unless given. They decide how rows travel, never the result.
+    A ``census`` is taken unless given. It decides how rows travel, never the result.
     With ``ranges_of``, each task gets a range of those keys; finding the cuts takes a scan of its own.
     """
     spark = df.sparkSession
-    census = take_census(df, keys) if crowded is None else Census(crowded)
+    census = take_census(df, keys) if census is None else census
     # File sizes alone understate the rows where files are very uneven or compress unusually well.
     needed = max(_tasks_for(df), math.ceil(census.other_rows / ROWS_PER_TASK))
 

@@ -37,7 +37,8 @@ def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFram
     both = rows.withColumn("seen", F.lit(False)).unionByName(seen, allowMissingColumns=True)
     measures = [F.max("seen").alias("seen"), *others]
     if set(INVOICE_LINES.names) <= set(keys):
-        merged = collapse(both, keys, *measures, crowded=take_census(rows, keys).crowded)
+        # A micro-batch names no files, so only its census can tell how many tasks it needs.
+        merged = collapse(both, keys, *measures, census=take_census(rows, keys))
     else:
         merged = both.groupBy(*keys).agg(*measures)
     return merged.where(~F.col("seen")).drop("seen")

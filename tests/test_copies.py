@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from lapsewatch import storage
 from lapsewatch.cli import QUERIES
+from lapsewatch.frames import small_table
 from lapsewatch.operators import cleaning, copies, quality
 from lapsewatch.operators.rfm import purchase_totals
 from lapsewatch.sources import csv_tables
-from lapsewatch.sources.tables import LEDGER
+from lapsewatch.sources.tables import FEED, LEDGER
 from lapsewatch.streaming.arrivals import unseen
 from lapsewatch.streaming.clean_lines import CleanLines
-from tests.builders import ledger, line
+from tests.builders import arrival, ledger, line
 from tests.comparing import assert_same_rows
 from tests.plans import plan_text, rows_made_by
 from tests.settings import session_settings
@@ -165,3 +166,12 @@ def test_many_lines_in_a_small_file_get_many_tasks(spark, tmp_path, plans, ten_r
     storage.write_table(ledger(spark, rows).coalesce(1), LEDGER.path(str(tmp_path)))
     QUERIES[name](spark, str(tmp_path)).collect()
     assert bundle_tasks(plans) == {tasks}
+
+
+def test_a_larger_batch_of_arrivals_gets_more_tasks(spark, tmp_path, plans, ten_rows_per_task):
+    tasks = 2 * spark.sparkContext.defaultParallelism + 1
+    rows = [arrival("2024-01-06", invoice=str(invoice)) for invoice in range(10 * tasks)]
+    storage.write_table(ledger(spark, [line()]), LEDGER.path(str(tmp_path)))
+    storage.write_table(small_table(spark, rows, FEED.schema), FEED.path(str(tmp_path)))
+    assert [row.frequency for row in QUERIES["stream_rfm_upsert"](spark, str(tmp_path)).collect()] == [len(rows)]
+    assert tasks in bundle_tasks(plans)
