@@ -159,6 +159,7 @@ def ten_rows_per_task(monkeypatch):
         "clean_transactions",
         "drop_duplicate_rows",
         "invoices_to_country_churn",
+        "rejected_lines",
     ],
 )
 def test_many_lines_in_a_small_file_get_many_tasks(spark, tmp_path, plans, ten_rows_per_task, name):
